@@ -1,0 +1,97 @@
+"""Several fits over the same examples: choices of features, and cross-validation.
+
+The fits run side by side, and all models then score the examples in a single pass.
+"""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from yearmark.columns import LABEL
+from yearmark.operators import regression
+from yearmark.operators.metrics import as_outcomes, quality
+from yearmark.operators.regression import Regression
+
+PARALLEL_FITS = 5
+HEADLINE_METRICS = ("auc", "f1", "accuracy")
+
+
+def _side_by_side(spark: SparkSession, fit: Callable, choices: Iterable) -> list:
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit), choice) for choice in choices]
+        return [run.result() for run in running]
+
+
+def compare_feature_sets(examples: DataFrame, sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per named set of features: the loss on the train side of ``split``, quality on the other."""
+    weights = regression.weights_by_label(regression.class_weights(examples))
+    is_train = F.col("split") == "train"
+    train = examples.where(is_train)
+    models = _side_by_side(
+        examples.sparkSession, lambda use: regression.fit(train, weights, use), sets.values()
+    )
+
+    margins = [
+        F.struct(
+            F.lit(name).alias("feature_set"),
+            F.lit(len(use)).alias("n_features"),
+            model.margin(F.col("values")).alias("margin"),
+        )
+        for (name, use), model in zip(sets.items(), models)
+    ]
+    margin, weight = F.col("margin"), F.when(is_train, regression.class_weight(weights))
+    outcomes = (
+        examples.withColumn("values", vector_to_array(F.col("features")))
+        .select(LABEL, "split", F.inline(F.array(*margins)))
+        .withColumn("score", regression.probability(margin))
+        .withColumn("stayed", F.when(~is_train, F.col(LABEL)))
+    )
+    return quality(
+        outcomes,
+        ["feature_set", "n_features"],
+        F.count("*").alias("n_rows"),
+        F.count("stayed").alias("n_test"),
+        (F.sum(weight * regression.log_loss(margin)) / F.sum(weight)).alias("train_loss"),
+    ).select("feature_set", "n_features", "n_rows", "n_test", "train_loss", *HEADLINE_METRICS)
+
+
+def out_of_fold_scores(examples: DataFrame, folds: int) -> DataFrame:
+    """Replace ``features`` by the ``probability`` under a fit on all rows of the other folds.
+
+    It is null for a ``fold`` whose other folds lack one of the labels.
+    """
+
+    def fit_without(fold: int) -> Regression | None:
+        others = examples.where(F.col("fold") != fold)
+        weights = regression.weights_by_label(regression.class_weights(others))
+        return regression.fit(others, weights) if len(weights) == 2 else None
+
+    margin = F.lit(None).cast("double")
+    for fold, model in enumerate(_side_by_side(examples.sparkSession, fit_without, range(folds))):
+        if model:
+            margin = F.when(F.col("fold") == fold, model.margin(F.col("values"))).otherwise(margin)
+    return (
+        examples.withColumn("values", vector_to_array(F.col("features")))
+        .withColumn("probability", regression.probability(margin))
+        .drop("features", "values")
+    )
+
+
+def fold_metrics(scores: DataFrame) -> DataFrame:
+    """AUC, F1 and accuracy of each scored fold."""
+    outcomes = as_outcomes(scores.where(F.col("probability").isNotNull()))
+    measured = quality(outcomes, ["fold"], F.count("*").alias("n_rows"))
+    return measured.select("fold", "n_rows", *HEADLINE_METRICS)
+
+
+def spread_over_folds(metrics: DataFrame) -> DataFrame:
+    """The mean and the standard deviation of each metric over the folds."""
+    return (
+        metrics.unpivot("fold", list(HEADLINE_METRICS), "metric", "value")
+        .groupBy("metric")
+        .agg(F.avg("value").alias("mean"), F.stddev("value").alias("stddev"))
+    )

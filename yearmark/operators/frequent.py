@@ -1,0 +1,23 @@
+"""The frequent values of a column, found in one pass without shuffling the rare ones."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yearmark.operators.sizing import one_task_per_core
+
+# A frequent-items sketch of this capacity is off by at most 0.022% of all rows for any value.
+SKETCH_CAPACITY = 10_000
+
+
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """The non-null values whose ``n_estimate`` is at least ``min_share`` of their ``n_total``."""
+    top = F.expr(f"approx_top_k(value, {math.ceil(1 / min_share)}, {SKETCH_CAPACITY})")
+    values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    return (
+        one_task_per_core(values)
+        .agg(top.alias("top"), F.count("*").alias("n_total"))
+        .select(F.inline("top").alias(column, "n_estimate"), "n_total")
+        .where(F.col("n_estimate") >= min_share * F.col("n_total"))
+    )

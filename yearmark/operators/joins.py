@@ -1,0 +1,42 @@
+"""Joins and per-key choices that hold up when one school, employer or person is everywhere."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yearmark.operators.frequent import frequent_values
+from yearmark.operators.sizing import is_small, task_count
+
+# A key with this share of the rows is spread over all tasks, so there are at most 1,000 of them.
+HOT_KEY_SHARE = 0.001
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, as a left, inner, semi or anti join.
+
+    Spark broadcasts a small table by itself, and few rows cannot overload a task. When both sides
+    are large, the frequent keys of ``rows`` are found first and salted.
+    """
+    if is_small(table) or is_small(rows):
+        return rows.join(table, key, how)
+
+    hot_keys = [row[key] for row in frequent_values(rows, key, HOT_KEY_SHARE).collect()]
+    is_hot = F.col(key).isin(hot_keys)
+    salts = task_count(rows.sparkSession)
+    # The number of the input split parts even exact copies and, unlike rand(), survives a retry.
+    row_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", row_salt)
+        .join(table.withColumn("_salt", F.explode(table_salts)), [key, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def latest(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """For each key, the row that comes last by ``order``.
+
+    An aggregate rather than a window, so each task sends on one row per key however many it has.
+    """
+    others = [column for column in rows.columns if column != key]
+    newest = F.max_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(key).agg(newest.alias("newest")).select(key, "newest.*")

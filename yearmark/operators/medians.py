@@ -1,0 +1,123 @@
+"""Exact and approximate medians of columns and groups too large for one task."""
+
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from yearmark.functions.numbers import clamp
+from yearmark.operators.running import with_running_total
+from yearmark.operators.sizing import one_task_per_core
+from yearmark.sources.outputs import stage
+
+# Spark's quantile sketch misplaces a value by at most one part in this many of all values.
+SKETCH_ACCURACY = 10_000
+
+# The most values of one column that Spark's own exact median is asked to keep apart in memory.
+MAX_VALUES_IN_MEMORY = 250_000
+
+
+class Bracket(NamedTuple):
+    """Bounds known to enclose the middle values of a column."""
+
+    low: float = -math.inf
+    high: float = math.inf
+
+    def inside(self, column: str) -> Column:
+        """The value if it lies strictly between the bounds, else null."""
+        value = F.col(column)
+        return F.when((value > self.low) & (value < self.high), value)
+
+
+def exact_medians(
+    rows: DataFrame, columns: Sequence[str], max_values: int = MAX_VALUES_IN_MEMORY
+) -> DataFrame:
+    """Per column of finite numbers: its name as ``feature``, ``n_values`` and the exact ``median``.
+
+    Spark's ``median`` gathers every different value in one task. But a median does not change
+    when outer values are moved inwards, up to bounds that enclose the middle. So sketches first
+    narrow such bounds until at most ``max_values`` lie between them, over a thousandfold a step.
+    ``rows`` are read several times, so stage them if they are costly.
+    """
+    values = _as_doubles(rows, columns)
+    brackets = dict.fromkeys(columns, Bracket())
+    while narrowed := _narrow(values, brackets, max_values):
+        brackets |= narrowed
+    return _per_feature(
+        values, {name: F.median(clamp(F.col(name), *brackets[name])) for name in columns}
+    )
+
+
+def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``exact_medians`` in a single pass: a value that is within 0.01% of the middle rank."""
+    medians = {name: F.percentile_approx(name, 0.5, SKETCH_ACCURACY) for name in columns}
+    return _per_feature(_as_doubles(rows, columns), medians)
+
+
+def grouped_medians(rows: DataFrame, group: str, column: str) -> DataFrame:
+    """The exact ``median`` of ``column`` per non-null ``group``, however large a group is."""
+    counts = stage(rows.dropna(subset=[group, column]).groupBy(group, column).count())
+    before, through = F.col("total_before"), F.col("total_before") + F.col("count")
+    return (
+        with_running_total(counts, [group], column, "count")
+        .where(F.col("group_total").between(2 * before, 2 * through))
+        .groupBy(group)
+        .agg(F.avg(column).alias("median"))
+    )
+
+
+def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return one_task_per_core(rows.select([F.col(name).cast("double") for name in columns]))
+
+
+def _per_feature(values: DataFrame, medians: Mapping[str, Column]) -> DataFrame:
+    entries = [
+        F.struct(F.lit(name).alias("feature"), F.count(name).alias("n_values"), m.alias("median"))
+        for name, m in medians.items()
+    ]
+    return values.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
+def _aggregate(values: DataFrame, measures: Mapping[str, Column]) -> Row:
+    return values.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
+
+
+def _narrow(
+    values: DataFrame, brackets: Mapping[str, Bracket], max_values: int
+) -> dict[str, Bracket]:
+    """Tighter brackets for the columns that have more than ``max_values`` inside theirs."""
+    counts = _aggregate(
+        values,
+        {
+            name: F.array(
+                F.count(name), F.count_if(F.col(name) <= old.low), F.count(old.inside(name))
+            )
+            for name, old in brackets.items()
+        },
+    )
+    # Two quantiles of the inner values, just far enough apart to be sure to enclose the middle.
+    quantiles = {}
+    for name, (n_values, n_below, n_inside) in counts.asDict().items():
+        if n_inside > max_values:
+            middle = (n_values / 2 - n_below) / n_inside
+            margin = 2 / SKETCH_ACCURACY + 1 / n_inside
+            quantiles[name] = [min(max(q, 0.0), 1.0) for q in (middle - margin, middle + margin)]
+    if not quantiles:
+        return {}
+
+    bounds = _aggregate(
+        values,
+        {
+            name: F.percentile_approx(brackets[name].inside(name), wanted, SKETCH_ACCURACY)
+            for name, wanted in quantiles.items()
+        },
+    )
+    return {
+        name: Bracket(
+            bounds[name][0] if lower > 0 else brackets[name].low,
+            bounds[name][1] if upper < 1 else brackets[name].high,
+        )
+        for name, (lower, upper) in quantiles.items()
+    }

@@ -1,0 +1,163 @@
+"""How good scores are: confusion counts, F1, accuracy and the area under the ROC curve.
+
+The operators take outcomes: rows with a ``score`` from 0 to 1 and ``stayed``, which is 1 or 0.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from yearmark.columns import LABEL
+from yearmark.functions.dates import utc_day
+from yearmark.functions.numbers import or_zero, ratio_or_zero
+from yearmark.operators.medians import SKETCH_ACCURACY
+from yearmark.operators.running import with_running_total
+from yearmark.operators.sizing import one_task_per_core
+from yearmark.sources.outputs import stage
+
+THRESHOLD = 0.5
+CONFUSION = ("tp", "fp", "fn", "tn")
+
+# With this many quantiles per label, an estimated AUC is off by at most
+# 1 / AUC_QUANTILES + 2 / SKETCH_ACCURACY = 0.0007, however the scores are spread.
+AUC_QUANTILES = 2_000
+
+
+def is_usable() -> Column:
+    """Whether a logged prediction has a known outcome and a score that is a probability."""
+    return F.coalesce(F.col("stayed").isin(0, 1) & F.col("score").between(0, 1), F.lit(False))
+
+
+def logged_outcomes(prediction_log: DataFrame) -> DataFrame:
+    """The usable rows of a prediction log, copies counted once."""
+    return prediction_log.where(is_usable()).distinct()
+
+
+def as_outcomes(scored_jobs: DataFrame) -> DataFrame:
+    """Job rows with a label and a modelled probability, as outcomes."""
+    return scored_jobs.withColumnsRenamed({LABEL: "stayed", "probability": "score"})
+
+
+def confusion_counts(predicted: Column | None = None, count: Column | None = None) -> list[Column]:
+    """Aggregates for ``tp``, ``fp``, ``fn`` and ``tn``.
+
+    By default a score above the threshold predicts staying, and each row counts once.
+    """
+    predicted = F.col("score") > THRESHOLD if predicted is None else predicted
+    count = F.lit(1) if count is None else count
+    stayed = F.col("stayed") == 1
+    cases = (predicted & stayed, predicted & ~stayed, ~predicted & stayed, ~predicted & ~stayed)
+    return [or_zero(F.sum(F.when(case, count))).alias(n) for n, case in zip(CONFUSION, cases)]
+
+
+def rates(*names: str) -> list[Column]:
+    """The named rates from the confusion counts. Without cases, accuracy is null and the rest 0."""
+    tp, fp, fn, tn = map(F.col, CONFUSION)
+    known = {
+        "precision": ratio_or_zero(tp, tp + fp),
+        "recall": ratio_or_zero(tp, tp + fn),
+        "false_positive_rate": ratio_or_zero(fp, fp + tn),
+        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        "accuracy": F.try_divide(tp + tn, tp + fp + fn + tn),
+    }
+    return [known[name].alias(name) for name in names]
+
+
+def binary_metrics(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: confusion counts, precision, recall, F1 and accuracy."""
+    counts = outcomes.groupBy(*group).agg(*confusion_counts())
+    return counts.select("*", *rates("precision", "recall", "f1", "accuracy"))
+
+
+def daily_metrics(predictions: DataFrame) -> DataFrame:
+    """Per model and UTC day of a log without copies: unusable rows, counts, F1 and accuracy."""
+    return (
+        predictions.groupBy("model_name", utc_day("scored_at").alias("score_day"))
+        .agg(
+            F.count_if(~is_usable()).alias("n_unusable"),
+            *confusion_counts(count=is_usable().cast("int")),
+        )
+        .select("*", *rates("f1", "accuracy"))
+    )
+
+
+def threshold_sweep(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and threshold from 0 to 100 percent: confusion counts, ROC point and F1.
+
+    Rows are counted by the highest threshold that they exceed; only those counts are repeated.
+    """
+    nearest = F.rint(F.col("score") * 100)
+    exceeded = F.when(F.col("score") > nearest / 100, nearest).otherwise(nearest - 1).cast("int")
+    return (
+        outcomes.groupBy(*group, "stayed", exceeded.alias("exceeded"))
+        .count()
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+        .groupBy(*group, "threshold_pct")
+        .agg(*confusion_counts(F.col("exceeded") >= F.col("threshold_pct"), F.col("count")))
+        .select("*", *rates("recall", "false_positive_rate", "f1"))
+    )
+
+
+def _class_sizes() -> list[Column]:
+    stayed = F.col("stayed")
+    return [F.count_if(stayed == 1).alias("n_positive"), F.count_if(stayed == 0).alias("n_negative")]
+
+
+def exact_auc(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: the chance that a stayer outscores a leaver, a tie counting half.
+
+    No pairs are formed: each different score learns how many leavers lie below it.
+    """
+    per_score = stage(outcomes.groupBy(*group, "score").agg(*_class_sizes()))
+    wins = F.col("n_positive") * (F.col("total_before") + F.col("n_negative") / 2)
+    n_positive, n_negative = F.sum("n_positive"), F.sum("n_negative")
+    return (
+        with_running_total(per_score, group, "score", "n_negative")
+        .groupBy(*group)
+        .agg(
+            n_positive.alias("n_positive"),
+            n_negative.alias("n_negative"),
+            F.try_divide(F.sum(wins), n_positive.cast("double") * n_negative).alias("auc"),
+        )
+    )
+
+
+def quality(outcomes: DataFrame, group: Sequence[Column | str] = (), *more: Column) -> DataFrame:
+    """Per group, in one pass: class sizes, confusion counts, F1, accuracy and an estimated AUC.
+
+    The AUC is that of evenly spaced quantiles of the stayers' and the leavers' scores. Rows whose
+    ``stayed`` is null count only for the further aggregates in ``more``.
+    """
+    levels = ", ".join(f"{(n + 0.5) / AUC_QUANTILES}d" for n in range(AUC_QUANTILES))
+
+    def quantiles(stayed: int) -> Column:
+        scores = F.when(F.col("stayed") == stayed, F.col("score"))
+        return F.percentile_approx(scores, F.expr(f"array({levels})"), SKETCH_ACCURACY)
+
+    measured = (
+        one_task_per_core(outcomes)
+        .groupBy(*group)
+        .agg(
+            *_class_sizes(),
+            *confusion_counts(),
+            *more,
+            quantiles(1).alias("stayers"),
+            quantiles(0).alias("leavers"),
+        )
+    )
+    lead = _wins("stayers", "leavers") - _wins("leavers", "stayers")
+    auc = 0.5 + lead / (2 * AUC_QUANTILES**2)
+    return measured.select("*", auc.alias("auc"), *rates("f1", "accuracy")).drop("stayers", "leavers")
+
+
+def _wins(ours: str, theirs: str) -> Column:
+    """The rank sum of one array of scores when sorted with another, ties going to the other."""
+
+    def tagged(scores: str, is_theirs: bool) -> Column:
+        tag = F.lit(is_theirs).alias("is_theirs")
+        return F.transform(scores, lambda score: F.struct(score.alias("score"), tag))
+
+    merged = F.sort_array(F.concat(tagged(ours, False), tagged(theirs, True)))
+    ranks = F.transform(merged, lambda entry, rank: F.when(entry.is_theirs, 0).otherwise(rank))
+    return F.aggregate(ranks, F.lit(0), lambda total, rank: total + rank)

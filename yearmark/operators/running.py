@@ -1,0 +1,52 @@
+"""Running totals over groups of any size."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from yearmark.functions.numbers import or_zero
+from yearmark.operators.sizing import task_count
+
+
+def with_running_total(
+    rows: DataFrame, group: Sequence[str], order: str, amount: Column | str
+) -> DataFrame:
+    """Add ``total_before``, the ``amount`` of a group's earlier rows, and the ``group_total``.
+
+    ``order`` is a number that is unique within its group; neither may be null. A window over the
+    group would sort all of it in one task. Here the order is cut at its quantiles into ranges,
+    each range is summed up on its own, and only the ranges' totals meet, one row per range.
+    ``rows`` are read three times, so stage them if they are costly.
+    """
+    ranged = _with_range(rows, order)
+    piece = [*group, "_range"]
+    ranges = Window.partitionBy(*group)
+    offsets = (
+        ranged.groupBy(*piece)
+        .agg(F.sum(amount).alias("_total"))
+        .select(
+            *piece,
+            _sum_before("_total", ranges.orderBy("_range")).alias("_offset"),
+            F.sum("_total").over(ranges).alias("group_total"),
+        )
+    )
+    before = F.col("_offset") + _sum_before(amount, Window.partitionBy(*piece).orderBy(order))
+    return ranged.join(offsets, piece).select(
+        *rows.columns, before.alias("total_before"), "group_total"
+    )
+
+
+def _sum_before(amount: Column | str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _with_range(rows: DataFrame, order: str) -> DataFrame:
+    """Number ranges of about equally many rows. Where the cuts fall affects only the balance."""
+    ranges = task_count(rows.sparkSession)
+    cuts = rows.approxQuantile(order, [n / ranges for n in range(1, ranges + 1)], 0.25 / ranges)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
+    return numbered.withColumn("_range", F.col("_range").cast("int"))

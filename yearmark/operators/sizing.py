@@ -1,0 +1,43 @@
+"""Fitting the division of work to the size of the data and of the cluster."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate comes from file sizes and runs no job. With broadcasts off, nothing is small.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share a shuffled table: the shuffle partitions, or the cores if more."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small table out before costly work per row; a large one has enough splits as it is."""
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Let each core read many splits, so that the sketches to merge do not grow with the data."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in memory or on disk inside the block. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
