@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearmark.operators import careers
 from yearmark.plans.saved import finished_run
 from yearmark.sources.outputs import new_version
-from yearmark.sources.tables import Data, read_table
+from yearmark.sources.tables import Data, Inputs, read_table
 
 
 def career_steps(spark: SparkSession, data: Data) -> DataFrame:
@@ -52,6 +52,6 @@ def job_history_from_flat(
     Without the path ``flat_jobs``, the table is first built from the profiles.
     """
     flat_jobs = flat_jobs or finished_run(build_job_history, spark, data, None).path("flat_jobs")
-    flat = read_table(spark, {"flat_jobs": flat_jobs}, "flat_jobs")
+    flat = read_table(spark, Inputs(paths={"flat_jobs": flat_jobs}), "flat_jobs")
     with new_version(spark, output) as out:
         return out.write("flat_jobs", careers.job_history_from_flat(flat, newest_first))

@@ -8,22 +8,22 @@ from yearmark.sources.outputs import stage
 from yearmark.sources.tables import Data, read_tables
 
 
-def by_company_size(spark: SparkSession, data: Data) -> DataFrame:
+def retention_by_company_size(spark: SparkSession, data: Data) -> DataFrame:
     """Retention and data quality across employer sizes, for choosing the size screen."""
     return retention.by_company_size(*read_tables(spark, data, "profiles", "companies"))
 
 
-def by_employer(spark: SparkSession, data: Data) -> DataFrame:
+def retention_by_employer(spark: SparkSession, data: Data) -> DataFrame:
     """Each employer's one-year retention and median job length, each person's career once."""
     profiles, employers = read_tables(spark, data, "profiles", "companies")
     return retention.by_employer(stage(careers.flat_jobs(profiles).drop("pos", "title")), employers)
 
 
-def by_school(spark: SparkSession, data: Data) -> DataFrame:
+def retention_by_school(spark: SparkSession, data: Data) -> DataFrame:
     """How long each school's former students keep their jobs, next to the school's figures."""
     return retention.by_school(*read_tables(spark, data, "profiles", "school_stats"))
 
 
-def by_feature_band(spark: SparkSession, data: Data) -> DataFrame:
+def retention_by_feature_band(spark: SparkSession, data: Data) -> DataFrame:
     """Retention by number of recommendations, by school graduation rate and by school cost."""
     return retention.by_feature_band(job_features(spark, data))

@@ -1,13 +1,13 @@
 """Reading the input tables with their declared schemas.
 
-Jobs are told where their inputs lie by ``data``: either a folder that holds ``<table>.parquet``
-for each table, as a file or a folder of files, or a mapping from table names to paths. Such a path
-may be the output of a job that stores the table. The school figures and the work list may also be
-CSV with a header, under a name that ends in ``.csv``.
+Jobs are told where their inputs lie by ``data``: a folder that holds ``<table>.parquet`` for each
+table, as a file or a folder of files, or ``Inputs`` where some tables lie elsewhere. The school
+figures and the work list may also be CSV with a header, under a name that ends in ``.csv``.
 """
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,24 +17,35 @@ from yearmark.sources import csv_files, folders
 from yearmark.sources.outputs import latest_version
 from yearmark.sources.schemas import SCHEMAS, mismatches
 
-Data = str | Mapping[str, str]
-
 CSV_READERS = {
     "school_stats": csv_files.read_school_stats,
     "school_worklist": csv_files.read_worklist,
 }
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """A ``folder`` of tables, and the ``paths`` of tables that lie elsewhere.
+
+    Such a path may also be the output of a job that stores a table of that name.
+    """
+
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+
+Data = str | Inputs
+
+
 def table_path(spark: SparkSession, data: Data, name: str) -> str:
     """Where the table ``name`` lies."""
-    if not isinstance(data, Mapping):
-        endings = ("parquet", "csv") if name in CSV_READERS else ("parquet",)
-        places = [f"{data}/{name}.{ending}" for ending in endings]
-    elif name in data:
-        version = latest_version(spark, data[name])
-        places = [version.path(name), version.path(f"{name}.csv")] if version else [data[name]]
+    inputs = data if isinstance(data, Inputs) else Inputs(data)
+    if path := inputs.paths.get(name):
+        version = latest_version(spark, path)
+        places = [version.path(name), version.path(f"{name}.csv")] if version else [path]
     else:
-        places = []
+        endings = ("parquet", "csv") if name in CSV_READERS else ("parquet",)
+        places = [f"{inputs.folder}/{name}.{ending}" for ending in endings if inputs.folder]
     for place in places:
         if folders.exists(spark, place):
             return place.rstrip("/")
