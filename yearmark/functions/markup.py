@@ -8,7 +8,7 @@ standard, then looks for the labels.
 import html
 import re
 import sys
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -65,6 +65,7 @@ class Document:
         head, self.body = Element("head", []), Element("body", [])
         self.root = Element("html", [head, self.body])
         self.open = [head]
+        self.depths: dict[str, list[int]] = {}
         self.interrupted: list[str] = []
 
     def start(self, name: str) -> None:
@@ -79,7 +80,7 @@ class Document:
             if name in BLOCKS:
                 self._end({"p"}, {"table", "button"})
                 if name in HEADINGS and self.open[-1].name in HEADINGS:
-                    self.open.pop()
+                    self._close_from(len(self.open) - 1)
             elif name not in HEAD:
                 self._resume_formatting()
             self._push(name)
@@ -115,32 +116,37 @@ class Document:
 
     def _enter_body(self) -> None:
         if self.open[0] is not self.body:
+            self._close_from(1)
             self.open = [self.body]
 
     def _push(self, name: str) -> None:
         element = Element(name, [])
         self.add(element, stray=name not in TABLE_PARENTS and name not in UNSEEN)
         if name not in VOID:
+            self.depths.setdefault(name, []).append(len(self.open))
             self.open.append(element)
 
-    def _depth(self, names: Container[str], limits: Container[str] = ()) -> int:
-        """Where the innermost of ``names`` is open; 0 if nowhere inside the innermost limit."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].name in names:
-                return depth
-            if self.open[depth].name in limits:
-                break
-        return 0
-
-    def _end(self, names: Container[str], limits: Container[str]) -> bool:
-        depth = self._depth(names, limits)
-        if depth:
-            ended, *inner = (element.name for element in self.open[depth:])
-            del self.open[depth:]
-            cut = [name for name in inner if name in FORMATTING] + self.interrupted
-            in_table = ended == "table" or ended in TABLE_PARENTS
-            self.interrupted = [] if in_table else list(dict.fromkeys(cut))
-        return depth > 0
+    def _close_from(self, depth: int) -> list[str]:
+        names = [element.name for element in self.open[depth:]]
+        del self.open[depth:]
+        for name in names:
+            self.depths[name].pop()
+        return names
+
+    def _depth(self, names: Iterable[str]) -> int:
+        """Where the innermost open element of ``names`` is; 0 if there is none."""
+        return max((self.depths[name][-1] for name in names if self.depths.get(name)), default=0)
+
+    def _end(self, names: Iterable[str], limits: Iterable[str]) -> bool:
+        """End the innermost of ``names``, unless one of ``limits`` is open inside it."""
+        depth = self._depth(names)
+        if not depth or depth < self._depth(limits):
+            return False
+        ended, *inner = self._close_from(depth)
+        cut = [name for name in inner if name in FORMATTING] + self.interrupted
+        in_table = ended == "table" or ended in TABLE_PARENTS
+        self.interrupted = [] if in_table else list(dict.fromkeys(cut))
+        return True
 
     def _resume_formatting(self) -> None:
         """An unclosed ``<b>`` and its like go on after the element around them has ended."""
@@ -154,9 +160,9 @@ class Document:
         for parents in TABLE_PARENTS[name]:
             depth += 1
             if depth == len(self.open) or self.open[depth].name not in parents:
-                del self.open[depth:]
+                self._close_from(depth)
                 self._push(parents[0])
-        del self.open[depth + 1 :]
+        self._close_from(depth + 1)
         self.interrupted = []
         self._push(name)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.columns import LABEL
-from yearmark.operators import regression
+from yearmark.operators import fitting, regression
 from yearmark.operators.metrics import as_outcomes, quality
 from yearmark.operators.regression import Regression
 
@@ -32,7 +32,7 @@ def compare_feature_sets(examples: DataFrame, sets: Mapping[str, Sequence[str]])
     is_train = F.col("split") == "train"
     train = examples.where(is_train)
     models = _side_by_side(
-        examples.sparkSession, lambda use: regression.fit(train, weights, use), sets.values()
+        examples.sparkSession, lambda use: fitting.fit(train, weights, use), sets.values()
     )
 
     margins = [
@@ -68,7 +68,7 @@ def out_of_fold_scores(examples: DataFrame, folds: int) -> DataFrame:
     def fit_without(fold: int) -> Regression | None:
         others = examples.where(F.col("fold") != fold)
         weights = regression.weights_by_label(regression.class_weights(others))
-        return regression.fit(others, weights) if len(weights) == 2 else None
+        return fitting.fit(others, weights) if len(weights) == 2 else None
 
     margin = F.lit(None).cast("double")
     for fold, model in enumerate(_side_by_side(examples.sparkSession, fit_without, range(folds))):

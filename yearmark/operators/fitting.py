@@ -1,0 +1,123 @@
+"""Fitting the unpenalised, class-weighted logistic regression with Spark ML.
+
+Newton's method (``GeneralizedLinearRegression``) needs about six passes over the rows where L-BFGS
+(``LogisticRegression``) needs a hundred. L-BFGS remains for what Newton's method cannot do: very
+long vectors, and rows so cleanly separable that no finite fit is best.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from yearmark.columns import LABEL
+from yearmark.errors import ModelError
+from yearmark.operators.regression import Regression, Weights, class_weight, log_loss
+from yearmark.operators.vectors import position_names
+
+NEWTON_MAX_FEATURES = 4_096
+NEWTON_MAX_STEPS = 30
+NEWTON_TOLERANCE = 1e-4
+LBFGS_MAX_STEPS = 300
+
+# In vectors long enough to hold texts, positions often depend on each other linearly, so that many
+# fits are equally good. This ridge picks the smallest of them and is too weak to matter otherwise.
+TIE_BREAKING_RIDGE = 1e-9
+LONG_VECTOR = 32
+
+# The tolerance is absolute, so features are scaled to span 1. Under the ridge, wide features keep
+# up to this span, because shrinking a feature raises the penalty on it.
+WIDEST_SPAN_UNDER_RIDGE = 1_000
+
+NEGLIGIBLE_LOSS = 1e-10
+
+
+def fit(rows: DataFrame, weights: Weights, use: Sequence[str] | None = None) -> Regression:
+    """Minimise the weighted log loss of the label on ``features``, with an intercept.
+
+    Features outside ``use``, and those that are constant over ``rows``, get the coefficient 0.
+    ``rows`` are read once per step, so store or cache them first.
+    """
+    chosen = set(position_names(rows) if use is None else use)
+    if len(chosen) > NEWTON_MAX_FEATURES:
+        return _fit(rows, weights, chosen, newton=False)
+    model = _fit(rows, weights, chosen, newton=True)
+    if model.converged:
+        return model
+
+    # One absurd value can stall Newton's method although its row costs nothing. A fit of the other
+    # rows is the best fit of all, provided that such rows still cost nothing under it.
+    settled = _costs_nothing(model)
+    if rows.where(~settled).select(LABEL).distinct().count() == 2:
+        retry = _fit(rows.where(~settled), weights, chosen, newton=True)
+        if retry.converged and rows.where(settled & ~_costs_nothing(retry)).isEmpty():
+            return replace(retry, n_rows=model.n_rows, n_positive=model.n_positive)
+    return replace(_fit(rows, weights, chosen, newton=False), converged=False)
+
+
+def _costs_nothing(model: Regression) -> Column:
+    return log_loss(model.margin(vector_to_array(F.col("features")))) < NEGLIGIBLE_LOSS
+
+
+def _fit(rows: DataFrame, weights: Weights, chosen: set[str], newton: bool) -> Regression:
+    names = position_names(rows)
+    counts, spans = _counts_and_spans(rows)
+    active = [place for place, name in enumerate(names) if spans[place] > 0 and name in chosen]
+    coefficients = np.zeros(len(names))
+    if active:
+        ridge = TIE_BREAKING_RIDGE if len(active) >= LONG_VECTOR else 0.0
+        scales = np.clip(spans[active], 1, WIDEST_SPAN_UNDER_RIDGE if ridge else 1) / spans[active]
+        examples = rows.select(F.col(LABEL).alias("label"), class_weight(weights), "features")
+        if len(active) < len(names):
+            examples = _replace_features(examples, VectorSlicer(indices=active))
+        examples = _replace_features(examples, ElementwiseProduct(scalingVec=Vectors.dense(scales)))
+        model, steps = _newton(examples, ridge) if newton else _lbfgs(examples)
+        coefficients[active], intercept = model.coefficients.toArray() * scales, model.intercept
+        converged = steps < model.getMaxIter()
+    else:
+        odds = counts[1] * weights[1] / (counts[0] * weights[0])
+        intercept, converged, steps = math.log(odds), True, 0
+    n_rows = counts[0] + counts[1]
+    return Regression(names, coefficients.tolist(), intercept, n_rows, counts[1], converged, steps)
+
+
+def _counts_and_spans(rows: DataFrame) -> tuple[dict[int, int], np.ndarray]:
+    """The rows per label, and how far each feature's extremes lie apart."""
+    summary = Summarizer.metrics("count", "min", "max").summary(F.col("features"))
+    per_label = dict(rows.groupBy(LABEL).agg(summary).collect())
+    if set(per_label) != {0, 1}:
+        raise ModelError(
+            f"fitting needs both labels among the train rows, but {LABEL} takes {list(per_label)}"
+        )
+    extremes = [bound.toArray() for seen in per_label.values() for bound in (seen.min, seen.max)]
+    return {label: seen["count"] for label, seen in per_label.items()}, np.ptp(extremes, axis=0)
+
+
+def _replace_features(examples: DataFrame, step: VectorSlicer | ElementwiseProduct) -> DataFrame:
+    changed = step.setInputCol("features").setOutputCol("changed").transform(examples)
+    return changed.drop("features").withColumnRenamed("changed", "features")
+
+
+def _newton(examples: DataFrame, ridge: float):
+    model = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="class_weight",
+        maxIter=NEWTON_MAX_STEPS,
+        tol=NEWTON_TOLERANCE,
+        regParam=ridge,
+    ).fit(examples)
+    return model, model.summary.numIterations
+
+
+def _lbfgs(examples: DataFrame):
+    model = LogisticRegression(weightCol="class_weight", maxIter=LBFGS_MAX_STEPS).fit(examples)
+    return model, model.summary.totalIterations

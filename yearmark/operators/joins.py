@@ -19,11 +19,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     if is_small(table) or is_small(rows):
         return rows.join(table, key, how)
 
-    hot_keys = [row[key] for row in frequent_values(rows, key, HOT_KEY_SHARE).collect()]
-    is_hot = F.col(key).isin(hot_keys)
+    # Keys are told by their hash, which is short, fits any type and covers null as well.
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    hot = [row.hash for row in frequent_values(hashes, "hash", HOT_KEY_SHARE).collect()]
+    is_hot = F.xxhash64(key).isin(hot)
     salts = task_count(rows.sparkSession)
     # The number of the input split parts even exact copies and, unlike rand(), survives a retry.
-    row_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", row_salt)

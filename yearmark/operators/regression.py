@@ -1,18 +1,11 @@
-"""The class-weighted logistic regression: weights, fitting with Spark ML, and scoring."""
+"""The class-weighted logistic regression: its weights, its terms, and scoring with it."""
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +14,6 @@ from yearmark.errors import ModelError
 from yearmark.operators.metrics import THRESHOLD
 from yearmark.operators.vectors import position_names
 
-# Newton's method (IRLS) needs about six passes over the rows where L-BFGS needs a hundred, but
-# Spark offers it only up to this many features and it may not settle on separable rows.
-NEWTON_MAX_FEATURES = 4_096
-NEWTON_MAX_STEPS = 30
-NEWTON_TOLERANCE = 1e-4
-LBFGS_MAX_STEPS = 300
-
-# Word vector positions can depend on each other linearly, so that many fits are equally good.
-# This ridge picks the smallest of them, and is far too weak to change a fit otherwise.
-TIE_BREAKING_RIDGE = 1e-9
-
-# Tolerance and ridge are absolute, so each feature is scaled to span a range within these bounds.
-SPAN_BOUNDS = (1.0, 1_000.0)
-
 Weights = Mapping[int, float]
 
 
@@ -137,62 +116,3 @@ def rank_coefficients(terms: DataFrame, features: Sequence[str]) -> DataFrame:
         F.when(coefficient > 0, "positive").otherwise("not_positive").alias("direction"),
         F.row_number().over(by_size).alias("importance_rank"),
     )
-
-
-def fit(rows: DataFrame, weights: Weights, use: Sequence[str] | None = None) -> Regression:
-    """Minimise the weighted log loss of the label on ``features``, with an intercept.
-
-    Features outside ``use``, and those that are constant over ``rows``, get the coefficient 0.
-    ``rows`` are read once per step, so store or cache them first.
-    """
-    names = position_names(rows)
-    counts, spans = _counts_and_spans(rows)
-    chosen = set(names if use is None else use)
-    active = [place for place, name in enumerate(names) if spans[place] > 0 and name in chosen]
-    coefficients = np.zeros(len(names))
-    if active:
-        scales = np.clip(spans[active], *SPAN_BOUNDS) / spans[active]
-        examples = rows.select(F.col(LABEL).alias("label"), class_weight(weights), "features")
-        if len(active) < len(names):
-            examples = _replace_features(examples, VectorSlicer(indices=active))
-        examples = _replace_features(examples, ElementwiseProduct(scalingVec=Vectors.dense(scales)))
-        model, converged, steps = _solve(examples, len(active))
-        coefficients[active], intercept = model.coefficients.toArray() * scales, model.intercept
-    else:
-        odds = counts[1] * weights[1] / (counts[0] * weights[0])
-        intercept, converged, steps = math.log(odds), True, 0
-    n_rows = counts[0] + counts[1]
-    return Regression(names, coefficients.tolist(), intercept, n_rows, counts[1], converged, steps)
-
-
-def _counts_and_spans(rows: DataFrame) -> tuple[dict[int, int], np.ndarray]:
-    """The rows per label, and how far each feature's extremes lie apart."""
-    summary = Summarizer.metrics("count", "min", "max").summary(F.col("features"))
-    per_label = dict(rows.groupBy(LABEL).agg(summary).collect())
-    if set(per_label) != {0, 1}:
-        raise ModelError(
-            f"fitting needs both labels among the train rows, but {LABEL} takes {list(per_label)}"
-        )
-    extremes = [bound.toArray() for seen in per_label.values() for bound in (seen.min, seen.max)]
-    return {label: seen["count"] for label, seen in per_label.items()}, np.ptp(extremes, axis=0)
-
-
-def _replace_features(examples: DataFrame, step: VectorSlicer | ElementwiseProduct) -> DataFrame:
-    changed = step.setInputCol("features").setOutputCol("changed").transform(examples)
-    return changed.drop("features").withColumnRenamed("changed", "features")
-
-
-def _solve(examples: DataFrame, n_features: int):
-    """A fitted Spark ML model, whether it converged and in how many steps."""
-    if n_features <= NEWTON_MAX_FEATURES:
-        model = GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="class_weight",
-            maxIter=NEWTON_MAX_STEPS,
-            tol=NEWTON_TOLERANCE,
-            regParam=TIE_BREAKING_RIDGE,
-        ).fit(examples)
-        if model.summary.numIterations < NEWTON_MAX_STEPS:
-            return model, True, model.summary.numIterations
-    model = LogisticRegression(weightCol="class_weight", maxIter=LBFGS_MAX_STEPS).fit(examples)
-    return model, model.summary.totalIterations < LBFGS_MAX_STEPS, model.summary.totalIterations

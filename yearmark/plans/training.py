@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES
 from yearmark.errors import ModelError
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
-from yearmark.operators import companies, regression
+from yearmark.operators import companies, fitting, regression
 from yearmark.operators.features import Medians, fill_and_guard, usable_rows
 from yearmark.operators.metrics import CONFUSION, as_outcomes, quality
 from yearmark.operators.sizing import cached
@@ -186,7 +186,7 @@ def _fit(
     weight_table = out.write("class_weights", regression.class_weights(examples))
     weights = regression.weights_by_label(weight_table)
     log.info("class weights: %s", weights)
-    fitted = regression.fit(examples.where(side(JOB_KEY, train_share, seed) == "train"), weights)
+    fitted = fitting.fit(examples.where(side(JOB_KEY, train_share, seed) == "train"), weights)
     if fitted.converged:
         log.info("the fit on %d rows converged in %d steps", fitted.n_rows, fitted.steps)
     else:

@@ -9,6 +9,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -76,7 +77,7 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it."""
     path = table_path(spark, data, name)
-    reader = spark.readStream.schema(_checked(spark, path, SCHEMAS[name]))
+    reader = spark.readStream.schema(_checked(spark, path, SCHEMAS[name], may_be_empty=True))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern matches a lone file as well.
@@ -84,9 +85,16 @@ def read_stream(
     return reader.parquet(f"{parent}{slash}{{{last}}}")
 
 
-def _checked(spark: SparkSession, path: str, declared: StructType) -> StructType:
+def _checked(
+    spark: SparkSession, path: str, declared: StructType, may_be_empty: bool = False
+) -> StructType:
     """Compare with the files first: Spark would silently read a missing column as null."""
-    problems = list(mismatches(spark.read.parquet(path).schema, declared))
+    try:
+        problems = list(mismatches(spark.read.parquet(path).schema, declared))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        problems = [] if may_be_empty else ["there are no Parquet files"]
     if problems:
         raise InputError(f"{path}: {'; '.join(problems)}")
     return declared
