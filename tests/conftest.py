@@ -9,6 +9,15 @@ from tests import awkward
 from tests.tables import write_tables
 from yearmark.session import build_session
 
+# Test tables are too small for the optimising compiler or a concurrent collector to pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
+# Under these settings every table counts as too large to broadcast, and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +26,8 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
@@ -43,13 +54,17 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make every table count as too large to broadcast, and keep all shuffle partitions."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Make the test's jobs take the plans that they would take for large tables."""
+    settings(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def large_lenient_spark(spark):
+    """A second session that always plans as for large tables, and has ANSI mode off."""
+    session = spark.newSession()
+    for name, value in {**AS_IF_LARGE, "spark.sql.ansi.enabled": "false"}.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")

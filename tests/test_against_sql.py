@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.tables import assert_same_rows, run_sql
@@ -46,7 +48,6 @@ STATEMENTS = {
     careers.past_tenure: careers_sql.PAST_TENURE,
     careers.duration_readability: careers_sql.DURATION_READABILITY,
     careers.build_job_history: careers_sql.JOB_HISTORY,
-    careers.job_history_from_flat: careers_sql.JOB_HISTORY,
     schools.school_means: schools_sql.SCHOOL_MEANS,
     schools.school_duplicates: schools_sql.SCHOOL_DUPLICATES,
     schools.school_match_coverage: schools_sql.SCHOOL_MATCH_COVERAGE,
@@ -76,6 +77,7 @@ STATEMENTS = {
     candidates.prepare_candidates: candidates_sql.CANDIDATE_FEATURES,
     evaluation.binary_metrics: evaluation_sql.BINARY_METRICS,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,
     evaluation.exact_auc: evaluation_sql.EXACT_AUC,
     profiling.feature_histograms: profiling_sql.HISTOGRAMS,
     profiling.shared_histograms: profiling_sql.SHARED_HISTOGRAMS,
@@ -86,36 +88,40 @@ STATEMENTS = {
     retention.retention_by_employer: retention_sql.RETENTION_BY_EMPLOYER,
     retention.retention_by_school: retention_sql.RETENTION_BY_SCHOOL,
     retention.retention_by_feature_band: retention_sql.RETENTION_BY_FEATURE_BAND,
+    retention.retention_curve: retention_sql.RETENTION_CURVE,
     stream_job_features: CRAWL_FEATURES,
     stream_title_retention: TITLE_RETENTION,
     stream_model_metrics: DAILY_METRICS,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The fixtures that give each case its session and its tables.
+CASES = {
+    "sample tables": ("spark", "sample_data"),
+    "awkward rows": ("spark", "awkward_data"),
+    "plans for large tables without ANSI mode": ("large_lenient_spark", "awkward_data"),
+    "no rows": ("spark", "empty_data"),
+}
 
 
-def check(spark, job, data):
+def check(job, spark, data):
     result, expected = job(spark, data), run_sql(data, STATEMENTS[job])
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
 
 
-@every_job
-def test_sample_tables(spark, sample_data, job):
-    check(spark, job, sample_data)
-
-
-@every_job
-def test_awkward_rows(spark, awkward_data, job):
-    check(spark, job, awkward_data)
-
-
-@every_job
-def test_plans_for_large_tables_without_ansi_mode(spark, awkward_data, as_if_large, settings, job):
-    settings({"spark.sql.ansi.enabled": "false"})
-    check(spark, job, awkward_data)
+@pytest.fixture(scope="module")
+def checks(request):
+    """The selected checks, several running at a time, since each mostly waits for Spark."""
+    pool, started = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            job, case = item.callspec.params["job"], item.callspec.params["case"]
+            started[job, case] = pool.submit(check, job, *map(request.getfixturevalue, CASES[case]))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_no_rows(spark, empty_data, job):
-    check(spark, job, empty_data)
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_the_job_agrees_with_its_statement(checks, job, case):
+    checks[job, case].result()

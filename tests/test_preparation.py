@@ -9,14 +9,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.tables import assert_same_rows, frame, job, profile, run_sql
+from tests.tables import assert_same_rows, frame, job, profile, records, run_sql, write_tables
 from yearmark.columns import JOB_KEY, LABEL
 from yearmark.errors import InputError, YearmarkError
 from yearmark.functions.draws import side
 from yearmark.functions.text import tokens
-from yearmark.operators import careers
+from yearmark.operators import careers, retention
 from yearmark.operators.vectors import Vectorizer, position_names
 from yearmark.plans import companies, features, profiles, schools, splits, text, vectors
+from yearmark.plans.careers import job_history_from_flat
+from yearmark.plans.careers_sql import JOB_HISTORY
 from yearmark.plans.features_sql import FEATURE_TABLE, HAS_TEXTS, JOB_FEATURES, TRAINING_ROWS
 from yearmark.sources.outputs import open_output
 from yearmark.sources.tables import read_table
@@ -65,6 +67,19 @@ def test_the_direction_of_a_career_decides_what_is_earlier(spark, newest_first,
         assert [row[-2:] for row in history.orderBy("pos").collect()] == earlier
 
 
+def test_a_flat_job_table_is_an_input_like_any_other(spark, awkward_data, tmp_path):
+    history = run_sql(awkward_data, JOB_HISTORY)
+    data = write_tables(tmp_path, flat_jobs=records(history))
+    assert_same_rows(job_history_from_flat(spark, data), history)
+
+
+def test_a_job_still_held_is_at_risk_but_never_ends(spark):
+    held = [job(duration=f"Jan 2024 - Present {months} months") for months in (2, 5)]
+    ended = [job(length) for length in ("2 months", "7 months", "30 years", "less than a year")]
+    rows = retention.curve(frame(spark, "profiles", [profile(1, held + ended)]), horizon=12)
+    assert_same_rows(rows, [(2, 5, 1, 1, 0.8), (5, 3, 0, 1, 0.8), (7, 2, 1, 0, 0.4)])
+
+
 @pytest.mark.parametrize("keys", [[(1, 0), (2, 0), (1, 0)], [(1, None)], [(None, 0)]])
 def test_flat_jobs_need_a_unique_key(spark, keys):
     with pytest.raises(InputError, match="unique, non-null key"):

@@ -15,7 +15,7 @@ from yearmark.operators import candidates
 from yearmark.operators.embeddings import TextEmbedder
 from yearmark.operators.joins import lookup
 from yearmark.operators.medians import exact_medians, grouped_medians
-from yearmark.operators.running import with_running_total
+from yearmark.operators.running import with_running_totals
 from yearmark.plans import careers, collection, features, profiling, retention, schools, text
 from yearmark.sources.tables import read_table, read_word_vectors
 
@@ -53,15 +53,16 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, lopsided):
 
 def test_running_totals_split_a_huge_group(lopsided):
     rows = lopsided.selectExpr("id % 10 = 0 as is_rare", "id * id as place", "id")
-    totals = with_running_total(rows, ["is_rare"], "place", "id")
+    totals = with_running_totals(rows, ["is_rare"], "place", ids="id", rows=F.lit(1))
     assert largest_task_share(totals) < 0.2
     for _, group in totals.toPandas().sort_values("place").groupby("is_rare"):
-        assert (group.total_before == group.id.cumsum() - group.id).all()
-        assert (group.group_total == group.id.sum()).all()
+        assert (group.ids_before == group.id.cumsum() - group.id).all()
+        assert (group.ids_in_group == group.id.sum()).all()
+        assert list(group.rows_before) == list(range(len(group)))
 
 
 @pytest.mark.parametrize("n_rows", [60_000, 60_001])
-def test_narrowed_medians_are_exact(spark, n_rows):
+def test_narrowed_medians_are_exact(spark, as_if_large, n_rows):
     random = np.random.default_rng(n_rows)
     smooth, half = random.normal(size=n_rows), np.arange(n_rows) < n_rows / 2
     columns = {

@@ -8,7 +8,7 @@ import pytest
 
 from tests import awkward, brute_force
 from tests.tables import assert_same_rows, job, load, profile, records, run_sql, write_tables
-from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES
+from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from yearmark.errors import InputError, ModelError
 from yearmark.plans import candidates, experiments, splits, training, vectors
 from yearmark.plans.candidates_sql import CANDIDATE_FEATURES
@@ -21,6 +21,8 @@ from yearmark.sources.outputs import latest_version, open_output
 from yearmark.sources.tables import Inputs
 from yearmark.streaming.candidates import stream_candidate_scores
 
+INPUTS = (*TEXT_FEATURES, *NUMERIC_FEATURES)
+
 
 def by_key(table):
     return table.sort_by([(name, "ascending") for name in JOB_KEY])
@@ -147,6 +149,17 @@ def test_ranking_the_numeric_coefficients(spark, tiny_data, trained, truth, tmp_
     assert_same_rows(open_output(spark, str(tmp_path)).read("coefficient_rank"), ranking)
 
 
+def test_importance_is_the_mean_size_of_an_inputs_effect(spark, tiny_data, trained, truth):
+    coefficients = training.load_model(spark, tiny_data, trained).regression.coefficients
+    terms = (truth.features - truth.features[truth.train].mean(axis=0)) * coefficients
+    sizes = np.abs(np.add.reduceat(terms, [0, 100, *range(200, 207)], axis=1))
+    leading = np.bincount(sizes.argmax(axis=1), minlength=9) / len(sizes)
+    ranks = (-sizes.mean(axis=0)).argsort().argsort() + 1
+    expected = zip(INPUTS, sizes.mean(axis=0).tolist(), leading.tolist(), ranks.tolist())
+    rows = training.feature_importance(spark, tiny_data, trained).collect()
+    assert sorted(rows) == [pytest.approx(row, rel=1e-4) for row in sorted(expected)]
+
+
 def test_the_numeric_model_is_the_minimiser(spark, tiny_data, truth, tmp_path):
     terms = training.fit_numeric_model(spark, tiny_data, str(tmp_path)).collect()
     coefficients, intercept = truth.fit(slice(None), slice(-7, None))
@@ -244,6 +257,31 @@ def test_unscorable_candidates_are_set_aside_with_a_reason(spark, awkward_applic
     assert all(r.scorable == (r.probability is not None) == (r.prediction is not None) for r in scores)
 
 
+def test_the_reasons_for_a_score_add_up_to_it(spark, awkward_applicants, trained):
+    model = training.load_model(spark, awkward_applicants, trained).regression
+    average = model.intercept + np.dot(model.means, model.coefficients)
+    reasons = candidates.explain_candidate_scores(spark, awkward_applicants, trained).toPandas()
+    chances = {}
+    for candidate, rows in reasons.sort_values("effect_rank").groupby("candidate_id"):
+        assert sorted(rows.feature) == sorted(INPUTS)
+        assert list(rows.effect_rank) == list(range(1, 10))
+        assert rows.effect.abs().is_monotonic_decreasing
+        chances[candidate] = brute_force.sigmoid(average + rows.effect.sum())
+    scores = candidates.score_candidates(spark, awkward_applicants, model=trained).where("scorable")
+    assert chances == pytest.approx(dict(scores.select("candidate_id", "probability").collect()))
+
+
+@pytest.mark.parametrize(("texts", "n_features"), [(["subtitle"], 301), ([], 1)])
+def test_a_model_scores_with_the_features_it_was_trained_on(
+    spark, awkward_data, tmp_path, texts, n_features
+):
+    output, choice = str(tmp_path), (texts, ["num_education"], "word_vectors_300")
+    metrics = training.run_end_to_end(spark, awkward_data, output, *choice).first()
+    assert metrics.n_features == n_features
+    scores = training.score_jobs(spark, awkward_data, model=output).where("split = 'test'")
+    assert_same_rows(scores.drop("split"), open_output(spark, output).read("test_scores"))
+
+
 def test_the_shortlist_holds_the_best_five_per_employer(spark, awkward_applicants, trained, tmp_path):
     shortlist = candidates.shortlist_candidates(spark, awkward_applicants, str(tmp_path), trained)
     applicants = {}

@@ -86,13 +86,16 @@ JOBS = (
     training.fit_numeric_model,
     training.score_jobs,
     training.rank_coefficients,
+    training.feature_importance,
     experiments.compare_feature_sets,
     experiments.cross_validate,
     candidates.prepare_candidates,
     candidates.score_candidates,
     candidates.shortlist_candidates,
+    candidates.explain_candidate_scores,
     evaluation.binary_metrics,
     evaluation.threshold_sweep,
+    evaluation.score_calibration,
     evaluation.exact_auc,
     evaluation.monthly_auc,
     profiling.profile_report,
@@ -105,6 +108,7 @@ JOBS = (
     retention.retention_by_employer,
     retention.retention_by_school,
     retention.retention_by_feature_band,
+    retention.retention_curve,
     stream_school_facts,
     stream_job_features,
     stream_title_retention,
@@ -146,7 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     pairs = {"type": _assignment, "action": "append", "default": []}
     common.add_argument("--data", help="the folder that holds <table>.parquet for each input")
-    common.add_argument("--table", metavar="NAME=PATH", help="an input that lies elsewhere", **pairs)
+    common.add_argument("--table", metavar="NAME=PATH", help="an input lying elsewhere", **pairs)
     common.add_argument("--result", metavar="PATH", help="write the result here, not to the screen")
     common.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     common.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **pairs)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from yearmark.functions.numbers import or_zero
 
+# What a profile prints in place of the end date of a job that is still held.
+ONGOING = "Present"
+
 
 def _digits(text: Column, unit: str) -> Column:
     """The first digits that white space and ``unit`` follow; linear even on long digit runs."""
@@ -32,6 +35,11 @@ def lasted_a_year(text: Column) -> Column:
     return (amount(text, "year") >= 1).cast("int")
 
 
+def is_ongoing(text: Column) -> Column:
+    """Whether the job had not ended when its profile was read."""
+    return text.contains(ONGOING)
+
+
 def sum_months(lengths: Column) -> Column:
     """The sum of an array of job lengths."""
     return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, months: total + months)

@@ -1,5 +1,7 @@
 """Reading, checking and dividing numbers, with the same results whether ANSI mode is on or off."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,9 @@ def or_zero(value: Column | str) -> Column:
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, or zero where there is no whole."""
     return or_zero(F.try_divide(part, whole))
+
+
+def constant_array(values: Iterable[float]) -> Column:
+    """An array of doubles from a single literal; one literal per value makes planning slow."""
+    listed = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(listed), ",").cast("array<double>")

@@ -12,7 +12,8 @@ from yearmark.errors import InputError
 from yearmark.functions import durations
 from yearmark.operators.joins import latest
 from yearmark.operators.profiles import valid_profiles
-from yearmark.operators.running import with_running_total
+from yearmark.operators.running import with_running_totals
+from yearmark.operators.sizing import use_all_cores
 
 FLAT_JOB_COLUMNS = ("id", "pos", "title", "company_id", LABEL, "job_months")
 
@@ -97,7 +98,8 @@ def past_tenure(profiles: DataFrame) -> DataFrame:
 
 def current_careers(profiles: DataFrame, *columns: Column) -> DataFrame:
     """One row per person: ``columns`` of their latest valid crawl, and only those are shuffled."""
-    return latest(valid_profiles(profiles).select(*CRAWL_KEY, *columns), "id", "crawled_at")
+    crawls = use_all_cores(valid_profiles(profiles)).select(*CRAWL_KEY, *columns)
+    return latest(crawls, "id", "crawled_at")
 
 
 def flat_jobs(profiles: DataFrame) -> DataFrame:
@@ -120,11 +122,9 @@ def job_history(profiles: DataFrame, newest_first: bool = True) -> DataFrame:
 def job_history_from_flat(flat: DataFrame, newest_first: bool = True) -> DataFrame:
     """Like ``job_history`` for a table of flat jobs. Its key must be unique; ``pos`` may skip."""
     _require_unique_key(flat)
-    rows = flat.withColumn("_age", -F.col("pos").cast("bigint") if newest_first else F.col("pos"))
-    for amount, name in ((F.lit(1), "_jobs"), (F.col("job_months"), "_months")):
-        totals = with_running_total(rows, ["id"], "_age", amount)
-        rows = totals.withColumnRenamed("total_before", name).drop("group_total")
-    return _history_columns(rows, F.col("_jobs").cast("int"), F.col("_months"))
+    rows = flat.withColumn("_time", -F.col("pos").cast("bigint") if newest_first else F.col("pos"))
+    rows = with_running_totals(rows, ["id"], "_time", jobs=F.lit(1), months="job_months")
+    return _history_columns(rows, F.col("jobs_before").cast("int"), F.col("months_before"))
 
 
 def _history_columns(flat: DataFrame, n_earlier: Column, earlier_months: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from yearmark.columns import FIGURES
 from yearmark.functions.text import has_text
 from yearmark.operators.joins import latest, lookup
 from yearmark.operators.pages import read_figures
-from yearmark.operators.running import with_running_total
+from yearmark.operators.running import with_running_totals
 from yearmark.operators.schools import mentions, one_row_per_school
 
 
@@ -56,8 +56,8 @@ def due_figures(worklist: DataFrame, school_stats: DataFrame, pages: DataFrame)
 
 def resume_by_count(worklist: DataFrame, school_stats: DataFrame) -> DataFrame:
     """What becomes of each listed school if a run skips as many rows as are stored."""
-    numbered = with_running_total(worklist, [], "row_no", F.lit(1))
-    position = F.col("total_before") + 1
+    numbered = with_running_totals(worklist, [], "row_no", rows=F.lit(1))
+    position = F.col("rows_before") + 1
     skipped, stored = position <= school_stats.count(), F.col("stored").isNotNull()
     outcome = (
         F.when(skipped & stored, "done")

@@ -1,0 +1,50 @@
+"""Why a row got its score, and which inputs move scores most.
+
+Coefficients cannot tell: one is per dollar, another per month, and a text has a hundred. An
+input's effect, what it adds to the log odds compared with the average train row, has one unit for
+all of them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from yearmark.operators.regression import Regression
+from yearmark.operators.vectors import Vectorizer
+
+
+def effects(
+    rows: DataFrame, key: Sequence[str], vectorizer: Vectorizer, model: Regression
+) -> DataFrame:
+    """Per row and input ``feature``: its ``effect``, and its ``effect_rank`` in the row by size."""
+    model.require_layout(vectorizer.names)
+    values = vector_to_array(F.col(vectorizer.output)).alias("values")
+    entries = [
+        F.struct(F.lit(name).alias("feature"), model.effect(F.col("values"), part).alias("effect"))
+        for name, part in vectorizer.positions.items()
+    ]
+    by_size = F.transform(
+        F.array(*entries), lambda entry: F.struct(-F.abs(entry.effect), entry.alias("entry"))
+    )
+    return (
+        vectorizer.transform(rows)
+        .select(*key, values)
+        .select(*key, F.posexplode(F.sort_array(by_size)).alias("place", "ranked"))
+        .select(*key, "ranked.entry.*", (F.col("place") + 1).alias("effect_rank"))
+    )
+
+
+def importance(row_effects: DataFrame) -> DataFrame:
+    """Per feature: the mean size of its effects, and how often it is a row's largest."""
+    # The window sees one row per feature.
+    by_size = Window.orderBy(F.desc("mean_abs_effect"), "feature")
+    return (
+        row_effects.groupBy("feature")
+        .agg(
+            F.avg(F.abs("effect")).alias("mean_abs_effect"),
+            F.avg((F.col("effect_rank") == 1).cast("int")).alias("share_leading"),
+        )
+        .withColumn("importance_rank", F.row_number().over(by_size))
+    )

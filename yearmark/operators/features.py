@@ -20,6 +20,7 @@ from yearmark.operators import careers, schools
 from yearmark.operators.joins import lookup
 from yearmark.operators.medians import exact_medians
 from yearmark.operators.profiles import is_valid, school_count, valid_profiles
+from yearmark.operators.sizing import use_all_cores
 
 FEATURE_COLUMNS = (*JOB_KEY, LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
 
@@ -62,7 +63,7 @@ def crawl_features(crawls: DataFrame, school_stats: DataFrame) -> DataFrame:
 
 def _careers(profiles: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Valid profiles cut down to what features need, still nested so that joins move few rows."""
-    slim = valid_profiles(profiles).select(
+    slim = use_all_cores(valid_profiles(profiles)).select(
         *CRAWL_KEY,
         school_count().alias("num_education"),
         or_zero("recommendations_count").alias("recommendations_count"),

@@ -60,7 +60,8 @@ def fit(rows: DataFrame, weights: Weights, use: Sequence[str] | None = None) ->
     if rows.where(~settled).select(LABEL).distinct().count() == 2:
         retry = _fit(rows.where(~settled), weights, chosen, newton=True)
         if retry.converged and rows.where(settled & ~_costs_nothing(retry)).isEmpty():
-            return replace(retry, n_rows=model.n_rows, n_positive=model.n_positive)
+            terms = {"coefficients": retry.coefficients, "intercept": retry.intercept}
+            return replace(model, **terms, converged=True, steps=retry.steps)
     return replace(_fit(rows, weights, chosen, newton=False), converged=False)
 
 
@@ -70,7 +71,7 @@ def _costs_nothing(model: Regression) -> Column:
 
 def _fit(rows: DataFrame, weights: Weights, chosen: set[str], newton: bool) -> Regression:
     names = position_names(rows)
-    counts, spans = _counts_and_spans(rows)
+    counts, spans, means = _summarise(rows)
     active = [place for place, name in enumerate(names) if spans[place] > 0 and name in chosen]
     coefficients = np.zeros(len(names))
     if active:
@@ -86,20 +87,22 @@ def _fit(rows: DataFrame, weights: Weights, chosen: set[str], newton: bool) -> R
     else:
         odds = counts[1] * weights[1] / (counts[0] * weights[0])
         intercept, converged, steps = math.log(odds), True, 0
-    n_rows = counts[0] + counts[1]
-    return Regression(names, coefficients.tolist(), intercept, n_rows, counts[1], converged, steps)
+    sizes = counts[0] + counts[1], counts[1]
+    return Regression(names, coefficients.tolist(), intercept, *sizes, converged, steps, means)
 
 
-def _counts_and_spans(rows: DataFrame) -> tuple[dict[int, int], np.ndarray]:
-    """The rows per label, and how far each feature's extremes lie apart."""
-    summary = Summarizer.metrics("count", "min", "max").summary(F.col("features"))
+def _summarise(rows: DataFrame) -> tuple[dict[int, int], np.ndarray, list[float]]:
+    """The rows per label, how far each feature's extremes lie apart, and each feature's mean."""
+    summary = Summarizer.metrics("count", "min", "max", "sum").summary(F.col("features"))
     per_label = dict(rows.groupBy(LABEL).agg(summary).collect())
     if set(per_label) != {0, 1}:
         raise ModelError(
             f"fitting needs both labels among the train rows, but {LABEL} takes {list(per_label)}"
         )
     extremes = [bound.toArray() for seen in per_label.values() for bound in (seen.min, seen.max)]
-    return {label: seen["count"] for label, seen in per_label.items()}, np.ptp(extremes, axis=0)
+    counts = {label: seen["count"] for label, seen in per_label.items()}
+    means = sum(seen.sum.toArray() for seen in per_label.values()) / sum(counts.values())
+    return counts, np.ptp(extremes, axis=0), means.tolist()
 
 
 def _replace_features(examples: DataFrame, step: VectorSlicer | ElementwiseProduct) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from yearmark.functions.numbers import clamp
-from yearmark.operators.running import with_running_total
-from yearmark.operators.sizing import one_task_per_core
+from yearmark.operators.running import with_running_totals
+from yearmark.operators.sizing import is_small, one_task_per_core
 from yearmark.sources.outputs import stage
 
 # Spark's quantile sketch misplaces a value by at most one part in this many of all values.
@@ -43,8 +43,9 @@ def exact_medians(
     """
     values = _as_doubles(rows, columns)
     brackets = dict.fromkeys(columns, Bracket())
-    while narrowed := _narrow(values, brackets, max_values):
-        brackets |= narrowed
+    if not is_small(rows):
+        while narrowed := _narrow(values, brackets, max_values):
+            brackets |= narrowed
     return _per_feature(
         values, {name: F.median(clamp(F.col(name), *brackets[name])) for name in columns}
     )
@@ -59,10 +60,10 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def grouped_medians(rows: DataFrame, group: str, column: str) -> DataFrame:
     """The exact ``median`` of ``column`` per non-null ``group``, however large a group is."""
     counts = stage(rows.dropna(subset=[group, column]).groupBy(group, column).count())
-    before, through = F.col("total_before"), F.col("total_before") + F.col("count")
+    before, through = F.col("values_before"), F.col("values_before") + F.col("count")
     return (
-        with_running_total(counts, [group], column, "count")
-        .where(F.col("group_total").between(2 * before, 2 * through))
+        with_running_totals(counts, [group], column, values="count")
+        .where(F.col("values_in_group").between(2 * before, 2 * through))
         .groupBy(group)
         .agg(F.avg(column).alias("median"))
     )

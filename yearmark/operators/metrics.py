@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from yearmark.columns import LABEL
 from yearmark.functions.dates import utc_day
-from yearmark.functions.numbers import or_zero, ratio_or_zero
+from yearmark.functions.numbers import constant_array, or_zero, ratio_or_zero
 from yearmark.operators.medians import SKETCH_ACCURACY
-from yearmark.operators.running import with_running_total
+from yearmark.operators.running import with_running_totals
 from yearmark.operators.sizing import one_task_per_core
 from yearmark.sources.outputs import stage
 
 THRESHOLD = 0.5
 CONFUSION = ("tp", "fp", "fn", "tn")
+SCORE_BANDS = 10
 
 # With this many quantiles per label, an estimated AUC is off by at most
 # 1 / AUC_QUANTILES + 2 / SKETCH_ACCURACY = 0.0007, however the scores are spread.
@@ -99,9 +100,19 @@ def threshold_sweep(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(outcomes: DataFrame, group: Sequence[str], bands: int = SCORE_BANDS) -> DataFrame:
+    """Per group and equal band of scores, counted from 0: the mean score and the real stay rate."""
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return outcomes.groupBy(*group, band.alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg("stayed").alias("stay_rate"),
+    )
+
+
 def _class_sizes() -> list[Column]:
-    stayed = F.col("stayed")
-    return [F.count_if(stayed == 1).alias("n_positive"), F.count_if(stayed == 0).alias("n_negative")]
+    sizes = {"n_positive": 1, "n_negative": 0}
+    return [F.count_if(F.col("stayed") == stayed).alias(name) for name, stayed in sizes.items()]
 
 
 def exact_auc(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -110,10 +121,10 @@ def exact_auc(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     No pairs are formed: each different score learns how many leavers lie below it.
     """
     per_score = stage(outcomes.groupBy(*group, "score").agg(*_class_sizes()))
-    wins = F.col("n_positive") * (F.col("total_before") + F.col("n_negative") / 2)
+    wins = F.col("n_positive") * (F.col("leavers_before") + F.col("n_negative") / 2)
     n_positive, n_negative = F.sum("n_positive"), F.sum("n_negative")
     return (
-        with_running_total(per_score, group, "score", "n_negative")
+        with_running_totals(per_score, group, "score", leavers="n_negative")
         .groupBy(*group)
         .agg(
             n_positive.alias("n_positive"),
@@ -129,11 +140,11 @@ def quality(outcomes: DataFrame, group: Sequence[Column | str] = (), *more: Colu
     The AUC is that of evenly spaced quantiles of the stayers' and the leavers' scores. Rows whose
     ``stayed`` is null count only for the further aggregates in ``more``.
     """
-    levels = ", ".join(f"{(n + 0.5) / AUC_QUANTILES}d" for n in range(AUC_QUANTILES))
+    levels = constant_array((n + 0.5) / AUC_QUANTILES for n in range(AUC_QUANTILES))
 
     def quantiles(stayed: int) -> Column:
         scores = F.when(F.col("stayed") == stayed, F.col("score"))
-        return F.percentile_approx(scores, F.expr(f"array({levels})"), SKETCH_ACCURACY)
+        return F.percentile_approx(scores, levels, SKETCH_ACCURACY)
 
     measured = (
         one_task_per_core(outcomes)
@@ -148,7 +159,8 @@ def quality(outcomes: DataFrame, group: Sequence[Column | str] = (), *more: Colu
     )
     lead = _wins("stayers", "leavers") - _wins("leavers", "stayers")
     auc = 0.5 + lead / (2 * AUC_QUANTILES**2)
-    return measured.select("*", auc.alias("auc"), *rates("f1", "accuracy")).drop("stayers", "leavers")
+    summary = measured.select("*", auc.alias("auc"), *rates("f1", "accuracy"))
+    return summary.drop("stayers", "leavers")
 
 
 def _wins(ours: str, theirs: str) -> Column:

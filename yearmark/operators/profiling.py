@@ -47,7 +47,8 @@ def _binned(
     # At most two rows per feature, so safe to broadcast.
     extremes = values.groupBy(*group).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     lo, span, number = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin")
-    bin_of_value = F.least(F.floor(ratio_or_zero(bins * (F.col("value") - lo), span)), F.lit(bins - 1))
+    offset = ratio_or_zero(bins * (F.col("value") - lo), span)
+    bin_of_value = F.least(F.floor(offset), F.lit(bins - 1))
     occupied = (
         values.join(F.broadcast(extremes), group)
         .groupBy(*group, bin_of_value.cast("int").alias("bin"))
@@ -123,7 +124,7 @@ def correlations(
 
 
 def report(histogram_rows: DataFrame, titles: DataFrame, matrix: DataFrame) -> DataFrame:
-    """The three chart tables as one list of numbers: ``section``, ``item``, ``detail``, ``value``."""
+    """The three chart tables as one list: ``section``, ``item``, ``detail``, ``value``."""
 
     def section(name: str, rows: DataFrame, item: str, detail: Column, value: str) -> DataFrame:
         picked = rows.select(F.lit(name), item, detail, F.col(value).cast("double"))

@@ -1,9 +1,9 @@
 """The class-weighted logistic regression: its weights, its terms, and scoring with it."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yearmark.columns import LABEL
 from yearmark.errors import ModelError
+from yearmark.functions.numbers import constant_array
 from yearmark.operators.metrics import THRESHOLD
 from yearmark.operators.vectors import position_names
 
@@ -55,7 +56,10 @@ def log_loss(margin: Column) -> Column:
 
 @dataclass(frozen=True)
 class Regression:
-    """A fitted model: one coefficient per named feature, in that feature's own units."""
+    """A fitted model: one coefficient per named feature, in that feature's own units.
+
+    ``means`` are the features' averages over the rows of the fit.
+    """
 
     features: Sequence[str]
     coefficients: Sequence[float]
@@ -64,12 +68,17 @@ class Regression:
     n_positive: int
     converged: bool
     steps: int
+    means: Sequence[float] = ()
 
     def margin(self, values: Column) -> Column:
         """The intercept plus the coefficients times an array of feature values."""
-        coefficients = F.from_json(F.lit(json.dumps(self.coefficients)), "array<double>")
-        products = F.zip_with(values, coefficients, lambda value, weight: value * weight)
-        return F.aggregate(products, F.lit(self.intercept), lambda total, term: total + term)
+        return _linear(values, self.coefficients, self.intercept)
+
+    def effect(self, values: Column, part: slice) -> Column:
+        """What a part of the values adds to the margin, compared with the average fitted row."""
+        coefficients = self.coefficients[part]
+        average = float(np.dot(self.means[part], coefficients))
+        return _linear(F.slice(values, part.start + 1, len(coefficients)), coefficients, -average)
 
     def require_layout(self, names: Sequence[str]) -> None:
         """Refuse feature vectors that are laid out differently from those of the fit."""
@@ -99,6 +108,11 @@ class Regression:
         return spark.createDataFrame(pa.table(table)).coalesce(1)
 
 
+def _linear(values: Column, coefficients: Sequence[float], constant: float) -> Column:
+    products = F.zip_with(values, constant_array(coefficients), lambda value, by: value * by)
+    return F.aggregate(products, F.lit(constant), lambda total, term: total + term)
+
+
 def _outline(names: Sequence[str]) -> str:
     """The names without the long runs of numbered text positions."""
     shown = [name for name in names if not name.rpartition("_")[2].lstrip("0").isdigit()]

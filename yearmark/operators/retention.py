@@ -1,9 +1,10 @@
-"""Observed one-year retention by employer, employer size, school and feature value."""
+"""Observed retention by employer, employer size, school, feature value and month in the job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearmark.columns import LABEL
+from yearmark.functions import durations
 from yearmark.functions.numbers import clamp
 from yearmark.operators import careers, companies, schools
 from yearmark.operators.medians import grouped_medians
@@ -19,6 +20,8 @@ TOP_BAND = 10
 # Keeps a value on an edge in the upper band, although 0.3 / 0.1 falls just short of 3.
 EDGE_ALLOWANCE = 1e-9
 
+HORIZON_MONTHS = 120
+
 
 def _n_jobs() -> Column:
     return F.count("*").alias("n_jobs")
@@ -87,3 +90,32 @@ def by_feature_band(job_features: DataFrame) -> DataFrame:
         .groupBy("feature", band.alias("band"))
         .agg(_n_jobs(), _n_stayed(), _stay_rate())
     )
+
+
+def curve(profiles: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """The Kaplan-Meier estimate of the ``survival`` of a job beyond each length in months.
+
+    The label calls a job short even if it is still held. Here such a job counts as at risk for as
+    long as it is known, and never as ended. Each person's current career counts, apart from jobs
+    that state no length. One row per length up to ``horizon`` that occurs.
+    """
+    duration = F.col("duration")
+    months = F.least(durations.total_months(duration), F.lit(horizon + 1)).cast("int")
+    per_length = (
+        careers.current_careers(profiles, *careers.job_fields("duration"))
+        .select(F.explode("duration").alias("duration"))
+        .groupBy(months.alias("months"))
+        .agg(
+            F.count_if(~durations.is_ongoing(duration)).alias("n_ended"),
+            F.count_if(durations.is_ongoing(duration)).alias("n_ongoing"),
+        )
+    )
+    # The windows see one row per month of the horizon.
+    longer_first, shorter_first = Window.orderBy(F.desc("months")), Window.orderBy("months")
+    at_risk = F.sum(F.col("n_ended") + F.col("n_ongoing")).over(longer_first)
+    survival = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(shorter_first)
+    return (
+        per_length.withColumn("n_at_risk", at_risk)
+        .where(F.col("months").between(1, horizon))
+        .select("months", "n_at_risk", "n_ended", "n_ongoing", survival.alias("survival"))
+    )

@@ -11,10 +11,10 @@ from yearmark.functions.numbers import or_zero
 from yearmark.operators.sizing import task_count
 
 
-def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: str, amount: Column | str
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: str, /, **amounts: Column | str
 ) -> DataFrame:
-    """Add ``total_before``, the ``amount`` of a group's earlier rows, and the ``group_total``.
+    """For each amount add ``<name>_before``, its sum over earlier rows, and ``<name>_in_group``.
 
     ``order`` is a number that is unique within its group; neither may be null. A window over the
     group would sort all of it in one task. Here the order is cut at its quantiles into ranges,
@@ -23,20 +23,19 @@ def with_running_total(
     """
     ranged = _with_range(rows, order)
     piece = [*group, "_range"]
-    ranges = Window.partitionBy(*group)
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(amount).alias("_total"))
-        .select(
-            *piece,
-            _sum_before("_total", ranges.orderBy("_range")).alias("_offset"),
-            F.sum("_total").over(ranges).alias("group_total"),
-        )
-    )
-    before = F.col("_offset") + _sum_before(amount, Window.partitionBy(*piece).orderBy(order))
-    return ranged.join(offsets, piece).select(
-        *rows.columns, before.alias("total_before"), "group_total"
-    )
+    ranges, within_range = Window.partitionBy(*group), Window.partitionBy(*piece).orderBy(order)
+
+    sums, offsets, results = [], [], []
+    for name, amount in amounts.items():
+        total, offset, in_group = f"_{name}_total", f"_{name}_offset", f"{name}_in_group"
+        sums.append(F.sum(amount).alias(total))
+        offsets.append(_sum_before(total, ranges.orderBy("_range")).alias(offset))
+        offsets.append(F.sum(total).over(ranges).alias(in_group))
+        before = F.col(offset) + _sum_before(amount, within_range)
+        results += [before.alias(f"{name}_before"), in_group]
+
+    per_range = ranged.groupBy(*piece).agg(*sums).select(*piece, *offsets)
+    return ranged.join(per_range, piece).select(*rows.columns, *results)
 
 
 def _sum_before(amount: Column | str, window: WindowSpec) -> Column:

@@ -65,7 +65,8 @@ def compare_means(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
     """Two sets of school means side by side, named ``old_...`` and ``new_...``."""
 
     def renamed(means: DataFrame, prefix: str) -> DataFrame:
-        return means.select(*key, *[F.col(c).alias(c.replace("mean", prefix)) for c in SCHOOL_MEANS])
+        figures = [F.col(name).alias(name.replace("mean", prefix)) for name in SCHOOL_MEANS]
+        return means.select(*key, *figures)
 
     return renamed(old, "old").join(renamed(new, "new"), list(key))
 

@@ -5,14 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The least compressed input that is worth a task of its own.
+BYTES_PER_TASK = 128 * 2**10
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate comes from file sizes and runs no job. With broadcasts off, nothing is small.
-    """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``. It comes from file sizes and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``; never if it is off."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -22,10 +26,16 @@ def task_count(spark: SparkSession) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small table out before costly work per row; a large one has enough splits as it is."""
-    if not is_small(rows):
+    """Before costly work per row, deal out a table that would leave most cores idle.
+
+    That is one in few files which together fit a single file split. A larger table has splits
+    enough, and is never shuffled for this.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = min(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    if tasks < 2 or size > spark._jconf.filesMaxPartitionBytes():
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if 2 * len(rows.inputFiles()) <= tasks else rows
 
 
 def one_task_per_core(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Feature vectors: pooled text vectors followed by numbers, with a name for every position."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -41,6 +42,19 @@ class Vectorizer(Transformer):
         texts = [f"{c}_{n}" for c in self.text_columns for n in range(self.embedder.dimension)]
         return [*texts, *self.numeric_columns]
 
+    @property
+    def positions(self) -> dict[str, slice]:
+        """The part of the vector that each input column fills."""
+        widths = {column: self.embedder.dimension for column in self.text_columns}
+        widths |= dict.fromkeys(self.numeric_columns, 1)
+        ends = accumulate(widths.values())
+        return {column: slice(end - widths[column], end) for column, end in zip(widths, ends)}
+
+    @property
+    def fingerprint(self) -> int | None:
+        """A checksum of the lemmas and word vectors in use; None without text columns."""
+        return self.embedder.fingerprint if self.text_columns else None
+
     def require_columns(self, rows: DataFrame) -> None:
         """Refuse rows that lack a chosen column or already have the output column."""
         _require(rows, self.text_columns, StringType, "text")

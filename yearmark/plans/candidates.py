@@ -5,10 +5,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearmark.operators import candidates
+from yearmark.operators import candidates, explanations
 from yearmark.plans.features import feature_medians
 from yearmark.plans.saved import finished_run
-from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.training import load_scorer
 from yearmark.sources.outputs import Version, new_version, stage
 from yearmark.sources.tables import Data, read_tables
@@ -30,7 +29,7 @@ def score_candidates(
     data: Data,
     output: str | None = None,
     model: str | None = None,
-    vector_set: str = DEFAULT_VECTORS,
+    vector_set: str | None = None,
 ) -> DataFrame:
     """Predict for each applicant whether they would stay a year in the job applied for.
 
@@ -45,7 +44,7 @@ def shortlist_candidates(
     data: Data,
     output: str | None = None,
     model: str | None = None,
-    vector_set: str = DEFAULT_VECTORS,
+    vector_set: str | None = None,
     places: int = candidates.SHORTLIST_PLACES,
 ) -> DataFrame:
     """Store each employer's ``shortlist`` of the applicants most likely to stay, and all scores."""
@@ -54,7 +53,17 @@ def shortlist_candidates(
         return out.write("shortlist", candidates.shortlist(scores, places))
 
 
-def _store_scores(out: Version, data: Data, model: str | None, vector_set: str) -> DataFrame:
+def explain_candidate_scores(
+    spark: SparkSession, data: Data, model: str | None = None, vector_set: str | None = None
+) -> DataFrame:
+    """For each scorable applicant, what every input adds to their log odds of staying, by size."""
+    tables = read_tables(spark, data, "candidates", "school_stats")
+    saved, vectorizer = load_scorer(spark, data, model, vector_set)
+    scorable = candidates.prepare(*tables, saved.preparation.medians).where("scorable")
+    return explanations.effects(scorable, ["candidate_id"], vectorizer, saved.regression)
+
+
+def _store_scores(out: Version, data: Data, model: str | None, vector_set: str | None) -> DataFrame:
     tables = read_tables(out.spark, data, "candidates", "school_stats")
     saved, vectorizer = load_scorer(out.spark, data, model, vector_set)
     prepared = stage(candidates.prepare(*tables, saved.preparation.medians))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.operators import careers
-from yearmark.plans.saved import finished_run
 from yearmark.sources.outputs import new_version
-from yearmark.sources.tables import Data, Inputs, read_table
+from yearmark.sources.tables import Data, read_table
 
 
 def career_steps(spark: SparkSession, data: Data) -> DataFrame:
@@ -41,17 +40,9 @@ def build_job_history(
 
 
 def job_history_from_flat(
-    spark: SparkSession,
-    data: Data,
-    output: str | None = None,
-    flat_jobs: str | None = None,
-    newest_first: bool = True,
+    spark: SparkSession, data: Data, output: str | None = None, newest_first: bool = True
 ) -> DataFrame:
-    """Work out earlier tenure from a flat job table, which is refused if its key repeats.
-
-    Without the path ``flat_jobs``, the table is first built from the profiles.
-    """
-    flat_jobs = flat_jobs or finished_run(build_job_history, spark, data, None).path("flat_jobs")
-    flat = read_table(spark, Inputs(paths={"flat_jobs": flat_jobs}), "flat_jobs")
+    """Work out earlier tenure from the input table ``flat_jobs``; a repeated key is refused."""
+    flat = read_table(spark, data, "flat_jobs")
     with new_version(spark, output) as out:
         return out.write("flat_jobs", careers.job_history_from_flat(flat, newest_first))

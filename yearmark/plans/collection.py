@@ -28,7 +28,8 @@ def page_fact_yield(spark: SparkSession, data: Data) -> DataFrame:
 
 def build_worklist(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store as ``school_worklist.csv`` the school names in the profiles and how much they count."""
-    wanted = stage(collection.wanted_schools(*read_tables(spark, data, "profiles", "school_worklist")))
+    tables = read_tables(spark, data, "profiles", "school_worklist")
+    wanted = stage(collection.wanted_schools(*tables))
     with new_version(spark, output) as out:
         append_csv(wanted, out.path("school_worklist.csv"))
     return wanted

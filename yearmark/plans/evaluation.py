@@ -19,10 +19,17 @@ def binary_metrics(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data: Data) -> DataFrame:
-    """Confusion counts, ROC point and F1 of each model at every whole percent, to pick a cut-off."""
+    """Confusion counts, ROC point and F1 of each model at each percent, to pick a cut-off."""
     return metrics.threshold_sweep(_outcomes(spark, data), PER_MODEL)
 
 
+def score_calibration(
+    spark: SparkSession, data: Data, bands: int = metrics.SCORE_BANDS
+) -> DataFrame:
+    """Whether each model's scores can be read as chances; class weights shift them downwards."""
+    return metrics.calibration(_outcomes(spark, data), PER_MODEL, bands)
+
+
 def exact_auc(spark: SparkSession, data: Data) -> DataFrame:
     """The exact area under each model's ROC curve, tied scores counting half."""
     return metrics.exact_auc(_outcomes(spark, data), PER_MODEL)

@@ -30,6 +30,12 @@ from (select model_name, threshold_pct, {confusion_at("threshold_pct::double / 1
       group by model_name, threshold_pct)
 """
 
+SCORE_CALIBRATION = f"""
+select model_name, least(floor(score * 10), 9)::int as band, count(*) as n_rows,
+       avg(score) as mean_score, avg(stayed) as stay_rate
+from ({OUTCOMES}) group by all
+"""
+
 EXACT_AUC = f"""
 with ranked as (
     select *, rank() over (partition by model_name order by score)

@@ -8,10 +8,11 @@ from yearmark.functions.draws import SEED, TRAIN_SHARE, fold, side
 from yearmark.operators import experiments
 from yearmark.operators.features import usable_rows
 from yearmark.operators.sizing import cached
-from yearmark.operators.vectors import Vectorizer, position_names
+from yearmark.operators.vectors import position_names
 from yearmark.plans.features import fill_gaps, job_features
-from yearmark.plans.text import DEFAULT_VECTORS, load_embedder
+from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.training import examples_from
+from yearmark.plans.vectors import load_vectorizer
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data
 
@@ -19,7 +20,7 @@ FOLDS = 5
 
 
 def _examples(spark: SparkSession, data: Data, vector_set: str) -> DataFrame:
-    vectorizer = Vectorizer(load_embedder(spark, data, vector_set))
+    vectorizer = load_vectorizer(spark, data, vector_set)
     table, _ = fill_gaps(job_features(spark, data))
     return examples_from(usable_rows(table), vectorizer)
 

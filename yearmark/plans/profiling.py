@@ -43,7 +43,9 @@ def top_titles(spark: SparkSession, data: Data, limit: int = profiling.TOP_TITLE
     return profiling.top_titles(careers.jobs(read_table(spark, data, "profiles"), "title"), limit)
 
 
-def frequent_titles(spark: SparkSession, data: Data, min_share: float = FREQUENT_SHARE) -> DataFrame:
+def frequent_titles(
+    spark: SparkSession, data: Data, min_share: float = FREQUENT_SHARE
+) -> DataFrame:
     """The common job titles with estimated counts, found without counting the long tail."""
     jobs = careers.jobs(read_table(spark, data, "profiles"), "title")
     return frequent_values(jobs, "title", min_share)

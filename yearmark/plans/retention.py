@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearmark.operators import careers, retention
 from yearmark.plans.features import job_features
 from yearmark.sources.outputs import stage
-from yearmark.sources.tables import Data, read_tables
+from yearmark.sources.tables import Data, read_table, read_tables
 
 
 def retention_by_company_size(spark: SparkSession, data: Data) -> DataFrame:
@@ -27,3 +27,10 @@ def retention_by_school(spark: SparkSession, data: Data) -> DataFrame:
 def retention_by_feature_band(spark: SparkSession, data: Data) -> DataFrame:
     """Retention by number of recommendations, by school graduation rate and by school cost."""
     return retention.by_feature_band(job_features(spark, data))
+
+
+def retention_curve(
+    spark: SparkSession, data: Data, horizon: int = retention.HORIZON_MONTHS
+) -> DataFrame:
+    """The share of jobs that outlast each month, without taking jobs still held for ended ones."""
+    return retention.curve(read_table(spark, data, "profiles"), horizon)

@@ -1,6 +1,6 @@
 """The retention reports in DuckDB SQL."""
 
-from yearmark.plans.careers_sql import JOB_HISTORY, JOBS
+from yearmark.plans.careers_sql import JOB_HISTORY, JOBS, jobs_of
 from yearmark.plans.companies_sql import SIZE_BANDS
 from yearmark.plans.features_sql import JOB_FEATURES
 from yearmark.plans.profiles_sql import LATEST_VALID_PROFILES
@@ -53,3 +53,15 @@ from (select more_than_year,
 where x is not null
 group by all
 """
+
+RETENTION_CURVE = f"""
+with jobs as (
+    select years::bigint * 12 + months as length, duration like '%Present%' as ongoing
+    from ({jobs_of(LATEST_VALID_PROFILES)})),
+steps as (
+    select length::int as months,
+           (select count(*) from jobs others where others.length >= own.length) as n_at_risk,
+           count(*) filter (not ongoing) as n_ended, count(*) filter (ongoing) as n_ongoing
+    from jobs own where length between 1 and 120 group by length)
+select *, product(1 - n_ended / n_at_risk) over (order by months) as survival from steps
+"""

@@ -1,6 +1,6 @@
 """What one job stores for the next: medians, models and whole runs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +31,16 @@ class Preparation:
     """How rows became feature vectors, and so how new rows must be prepared."""
 
     medians: Medians
-    dictionary_fingerprint: int | None = None
+    text_columns: Sequence[str]
+    numeric_columns: Sequence[str]
+    vector_set: str
+    dictionary_fingerprint: int | None
+
+    @classmethod
+    def of(cls, medians: Medians, vectorizer: Vectorizer, vector_set: str) -> "Preparation":
+        """The record for rows that were filled with ``medians`` and given to ``vectorizer``."""
+        columns = vectorizer.text_columns, vectorizer.numeric_columns
+        return cls(medians, *columns, vector_set, vectorizer.fingerprint)
 
 
 @dataclass(frozen=True)
@@ -62,5 +71,5 @@ class SavedModel:
     def require_match(self, vectorizer: Vectorizer) -> None:
         """Refuse a vectorizer whose positions would mean something else than in training."""
         self.regression.require_layout(vectorizer.names)
-        if vectorizer.embedder.fingerprint != self.preparation.dictionary_fingerprint:
+        if vectorizer.fingerprint != self.preparation.dictionary_fingerprint:
             raise ModelError("the model was trained with other word vectors or lemmas")

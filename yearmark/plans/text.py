@@ -15,7 +15,7 @@ DEFAULT_VECTORS = "word_vectors"
 LONG_VECTORS = "word_vectors_300"
 
 
-def load_embedder(spark: SparkSession, data: Data, vector_set: str = DEFAULT_VECTORS) -> TextEmbedder:
+def load_embedder(spark: SparkSession, data: Data, vector_set: str) -> TextEmbedder:
     """An embedder for the input's lemmas and the named table of word vectors."""
     word_vectors = read_word_vectors(spark, data, vector_set)
     return TextEmbedder(read_table(spark, data, "lemma_forms"), word_vectors)

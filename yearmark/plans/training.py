@@ -4,22 +4,23 @@ Every training job saves ``model.json``, which the scoring jobs load, and ``coef
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES
-from yearmark.errors import ModelError
+from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
-from yearmark.operators import companies, fitting, regression
-from yearmark.operators.features import Medians, fill_and_guard, usable_rows
+from yearmark.operators import companies, explanations, fitting, regression
+from yearmark.operators.features import fill_and_guard, usable_rows
 from yearmark.operators.metrics import CONFUSION, as_outcomes, quality
 from yearmark.operators.sizing import cached
 from yearmark.operators.vectors import Vectorizer
 from yearmark.plans.features import fill_gaps, job_features, set_aside_unusable
 from yearmark.plans.saved import Preparation, SavedModel, finished_run
-from yearmark.plans.text import DEFAULT_VECTORS, load_embedder
-from yearmark.plans.vectors import build_feature_vectors
+from yearmark.plans.text import DEFAULT_VECTORS
+from yearmark.plans.vectors import build_feature_vectors, load_vectorizer
+from yearmark.sources.folders import scratch_folder
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table
 
@@ -30,6 +31,8 @@ def run_end_to_end(
     spark: SparkSession,
     data: Data,
     output: str | None = None,
+    text_columns: Sequence[str] = TEXT_FEATURES,
+    numeric_columns: Sequence[str] = NUMERIC_FEATURES,
     vector_set: str = DEFAULT_VECTORS,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
@@ -38,12 +41,15 @@ def run_end_to_end(
 
     Stores ``feature_table``, ``set_aside``, the model, ``test_scores`` and ``metrics``.
     """
-    vectorizer = Vectorizer(load_embedder(spark, data, vector_set))
-    table, medians = fill_gaps(job_features(spark, data))
+    vectorizer = load_vectorizer(spark, data, vector_set, text_columns, numeric_columns)
+    job_rows = job_features(spark, data)
+    vectorizer.require_columns(job_rows)
+    table, medians = fill_gaps(job_rows)
+    preparation = Preparation.of(medians, vectorizer, vector_set)
     with new_version(spark, output) as out:
         rows = set_aside_unusable(out, out.write("feature_table", table))
         with cached(examples_from(rows, vectorizer)) as examples:
-            model = _fit(out, examples, _preparation(medians, vectorizer), train_share, seed)
+            model = _fit(out, examples, preparation, train_share, seed)
             return out.write("metrics", _evaluate(out, examples, model))
 
 
@@ -61,13 +67,14 @@ def run_screened(
     Medians and past tenure still come from all jobs. The others are stored as ``screened_out``.
     """
     employers = read_table(spark, data, "companies")
-    vectorizer = Vectorizer(load_embedder(spark, data, vector_set))
+    vectorizer = load_vectorizer(spark, data, vector_set)
     table, medians = fill_gaps(job_features(spark, data, extra_fields=["company_id"]))
+    preparation = Preparation.of(medians, vectorizer, vector_set)
     with new_version(spark, output) as out:
         rows = companies.screen(set_aside_unusable(out, table), employers, min_employees)
         n_dropped = out.write("screened_out", rows.where("reason is not null")).count()
         with cached(examples_from(rows.where("reason is null"), vectorizer)) as examples:
-            model = _fit(out, examples, _preparation(medians, vectorizer), train_share, seed)
+            model = _fit(out, examples, preparation, train_share, seed)
             metrics = _evaluate(out, examples, model).drop("n_features")
         dropped = F.lit(n_dropped).cast("bigint").alias("n_dropped")
         return out.write("metrics", metrics.select("n_rows", dropped, *metrics.columns[1:]))
@@ -86,8 +93,11 @@ def train_model(
     ``vectors`` is the output of the vectorising job, which is run first if it is not given.
     Stores ``class_weights``, ``split``, the model, ``test_scores`` and ``metrics``.
     """
-    examples, preparation = _stored_examples(finished_run(build_feature_vectors, spark, data, vectors))
-    with new_version(spark, output) as out:
+    stored = finished_run(build_feature_vectors, spark, data, vectors)
+    preparation = Preparation(**stored.read_note("preparation"))
+    features = F.col(stored.read_note("layout")["column"]).alias("features")
+    rows = stored.read("vectors").select(*JOB_KEY, LABEL, features)
+    with new_version(spark, output) as out, cached(rows) as examples:
         model = _fit(out, examples, preparation, train_share, seed)
         out.write("split", examples.select(*JOB_KEY, LABEL, model.split()))
         out.write("metrics", _evaluate(out, examples, model))
@@ -95,14 +105,19 @@ def train_model(
 
 
 def fit_model(
-    spark: SparkSession, data: Data, output: str | None = None, vector_set: str = DEFAULT_VECTORS
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    text_columns: Sequence[str] = TEXT_FEATURES,
+    vector_set: str = DEFAULT_VECTORS,
+    train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """Save the same model as the main job, without its tables and its evaluation."""
-    vectorizer = Vectorizer(load_embedder(spark, data, vector_set))
+    vectorizer = load_vectorizer(spark, data, vector_set, text_columns)
     table, medians = fill_gaps(job_features(spark, data))
-    with new_version(spark, output) as out:
-        with cached(examples_from(usable_rows(table), vectorizer)) as examples:
-            model = _fit(out, examples, _preparation(medians, vectorizer))
+    rows = examples_from(usable_rows(table), vectorizer)
+    with new_version(spark, output) as out, cached(rows) as examples:
+        model = _fit(out, examples, Preparation.of(medians, vectorizer, vector_set), train_share)
     return model.regression.terms(spark)
 
 
@@ -111,12 +126,10 @@ def fit_numeric_model(spark: SparkSession, data: Data, output: str | None = None
 
     Whether the fit converged is logged, and recorded in the saved model.
     """
-    table, medians = fill_gaps(job_features(spark, data))
-    with new_version(spark, output) as out:
-        with cached(examples_from(usable_rows(table), Vectorizer(None, ()))) as examples:
-            model = _fit(out, examples, Preparation(medians), train_share=1.0)
-    n_rows = F.lit(model.regression.n_rows).cast("bigint")
-    return model.regression.terms(spark).select("feature", "coefficient", n_rows.alias("n_rows"))
+    output = output or scratch_folder(spark)
+    terms = fit_model(spark, data, output, text_columns=(), train_share=1.0)
+    n_rows = F.lit(load_model(spark, data, output).regression.n_rows).cast("bigint")
+    return terms.select("feature", "coefficient", n_rows.alias("n_rows"))
 
 
 def score_jobs(
@@ -124,25 +137,34 @@ def score_jobs(
     data: Data,
     output: str | None = None,
     model: str | None = None,
-    vector_set: str = DEFAULT_VECTORS,
+    vector_set: str | None = None,
 ) -> DataFrame:
     """Store ``scores`` for every trainable job row, marking the side it has in the model's split.
 
     ``model`` is the output of a training job; without it a model is trained first.
     """
     saved, vectorizer = load_scorer(spark, data, model, vector_set)
-    rows = usable_rows(fill_and_guard(job_features(spark, data), saved.preparation.medians))
+    rows = _rows_for(saved, spark, data)
     examples = examples_from(rows, vectorizer).select(*JOB_KEY, LABEL, saved.split(), "features")
     with new_version(spark, output) as out:
         return out.write("scores", saved.regression.score(examples))
 
 
 def rank_coefficients(spark: SparkSession, data: Data, model: str | None = None) -> DataFrame:
-    """The seven numeric features by the size of their coefficients, with the direction of each."""
+    """The numeric features by the size of their coefficients, with the direction of each."""
     terms = load_model(spark, data, model).regression.terms(spark)
     return regression.rank_coefficients(terms, NUMERIC_FEATURES)
 
 
+def feature_importance(
+    spark: SparkSession, data: Data, model: str | None = None, vector_set: str | None = None
+) -> DataFrame:
+    """Rank title, employer name and the numbers by how far they move the jobs' log odds."""
+    saved, vectorizer = load_scorer(spark, data, model, vector_set)
+    rows = _rows_for(saved, spark, data)
+    return explanations.importance(explanations.effects(rows, [], vectorizer, saved.regression))
+
+
 def load_model(
     spark: SparkSession, data: Data, model: str | None, vector_set: str = DEFAULT_VECTORS
 ) -> SavedModel:
@@ -151,11 +173,17 @@ def load_model(
 
 
 def load_scorer(
-    spark: SparkSession, data: Data, model: str | None, vector_set: str = DEFAULT_VECTORS
+    spark: SparkSession, data: Data, model: str | None, vector_set: str | None = None
 ) -> tuple[SavedModel, Vectorizer]:
-    """The model of ``load_model`` and a vectorizer that is checked to match it."""
-    saved = load_model(spark, data, model, vector_set)
-    vectorizer = Vectorizer(load_embedder(spark, data, vector_set))
+    """The model of ``load_model``, and a vectorizer for its features that is checked to match it.
+
+    ``vector_set`` is only needed if the word vectors now have another name than in training.
+    """
+    saved = load_model(spark, data, model, vector_set or DEFAULT_VECTORS)
+    trained = saved.preparation
+    vectorizer = load_vectorizer(
+        spark, data, vector_set or trained.vector_set, trained.text_columns, trained.numeric_columns
+    )
     saved.require_match(vectorizer)
     return saved, vectorizer
 
@@ -165,14 +193,9 @@ def examples_from(training_rows: DataFrame, vectorizer: Vectorizer) -> DataFrame
     return vectorizer.transform(training_rows).select(*JOB_KEY, LABEL, "features")
 
 
-def _preparation(medians: Medians, vectorizer: Vectorizer) -> Preparation:
-    return Preparation(medians, vectorizer.embedder.fingerprint)
-
-
-def _stored_examples(vectors: Version) -> tuple[DataFrame, Preparation]:
-    features = F.col(vectors.read_note("layout")["column"]).alias("features")
-    examples = vectors.read("vectors").select(*JOB_KEY, LABEL, features)
-    return examples, Preparation(**vectors.read_note("preparation"))
+def _rows_for(saved: SavedModel, spark: SparkSession, data: Data) -> DataFrame:
+    """The trainable job rows, their gaps filled with the medians that the model was saved with."""
+    return usable_rows(fill_and_guard(job_features(spark, data), saved.preparation.medians))
 
 
 def _fit(

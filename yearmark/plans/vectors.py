@@ -15,6 +15,19 @@ from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data
 
 
+def load_vectorizer(
+    spark: SparkSession,
+    data: Data,
+    vector_set: str,
+    text_columns: Sequence[str] = TEXT_FEATURES,
+    numeric_columns: Sequence[str] = NUMERIC_FEATURES,
+    column: str = "features",
+) -> Vectorizer:
+    """A vectorizer for these columns. The dictionaries are only read if there is text to pool."""
+    embedder = load_embedder(spark, data, vector_set) if text_columns else None
+    return Vectorizer(embedder, text_columns, numeric_columns, column)
+
+
 def build_feature_vectors(
     spark: SparkSession,
     data: Data,
@@ -28,14 +41,13 @@ def build_feature_vectors(
 
     ``layout.json`` names the positions, and ``preparation.json`` says how to prepare new rows.
     """
-    embedder = load_embedder(spark, data, vector_set)
-    vectorizer = Vectorizer(embedder, text_columns, numeric_columns, column)
+    vectorizer = load_vectorizer(spark, data, vector_set, text_columns, numeric_columns, column)
     job_rows = job_features(spark, data)
     vectorizer.require_columns(job_rows)
     table, medians = fill_gaps(job_rows)
     with new_version(spark, output) as out:
         out.write_note("layout", {"column": column, "positions": vectorizer.names})
-        out.write_note("preparation", asdict(Preparation(medians, embedder.fingerprint)))
+        out.write_note("preparation", asdict(Preparation.of(medians, vectorizer, vector_set)))
         stored = out.write("vectors", vectorizer.transform(set_aside_unusable(out, table)))
     return stored.select(*JOB_KEY, LABEL, vector_to_array(stored[column]).alias(column))
 

@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile generated code once, not again for each streaming query and each cached table.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

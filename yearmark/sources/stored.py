@@ -19,7 +19,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A plain Parquet folder that grows by appends, as it is now; no rows before the first."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ class Ledger:
         different = batch.dropDuplicates(list(self.key))
         if not exists(self.spark, self.path):
             return different
-        return different.join(self.read_around(batch).select(*self.key), list(self.key), "left_anti")
+        stored_keys = self.read_around(batch).select(*self.key)
+        return different.join(stored_keys, list(self.key), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Those of one key must come from one task, so that they appear in one file."""

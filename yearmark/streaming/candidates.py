@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.operators import candidates
-from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.training import load_scorer
 from yearmark.sources.folders import scratch_folder
 from yearmark.sources.outputs import latest_version, new_version
@@ -16,7 +15,7 @@ def stream_candidate_scores(
     data: Data,
     output: str | None = None,
     model: str | None = None,
-    vector_set: str = DEFAULT_VECTORS,
+    vector_set: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append the score of each new application to ``scores``; unscorable ones get their reason.
@@ -40,5 +39,6 @@ def stream_candidate_scores(
         prepared = candidates.prepare(new_applications, school_stats, saved.preparation.medians)
         return candidates.score(prepared, vectorizer, saved.regression)
 
-    scores = append_each_once(applications, output, "scores", ["candidate_id"], "received_at", score)
+    key = ["candidate_id"]
+    scores = append_each_once(applications, output, "scores", key, "received_at", score)
     return scores.drop("company_id", "reason")

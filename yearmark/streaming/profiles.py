@@ -24,7 +24,8 @@ def stream_job_features(
     school_stats = read_table(spark, data, "school_stats")
     crawls = read_stream(spark, data, "profiles", files_per_batch)
 
-    invalid = crawls.withColumn("status", profiles.status()).where(F.col("status") != profiles.VALID)
+    checked = crawls.withColumn("status", profiles.status())
+    invalid = checked.where(F.col("status") != profiles.VALID)
     append_each_once(invalid, output, "quarantine", CRAWL_KEY, "crawled_at")
     return append_each_once(
         profiles.without_free_text(profiles.valid_profiles(crawls)),
