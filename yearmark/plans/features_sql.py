@@ -29,7 +29,10 @@ def _treated(name: str) -> str:
 def filled_and_guarded(rows: str) -> str:
     """The query that treats ``rows`` with the medians of the job features."""
     treated = ", ".join(f"{_treated(name)} as {name}" for name in FILLED_FEATURES)
-    return f"with job_features as materialized ({JOB_FEATURES}) select * replace ({treated}) from {rows}"
+    return f"""
+    with job_features as materialized ({JOB_FEATURES})
+    select * replace ({treated}) from {rows}
+    """
 
 
 FEATURE_TABLE = filled_and_guarded("job_features")

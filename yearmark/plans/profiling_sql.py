@@ -15,7 +15,8 @@ def _bins(group: str) -> str:
                      unnest([avg_past_months, num_education, num_past_experience])::double as x
               from ({FEATURE_TABLE}))
         where x is not null),
-    bins as (select *, unnest(range(30))::int as bin from (select distinct {group}, lo, hi from spread)),
+    bins as (
+        select *, unnest(range(30))::int as bin from (select distinct {group}, lo, hi from spread)),
     placed as (
         select feature, more_than_year, x,
                case when hi = lo then 0 when x = hi then 29

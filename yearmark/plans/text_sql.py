@@ -10,7 +10,8 @@ _TOKENS = rf"regexp_extract_all({_LOWERED}, '[\pL\pN]+|[^ \t\n\v\f\r]')"
 
 _USES = f"""
 select row_number() over () as use_no, field, text
-from (select unnest(['title', 'subtitle']) as field, unnest([title, subtitle]) as text from ({JOBS}))
+from (select unnest(['title', 'subtitle']) as field, unnest([title, subtitle]) as text
+      from ({JOBS}))
 where text is not null
 """
 

@@ -17,5 +17,6 @@ TITLE_VECTORS = f"""
 with usable as materialized ({TRAINING_ROWS})
 select id, crawled_at, pos, more_than_year,
        text_vector::double[] || [avg_past_months::double, recommendations_count] as model_input
-from usable join ({vectors_of("select title as text from usable", "word_vectors_300")}) on text = title
+from usable
+join ({vectors_of("select title as text from usable", "word_vectors_300")}) on text = title
 """
