@@ -167,7 +167,7 @@ def test_word_vectors_must_have_one_length(spark):
 
 def test_the_vectorizer_is_a_pipeline_stage(spark, awkward_data):
     rows = features.build_training_rows(spark, awkward_data)
-    vectorizer = Vectorizer(text.load_embedder(spark, awkward_data))
+    vectorizer = Vectorizer(text.load_embedder(spark, awkward_data, "word_vectors"))
     pipeline = Pipeline(stages=[vectorizer, LogisticRegression(labelCol=LABEL, maxIter=2)])
     assert pipeline.fit(rows).transform(rows).where("prediction in (0, 1)").count() == rows.count()
 
