@@ -9,11 +9,11 @@ import pytest
 from tests import brute_force
 from tests.tables import records, run_sql
 from yearmark.columns import FILLED_FEATURES
-from yearmark.operators import metrics
-from yearmark.operators.frequent import frequent_values
+from yearmark.model import metrics
 from yearmark.plans import evaluation, features, profiling
 from yearmark.plans.evaluation_sql import OUTCOMES
 from yearmark.plans.features_sql import JOB_FEATURES
+from yearmark.scaling.frequent import frequent_values
 
 
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])

@@ -1,6 +1,7 @@
 """From profiles to vectors and splits: stated examples, options, and what is set aside."""
 
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from yearmark.errors import InputError, YearmarkError
 from yearmark.functions.draws import side
 from yearmark.functions.text import tokens
 from yearmark.operators import careers, retention
-from yearmark.operators.vectors import Vectorizer, position_names
+from yearmark.operators.vectors import Vectorizer
 from yearmark.plans import companies, features, profiles, schools, splits, text, vectors
 from yearmark.plans.careers import job_history_from_flat
 from yearmark.plans.careers_sql import JOB_HISTORY
@@ -45,6 +46,15 @@ def test_unreadable_jobs_count_as_zero_in_past_tenure(spark):
     assert [row[-2:] for row in rows] == [(0, None), (12, 12), (12, 6)]
 
 
+@pytest.mark.parametrize("lengths", [range(1, 35), [50_000]], ids=["short", "absurdly long"])
+def test_past_tenure_is_a_running_sum_for_careers_of_any_length(spark, lengths):
+    months = [n * n % 11 for n in range(max(lengths))]
+    people = [profile(n, [job(f"{m} months") for m in months[:n]]) for n in lengths]
+    rows = careers.past_tenure(frame(spark, "profiles", people)).select("id", "pos", "past_months")
+    before = [0, *accumulate(months)]
+    assert_same_rows(rows, [(n, pos, before[pos]) for n in lengths for pos in range(n)])
+
+
 def test_tokens(spark):
     line = F.lit(" Sr. C++\tDév2\xa0İ🚀")
     assert spark.range(1).select(tokens(line), tokens(line, punctuation=False)).first() == (
@@ -140,7 +150,7 @@ def test_either_list_of_vector_columns_may_be_empty(
     rows = vectors.build_feature_vectors(spark, awkward_data, str(tmp_path), texts, numbers)
     assert {len(row.features) for row in rows.collect()} == {len(names)}
     stored = open_output(spark, str(tmp_path))
-    assert stored.read_note("layout")["positions"] == position_names(stored.read("vectors")) == names
+    assert stored.read_note("layout") == {"column": "features", "positions": names}
     assert_same_rows(stored.read("vectors").drop("features"), run_sql(awkward_data, TRAINING_ROWS))
 
 
@@ -169,7 +179,10 @@ def test_the_vectorizer_is_a_pipeline_stage(spark, awkward_data):
     rows = features.build_training_rows(spark, awkward_data)
     vectorizer = Vectorizer(text.load_embedder(spark, awkward_data, "word_vectors"))
     pipeline = Pipeline(stages=[vectorizer, LogisticRegression(labelCol=LABEL, maxIter=2)])
-    assert pipeline.fit(rows).transform(rows).where("prediction in (0, 1)").count() == rows.count()
+    predictions = pipeline.fit(rows).transform(rows)
+    assert predictions.where("prediction in (0, 1)").count() == rows.count()
+    attributes = predictions.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]
+    assert [attribute["name"] for attribute in attributes] == vectorizer.layout.names
 
 
 def test_each_label_weighs_half_of_the_stored_rows(spark, awkward_data, tmp_path):

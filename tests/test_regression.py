@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from yearmark.columns import LABEL
 from yearmark.errors import ModelError
-from yearmark.operators import fitting, regression
-from yearmark.operators.experiments import out_of_fold_scores
-from yearmark.operators.vectors import named_vector
+from yearmark.model import fitting, regression
+from yearmark.model.experiments import out_of_fold_scores
+from yearmark.model.fitting import Goal
+from yearmark.operators.vectors import Layout, packed_array
 
 
 def planted(n_rows=2_000):
@@ -21,19 +22,25 @@ def planted(n_rows=2_000):
     return features, (random.random(n_rows) < brute_force.sigmoid(margins)).astype(int)
 
 
+def layout_of(n_features):
+    return Layout([f"x{n}" for n in range(n_features)])
+
+
 def examples(spark, features, labels, **columns):
-    names = [f"x{n}" for n in range(features.shape[1])]
     rows = spark.createDataFrame(pa.table({"values": features.tolist(), LABEL: labels, **columns}))
-    return rows.select(*columns, LABEL, named_vector(F.col("values"), names))
+    return rows.select(*columns, LABEL, packed_array("values"))
 
 
-def fit(spark, features, labels, use=None):
+def fit(spark, features, labels, use=None, solver=fitting.NEWTON):
     rows = examples(spark, features, labels)
-    return fitting.fit(rows, regression.weights_by_label(regression.class_weights(rows)), use)
+    weight = regression.class_weight(regression.weights_by_label(regression.class_weights(rows)))
+    (model,) = fitting.fit(rows, layout_of(features.shape[1]), [Goal(weight, use)], solver)
+    return model
 
 
 def assert_is_the_minimiser(model, features, labels):
-    coefficients, intercept = brute_force.fit(features, labels, brute_force.balanced_weights(labels))
+    weights = brute_force.balanced_weights(labels)
+    coefficients, intercept = brute_force.fit(features, labels, weights)
     assert model.converged
     assert model.coefficients == pytest.approx(coefficients, rel=1e-5)
     assert model.intercept == pytest.approx(intercept, abs=1e-5)
@@ -72,7 +79,7 @@ def test_constant_and_unused_features_get_zero(spark):
 
 def test_without_a_varying_feature_only_the_intercept_is_fitted(spark):
     rows = examples(spark, np.ones((4, 2)), np.array([1, 1, 1, 0]))
-    model = fitting.fit(rows, {0: 1.0, 1: 1.0})
+    (model,) = fitting.fit(rows, layout_of(2), [Goal(F.lit(1.0))])
     assert (model.coefficients, model.intercept) == ([0, 0], pytest.approx(np.log(3)))
 
 
@@ -94,16 +101,54 @@ def test_separable_rows_give_finite_coefficients_and_no_loss(spark, shape):
     assert brute_force.mean_log_loss(margins, labels, brute_force.balanced_weights(labels)) < 1e-3
 
 
+@pytest.mark.parametrize("solver", [fitting.NEWTON, fitting.LBFGS])
 @pytest.mark.parametrize("condition", [f"{LABEL} = 1", "false"])
-def test_fitting_needs_both_labels(spark, condition):
+def test_fitting_needs_both_labels(spark, condition, solver):
+    rows = examples(spark, *planted(20)).where(condition)
     with pytest.raises(ModelError, match="both labels"):
-        fitting.fit(examples(spark, *planted(20)).where(condition), {1: 0.5})
+        fitting.fit(rows, layout_of(3), [Goal(F.lit(0.5))], solver)
+
+
+def test_features_that_are_no_numbers_are_refused(spark):
+    features, labels = planted(20)
+    features[3, 0] = np.nan
+    with pytest.raises(ModelError, match="NaN"):
+        fit(spark, features, labels)
+
+
+def test_both_solvers_find_the_same_model(spark):
+    newton, lbfgs = (fit(spark, *planted(), ["x0", "x2"], s) for s in ("newton", "lbfgs"))
+    assert newton.converged and lbfgs.converged
+    for part in ("coefficients", "intercept", "means", "n_rows", "n_positive"):
+        assert getattr(lbfgs, part) == pytest.approx(getattr(newton, part), rel=1e-3)
+
+
+def test_models_that_share_passes_do_not_affect_each_other(spark):
+    features, labels = planted()
+    weights, early = brute_force.balanced_weights(labels), np.arange(len(labels)) < 700
+    rows = examples(spark, features, labels, weight=weights, early=early)
+    goals = [Goal(F.col("weight"), ["x1"]), Goal(F.when(F.col("early"), F.col("weight")))]
+    narrow, partial = fitting.fit(rows, layout_of(3), goals)
+    for model, expected in (
+        (narrow, brute_force.fit(features * [0, 1, 0], labels, weights)),
+        (partial, brute_force.fit(features[early], labels[early], weights[early])),
+    ):
+        assert [*model.coefficients, model.intercept] == pytest.approx(np.hstack(expected), 1e-5)
+    assert partial.means == pytest.approx(features[early].mean(axis=0))
+
+
+def test_equal_features_get_exactly_equal_scores(spark):
+    vector, coefficients = np.random.default_rng(2).normal(size=(2, 207))
+    model = regression.Regression(layout_of(207).names, coefficients.tolist(), 0.1, 0, 0, True, 0)
+    rows = examples(spark, np.tile(vector, (203, 1)), np.zeros(203, int))
+    assert model.score(rows, layout_of(207)).distinct().count() == 1
 
 
 def test_scores_follow_from_the_margin(spark):
     model = regression.Regression(["x0", "x1"], [2.0, -1.0], 0.5, 0, 0, True, 0)
     features = np.array([[0, 0.5], [1, 0], [-1e6, 0], [1e6, 0]])
-    scores = model.score(examples(spark, features, np.zeros(4, int))).drop(LABEL).collect()
+    rows = examples(spark, features, np.zeros(4, int))
+    scores = model.score(rows, layout_of(2)).drop(LABEL).collect()
     assert [tuple(row) for row in scores] == [
         (0, 0.5, 0),
         (2.5, pytest.approx(0.9241418), 1),
@@ -115,11 +160,12 @@ def test_scores_follow_from_the_margin(spark):
 def test_scoring_refuses_another_order_of_features(spark):
     model = regression.Regression(["x1", "x0", "x2"], [1.0] * 3, 0.0, 0, 0, True, 0)
     with pytest.raises(ModelError, match="layout differs"):
-        model.score(examples(spark, *planted(5)))
+        model.score(examples(spark, *planted(5)), layout_of(3))
 
 
 def test_ranking_breaks_ties_by_name(spark):
-    model = regression.Regression(["c", "b", "a", "other"], [0.0, 2.0, -2.0, 9.0], 9.0, 0, 0, True, 0)
+    terms = {"c": 0.0, "b": 2.0, "a": -2.0, "other": 9.0}
+    model = regression.Regression(list(terms), list(terms.values()), 9.0, 0, 0, True, 0)
     assert regression.rank_coefficients(model.terms(spark), ["a", "b", "c"]).collect() == [
         ("a", -2, 2, "not_positive", 1),
         ("b", 2, 2, "positive", 2),
@@ -130,6 +176,7 @@ def test_ranking_breaks_ties_by_name(spark):
 def test_a_fold_that_holds_all_of_one_label_gets_no_scores(spark):
     features, labels = planted(300)
     folds = np.where(labels == 0, 0, np.arange(len(labels)) % 3)
-    scores = out_of_fold_scores(examples(spark, features, labels, fold=folds), 3).collect()
+    rows = examples(spark, features, labels, fold=folds)
+    scores = out_of_fold_scores(rows, layout_of(3), 3).collect()
     assert len(scores) == len(labels)
     assert all((row.probability is None) == (row.fold == 0) for row in scores)

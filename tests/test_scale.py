@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.tables import assert_same_rows
+from tests.tables import assert_same_rows, run_sql
+from yearmark.columns import JOB_KEY, LABEL
 from yearmark.operators import candidates
 from yearmark.operators.embeddings import TextEmbedder
-from yearmark.operators.joins import lookup
-from yearmark.operators.medians import exact_medians, grouped_medians
-from yearmark.operators.running import with_running_totals
+from yearmark.operators.vectors import Vectorizer
 from yearmark.plans import careers, collection, features, profiling, retention, schools, text
+from yearmark.plans.vectors_sql import FEATURE_VECTORS
+from yearmark.scaling.joins import lookup
+from yearmark.scaling.medians import exact_medians, grouped_medians
+from yearmark.scaling.running import with_running_totals
 from yearmark.sources.tables import read_table, read_word_vectors
 
 
@@ -62,7 +65,7 @@ def test_running_totals_split_a_huge_group(lopsided):
 
 
 @pytest.mark.parametrize("n_rows", [60_000, 60_001])
-def test_narrowed_medians_are_exact(spark, as_if_large, n_rows):
+def test_medians_of_large_columns_are_exact(spark, as_if_large, n_rows):
     random = np.random.default_rng(n_rows)
     smooth, half = random.normal(size=n_rows), np.arange(n_rows) < n_rows / 2
     columns = {
@@ -75,14 +78,15 @@ def test_narrowed_medians_are_exact(spark, as_if_large, n_rows):
         "mostly_null": np.where(random.random(n_rows) < 0.999, np.nan, smooth),
     }
     table = pa.table({name: pa.array(values, from_pandas=True) for name, values in columns.items()})
-    medians = exact_medians(spark.createDataFrame(table), list(columns), max_values=8).collect()
+    medians = exact_medians(spark.createDataFrame(table), list(columns)).collect()
     assert medians == [(c, np.isfinite(v).sum(), np.nanmedian(v)) for c, v in columns.items()]
 
 
 def test_grouped_medians(spark):
     values = {"even": [10, 1, 4, 2], "odd": [5, None, 1, 9], "tied": [3, 3, 3, 8], None: [1]}
     rows = spark.createDataFrame([(g, v) for g in values for v in values[g]], "name string, v long")
-    assert dict(grouped_medians(rows, "name", "v").collect()) == {"even": 3, "odd": 5, "tied": 3}
+    expected = [("even", 4, 3.0), ("odd", 3, 5.0), ("tied", 4, 3.0)]
+    assert_same_rows(grouped_medians(rows, "name", "v"), expected)
 
 
 @pytest.mark.parametrize("skip_unknown", [False, True])
@@ -99,6 +103,15 @@ def test_oversized_dictionaries_are_joined(spark, awkward_data, as_if_large, ski
     assert_same_rows(joined.select("text", "pooled.*"), copied.select("text", "pooled.*"))
 
 
+def test_feature_vectors_are_the_same_with_joined_dictionaries(spark, awkward_data):
+    lemma_forms = read_table(spark, awkward_data, "lemma_forms")
+    word_vectors = read_word_vectors(spark, awkward_data, "word_vectors")
+    vectorizer = Vectorizer(TextEmbedder(lemma_forms, word_vectors, max_broadcast_bytes=100))
+    packed = vectorizer.pack(features.build_training_rows(spark, awkward_data))
+    vectors = packed.select(*JOB_KEY, LABEL, vectorizer.layout.values().alias("features"))
+    assert_same_rows(vectors, run_sql(awkward_data, FEATURE_VECTORS))
+
+
 @pytest.mark.parametrize("job", [careers.career_steps, careers.job_tenure, careers.past_tenure])
 def test_careers_are_unnested_without_a_shuffle(spark, tiny_data, as_if_large, job):
     assert "Exchange" not in plan_of(job(spark, tiny_data))

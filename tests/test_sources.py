@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.tables import assert_same_rows, frame, run_sql
+from yearmark import folders
 from yearmark.columns import SCHOOL_CSV_HEADER
 from yearmark.errors import InputError, YearmarkError
 from yearmark.plans import collection, features, profiles, schools
 from yearmark.plans.features_sql import FEATURE_TABLE
-from yearmark.sources import csv_files, folders
-from yearmark.sources.outputs import new_version, open_output, stage
+from yearmark.plans.text import load_embedder
+from yearmark.scaling.reuse import stage
+from yearmark.sources import csv_files
+from yearmark.sources.outputs import new_version, open_output
 from yearmark.sources.tables import Inputs, read_table
 
 
@@ -99,6 +102,18 @@ def test_the_work_list_may_be_csv(spark, awkward_data, tmp_path, lines, first_ro
     assert collection.pending_schools(spark, data).collect() == [("New", first_row_no, 2, 3)]
 
 
+def test_dictionaries_may_be_text_as_published(spark, tmp_path):
+    (tmp_path / "small.txt").write_text('3 2\nlead 1 -2e-1 \n" 0.5 0\n7 3 1\n\n')
+    (tmp_path / "lemma_forms.txt").write_text("Lead\t->\tleads\tLED\nlight -> led lit\n; a note\n")
+    assert_same_rows(
+        read_table(spark, str(tmp_path), "lemma_forms"),
+        [("leads", "lead"), ("led", "lead"), ("lit", "light")],
+    )
+    titles = spark.createDataFrame([('Led "7',)], "title string")
+    pooled = load_embedder(spark, str(tmp_path), "small").embed(titles, "title", "pooled")
+    assert_same_rows(pooled.select("pooled.*"), [(3, 3, [1.5, 0.8 / 3])])
+
+
 def test_one_jobs_output_is_the_next_jobs_input(spark, awkward_data, tmp_path):
     wanted = collection.build_worklist(spark, awkward_data, str(tmp_path))
     worklist = read_table(spark, Inputs(paths={"school_worklist": str(tmp_path)}), "school_worklist")

@@ -1,3 +1,10 @@
 """Yearmark: predict on Spark whether a job will last a year, from career profiles and schools."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

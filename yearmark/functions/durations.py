@@ -43,3 +43,17 @@ def is_ongoing(text: Column) -> Column:
 def sum_months(lengths: Column) -> Column:
     """The sum of an array of job lengths."""
     return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, months: total + months)
+
+
+def months_before(lengths: Column) -> Column:
+    """For each place in a non-empty array of job lengths, the sum of those before it.
+
+    Each sweep doubles how far back the sums reach, so even an absurdly long career is quick.
+    """
+
+    def sweep(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda total, place: total + or_zero(F.get(sums, place - reach)))
+
+    doublings = F.sequence(F.lit(0), F.log2(F.size(lengths)).cast("int"))
+    reaches = F.transform(doublings, lambda times: F.pow(2, times).cast("int"))
+    return F.zip_with(F.aggregate(reaches, lengths, sweep), lengths, lambda total, own: total - own)

@@ -7,18 +7,13 @@ standard, then looks for the labels.
 
 import html
 import re
-import sys
 from collections.abc import Container, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Send this module along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Classes of elements, from the HTML standard.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes script style textarea title xmp".split())

@@ -7,11 +7,11 @@ all of them.
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearmark.operators.regression import Regression
+from yearmark.model.regression import Regression
 from yearmark.operators.vectors import Vectorizer
 
 
@@ -19,18 +19,23 @@ def effects(
     rows: DataFrame, key: Sequence[str], vectorizer: Vectorizer, model: Regression
 ) -> DataFrame:
     """Per row and input ``feature``: its ``effect``, and its ``effect_rank`` in the row by size."""
-    model.require_layout(vectorizer.names)
-    values = vector_to_array(F.col(vectorizer.output)).alias("values")
+    layout, positions = vectorizer.layout, vectorizer.positions
+    model.require_layout(layout)
+
+    def per_input(vectors: np.ndarray) -> np.ndarray:
+        terms = (vectors - model.means) * model.coefficients
+        return np.column_stack([terms[:, part].sum(axis=1) for part in positions.values()])
+
     entries = [
-        F.struct(F.lit(name).alias("feature"), model.effect(F.col("values"), part).alias("effect"))
-        for name, part in vectorizer.positions.items()
+        F.struct(F.lit(name).alias("feature"), F.col("effects")[place].alias("effect"))
+        for place, name in enumerate(positions)
     ]
     by_size = F.transform(
         F.array(*entries), lambda entry: F.struct(-F.abs(entry.effect), entry.alias("entry"))
     )
     return (
-        vectorizer.transform(rows)
-        .select(*key, values)
+        vectorizer.pack(rows)
+        .select(*key, layout.apply(per_input).alias("effects"))
         .select(*key, F.posexplode(F.sort_array(by_size)).alias("place", "ranked"))
         .select(*key, "ranked.entry.*", (F.col("place") + 1).alias("effect_rank"))
     )

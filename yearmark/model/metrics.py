@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from yearmark.columns import LABEL
 from yearmark.functions.dates import utc_day
 from yearmark.functions.numbers import constant_array, or_zero, ratio_or_zero
-from yearmark.operators.medians import SKETCH_ACCURACY
-from yearmark.operators.running import with_running_totals
-from yearmark.operators.sizing import one_task_per_core
-from yearmark.sources.outputs import stage
+from yearmark.scaling.medians import SKETCH_ACCURACY
+from yearmark.scaling.running import with_running_totals
+from yearmark.scaling.sizing import one_task_per_core
 
 THRESHOLD = 0.5
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -120,7 +119,7 @@ def exact_auc(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
 
     No pairs are formed: each different score learns how many leavers lie below it.
     """
-    per_score = stage(outcomes.groupBy(*group, "score").agg(*_class_sizes()))
+    per_score = outcomes.groupBy(*group, "score").agg(*_class_sizes())
     wins = F.col("n_positive") * (F.col("leavers_before") + F.col("n_negative") / 2)
     n_positive, n_negative = F.sum("n_positive"), F.sum("n_negative")
     return (

@@ -5,21 +5,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearmark.columns import LABEL
 from yearmark.errors import ModelError
-from yearmark.functions.numbers import constant_array
-from yearmark.operators.metrics import THRESHOLD
-from yearmark.operators.vectors import position_names
+from yearmark.model.metrics import THRESHOLD
+from yearmark.operators.vectors import PACKED, Layout
 
 Weights = Mapping[int, float]
 
 
+def balancing(n_rows: Column | int, all_rows: Column | int) -> Column | float:
+    """The weight at which a label's rows make up half the total."""
+    return all_rows / (2 * n_rows)
+
+
 def class_weights(rows: DataFrame) -> DataFrame:
-    """Per label: its rows, its share, and the weight that gives it half the total."""
+    """Per label: its rows, its share, and its balancing weight."""
     # The window sees one row per label.
     all_rows = F.sum("n_rows").over(Window.partitionBy())
     return (
@@ -28,7 +31,7 @@ def class_weights(rows: DataFrame) -> DataFrame:
         .select(
             "*",
             (F.col("n_rows") / all_rows).alias("share"),
-            (all_rows / (2 * F.col("n_rows"))).alias("class_weight"),
+            balancing(F.col("n_rows"), all_rows).alias("class_weight"),
         )
     )
 
@@ -58,7 +61,7 @@ def log_loss(margin: Column) -> Column:
 class Regression:
     """A fitted model: one coefficient per named feature, in that feature's own units.
 
-    ``means`` are the features' averages over the rows of the fit.
+    ``means`` are the used features' averages over the rows of the fit.
     """
 
     features: Sequence[str]
@@ -70,32 +73,26 @@ class Regression:
     steps: int
     means: Sequence[float] = ()
 
-    def margin(self, values: Column) -> Column:
-        """The intercept plus the coefficients times an array of feature values."""
-        return _linear(values, self.coefficients, self.intercept)
-
-    def effect(self, values: Column, part: slice) -> Column:
-        """What a part of the values adds to the margin, compared with the average fitted row."""
-        coefficients = self.coefficients[part]
-        average = float(np.dot(self.means[part], coefficients))
-        return _linear(F.slice(values, part.start + 1, len(coefficients)), coefficients, -average)
+    def margins(self, vectors: np.ndarray) -> np.ndarray:
+        """Inside a task, the log odds of a matrix of feature vectors."""
+        # A matrix product may round a row differently by its place; equal rows must tie exactly.
+        return (vectors * self.coefficients).sum(axis=1) + self.intercept
 
-    def require_layout(self, names: Sequence[str]) -> None:
+    def require_layout(self, layout: Layout) -> None:
         """Refuse feature vectors that are laid out differently from those of the fit."""
-        if list(names) != list(self.features):
+        if list(layout.names) != list(self.features):
             raise ModelError(
                 f"the feature layout differs: the model expects {_outline(self.features)}, "
-                f"but the rows have {_outline(names)}"
+                f"but the rows have {_outline(layout.names)}"
             )
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``margin``, ``probability`` and ``prediction``."""
-        self.require_layout(position_names(rows))
+    def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Replace the packed features by ``margin``, ``probability`` and ``prediction``."""
         return (
-            rows.withColumn("margin", self.margin(vector_to_array(F.col("features"))))
+            rows.withColumn("margin", margins([self], layout)[0])
             .withColumn("probability", probability(F.col("margin")))
             .withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
-            .drop("features")
+            .drop(PACKED)
         )
 
     def terms(self, spark: SparkSession) -> DataFrame:
@@ -108,9 +105,11 @@ class Regression:
         return spark.createDataFrame(pa.table(table)).coalesce(1)
 
 
-def _linear(values: Column, coefficients: Sequence[float], constant: float) -> Column:
-    products = F.zip_with(values, constant_array(coefficients), lambda value, by: value * by)
-    return F.aggregate(products, F.lit(constant), lambda total, term: total + term)
+def margins(models: Sequence[Regression], layout: Layout) -> Column:
+    """The array of a packed row's log odds under each model; the row is unpacked only once."""
+    for model in models:
+        model.require_layout(layout)
+    return layout.apply(lambda vectors: np.column_stack([m.margins(vectors) for m in models]))
 
 
 def _outline(names: Sequence[str]) -> str:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from yearmark.columns import NUMERIC_FEATURES, TEXT_FEATURES
 from yearmark.functions.durations import sum_months
 from yearmark.functions.numbers import or_zero
+from yearmark.model.regression import Regression
 from yearmark.operators import features, schools
 from yearmark.operators.careers import job_lengths
 from yearmark.operators.profiles import job_count, school_count
-from yearmark.operators.regression import Regression
 from yearmark.operators.vectors import Vectorizer
 
 APPLICATION = ("candidate_id", "received_at", "company_id")
@@ -44,7 +44,8 @@ def prepare(candidates: DataFrame, school_stats: DataFrame, medians: features.Me
 def score(prepared: DataFrame, vectorizer: Vectorizer, model: Regression) -> DataFrame:
     """Each prepared application's ``probability`` and ``prediction``; null if it is unscorable."""
     # Unscorable rows ride along with zeros and are blanked after, which saves a second pass.
-    scored = model.score(vectorizer.transform(prepared.fillna(0, list(NUMERIC_FEATURES))))
+    packed = vectorizer.pack(prepared.fillna(0, list(NUMERIC_FEATURES)))
+    scored = model.score(packed, vectorizer.layout)
     results = [F.when(F.col("scorable"), F.col(c)).alias(c) for c in ("probability", "prediction")]
     return scored.select(*APPLICATION, "scorable", *results, "reason")
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from yearmark.columns import CRAWL_KEY, JOB_KEY, LABEL
 from yearmark.errors import InputError
 from yearmark.functions import durations
-from yearmark.operators.joins import latest
 from yearmark.operators.profiles import valid_profiles
-from yearmark.operators.running import with_running_totals
-from yearmark.operators.sizing import use_all_cores
+from yearmark.scaling.joins import latest
+from yearmark.scaling.running import with_running_totals
+from yearmark.scaling.sizing import use_all_cores
 
-FLAT_JOB_COLUMNS = ("id", "pos", "title", "company_id", LABEL, "job_months")
+JOB_LISTS = ("title", "company_id", LABEL, "job_months")
+FLAT_JOB_COLUMNS = ("id", "pos", *JOB_LISTS)
 
 
 def job_fields(*names: str) -> list[Column]:
@@ -78,11 +79,8 @@ def career_steps(profiles: DataFrame) -> DataFrame:
 
 
 def with_past_months(careers: DataFrame) -> DataFrame:
-    """Replace the list ``job_months`` by ``past_months``: for each job, the sum before it."""
-    sums = F.transform(
-        "job_months", lambda _, pos: durations.sum_months(F.slice("job_months", 1, pos))
-    )
-    return careers.withColumn("past_months", sums).drop("job_months")
+    """To the list ``job_months`` add ``past_months``: for each job, the sum before it."""
+    return careers.withColumn("past_months", durations.months_before(F.col("job_months")))
 
 
 def avg_past_months() -> Column:
@@ -104,19 +102,24 @@ def current_careers(profiles: DataFrame, *columns: Column) -> DataFrame:
 
 def flat_jobs(profiles: DataFrame) -> DataFrame:
     """The jobs of each person's latest valid crawl, keyed by ``id`` and ``pos``."""
-    return job_history(profiles).select(*FLAT_JOB_COLUMNS)
+    return unnest(_current_job_lists(profiles), *JOB_LISTS).select(*FLAT_JOB_COLUMNS)
+
+
+def _current_job_lists(profiles: DataFrame) -> DataFrame:
+    lists = [*job_fields("title", "company_id"), job_labels(), job_lengths()]
+    return current_careers(profiles, *lists)
 
 
 def job_history(profiles: DataFrame, newest_first: bool = True) -> DataFrame:
     """The flat jobs, each with the number and mean length of the jobs the person held earlier."""
-    careers = current_careers(
-        profiles, *job_fields("title", "company_id"), job_labels(), job_lengths()
-    ).withColumn("lengths", F.col("job_months"))
-    pos = F.col("pos")
-    n_earlier = F.size("lengths") - 1 - pos if newest_first else pos
-    earlier = F.slice("lengths", pos + 2 if newest_first else 1, n_earlier)
-    flat = unnest(careers, "title", "company_id", LABEL, "job_months")
-    return _history_columns(flat, n_earlier, durations.sum_months(earlier))
+    months, pos, past_months = F.col("job_months"), F.col("pos"), F.col("past_months")
+    totals = {"n_jobs": F.size(months), "all_months": durations.sum_months(months)}
+    careers = with_past_months(_current_job_lists(profiles)).withColumns(totals)
+    flat = unnest(careers, *JOB_LISTS, "past_months")
+    if not newest_first:
+        return _history_columns(flat, pos, past_months)
+    months_after = F.col("all_months") - past_months - months
+    return _history_columns(flat, F.col("n_jobs") - 1 - pos, months_after)
 
 
 def job_history_from_flat(flat: DataFrame, newest_first: bool = True) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from yearmark.columns import FIGURES
 from yearmark.functions.text import has_text
-from yearmark.operators.joins import latest, lookup
 from yearmark.operators.pages import read_figures
-from yearmark.operators.running import with_running_totals
 from yearmark.operators.schools import mentions, one_row_per_school
+from yearmark.scaling.joins import latest, lookup
+from yearmark.scaling.running import with_running_totals
 
 
 def _stored_titles(school_stats: DataFrame) -> DataFrame:

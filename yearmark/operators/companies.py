@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.functions.figures import size_bounds
-from yearmark.operators.joins import latest, lookup
+from yearmark.scaling.joins import latest, lookup
 
 MIN_EMPLOYEES = 11
 

@@ -5,29 +5,44 @@ every executor gets a copy and texts are pooled where they lie, without any shuf
 are joined to the tokens of the different texts instead. Both ways give the same result.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from yearmark.errors import InputError
+from yearmark.functions.matrices import as_lists, as_matrix
 from yearmark.functions.numbers import or_zero
 from yearmark.functions.text import tokens
-from yearmark.operators.joins import lookup
 from yearmark.operators.vocabulary import text_key, with_lemmas
+from yearmark.scaling.joins import lookup
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 # What an entry of a Python dictionary takes besides the bytes of its word.
 ENTRY_BYTES = 120
 
-POOLED = "n_tokens int, n_known int, vector array<float>"
+POOLED_SCHEMA = "n_tokens int, n_known int, vector array<float>"
+
+
+class Pooled(NamedTuple):
+    """What pooling gives for a batch of texts, one entry or matrix row per text."""
+
+    n_tokens: np.ndarray
+    n_known: np.ndarray
+    vector: np.ndarray
 
 
 class TextEmbedder:
-    """Pools word vectors over text columns, given ``lemma_forms`` and one set of word vectors."""
+    """Pools word vectors over text columns, given ``lemma_forms`` and one set of word vectors.
+
+    ``dictionary`` is the executors' copy of both tables, or None if they are too large for that.
+    """
 
     def __init__(
         self,
@@ -46,7 +61,7 @@ class TextEmbedder:
         self.dimension: int = measured.shortest
         self.fingerprint: int = measured.fingerprint
         fits = measured.n_bytes <= max_broadcast_bytes
-        self._dictionary = self._broadcast_dictionary() if fits else None
+        self.dictionary = self._broadcast_dictionary() if fits else None
 
     def embed(
         self, rows: DataFrame, column: str, output: str, skip_unknown: bool = False
@@ -56,21 +71,23 @@ class TextEmbedder:
         A lemma without a vector counts as zeros, or not at all with ``skip_unknown``. A text with
         nothing to average, null included, gives zeros.
         """
-        if self._dictionary is None:
+        if self.dictionary is None:
             return self._embed_by_join(rows, column, output, skip_unknown)
-        return rows.withColumn(output, _pooler(self._dictionary, skip_unknown)(tokens(column)))
+        pooled = _pooled_column(tokens(column), self.dictionary, skip_unknown)
+        return rows.withColumn(output, pooled)
 
-    def _broadcast_dictionary(self):
+    def _broadcast_dictionary(self) -> Broadcast:
         """Each known token's slot, and per dimension the slots' values; slot 0 holds zeros."""
         vectors = self.word_vectors.select("token", "embedding").toArrow()
         forms = self.lemma_forms.select("token", "lemma").toArrow().to_pydict()
         own_slots = {token: slot for slot, token in enumerate(vectors["token"].to_pylist(), 1)}
         lemma_slots = [own_slots.get(lemma, 0) for lemma in forms["lemma"]]
         slots = own_slots | dict(zip(forms["token"], lemma_slots))
+        # No token is empty, but splitting a packed text without tokens gives one that is.
+        slots.pop("", None)
 
         values = np.zeros((self.dimension, len(vectors) + 1), np.float32)
-        flat = vectors["embedding"].combine_chunks().flatten().to_numpy()
-        values[:, 1:] = flat.reshape(-1, self.dimension).T
+        values[:, 1:] = as_matrix(vectors["embedding"].combine_chunks()).T
         return self.word_vectors.sparkSession.sparkContext.broadcast((slots, values))
 
     def _embed_by_join(
@@ -104,7 +121,7 @@ class TextEmbedder:
         return lookup(keyed, pooled, "_text_key").select(*rows.columns, complete.alias(output))
 
 
-def _measure(lemma_forms: DataFrame, word_vectors: DataFrame):
+def _measure(lemma_forms: DataFrame, word_vectors: DataFrame) -> Row:
     """In one pass: the dictionaries' size in memory, their vector lengths and a checksum."""
     length = or_zero(F.array_size("embedding"))
     entries = word_vectors.select(
@@ -121,32 +138,29 @@ def _measure(lemma_forms: DataFrame, word_vectors: DataFrame):
     ).first()
 
 
-def _pooler(dictionary, skip_unknown: bool):
-    """A vectorised function from token lists to their counts and mean vectors."""
-
-    @F.arrow_udf(POOLED)
-    def pool(token_lists: pa.Array) -> pa.Array:
-        slot_of, values = dictionary.value
-        n_texts, dimension = len(token_lists), len(values)
-        words = token_lists.flatten().dictionary_encode()
-        word_slots = np.array([slot_of.get(word, 0) for word in words.dictionary.to_pylist()], int)
-        slots = word_slots[words.indices.to_numpy()]
-        n_tokens = token_lists.value_lengths().to_numpy()
-        texts = np.repeat(np.arange(n_texts), n_tokens)[slots > 0]
-        slots = slots[slots > 0]
-        n_known = np.bincount(texts, minlength=n_texts)
-
-        # One dimension at a time, so that memory follows the tokens and not tokens times length.
-        totals = np.array([np.bincount(texts, row[slots], n_texts) for row in values])
-        means = (totals / np.maximum(n_known if skip_unknown else n_tokens, 1)).astype(np.float32)
-        offsets = np.arange(n_texts + 1, dtype=np.int32) * dimension
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(n_tokens, pa.int32()),
-                pa.array(n_known, pa.int32()),
-                pa.ListArray.from_arrays(offsets, means.T.ravel()),
-            ],
-            ["n_tokens", "n_known", "vector"],
-        )
-
-    return pool
+def pool(token_lists: pa.Array, dictionary: Broadcast, skip_unknown: bool = False) -> Pooled:
+    """Inside a task, the counts and the mean vector of each list of tokens."""
+    slot_of, values = dictionary.value
+    n_texts = len(token_lists)
+    words = token_lists.flatten().dictionary_encode()
+    word_slots = np.array([slot_of.get(word, 0) for word in words.dictionary.to_pylist()], int)
+    slots = word_slots[words.indices.to_numpy()]
+    n_tokens = token_lists.value_lengths().to_numpy()
+    texts = np.repeat(np.arange(n_texts), n_tokens)[slots > 0]
+    slots = slots[slots > 0]
+    n_known = np.bincount(texts, minlength=n_texts)
+
+    # One dimension at a time, so that memory follows the tokens and not tokens times length.
+    totals = np.array([np.bincount(texts, row[slots], n_texts) for row in values])
+    means = totals / np.maximum(n_known if skip_unknown else n_tokens, 1)
+    return Pooled(n_tokens, n_known, means.T.astype(np.float32, order="C"))
+
+
+def _pooled_column(token_lists: Column, dictionary: Broadcast, skip_unknown: bool) -> Column:
+    @F.arrow_udf(POOLED_SCHEMA)
+    def pool_texts(batch: pa.Array) -> pa.Array:
+        n_tokens, n_known, vector = pool(batch, dictionary, skip_unknown)
+        counts = [pa.array(count, pa.int32()) for count in (n_tokens, n_known)]
+        return pa.StructArray.from_arrays([*counts, as_lists(vector)], Pooled._fields)
+
+    return pool_texts(token_lists)

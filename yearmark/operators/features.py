@@ -17,10 +17,10 @@ from yearmark.columns import (
 from yearmark.functions.numbers import is_plausible, or_zero
 from yearmark.functions.text import has_text
 from yearmark.operators import careers, schools
-from yearmark.operators.joins import lookup
-from yearmark.operators.medians import exact_medians
 from yearmark.operators.profiles import is_valid, school_count, valid_profiles
-from yearmark.operators.sizing import use_all_cores
+from yearmark.scaling.joins import lookup
+from yearmark.scaling.medians import exact_medians
+from yearmark.scaling.sizing import use_all_cores
 
 FEATURE_COLUMNS = (*JOB_KEY, LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
 
@@ -46,12 +46,14 @@ def job_features_from_means(
     return _job_rows(lookup(_careers(profiles, extra_fields), means, "id"), extra_fields)
 
 
-def refresh_means(features: DataFrame, means: DataFrame) -> DataFrame:
-    """Give the job rows of the people in ``means`` those means, and mark them ``refreshed``."""
-    news = means.select("id", F.struct(*SCHOOL_MEANS).alias("new"))
-    refreshed = F.col("new").isNotNull()
-    updates = {c: F.when(refreshed, F.col("new")[c]).otherwise(F.col(c)) for c in SCHOOL_MEANS}
-    return lookup(features, news, "id").withColumns({**updates, "refreshed": refreshed}).drop("new")
+def career_features(profiles: DataFrame) -> DataFrame:
+    """The columns of ``job_features`` that need no school figures, and so no shuffle."""
+    return _job_rows(_careers(profiles))
+
+
+def with_new_means(features: DataFrame, means: DataFrame) -> DataFrame:
+    """The job rows of just the people in ``means``, with those means in place of their own."""
+    return lookup(features.drop(*SCHOOL_MEANS), means, "id", "inner").select(*FEATURE_COLUMNS)
 
 
 def crawl_features(crawls: DataFrame, school_stats: DataFrame) -> DataFrame:
@@ -71,15 +73,13 @@ def _careers(profiles: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
         careers.job_labels(),
         careers.job_lengths(),
     )
-    return careers.with_past_months(slim)
+    return careers.with_past_months(slim).drop("job_months")
 
 
 def _job_rows(nested: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    return (
-        careers.unnest(nested, LABEL, *TEXT_FEATURES, *extra_fields, "past_months")
-        .select("*", F.col("pos").alias("num_past_experience"), careers.avg_past_months())
-        .select(*FEATURE_COLUMNS, *extra_fields)
-    )
+    jobs = careers.unnest(nested, LABEL, *TEXT_FEATURES, *extra_fields, "past_months")
+    rows = jobs.select("*", F.col("pos").alias("num_past_experience"), careers.avg_past_months())
+    return rows.select(*[name for name in FEATURE_COLUMNS if name in rows.columns], *extra_fields)
 
 
 def learn_medians(features: DataFrame, columns: Sequence[str] = FILLED_FEATURES) -> Medians:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yearmark.functions.dates import utc_month
 from yearmark.functions.figures import NO_DATA, money, percentage
 from yearmark.functions.markup import labelled_texts
-from yearmark.operators.sizing import use_all_cores
+from yearmark.scaling.sizing import use_all_cores
 
 # Each figure, the label that pages print before it, and how its text is read.
 FACTS = (

@@ -7,7 +7,7 @@ from yearmark.columns import LABEL
 from yearmark.functions import durations
 from yearmark.functions.numbers import clamp
 from yearmark.operators import careers, companies, schools
-from yearmark.operators.medians import grouped_medians
+from yearmark.scaling.medians import grouped_medians
 
 # The features whose effect on retention is checked directly, and the width of their bands.
 BAND_WIDTHS = {

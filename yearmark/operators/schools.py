@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from yearmark.columns import FIGURES, SCHOOL_MEANS
 from yearmark.functions.numbers import finite, or_zero
 from yearmark.functions.text import has_text, loose_name
-from yearmark.operators.joins import lookup
 from yearmark.operators.profiles import valid_profiles
+from yearmark.scaling.joins import lookup
 
 
 def listed_schools(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,8 +1,18 @@
-"""Feature vectors: pooled text vectors followed by numbers, with a name for every position."""
+"""Feature vectors: pooled text vectors followed by numbers, with a name for every position.
 
-from collections.abc import Sequence
+A job's 207 values take 1.6 kB, the words and numbers that they come from about 100 bytes. So rows
+are cached and moved with their features *packed*: a struct of each text's tokens and each number.
+A task unpacks one Arrow batch at a time into a matrix, pooling each different text once.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,8 +21,60 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from yearmark.columns import NUMERIC_FEATURES, TEXT_FEATURES
 from yearmark.errors import InputError
-from yearmark.operators.embeddings import TextEmbedder
-from yearmark.operators.sizing import use_all_cores
+from yearmark.functions.matrices import as_lists, as_matrix
+from yearmark.functions.text import tokens
+from yearmark.operators.embeddings import TextEmbedder, pool
+from yearmark.scaling.sizing import use_all_cores
+
+PACKED = "packed_features"
+
+# No token holds a space, so the tokens of a text can travel as one string.
+TOKEN_SEPARATOR = " "
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The ``names`` of a feature vector's positions, and the ``dictionary`` to unpack texts by."""
+
+    names: Sequence[str]
+    dictionary: Broadcast | None = None
+
+    def unpack(self, packed: pa.StructArray) -> np.ndarray:
+        """Inside a task, a batch of packed features as a matrix with one vector in each row."""
+        return np.hstack([self._unpack_field(field) for field in packed.flatten()], dtype=float)
+
+    def _unpack_field(self, field: pa.Array) -> np.ndarray:
+        if pa.types.is_floating(field.type):
+            return field.to_numpy()[:, None]
+        if pa.types.is_list(field.type):
+            return as_matrix(field)
+        texts = field.dictionary_encode()
+        pooled = pool(pc.split_pattern(texts.dictionary, TOKEN_SEPARATOR), self.dictionary)
+        return pooled.vector[texts.indices.to_numpy()]
+
+    def apply(self, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+        """An array of doubles per packed row: its row of what ``compute`` makes of the matrix."""
+
+        @F.arrow_udf("array<double>")
+        def from_features(packed: pa.Array) -> pa.Array:
+            return as_lists(compute(self.unpack(packed)))
+
+        return from_features(PACKED)
+
+    def values(self) -> Column:
+        """A packed row's feature vector as an array."""
+        return self.apply(lambda matrix: matrix)
+
+    def ml_vector(self, name: str) -> Column:
+        """A packed row's feature vector for Spark ML, with the positions named in its metadata."""
+        attributes = [{"idx": place, "name": feature} for place, feature in enumerate(self.names)]
+        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
+        return array_to_vector(self.values()).alias(name, metadata=metadata)
+
+
+def packed_array(values: Column | str) -> Column:
+    """The packed form of a feature vector that is an array already, such as a stored one."""
+    return F.struct(values).alias(PACKED)
 
 
 class Vectorizer(Transformer):
@@ -37,10 +99,10 @@ class Vectorizer(Transformer):
         self.output = output
 
     @property
-    def names(self) -> list[str]:
-        """The name of each position, such as ``title_0`` or ``num_education``."""
+    def layout(self) -> Layout:
+        """The layout of the vectors, with positions named like ``title_0`` or ``num_education``."""
         texts = [f"{c}_{n}" for c in self.text_columns for n in range(self.embedder.dimension)]
-        return [*texts, *self.numeric_columns]
+        return Layout([*texts, *self.numeric_columns], self.embedder.dictionary if texts else None)
 
     @property
     def positions(self) -> dict[str, slice]:
@@ -62,39 +124,28 @@ class Vectorizer(Transformer):
         if self.output in rows.columns:
             raise InputError(f"the output column {self.output} exists already")
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def pack(self, dataset: DataFrame) -> DataFrame:
+        """Add the packed features. Where tasks have no dictionary, texts are pooled beforehand."""
         self.require_columns(dataset)
-        rows, parts = use_all_cores(dataset), []
+        rows, texts = use_all_cores(dataset), []
         for number, column in enumerate(self.text_columns):
-            rows = self.embedder.embed(rows, column, f"_text_{number}")
-            parts.append(F.col(f"_text_{number}.vector").cast("array<double>"))
-        values = F.concat(*parts, numbers(self.numeric_columns))
-        return rows.select(*dataset.columns, named_vector(values, self.names, self.output))
-
-
-def numbers(columns: Sequence[str]) -> Column:
-    """The columns as an array of doubles. A null stops the job, since a vector cannot hold it."""
-    values = [
-        F.coalesce(F.col(name).cast("double"), F.raise_error(f"{name} is null in a feature vector"))
-        for name in columns
-    ]
-    return F.array(*values).cast("array<double>")
-
-
-def named_vector(values: Column, names: Sequence[str], output: str = "features") -> Column:
-    """An ML vector whose position names travel in its metadata, also through Parquet files."""
-    attributes = [{"idx": place, "name": name} for place, name in enumerate(names)]
-    metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(names)}}
-    return array_to_vector(values).alias(output, metadata=metadata)
-
-
-def position_names(rows: DataFrame, column: str = "features") -> list[str]:
-    """The names that ``named_vector`` gave to the positions of a vector column."""
-    try:
-        attributes = rows.schema[column].metadata["ml_attr"]["attrs"]["numeric"]
-    except KeyError:
-        raise InputError(f"there is no vector column {column} with named positions") from None
-    return [attribute["name"] for attribute in attributes]
+            if self.embedder.dictionary is None:
+                rows = self.embedder.embed(rows, column, f"_text_{number}")
+                texts.append(F.col(f"_text_{number}.vector"))
+            else:
+                texts.append(F.array_join(tokens(column), TOKEN_SEPARATOR))
+        parts = [*texts, *map(_number, self.numeric_columns)]
+        packed = F.struct(*[part.alias(f"part_{number}") for number, part in enumerate(parts)])
+        return rows.select(*dataset.columns, packed.alias(PACKED))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.pack(dataset).select(*dataset.columns, self.layout.ml_vector(self.output))
+
+
+def _number(column: str) -> Column:
+    """The column as a double. A null stops the job, since a vector cannot hold it."""
+    refusal = F.raise_error(f"{column} is null in a feature vector")
+    return F.coalesce(F.col(column).cast("double"), refusal)
 
 
 def _require(rows: DataFrame, columns: Sequence[str], kind: type[DataType], word: str) -> None:

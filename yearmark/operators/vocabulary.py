@@ -12,7 +12,7 @@ from yearmark.columns import TEXT_FEATURES
 from yearmark.functions.numbers import or_zero
 from yearmark.functions.text import tokens
 from yearmark.operators.careers import jobs
-from yearmark.operators.joins import lookup
+from yearmark.scaling.joins import lookup
 
 
 def text_key(text: Column | str) -> Column:

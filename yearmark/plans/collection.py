@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearmark.folders import exists, scratch_folder
 from yearmark.operators import collection, pages, schools
+from yearmark.scaling.reuse import stage
 from yearmark.sources.csv_files import append_csv
-from yearmark.sources.folders import exists, scratch_folder
-from yearmark.sources.outputs import new_version, stage
+from yearmark.sources.outputs import new_version
 from yearmark.sources.stored import KeyedTable, read_appended
 from yearmark.sources.tables import Data, read_table, read_tables
 

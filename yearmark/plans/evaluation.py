@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.functions.dates import utc_month
-from yearmark.operators import metrics
+from yearmark.model import metrics
 from yearmark.sources.tables import Data, read_table
 
 PER_MODEL = ("model_name",)

@@ -5,22 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from yearmark.columns import JOB_KEY, NUMERIC_FEATURES
 from yearmark.errors import YearmarkError
 from yearmark.functions.draws import SEED, TRAIN_SHARE, fold, side
-from yearmark.operators import experiments
+from yearmark.model import experiments
 from yearmark.operators.features import usable_rows
-from yearmark.operators.sizing import cached
-from yearmark.operators.vectors import position_names
+from yearmark.operators.vectors import Vectorizer
 from yearmark.plans.features import fill_gaps, job_features
 from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.training import examples_from
 from yearmark.plans.vectors import load_vectorizer
+from yearmark.scaling.reuse import cached
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data
 
 FOLDS = 5
 
 
-def _examples(spark: SparkSession, data: Data, vector_set: str) -> DataFrame:
-    vectorizer = load_vectorizer(spark, data, vector_set)
+def _examples(spark: SparkSession, data: Data, vectorizer: Vectorizer) -> DataFrame:
     table, _ = fill_gaps(job_features(spark, data))
     return examples_from(usable_rows(table), vectorizer)
 
@@ -35,8 +34,9 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Store a ``comparison`` of models on numbers, titles, both texts and all, on one split."""
     split = side(JOB_KEY, train_share, seed)
-    rows = _examples(spark, data, vector_set).withColumn("split", split)
-    names = position_names(rows)
+    vectorizer = load_vectorizer(spark, data, vector_set)
+    rows = _examples(spark, data, vectorizer).withColumn("split", split)
+    names = vectorizer.layout.names
     sets = {
         "numbers": NUMERIC_FEATURES,
         "title": [name for name in names if name.startswith("title_")],
@@ -44,7 +44,8 @@ def compare_feature_sets(
         "all": names,
     }
     with new_version(spark, output) as out, cached(rows) as examples:
-        return out.write("comparison", experiments.compare_feature_sets(examples, sets))
+        comparison = experiments.compare_feature_sets(examples, vectorizer.layout, sets)
+        return out.write("comparison", comparison)
 
 
 def cross_validate(
@@ -61,10 +62,12 @@ def cross_validate(
     """
     if folds < 2:
         raise YearmarkError(f"cross-validation needs at least two folds, not {folds}")
-    rows = _examples(spark, data, vector_set).withColumn("fold", fold(["id"], folds, seed))
+    vectorizer = load_vectorizer(spark, data, vector_set)
+    rows = _examples(spark, data, vectorizer).withColumn("fold", fold(["id"], folds, seed))
     with new_version(spark, output) as out:
         with cached(rows) as examples:
-            scores = out.write("scores", experiments.out_of_fold_scores(examples, folds))
+            scored = experiments.out_of_fold_scores(examples, vectorizer.layout, folds)
+            scores = out.write("scores", scored)
         metrics = out.write("fold_metrics", experiments.fold_metrics(scores))
         out.write("summary", experiments.spread_over_folds(metrics))
     return scores

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from yearmark.columns import FILLED_FEATURES, LABEL
 from yearmark.operators import features
 from yearmark.operators.features import Medians
-from yearmark.operators.medians import approximate_medians, exact_medians
-from yearmark.sources.outputs import Version, new_version, stage
+from yearmark.scaling.medians import approximate_medians, exact_medians
+from yearmark.scaling.reuse import stage
+from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table, read_tables
 
 
@@ -48,13 +49,13 @@ def build_training_rows(spark: SparkSession, data: Data, output: str | None = No
 
 def feature_medians(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the exact ``medians`` of the numeric features, for filling new rows later."""
-    values = stage(job_features(spark, data).select(*FILLED_FEATURES))
+    medians = exact_medians(job_features(spark, data), FILLED_FEATURES)
     with new_version(spark, output) as out:
-        return out.write("medians", exact_medians(values, FILLED_FEATURES))
+        return out.write("medians", medians)
 
 
 def approximate_feature_medians(spark: SparkSession, data: Data) -> DataFrame:
-    """The gap-filling medians from a single pass, within 0.01% of the middle rank."""
+    """The gap-filling medians from fixed-size sketches, within 0.01% of the middle rank."""
     return approximate_medians(job_features(spark, data), FILLED_FEATURES)
 
 

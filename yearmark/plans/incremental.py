@@ -10,42 +10,48 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearmark.folders import scratch_folder
 from yearmark.operators import features, schools
-from yearmark.operators.joins import lookup
 from yearmark.plans.profiles import CUT_OFF, loads_around
-from yearmark.sources.folders import scratch_folder
-from yearmark.sources.outputs import latest_version, new_version, stage
+from yearmark.scaling.joins import lookup
+from yearmark.scaling.reuse import stage
+from yearmark.sources.outputs import latest_version, new_version
 from yearmark.sources.tables import Data, read_tables
 
 
 def apply_load(load: DataFrame, name: str, school_stats: DataFrame, output: str) -> DataFrame:
     """Apply a load of profiles to the stored ``job_features``, and return that table.
 
-    Rows of the people in the load are marked ``refreshed``. Copies count, so only its ``name``
-    can tell that a load was applied before; in that case nothing changes.
+    Only the people in the load are redone and written. Their rows are stored with its ``name`` as
+    ``last_load``, and returned as ``refreshed``. Copies count, so only the name can tell that a
+    load was applied before; in that case nothing changes.
     """
     spark = load.sparkSession
     previous = latest_version(spark, output)
     applied = previous.read_note("loads") if previous else []
     if name in applied:
-        return previous.read("job_features")
+        return _mark_refreshed(previous.read("job_features"), applied[-1])
 
-    mentions = touched_mentions = schools.mentions(load)
+    mentions = schools.mentions(load)
     if previous:
-        earlier = previous.read("mentions")
         touched = mentions.select("id").distinct()
-        touched_mentions = mentions.union(lookup(earlier, touched, "id", "left_semi"))
-        mentions = mentions.union(earlier)
+        earlier = lookup(previous.read("mentions"), touched, "id", "left_semi")
+        mentions = stage(mentions.union(earlier))
     # Staged, their size is known, and few people's means are broadcast past the stored table.
-    means = stage(schools.means_by(touched_mentions, school_stats, ["id"]))
-    rows = features.job_features_from_means(load, means).withColumn("refreshed", F.lit(True))
+    means = stage(schools.means_by(mentions, school_stats, ["id"]))
+    rows = features.job_features_from_means(load, means)
     if previous:
-        rows = rows.unionByName(features.refresh_means(previous.read("job_features"), means))
+        rows = rows.unionByName(features.with_new_means(previous.read("job_features"), means))
 
     with new_version(spark, output) as out:
         out.write_note("loads", [*applied, name])
-        out.write("mentions", mentions)
-        return out.write("job_features", rows)
+        out.update("mentions", previous, mentions, ["id"])
+        changes = rows.withColumn("last_load", F.lit(name))
+        return _mark_refreshed(out.update("job_features", previous, changes, ["id"]), name)
+
+
+def _mark_refreshed(stored: DataFrame, load_name: str) -> DataFrame:
+    return stored.withColumn("refreshed", F.col("last_load") == load_name).drop("last_load")
 
 
 def update_job_features(spark: SparkSession, data: Data, output: str, load_name: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.columns import CRAWL_KEY
+from yearmark.folders import scratch_folder
 from yearmark.operators import profiles
-from yearmark.operators.joins import latest
-from yearmark.sources.folders import scratch_folder
+from yearmark.scaling.joins import latest
 from yearmark.sources.outputs import new_version
 from yearmark.sources.stored import KeyedTable
 from yearmark.sources.tables import Data, read_table

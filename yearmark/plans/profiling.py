@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.columns import LABEL, NUMERIC_FEATURES
 from yearmark.operators import careers, profiling
-from yearmark.operators.frequent import frequent_values
+from yearmark.operators.features import career_features
 from yearmark.plans.features import build_feature_table, fill_gaps, job_features
 from yearmark.plans.saved import finished_run
 from yearmark.plans.training import rank_coefficients
+from yearmark.scaling.frequent import frequent_values
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, read_table
 
@@ -15,27 +16,27 @@ from yearmark.sources.tables import Data, read_table
 FREQUENT_SHARE = 0.0045
 
 
-def _feature_columns(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
-    """The label and some columns of the feature table, without building the others."""
-    table, _ = fill_gaps(job_features(spark, data).select(LABEL, *columns))
+def _histogram_columns(spark: SparkSession, data: Data) -> DataFrame:
+    """The label and the charted columns of the feature table, without building the others."""
+    job_rows = career_features(read_table(spark, data, "profiles"))
+    table, _ = fill_gaps(job_rows.select(LABEL, *profiling.HISTOGRAM_FEATURES))
     return table
 
 
 def feature_histograms(spark: SparkSession, data: Data, bins: int = profiling.BINS) -> DataFrame:
     """Distributions of past tenure, school count and past job count, for each label on its own."""
-    table = _feature_columns(spark, data, *profiling.HISTOGRAM_FEATURES)
-    return profiling.histograms(table, bins=bins)
+    return profiling.histograms(_histogram_columns(spark, data), bins=bins)
 
 
 def shared_histograms(spark: SparkSession, data: Data, bins: int = profiling.BINS) -> DataFrame:
     """The same distributions on bins common to both labels, with each bin's stay rate."""
-    table = _feature_columns(spark, data, *profiling.HISTOGRAM_FEATURES)
-    return profiling.shared_histograms(table, bins=bins)
+    return profiling.shared_histograms(_histogram_columns(spark, data), bins=bins)
 
 
 def feature_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """The correlation matrix of the label and the seven numeric features."""
-    return profiling.correlations(_feature_columns(spark, data, *NUMERIC_FEATURES))
+    table, _ = fill_gaps(job_features(spark, data).select(LABEL, *NUMERIC_FEATURES))
+    return profiling.correlations(table)
 
 
 def top_titles(spark: SparkSession, data: Data, limit: int = profiling.TOP_TITLES) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.operators import careers, retention
 from yearmark.plans.features import job_features
-from yearmark.sources.outputs import stage
+from yearmark.scaling.reuse import stage
 from yearmark.sources.tables import Data, read_table, read_tables
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from yearmark.columns import JOB_KEY
 from yearmark.errors import ModelError
+from yearmark.folders import scratch_folder
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
+from yearmark.model.regression import Regression
 from yearmark.operators.features import Medians
-from yearmark.operators.regression import Regression
 from yearmark.operators.vectors import Vectorizer
-from yearmark.sources.folders import scratch_folder
 from yearmark.sources.outputs import Version, open_output
 from yearmark.sources.tables import Data
 
@@ -70,6 +70,6 @@ class SavedModel:
 
     def require_match(self, vectorizer: Vectorizer) -> None:
         """Refuse a vectorizer whose positions would mean something else than in training."""
-        self.regression.require_layout(vectorizer.names)
+        self.regression.require_layout(vectorizer.layout)
         if vectorizer.fingerprint != self.preparation.dictionary_fingerprint:
             raise ModelError("the model was trained with other word vectors or lemmas")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.columns import FIGURES
+from yearmark.folders import scratch_folder
 from yearmark.operators import schools
 from yearmark.operators.csv_lines import read_school_lines
+from yearmark.scaling.reuse import stage
 from yearmark.sources import csv_files
-from yearmark.sources.folders import scratch_folder
-from yearmark.sources.outputs import new_version, stage
+from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, read_table, read_tables
 
 

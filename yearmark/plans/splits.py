@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from yearmark.columns import JOB_KEY, LABEL, SCHOOL_MEANS
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
-from yearmark.operators import features, regression
+from yearmark.model import regression
+from yearmark.operators import features
 from yearmark.plans.features import fill_gaps, job_features
-from yearmark.sources.outputs import new_version, stage
+from yearmark.scaling.reuse import stage
+from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data
 
 # The features that can be missing; list lengths never are.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearmark.columns import CRAWL_KEY
 from yearmark.operators import vocabulary
 from yearmark.operators.embeddings import TextEmbedder
-from yearmark.operators.sizing import use_all_cores
+from yearmark.scaling.sizing import use_all_cores
 from yearmark.sources.tables import Data, read_table, read_tables, read_word_vectors
 
 DEFAULT_VECTORS = "word_vectors"

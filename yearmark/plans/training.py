@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
+from yearmark.folders import scratch_folder
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
-from yearmark.operators import companies, explanations, fitting, regression
+from yearmark.model import explanations, fitting, regression
+from yearmark.model.metrics import CONFUSION, as_outcomes, quality
+from yearmark.operators import companies
 from yearmark.operators.features import fill_and_guard, usable_rows
-from yearmark.operators.metrics import CONFUSION, as_outcomes, quality
-from yearmark.operators.sizing import cached
-from yearmark.operators.vectors import Vectorizer
+from yearmark.operators.vectors import PACKED, Layout, Vectorizer, packed_array
 from yearmark.plans.features import fill_gaps, job_features, set_aside_unusable
 from yearmark.plans.saved import Preparation, SavedModel, finished_run
 from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.vectors import build_feature_vectors, load_vectorizer
-from yearmark.sources.folders import scratch_folder
+from yearmark.scaling.reuse import cached
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table
 
@@ -36,6 +37,7 @@ def run_end_to_end(
     vector_set: str = DEFAULT_VECTORS,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
+    solver: str = fitting.NEWTON,
 ) -> DataFrame:
     """From raw profiles and school figures to a saved model and its held-out quality.
 
@@ -49,8 +51,8 @@ def run_end_to_end(
     with new_version(spark, output) as out:
         rows = set_aside_unusable(out, out.write("feature_table", table))
         with cached(examples_from(rows, vectorizer)) as examples:
-            model = _fit(out, examples, preparation, train_share, seed)
-            return out.write("metrics", _evaluate(out, examples, model))
+            model = _fit(out, examples, vectorizer.layout, preparation, train_share, seed, solver)
+            return out.write("metrics", _evaluate(out, examples, vectorizer.layout, model))
 
 
 def run_screened(
@@ -74,8 +76,8 @@ def run_screened(
         rows = companies.screen(set_aside_unusable(out, table), employers, min_employees)
         n_dropped = out.write("screened_out", rows.where("reason is not null")).count()
         with cached(examples_from(rows.where("reason is null"), vectorizer)) as examples:
-            model = _fit(out, examples, preparation, train_share, seed)
-            metrics = _evaluate(out, examples, model).drop("n_features")
+            model = _fit(out, examples, vectorizer.layout, preparation, train_share, seed)
+            metrics = _evaluate(out, examples, vectorizer.layout, model).drop("n_features")
         dropped = F.lit(n_dropped).cast("bigint").alias("n_dropped")
         return out.write("metrics", metrics.select("n_rows", dropped, *metrics.columns[1:]))
 
@@ -87,6 +89,7 @@ def train_model(
     vectors: str | None = None,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
+    solver: str = fitting.NEWTON,
 ) -> DataFrame:
     """Weight, split, fit and evaluate on a stored vector table, and return every coefficient.
 
@@ -95,12 +98,13 @@ def train_model(
     """
     stored = finished_run(build_feature_vectors, spark, data, vectors)
     preparation = Preparation(**stored.read_note("preparation"))
-    features = F.col(stored.read_note("layout")["column"]).alias("features")
-    rows = stored.read("vectors").select(*JOB_KEY, LABEL, features)
+    note = stored.read_note("layout")
+    layout = Layout(note["positions"])
+    rows = stored.read("vectors").select(*JOB_KEY, LABEL, packed_array(note["column"]))
     with new_version(spark, output) as out, cached(rows) as examples:
-        model = _fit(out, examples, preparation, train_share, seed)
+        model = _fit(out, examples, layout, preparation, train_share, seed, solver)
         out.write("split", examples.select(*JOB_KEY, LABEL, model.split()))
-        out.write("metrics", _evaluate(out, examples, model))
+        out.write("metrics", _evaluate(out, examples, layout, model))
     return model.regression.terms(spark)
 
 
@@ -116,8 +120,9 @@ def fit_model(
     vectorizer = load_vectorizer(spark, data, vector_set, text_columns)
     table, medians = fill_gaps(job_features(spark, data))
     rows = examples_from(usable_rows(table), vectorizer)
+    preparation = Preparation.of(medians, vectorizer, vector_set)
     with new_version(spark, output) as out, cached(rows) as examples:
-        model = _fit(out, examples, Preparation.of(medians, vectorizer, vector_set), train_share)
+        model = _fit(out, examples, vectorizer.layout, preparation, train_share)
     return model.regression.terms(spark)
 
 
@@ -145,9 +150,9 @@ def score_jobs(
     """
     saved, vectorizer = load_scorer(spark, data, model, vector_set)
     rows = _rows_for(saved, spark, data)
-    examples = examples_from(rows, vectorizer).select(*JOB_KEY, LABEL, saved.split(), "features")
+    examples = examples_from(rows, vectorizer).select(*JOB_KEY, LABEL, saved.split(), PACKED)
     with new_version(spark, output) as out:
-        return out.write("scores", saved.regression.score(examples))
+        return out.write("scores", saved.regression.score(examples, vectorizer.layout))
 
 
 def rank_coefficients(spark: SparkSession, data: Data, model: str | None = None) -> DataFrame:
@@ -189,8 +194,8 @@ def load_scorer(
 
 
 def examples_from(training_rows: DataFrame, vectorizer: Vectorizer) -> DataFrame:
-    """The key, label and ``features`` of each training row."""
-    return vectorizer.transform(training_rows).select(*JOB_KEY, LABEL, "features")
+    """The key, label and packed features of each training row."""
+    return vectorizer.pack(training_rows).select(*JOB_KEY, LABEL, PACKED)
 
 
 def _rows_for(saved: SavedModel, spark: SparkSession, data: Data) -> DataFrame:
@@ -201,15 +206,18 @@ def _rows_for(saved: SavedModel, spark: SparkSession, data: Data) -> DataFrame:
 def _fit(
     out: Version,
     examples: DataFrame,
+    layout: Layout,
     preparation: Preparation,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
+    solver: str = fitting.NEWTON,
 ) -> SavedModel:
     """Weight the classes over all examples, fit on the train side and save the model."""
     weight_table = out.write("class_weights", regression.class_weights(examples))
     weights = regression.weights_by_label(weight_table)
     log.info("class weights: %s", weights)
-    fitted = fitting.fit(examples.where(side(JOB_KEY, train_share, seed) == "train"), weights)
+    train = examples.where(side(JOB_KEY, train_share, seed) == "train")
+    (fitted,) = fitting.fit(train, layout, [fitting.Goal(regression.class_weight(weights))], solver)
     if fitted.converged:
         log.info("the fit on %d rows converged in %d steps", fitted.n_rows, fitted.steps)
     else:
@@ -219,10 +227,10 @@ def _fit(
     return model
 
 
-def _evaluate(out: Version, examples: DataFrame, model: SavedModel) -> DataFrame:
+def _evaluate(out: Version, examples: DataFrame, layout: Layout, model: SavedModel) -> DataFrame:
     """Store the scored test rows, and measure them in one row."""
     fitted = model.regression
-    scores = out.write("test_scores", fitted.score(examples.where(model.split() == "test")))
+    scores = out.write("test_scores", fitted.score(examples.where(model.split() == "test"), layout))
     n_test = F.col("n_positive") + F.col("n_negative")
     return quality(as_outcomes(scores)).select(
         (n_test + fitted.n_rows).alias("n_rows"),

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
@@ -46,10 +45,11 @@ def build_feature_vectors(
     vectorizer.require_columns(job_rows)
     table, medians = fill_gaps(job_rows)
     with new_version(spark, output) as out:
-        out.write_note("layout", {"column": column, "positions": vectorizer.names})
+        out.write_note("layout", {"column": column, "positions": vectorizer.layout.names})
         out.write_note("preparation", asdict(Preparation.of(medians, vectorizer, vector_set)))
-        stored = out.write("vectors", vectorizer.transform(set_aside_unusable(out, table)))
-    return stored.select(*JOB_KEY, LABEL, vector_to_array(stored[column]).alias(column))
+        packed = vectorizer.pack(set_aside_unusable(out, table))
+        rows = packed.select(*table.columns, vectorizer.layout.values().alias(column))
+        return out.write("vectors", rows).select(*JOB_KEY, LABEL, column)
 
 
 def build_title_vectors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

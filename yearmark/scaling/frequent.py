@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.operators.sizing import one_task_per_core
+from yearmark.scaling.sizing import one_task_per_core
 
 # A frequent-items sketch of this capacity is off by at most 0.022% of all rows for any value.
 SKETCH_CAPACITY = 10_000

@@ -1,39 +1,50 @@
 """Joins and per-key choices that hold up when one school, employer or person is everywhere."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.operators.frequent import frequent_values
-from yearmark.operators.sizing import is_small, task_count
+from yearmark.scaling.frequent import frequent_values
+from yearmark.scaling.sizing import is_small, task_count
 
 # A key with this share of the rows is spread over all tasks, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, as a left, inner, semi or anti join.
 
     Spark broadcasts a small table by itself, and few rows cannot overload a task. When both sides
     are large, the frequent keys of ``rows`` are found first and salted.
     """
+    columns = [key] if isinstance(key, str) else list(key)
     if is_small(table) or is_small(rows):
-        return rows.join(table, key, how)
+        return rows.join(table, columns, how)
 
     # Keys are told by their hash, which is short, fits any type and covers null as well.
-    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    hashes = rows.select(F.xxhash64(*columns).alias("hash"))
     hot = [row.hash for row in frequent_values(hashes, "hash", HOT_KEY_SHARE).collect()]
-    is_hot = F.xxhash64(key).isin(hot)
+    is_hot = F.xxhash64(*columns).isin(hot)
     salts = task_count(rows.sparkSession)
     # The number of the input split parts even exact copies and, unlike rand(), survives a retry.
     row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", row_salt)
-        .join(table.withColumn("_salt", F.explode(table_salts)), [key, "_salt"], how)
+        .join(table.withColumn("_salt", F.explode(table_salts)), [*columns, "_salt"], how)
         .drop("_salt")
     )
 
 
+def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``changes``, and the ``rows`` of all keys that do not occur among them."""
+    changed_keys = changes.select(*key).distinct()
+    return changes.unionByName(lookup(rows, changed_keys, key, "left_anti")).select(rows.columns)
+
+
 def latest(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """For each key, the row that comes last by ``order``.
 

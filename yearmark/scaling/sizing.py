@@ -1,8 +1,5 @@
 """Fitting the division of work to the size of the data and of the cluster."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 # The least compressed input that is worth a task of its own.
@@ -41,13 +38,3 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def one_task_per_core(rows: DataFrame) -> DataFrame:
     """Let each core read many splits, so that the sketches to merge do not grow with the data."""
     return rows.coalesce(task_count(rows.sparkSession))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk inside the block. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

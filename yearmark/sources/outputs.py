@@ -3,23 +3,33 @@
 A run writes its tables to ``<output>/v000001``, the next run to ``v000002``, and marks the folder
 complete at the very end. Readers take the highest complete number. So a rerun replaces all tables
 of a job together, a stop half way leaves the previous ones readable, and nothing is overwritten.
-An output has one writer at a time. Expiring old versions is left to the owner of the storage.
+An output has one writer at a time.
+
+A run that changes a small part of a table stores only ``<table>_changes``, and names in
+``<table>_changes.json`` the earlier version that holds the rest. Expiring versions older than
+that one is left to the owner of the storage.
 """
 
 import json
+import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearmark import folders
 from yearmark.errors import InputError
-from yearmark.sources import folders
+from yearmark.scaling.joins import overlay
+from yearmark.scaling.sizing import estimated_bytes
 
 COMPLETE_MARKER = "_COMPLETE"
 
+# Once the changes to a table have piled up to this share of its size, it is written whole again.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Version:
@@ -37,9 +47,32 @@ class Version:
         rows.write.parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
+    def update(
+        self, name: str, previous: "Version | None", changes: DataFrame, key: Sequence[str]
+    ) -> DataFrame:
+        """Store the table of ``previous``, with ``changes`` in place of all rows of their keys."""
+        if previous is None:
+            return self.write(name, changes)
+        base = previous._base_of(name)
+        if base != previous:
+            changes = overlay(previous.read(f"{name}_changes"), changes, key)
+        whole, piled_up = base.read(name), self.write(f"{name}_changes", changes)
+        updated = overlay(whole, piled_up, key)
+        if estimated_bytes(piled_up) > REWRITE_SHARE * estimated_bytes(whole):
+            return self.write(name, updated)
+        self.write_note(f"{name}_changes", {"base": posixpath.basename(base.folder), "key": key})
+        return updated
+
     def read(self, name: str) -> DataFrame:
-        """A stored table."""
-        return self.spark.read.parquet(self._existing(name))
+        """A stored table, whether it was stored whole or as changes."""
+        if not self.holds_changes_to(name):
+            return self.spark.read.parquet(self._existing(name))
+        key = self.read_note(f"{name}_changes")["key"]
+        return overlay(self._base_of(name).read(name), self.read(f"{name}_changes"), key)
+
+    def holds_changes_to(self, name: str) -> bool:
+        """Whether most rows of the table ``name`` lie in an earlier version."""
+        return folders.exists(self.spark, self.path(f"{name}_changes.json"))
 
     def write_note(self, name: str, content: Any) -> None:
         """Store settings or a few numbers as JSON."""
@@ -49,6 +82,12 @@ class Version:
         """What ``write_note`` stored."""
         return json.loads(folders.read_text(self.spark, self._existing(f"{name}.json")))
 
+    def _base_of(self, name: str) -> "Version":
+        if not self.holds_changes_to(name):
+            return self
+        base = self.read_note(f"{name}_changes")["base"]
+        return Version(self.spark, f"{posixpath.dirname(self.folder)}/{base}")
+
     def _existing(self, name: str) -> str:
         if not folders.exists(self.spark, self.path(name)):
             raise InputError(f"{self.folder} holds no {name}; is it the output of another job?")
@@ -88,9 +127,3 @@ def open_output(spark: SparkSession, output: str) -> Version:
     if version is None:
         raise InputError(f"{output} holds no finished run")
     return version
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    return Version(spark, folders.scratch_folder(spark)).write("rows", rows)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from yearmark.folders import exists
 from yearmark.functions.dates import utc_day, utc_month
-from yearmark.sources.folders import exists
-from yearmark.sources.outputs import latest_version, new_version, stage
+from yearmark.scaling.reuse import stage
+from yearmark.sources.outputs import latest_version, new_version
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -50,15 +51,13 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace rows by key. No changes make no new version."""
-        stored = self.read()
-        if stored is None:
-            return self.replace(changes)
-        # Staged, their size is known: few changes are broadcast and the table is not shuffled.
-        changes = stage(changes)
-        if changes.isEmpty():
-            return stored
-        unchanged = stored.join(changes.select(*self.key), list(self.key), "left_anti")
-        return self.replace(changes.unionByName(unchanged))
+        previous = latest_version(self.spark, self.output)
+        if previous:
+            changes = stage(changes)
+            if changes.isEmpty():
+                return previous.read(self.name)
+        with new_version(self.spark, self.output) as out:
+            return out.update(self.name, previous, changes, self.key)
 
 
 @dataclass(frozen=True)

@@ -2,25 +2,30 @@
 
 Jobs are told where their inputs lie by ``data``: a folder that holds ``<table>.parquet`` for each
 table, as a file or a folder of files, or ``Inputs`` where some tables lie elsewhere. The school
-figures and the work list may also be CSV with a header, under a name that ends in ``.csv``.
+figures and the work list may also be CSV with a header, under a name that ends in ``.csv``, and
+word vectors and lemmas may be text as they are published, under a name that ends in ``.txt``.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from yearmark import folders
 from yearmark.errors import InputError
-from yearmark.sources import csv_files, folders
-from yearmark.sources.outputs import latest_version
+from yearmark.sources import csv_files, word_lists
+from yearmark.sources.outputs import Version, latest_version
 from yearmark.sources.schemas import SCHEMAS, mismatches
 
-CSV_READERS = {
-    "school_stats": csv_files.read_school_stats,
-    "school_worklist": csv_files.read_worklist,
+# The kinds of table that may also come as text: the ending that says so, and the reader.
+TEXT_FORMS = {
+    "school_stats": {"csv": csv_files.read_school_stats},
+    "school_worklist": {"csv": csv_files.read_worklist},
+    "word_vectors": {"txt": word_lists.read_word_vectors},
+    "lemma_forms": {"txt": word_lists.read_lemma_forms},
 }
 
 
@@ -38,27 +43,44 @@ class Inputs:
 Data = str | Inputs
 
 
-def table_path(spark: SparkSession, data: Data, name: str) -> str:
-    """Where the table ``name`` lies."""
-    inputs = data if isinstance(data, Inputs) else Inputs(data)
-    if path := inputs.paths.get(name):
-        version = latest_version(spark, path)
-        places = [version.path(name), version.path(f"{name}.csv")] if version else [path]
+def _as_inputs(data: Data) -> Inputs:
+    return data if isinstance(data, Inputs) else Inputs(data)
+
+
+def _job_output(spark: SparkSession, data: Data, name: str) -> Version | None:
+    """The latest run of the job whose output was given as the table ``name``, if one was."""
+    path = _as_inputs(data).paths.get(name)
+    return latest_version(spark, path) if path else None
+
+
+def _table_path(spark: SparkSession, data: Data, name: str, endings: Iterable[str] = ()) -> str:
+    """Where the table ``name`` lies, as Parquet or under one of the other ``endings``."""
+    inputs, as_text = _as_inputs(data), [f"{name}.{ending}" for ending in endings]
+    if version := _job_output(spark, data, name):
+        places = [version.path(stored) for stored in (name, *as_text)]
+    elif name in inputs.paths:
+        places = [inputs.paths[name]]
     else:
-        endings = ("parquet", "csv") if name in CSV_READERS else ("parquet",)
-        places = [f"{inputs.folder}/{name}.{ending}" for ending in endings if inputs.folder]
+        places = [f"{inputs.folder}/{n}" for n in (f"{name}.parquet", *as_text) if inputs.folder]
     for place in places:
         if folders.exists(spark, place):
             return place.rstrip("/")
     raise InputError(f"table {name} is missing; looked at {' and '.join(places) or 'no path'}")
 
 
-def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """An input table; a missing or mistyped column is an error before any work starts."""
-    path = table_path(spark, data, name)
-    if name in CSV_READERS and path.endswith(".csv"):
-        return CSV_READERS[name](spark, path)
-    return spark.read.schema(_checked(spark, path, SCHEMAS[name])).parquet(path)
+def read_table(spark: SparkSession, data: Data, name: str, kind: str | None = None) -> DataFrame:
+    """An input table; a missing or mistyped column is an error before any work starts.
+
+    ``kind`` names the declared schema, where that is not the table's own name.
+    """
+    declared, text_forms = SCHEMAS[kind or name], TEXT_FORMS.get(kind or name, {})
+    version = _job_output(spark, data, name)
+    if version and version.holds_changes_to(name):
+        return version.read(name).to(declared)
+    path = _table_path(spark, data, name, text_forms)
+    if read_text := text_forms.get(path.rpartition(".")[2]):
+        return read_text(spark, path)
+    return spark.read.schema(_checked(spark, path, declared)).parquet(path)
 
 
 def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
@@ -68,15 +90,14 @@ def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]
 
 def read_word_vectors(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """A set of word vectors, which may have any table name and any vector length."""
-    path = table_path(spark, data, name)
-    return spark.read.schema(_checked(spark, path, SCHEMAS["word_vectors"])).parquet(path)
+    return read_table(spark, data, name, kind="word_vectors")
 
 
 def read_stream(
     spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it."""
-    path = table_path(spark, data, name)
+    path = _table_path(spark, data, name)
     reader = spark.readStream.schema(_checked(spark, path, SCHEMAS[name], may_be_empty=True))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearmark.folders import scratch_folder
 from yearmark.operators.pages import read_figures
-from yearmark.sources.folders import scratch_folder
 from yearmark.sources.tables import Data, read_stream
 from yearmark.streaming.sinks import append_each_once
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearmark.operators.metrics import daily_metrics
-from yearmark.sources.folders import scratch_folder
+from yearmark.folders import scratch_folder
+from yearmark.model.metrics import daily_metrics
 from yearmark.sources.stored import KeyedTable, Ledger
 from yearmark.sources.tables import Data, read_stream
 from yearmark.streaming.sinks import catch_up

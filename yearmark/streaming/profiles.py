@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.columns import CRAWL_KEY, LABEL
+from yearmark.folders import scratch_folder
 from yearmark.operators import careers, profiles
 from yearmark.operators.features import crawl_features
 from yearmark.operators.profiling import label_counts
-from yearmark.sources.folders import scratch_folder
 from yearmark.sources.stored import KeyedTable, no_rows
 from yearmark.sources.tables import Data, read_stream, read_table
 from yearmark.streaming.sinks import append_each_once, catch_up
