@@ -34,8 +34,10 @@ PROFILES = [
     profile(6, None, None),
     profile(7, [None], [None], recommendations_count=-2),
     profile(8, [job(length) for length in LENGTHS], schools(BIRCH), recommendations_count=3),
-    profile(9, [job("5 months", title, title) for title in TITLES], schools(CEDAR, "alder college")),
-    profile(10, [job(f"{n} years", company_id=c) for n, c in enumerate(EMPLOYERS)], schools(" ", "")),
+    profile(9, [job("5 months", text, text) for text in TITLES], schools(CEDAR, "alder college")),
+    profile(
+        10, [job(f"{n} years", company_id=c) for n, c in enumerate(EMPLOYERS)], schools(" ", "")
+    ),
     profile(11, [job("2 years", duration_short="1 month"), None, job()], schools("Dear", "New")),
     profile(12, [job("6 months")] * 2, schools("Faint", "Blank"), recommendations_count=10**9),
     profile(13, [job(f"{n} months") for n in range(200)], schools("Edge", f" {ALDER}"), at(12, 31)),
@@ -61,7 +63,9 @@ SCHOOL_STATS = [
 ]
 
 SCHOOL_WORKLIST = list(
-    enumerate([ALDER, "New", None, "", "New", "new", "Refused", "Waiting", *[" Edge", BIRCH] * 7], -3)
+    enumerate(
+        [ALDER, "New", None, "", "New", "new", "Refused", "Waiting", *[" Edge", BIRCH] * 7], -3
+    )
 ) + [(2**62, "Last"), (2**62 + 1, CEDAR)]
 
 SCHOOL_PAGES = [
@@ -104,7 +108,8 @@ COMPANIES = [
 ]
 
 CANDIDATES = [
-    *[(1, at(1), "acme", "Engineer", "Acme", [job(), None, job("x")], schools(ALDER, BIRCH), 4)] * 2,
+    (1, at(1), "acme", "Engineer", "Acme", [job(), None, job("x")], schools(ALDER, BIRCH), 4),
+    (1, at(1), "acme", "Engineer", "Acme", [job(), None, job("x")], schools(ALDER, BIRCH), 4),
     *[(n, at(n), "acme", "Manager", "Acme", None, None, None) for n in range(2, 9)],
     (9, at(), None, "Sales", "Acme", [], [], 0),
     (10, at(), "tiny", " ", "Tiny", [job()], schools(ALDER), 1),
@@ -115,16 +120,17 @@ CANDIDATES = [
 ]
 
 OUTCOMES = [
-    *[("ties", score, stayed) for score in (0.0, -0.0, 0.07, 0.29, 0.5, 1.0) for stayed in (0, 1, 1)],
+    *[("ties", s, stayed) for s in (0.0, -0.0, 0.07, 0.29, 0.5, 1.0) for stayed in (0, 1, 1)],
     *[("close", 0.5 + n * 1e-16, n % 3 % 2) for n in range(30)],
-    *[("edges", np.nextafter(n / 100, side), n % 2) for n in range(101) for side in (-1, n / 100, 2)],
+    *[("edges", np.nextafter(n / 100, to), n % 2) for n in range(101) for to in (-1, n / 100, 2)],
     *[("stayers", 0.9, 1), ("Stayers", 0.2, 0)],
     *[("broken", score, 1) for score in (None, nan, inf, 55.0, -0.1)],
     *[("broken", 0.5, stayed) for stayed in (None, -1, 2)],
 ]
 MOMENTS = [at(1, 31, 23, 59, 59), at(2, 1), at(2, 1, 12)]
 PREDICTIONS = [
-    (n, model, MOMENTS[n // 2 % 3], score, stayed) for n, (model, score, stayed) in enumerate(OUTCOMES)
+    (n, model, MOMENTS[n // 2 % 3], score, stayed)
+    for n, (model, score, stayed) in enumerate(OUTCOMES)
 ]
 
 

@@ -16,7 +16,7 @@ def mean_log_loss(margins, labels, weights):
 
 
 def fit(features, labels, weights):
-    """The unpenalised coefficients and intercept, by Newton steps that are halved until they help."""
+    """The unpenalised coefficients and intercept, by Newton steps halved until they help."""
     centre = features.mean(axis=0)
     scale = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), np.inf)
     design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])

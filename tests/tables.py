@@ -39,7 +39,11 @@ def profile(person, experience, education=({"title": "Alder College"},), crawled
 
 def fact_page(cost="$20K", graduation="80%", acceptance="50%"):
     """The HTML of a page that shows those figures which are not None."""
-    facts = {"Avg cost after aid": cost, "Graduation rate": graduation, "Acceptance rate": acceptance}
+    facts = {
+        "Avg cost after aid": cost,
+        "Graduation rate": graduation,
+        "Acceptance rate": acceptance,
+    }
     return "".join(
         f"<div><span>{label}</span><b>{text}</b></div>"
         for label, text in facts.items()

@@ -33,7 +33,8 @@ def test_options_take_the_type_of_their_parameter(arguments, option, value):
 
 def test_a_job_writes_its_result(spark, awkward_data, tmp_path):
     table = f"profiles={awkward_data}/profiles.parquet"
-    assert cli.main(["top-titles", "--table", table, "--limit", "1", "--result", f"{tmp_path}/top"]) == 0
+    options = ["--table", table, "--limit", "1", "--result", f"{tmp_path}/top"]
+    assert cli.main(["top-titles", *options]) == 0
     assert [row.title for row in spark.read.parquet(f"{tmp_path}/top").collect()] == ["Engineer"]
 
 

@@ -48,7 +48,8 @@ def plain_texts(page):
         children = [child for child in parent if child.tag != "text"]
         before |= {b: a.findtext("text", "") for a, b in zip(children, children[1:])}
     followers = ([e for e in root.iter() if label in before.get(e, "")] for label in LABELS)
-    return [" ".join("".join(found[0].itertext()).split()) if found else None for found in followers]
+    texts = ("".join(found[0].itertext()) if found else None for found in followers)
+    return [text and " ".join(text.split()) for text in texts]
 
 
 def plain_figures(page):
@@ -121,7 +122,8 @@ def test_fact_yield(spark, data):
     groups = {}
     for page in pages_of(data):
         month = page["fetched_at"].date().replace(day=1)
-        for label, text, figure in zip(LABELS, plain_texts(page["html"]), plain_figures(page["html"])):
+        html = page["html"]
+        for label, text, figure in zip(LABELS, plain_texts(html), plain_figures(html)):
             kind = {None: "absent", "––": "no_data"}.get(text, "bad" if figure is None else "read")
             groups.setdefault((month, label), Counter())[kind] += 1
     expected = [
@@ -158,7 +160,8 @@ def test_collection_resumes_wherever_it_stopped(spark, awkward_data, tmp_path, n
 
 
 def test_a_waiting_school_is_collected_once_its_page_arrives(spark, tmp_path):
-    data = write_tables(tmp_path / "in", school_worklist=[(1, "A")], school_stats=[], school_pages=[])
+    tables = {"school_worklist": [(1, "A")], "school_stats": [], "school_pages": []}
+    data = write_tables(tmp_path / "in", **tables)
     assert collection.collect_school_facts(spark, data, str(tmp_path)).isEmpty()
     write_tables(data, school_pages=[(1, "A", at(), fact_page())])
     table = collection.collect_school_facts(spark, data, str(tmp_path))
@@ -168,7 +171,8 @@ def test_a_waiting_school_is_collected_once_its_page_arrives(spark, tmp_path):
 def test_only_the_means_of_affected_people_are_refreshed(spark, data, tmp_path):
     people, new_rows = load(data, "profiles"), collected(data)
     all_stats = load(data, "school_stats") + new_rows
-    after = run_sql(write_tables(tmp_path / "after", profiles=people, school_stats=all_stats), SCHOOL_MEANS)
+    later_data = write_tables(tmp_path / "after", profiles=people, school_stats=all_stats)
+    after = run_sql(later_data, SCHOOL_MEANS)
     old, new = (
         {row["id"]: list(row.values())[2:] for row in records(means)}
         for means in (run_sql(data, SCHOOL_MEANS), after)
@@ -198,7 +202,8 @@ def test_merging_never_erases_a_known_figure(spark, data, tmp_path):
         shown.setdefault(page["title"], {}).update(figures)
 
     def merged(name, n):
-        known = [row[n] for row in stored.get(name, []) if row[n] is not None and math.isfinite(row[n])]
+        values = [row[n] for row in stored.get(name, [])]
+        known = [value for value in values if value is not None and math.isfinite(value)]
         return shown.get(name, {}).get(n, fmean(known) if known else None)
 
     def action(name):

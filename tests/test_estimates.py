@@ -81,4 +81,5 @@ def test_frequent_titles_among_more_rare_ones_than_the_sketch_holds(spark):
     counts.update({f"common {n}": 1_000 for n in range(50)} | {f"near {n}": 799 for n in range(50)})
     titles = np.random.default_rng(5).permutation(list(counts.elements()))
     rows = spark.createDataFrame(pa.table({"title": titles}))
-    assert_finds_the_frequent(frequent_values(rows, "title", profiling.FREQUENT_SHARE).collect(), counts)
+    frequent = frequent_values(rows, "title", profiling.FREQUENT_SHARE)
+    assert_finds_the_frequent(frequent.collect(), counts)

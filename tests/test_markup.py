@@ -92,14 +92,22 @@ def test_tags_nest_as_in_a_browser(page, expected):
 
 @pytest.mark.parametrize(
     ("ending", "expected"),
-    [("<b>8", "8"), ("<b>", ""), ("<b", None), ('<b x="a>', None), ("<b>8</b", "8"), ("<b>8<!-- 5>", "8")],
+    [
+        ("<b>8", "8"),
+        ("<b>", ""),
+        ("<b", None),
+        ('<b x="a>', None),
+        ("<b>8</b", "8"),
+        ("<b>8<!-- 5>", "8"),
+    ],
 )
 def test_a_page_may_be_cut_off_anywhere(ending, expected):
     assert next_to_rate(f"<span>Rate</span>{ending}") == expected
 
 
 @pytest.mark.parametrize(
-    "clutter", ["<span>", "<div>", "<li><b>", "<span></i>", "<div><li></li>", "<table><td>", "<div><td>"]
+    "clutter",
+    ["<span>", "<div>", "<li><b>", "<span></i>", "<div><li></li>", "<table><td>", "<div><td>"],
 )
 def test_deep_nesting_takes_linear_time(clutter):
     start = time.perf_counter()
@@ -111,7 +119,9 @@ def test_an_endless_character_number_is_no_error():
     assert next_to_rate(f"<p>&#{'9' * 5_000};<i>Rate</i><b>85%</b>") == "85%"
 
 
-TAGS = "a b body br caption col dd div h1 head html li option p script table tbody td title tr".split()
+TAGS = (
+    "a b body br caption col dd div h1 head html li option p script table tbody td title tr"
+).split()
 PIECES = [*(f"<{t}>" for t in TAGS), *(f"</{t}>" for t in TAGS), *"<>&\"'= ", "<!--", "-->", "Rate"]
 
 

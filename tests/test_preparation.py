@@ -120,7 +120,8 @@ def test_bad_csv_lines_are_kept_as_they_came(spark, awkward_data, tmp_path):
     statuses = [row.status for row in lines.collect()]
     assert statuses == ["header"] * 2 + ["bad"] + ["ok"] * 11 + ["bad"] * 26
     stored = open_output(spark, str(tmp_path))
-    assert_same_rows(stored.read("school_stats"), lines.where("status = 'ok'").drop("line_id", "status"))
+    good = lines.where("status = 'ok'").drop("line_id", "status")
+    assert_same_rows(stored.read("school_stats"), good)
     raw = awkward.TABLES["school_csv_lines"]
     assert_same_rows(stored.read("bad_lines"), [r for r, s in zip(raw, statuses) if s == "bad"])
 

@@ -148,6 +148,9 @@ def test_html_is_not_shuffled(spark, tiny_data, as_if_large):
 
 def test_the_shortlist_is_cut_before_its_shuffle(spark):
     scores = spark.range(99).selectExpr(
-        "id as candidate_id", "string(id % 2) as company_id", "true as scorable", "id / 99 probability"
+        "id as candidate_id",
+        "string(id % 2) as company_id",
+        "true as scorable",
+        "id / 99 as probability",
     )
     assert re.search(r"row_number\(\), 5, Partial", plan_of(candidates.shortlist(scores)))

@@ -73,7 +73,8 @@ def test_exports_append_and_every_file_has_the_header(spark, awkward_data, tmp_p
 
 
 def test_a_collectors_file_is_read_with_its_marks_and_repeated_header(spark, tmp_path):
-    lines = [SCHOOL_CSV_HEADER, ("A, B", 1.0, "––", 0.5), SCHOOL_CSV_HEADER, ("C", None, 5e-05, None)]
+    header = SCHOOL_CSV_HEADER
+    lines = [header, ("A, B", 1.0, "––", 0.5), header, ("C", None, 5e-05, None)]
     path = write_csv(tmp_path / "figures.csv", lines)
     expected = [("A, B", 1.0, None, 0.5), ("C", None, 5e-05, None)]
     assert_same_rows(csv_files.read_school_stats(spark, path), expected)
@@ -116,7 +117,8 @@ def test_dictionaries_may_be_text_as_published(spark, tmp_path):
 
 def test_one_jobs_output_is_the_next_jobs_input(spark, awkward_data, tmp_path):
     wanted = collection.build_worklist(spark, awkward_data, str(tmp_path))
-    worklist = read_table(spark, Inputs(paths={"school_worklist": str(tmp_path)}), "school_worklist")
+    data = Inputs(paths={"school_worklist": str(tmp_path)})
+    worklist = read_table(spark, data, "school_worklist")
     assert_same_rows(worklist.select("title"), wanted.select("title"))
 
 
@@ -127,7 +129,8 @@ def test_a_rerun_replaces_and_a_stop_does_not(spark, tmp_path):
             out.write("second", spark.range(n_rows).selectExpr(f"{second_table} as id"))
 
     def sizes():
-        return [open_output(spark, str(tmp_path)).read(name).count() for name in ("first", "second")]
+        stored = open_output(spark, str(tmp_path))
+        return [stored.read(name).count() for name in ("first", "second")]
 
     (tmp_path / "notes.txt").write_text("not ours")
     run(1)

@@ -10,11 +10,12 @@ from tests import awkward, brute_force
 from tests.tables import assert_same_rows, job, load, profile, records, run_sql, write_tables
 from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from yearmark.errors import InputError, ModelError
-from yearmark.plans import candidates, experiments, splits, training, vectors
+from yearmark.plans import candidates, experiments, scoring, splits, training, vectors
 from yearmark.plans.candidates_sql import CANDIDATE_FEATURES
 from yearmark.plans.companies_sql import SCREENED_JOBS
 from yearmark.plans.features_sql import FEATURE_MEDIANS, FEATURE_TABLE
 from yearmark.plans.profiling import profile_report
+from yearmark.plans.saved import SavedModel
 from yearmark.plans.text_sql import vectors_of
 from yearmark.plans.vectors_sql import FEATURE_VECTORS
 from yearmark.sources.outputs import latest_version, open_output
@@ -32,6 +33,10 @@ def keys(table):
     return [tuple(row.values()) for row in table.select(JOB_KEY).to_pylist()]
 
 
+def saved_regression(spark, output):
+    return SavedModel.load(open_output(spark, output)).regression
+
+
 class Truth:
     """The feature vectors in key order, each row's side, and converged fits on any rows of them."""
 
@@ -86,7 +91,8 @@ def test_the_main_job_stores_its_tables_and_model(spark, tiny_data, trained, tru
     assert stored.read("test_scores").count() == truth.test.sum()
 
     model = json.loads(Path(stored.path("model.json")).read_text())
-    medians = {row["feature"]: row["median"] for row in records(run_sql(tiny_data, FEATURE_MEDIANS))}
+    expected = records(run_sql(tiny_data, FEATURE_MEDIANS))
+    medians = {row["feature"]: row["median"] for row in expected}
     assert model["preparation"]["medians"] == pytest.approx(medians)
     assert model["regression"]["features"][-7:] == list(NUMERIC_FEATURES)
 
@@ -96,6 +102,14 @@ def test_the_model_beats_chance_on_held_out_jobs(spark, sample_data):
     assert row.auc > 0.68 and row.f1 > 0.68
 
 
+def test_the_main_job_can_fit_with_spark_ml(spark, tiny_data, truth, tmp_path):
+    training.run_end_to_end(spark, tiny_data, str(tmp_path), text_columns=(), solver="lbfgs")
+    model, numbers = saved_regression(spark, str(tmp_path)), truth.features[:, -7:]
+    coefficients, intercept = truth.fit(truth.train, slice(-7, None))
+    expected = numbers @ coefficients + intercept
+    assert numbers @ model.coefficients + model.intercept == pytest.approx(expected, abs=0.01)
+
+
 def test_the_main_job_copes_with_awkward_rows(spark, awkward_data, as_if_large):
     row = training.run_end_to_end(spark, awkward_data).first()
     assert row.n_rows == row.n_train + row.n_test == len(run_sql(awkward_data, FEATURE_VECTORS))
@@ -117,20 +131,23 @@ def test_one_label_stops_the_job_and_publishes_nothing(spark, tmp_path):
 
 def test_training_from_a_stored_vector_table(spark, tiny_data, truth, tmp_path):
     vectors.build_feature_vectors(spark, tiny_data, f"{tmp_path}/vectors")
-    terms = training.train_model(spark, "unused", f"{tmp_path}/model", f"{tmp_path}/vectors").collect()
+    paths = {"output": f"{tmp_path}/model", "vectors": f"{tmp_path}/vectors"}
+    terms = training.train_model(spark, "unused", **paths).collect()
     texts = [f"{field}_{n}" for field in ("title", "subtitle") for n in range(100)]
     assert [row[:2] for row in terms] == list(enumerate([*texts, *NUMERIC_FEATURES, "intercept"]))
     *coefficients, intercept = (row.coefficient for row in terms)
     assert truth.features @ coefficients + intercept == pytest.approx(truth.margins, abs=1e-3)
 
     stored = open_output(spark, f"{tmp_path}/model")
-    assert list(by_key(stored.read("split").toArrow())["split"].to_numpy() == "train") == list(truth.train)
+    sides = by_key(stored.read("split").toArrow())["split"].to_numpy()
+    assert list(sides == "train") == list(truth.train)
     assert stored.read("class_weights").count() == 2
-    assert_measures(stored.read("metrics").first(), truth.margins[truth.test], truth.labels[truth.test])
+    metrics = stored.read("metrics").first()
+    assert_measures(metrics, truth.margins[truth.test], truth.labels[truth.test])
 
 
 def test_scoring_every_job(spark, tiny_data, truth):
-    scores = by_key(training.score_jobs(spark, tiny_data).toArrow())
+    scores = by_key(scoring.score_jobs(spark, tiny_data).toArrow())
     margins, chances = scores["margin"].to_numpy(), scores["probability"].to_numpy()
     assert keys(scores) == truth.keys
     assert list(scores["split"].to_numpy() == "train") == list(truth.train)
@@ -140,8 +157,9 @@ def test_scoring_every_job(spark, tiny_data, truth):
 
 
 def test_ranking_the_numeric_coefficients(spark, tiny_data, trained, truth, tmp_path):
-    ranking = training.rank_coefficients(spark, tiny_data, trained)
-    expected = sorted(zip(NUMERIC_FEATURES, truth.coefficients[-7:]), key=lambda term: -abs(term[1]))
+    ranking = scoring.rank_coefficients(spark, tiny_data, trained)
+    terms = zip(NUMERIC_FEATURES, truth.coefficients[-7:])
+    expected = sorted(terms, key=lambda term: -abs(term[1]))
     assert [row[:2] for row in ranking.orderBy("importance_rank").collect()] == [
         (name, pytest.approx(coefficient, rel=1e-3)) for name, coefficient in expected
     ]
@@ -150,13 +168,13 @@ def test_ranking_the_numeric_coefficients(spark, tiny_data, trained, truth, tmp_
 
 
 def test_importance_is_the_mean_size_of_an_inputs_effect(spark, tiny_data, trained, truth):
-    coefficients = training.load_model(spark, tiny_data, trained).regression.coefficients
+    coefficients = saved_regression(spark, trained).coefficients
     terms = (truth.features - truth.features[truth.train].mean(axis=0)) * coefficients
     sizes = np.abs(np.add.reduceat(terms, [0, 100, *range(200, 207)], axis=1))
     leading = np.bincount(sizes.argmax(axis=1), minlength=9) / len(sizes)
     ranks = (-sizes.mean(axis=0)).argsort().argsort() + 1
     expected = zip(INPUTS, sizes.mean(axis=0).tolist(), leading.tolist(), ranks.tolist())
-    rows = training.feature_importance(spark, tiny_data, trained).collect()
+    rows = scoring.feature_importance(spark, tiny_data, trained).collect()
     assert sorted(rows) == [pytest.approx(row, rel=1e-4) for row in sorted(expected)]
 
 
@@ -166,7 +184,7 @@ def test_the_numeric_model_is_the_minimiser(spark, tiny_data, truth, tmp_path):
     assert [row.feature for row in terms] == [*NUMERIC_FEATURES, "intercept"]
     assert [row.coefficient for row in terms] == pytest.approx([*coefficients, intercept], rel=1e-6)
     assert {row.n_rows for row in terms} == {len(truth.labels)}
-    assert training.load_model(spark, tiny_data, str(tmp_path)).regression.converged
+    assert saved_regression(spark, str(tmp_path)).converged
 
 
 def test_the_screened_model_sees_only_kept_jobs(spark, tiny_data, truth):
@@ -177,13 +195,15 @@ def test_the_screened_model_sees_only_kept_jobs(spark, tiny_data, truth):
     test = kept & truth.test
 
     row = training.run_screened(spark, tiny_data).first()
-    assert row[:5] == (kept.sum(), (~kept).sum(), truth.labels[kept].sum(), len(weights), test.sum())
+    assert row[:3] == (kept.sum(), (~kept).sum(), truth.labels[kept].sum())
+    assert row[3:5] == (len(weights), test.sum())
     assert_measures(row, truth.features[test] @ coefficients + intercept, truth.labels[test])
 
 
 def test_comparing_feature_sets(spark, tiny_data, truth):
     sets = {"numbers": slice(200, 207), "title": slice(100), "texts": slice(200), "all": slice(207)}
-    rows = {row.feature_set: row for row in experiments.compare_feature_sets(spark, tiny_data).collect()}
+    comparison = experiments.compare_feature_sets(spark, tiny_data)
+    rows = {row.feature_set: row for row in comparison.collect()}
     assert rows.keys() == sets.keys()
     for name, columns in sets.items():
         coefficients, intercept = truth.fit(truth.train, columns)
@@ -221,9 +241,10 @@ def test_cross_validation_scores_people_it_never_saw(spark, tiny_data, truth, tm
 
 def test_candidates_are_scored_like_training_rows(spark, tiny_data, trained, tmp_path):
     prepared = records(run_sql(tiny_data, CANDIDATE_FEATURES))
-    texts = run_sql(tiny_data, vectors_of("select unnest([title, subtitle]) as text from candidates"))
+    all_texts = "select unnest([title, subtitle]) as text from candidates"
+    texts = run_sql(tiny_data, vectors_of(all_texts))
     pooled = {row["text"]: row["text_vector"] for row in records(texts)}
-    model = training.load_model(spark, tiny_data, trained).regression
+    model = saved_regression(spark, trained)
 
     def expected(row):
         if not row["scorable"]:
@@ -234,18 +255,22 @@ def test_candidates_are_scored_like_training_rows(spark, tiny_data, trained, tmp
 
     assert_same_rows(
         candidates.score_candidates(spark, tiny_data, str(tmp_path), trained),
-        [(row["candidate_id"], row["company_id"], row["scorable"], *expected(row)) for row in prepared],
+        [(r["candidate_id"], r["company_id"], r["scorable"], *expected(r)) for r in prepared],
     )
 
 
 @pytest.fixture
 def awkward_applicants(tiny_data, awkward_data):
     """The sample's dictionaries with the awkward applicants and schools."""
-    return Inputs(tiny_data, {n: f"{awkward_data}/{n}.parquet" for n in ("candidates", "school_stats")})
+    paths = {name: f"{awkward_data}/{name}.parquet" for name in ("candidates", "school_stats")}
+    return Inputs(tiny_data, paths)
 
 
-def test_unscorable_candidates_are_set_aside_with_a_reason(spark, awkward_applicants, trained, tmp_path):
-    scores = candidates.score_candidates(spark, awkward_applicants, str(tmp_path), trained).collect()
+def test_unscorable_candidates_are_set_aside_with_a_reason(
+    spark, awkward_applicants, trained, tmp_path
+):
+    result = candidates.score_candidates(spark, awkward_applicants, str(tmp_path), trained)
+    scores = result.collect()
     unscorable = open_output(spark, str(tmp_path)).read("unscorable")
     assert dict(unscorable.select("candidate_id", "reason").collect()) == {
         10: "blank_title",
@@ -254,11 +279,12 @@ def test_unscorable_candidates_are_set_aside_with_a_reason(spark, awkward_applic
         13: "unusable_avg_past_months",
     }
     assert sorted(row.candidate_id for row in scores) == list(range(1, 15))
-    assert all(r.scorable == (r.probability is not None) == (r.prediction is not None) for r in scores)
+    for row in scores:
+        assert row.scorable == (row.probability is not None) == (row.prediction is not None)
 
 
 def test_the_reasons_for_a_score_add_up_to_it(spark, awkward_applicants, trained):
-    model = training.load_model(spark, awkward_applicants, trained).regression
+    model = saved_regression(spark, trained)
     average = model.intercept + np.dot(model.means, model.coefficients)
     reasons = candidates.explain_candidate_scores(spark, awkward_applicants, trained).toPandas()
     chances = {}
@@ -278,11 +304,13 @@ def test_a_model_scores_with_the_features_it_was_trained_on(
     output, choice = str(tmp_path), (texts, ["num_education"], "word_vectors_300")
     metrics = training.run_end_to_end(spark, awkward_data, output, *choice).first()
     assert metrics.n_features == n_features
-    scores = training.score_jobs(spark, awkward_data, model=output).where("split = 'test'")
+    scores = scoring.score_jobs(spark, awkward_data, model=output).where("split = 'test'")
     assert_same_rows(scores.drop("split"), open_output(spark, output).read("test_scores"))
 
 
-def test_the_shortlist_holds_the_best_five_per_employer(spark, awkward_applicants, trained, tmp_path):
+def test_the_shortlist_holds_the_best_five_per_employer(
+    spark, awkward_applicants, trained, tmp_path
+):
     shortlist = candidates.shortlist_candidates(spark, awkward_applicants, str(tmp_path), trained)
     applicants = {}
     for row in open_output(spark, str(tmp_path)).read("scores").collect():

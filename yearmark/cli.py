@@ -21,6 +21,7 @@ from yearmark.plans import (
     profiling,
     retention,
     schools,
+    scoring,
     splits,
     text,
     training,
@@ -84,9 +85,9 @@ JOBS = (
     training.train_model,
     training.fit_model,
     training.fit_numeric_model,
-    training.score_jobs,
-    training.rank_coefficients,
-    training.feature_importance,
+    scoring.score_jobs,
+    scoring.rank_coefficients,
+    scoring.feature_importance,
     experiments.compare_feature_sets,
     experiments.cross_validate,
     candidates.prepare_candidates,

@@ -9,7 +9,7 @@ from yearmark.model import explanations
 from yearmark.operators import candidates
 from yearmark.plans.features import feature_medians
 from yearmark.plans.saved import finished_run
-from yearmark.plans.training import load_scorer
+from yearmark.plans.scoring import load_scorer
 from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_tables

@@ -7,11 +7,10 @@ from yearmark.errors import YearmarkError
 from yearmark.functions.draws import SEED, TRAIN_SHARE, fold, side
 from yearmark.model import experiments
 from yearmark.operators.features import usable_rows
-from yearmark.operators.vectors import Vectorizer
-from yearmark.plans.features import fill_gaps, job_features
+from yearmark.operators.vectors import Layout
 from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.training import examples_from
-from yearmark.plans.vectors import load_vectorizer
+from yearmark.plans.vectors import prepare
 from yearmark.scaling.reuse import cached
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data
@@ -19,9 +18,9 @@ from yearmark.sources.tables import Data
 FOLDS = 5
 
 
-def _examples(spark: SparkSession, data: Data, vectorizer: Vectorizer) -> DataFrame:
-    table, _ = fill_gaps(job_features(spark, data))
-    return examples_from(usable_rows(table), vectorizer)
+def _examples(spark: SparkSession, data: Data, vector_set: str) -> tuple[DataFrame, Layout]:
+    table, vectorizer, _ = prepare(spark, data, vector_set)
+    return examples_from(usable_rows(table), vectorizer), vectorizer.layout
 
 
 def compare_feature_sets(
@@ -34,18 +33,15 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Store a ``comparison`` of models on numbers, titles, both texts and all, on one split."""
     split = side(JOB_KEY, train_share, seed)
-    vectorizer = load_vectorizer(spark, data, vector_set)
-    rows = _examples(spark, data, vectorizer).withColumn("split", split)
-    names = vectorizer.layout.names
+    rows, layout = _examples(spark, data, vector_set)
     sets = {
         "numbers": NUMERIC_FEATURES,
-        "title": [name for name in names if name.startswith("title_")],
-        "texts": [name for name in names if name not in NUMERIC_FEATURES],
-        "all": names,
+        "title": [name for name in layout.names if name.startswith("title_")],
+        "texts": [name for name in layout.names if name not in NUMERIC_FEATURES],
+        "all": layout.names,
     }
-    with new_version(spark, output) as out, cached(rows) as examples:
-        comparison = experiments.compare_feature_sets(examples, vectorizer.layout, sets)
-        return out.write("comparison", comparison)
+    with new_version(spark, output) as out, cached(rows.withColumn("split", split)) as examples:
+        return out.write("comparison", experiments.compare_feature_sets(examples, layout, sets))
 
 
 def cross_validate(
@@ -62,12 +58,10 @@ def cross_validate(
     """
     if folds < 2:
         raise YearmarkError(f"cross-validation needs at least two folds, not {folds}")
-    vectorizer = load_vectorizer(spark, data, vector_set)
-    rows = _examples(spark, data, vectorizer).withColumn("fold", fold(["id"], folds, seed))
+    rows, layout = _examples(spark, data, vector_set)
     with new_version(spark, output) as out:
-        with cached(rows) as examples:
-            scored = experiments.out_of_fold_scores(examples, vectorizer.layout, folds)
-            scores = out.write("scores", scored)
+        with cached(rows.withColumn("fold", fold(["id"], folds, seed))) as examples:
+            scores = out.write("scores", experiments.out_of_fold_scores(examples, layout, folds))
         metrics = out.write("fold_metrics", experiments.fold_metrics(scores))
         out.write("summary", experiments.spread_over_folds(metrics))
     return scores

@@ -7,7 +7,7 @@ from yearmark.operators import careers, profiling
 from yearmark.operators.features import career_features
 from yearmark.plans.features import build_feature_table, fill_gaps, job_features
 from yearmark.plans.saved import finished_run
-from yearmark.plans.training import rank_coefficients
+from yearmark.plans.scoring import rank_coefficients
 from yearmark.scaling.frequent import frequent_values
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, read_table

@@ -17,12 +17,12 @@ from yearmark.sources.tables import Data
 
 
 def finished_run(
-    job: Callable[..., DataFrame], spark: SparkSession, data: Data, output: str | None, **options
+    job: Callable[..., DataFrame], spark: SparkSession, data: Data, output: str | None
 ) -> Version:
     """What ``job`` last stored at ``output``; without that path, the job is run now."""
     if output is None:
         output = scratch_folder(spark)
-        job(spark, data, output, **options)
+        job(spark, data, output)
     return open_output(spark, output)
 
 

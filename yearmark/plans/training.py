@@ -1,26 +1,26 @@
-"""Jobs that fit, save, evaluate and apply the retention model.
+"""Jobs that fit, save and evaluate the retention model.
 
 Every training job saves ``model.json``, which the scoring jobs load, and ``coefficients``.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
-from yearmark.folders import scratch_folder
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
-from yearmark.model import explanations, fitting, regression
+from yearmark.model import fitting, regression
 from yearmark.model.metrics import CONFUSION, as_outcomes, quality
 from yearmark.operators import companies
-from yearmark.operators.features import fill_and_guard, usable_rows
+from yearmark.operators.features import usable_rows
 from yearmark.operators.vectors import PACKED, Layout, Vectorizer, packed_array
-from yearmark.plans.features import fill_gaps, job_features, set_aside_unusable
+from yearmark.plans.features import set_aside_unusable
 from yearmark.plans.saved import Preparation, SavedModel, finished_run
 from yearmark.plans.text import DEFAULT_VECTORS
-from yearmark.plans.vectors import build_feature_vectors, load_vectorizer
+from yearmark.plans.vectors import Prepared, build_feature_vectors, prepare
 from yearmark.scaling.reuse import cached
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table
@@ -28,6 +28,68 @@ from yearmark.sources.tables import Data, read_table
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Trainer:
+    """Fits and evaluates a model on examples, and stores what it finds in ``out``."""
+
+    out: Version
+    layout: Layout
+    preparation: Preparation
+    train_share: float = TRAIN_SHARE
+    seed: int = SEED
+    solver: str = fitting.NEWTON
+
+    def fit(self, examples: DataFrame) -> SavedModel:
+        """Weight the classes over all examples, fit on the train side and save the model."""
+        weight_table = self.out.write("class_weights", regression.class_weights(examples))
+        weights = regression.weights_by_label(weight_table)
+        log.info("class weights: %s", weights)
+
+        train = examples.where(side(JOB_KEY, self.train_share, self.seed) == "train")
+        goal = fitting.Goal(regression.class_weight(weights))
+        (fitted,) = fitting.fit(train, self.layout, [goal], self.solver)
+        if fitted.converged:
+            log.info("the fit on %d rows converged in %d steps", fitted.n_rows, fitted.steps)
+        else:
+            log.warning("the fit on %d rows ended without converging", fitted.n_rows)
+
+        model = SavedModel(fitted, self.preparation, self.train_share, self.seed)
+        model.save(self.out)
+        return model
+
+    def fit_and_evaluate(self, examples: DataFrame) -> tuple[SavedModel, DataFrame]:
+        """Like ``fit``; also store the scored test rows, and measure them in one row."""
+        with cached(examples):
+            model = self.fit(examples)
+            fitted, test = model.regression, examples.where(model.split() == "test")
+            scores = self.out.write("test_scores", fitted.score(test, self.layout))
+        n_test = F.col("n_positive") + F.col("n_negative")
+        return model, quality(as_outcomes(scores)).select(
+            (n_test + fitted.n_rows).alias("n_rows"),
+            (F.col("n_positive") + fitted.n_positive).alias("n_positive"),
+            F.lit(len(fitted.features)).alias("n_features"),
+            F.lit(fitted.n_rows).cast("bigint").alias("n_train"),
+            n_test.alias("n_test"),
+            *CONFUSION,
+            "auc",
+            "f1",
+            "accuracy",
+        )
+
+
+def examples_from(training_rows: DataFrame, vectorizer: Vectorizer) -> DataFrame:
+    """The key, label and packed features of each training row."""
+    return vectorizer.pack(training_rows).select(*JOB_KEY, LABEL, PACKED)
+
+
+def save_fit(prepared: Prepared, output: str | None, train_share: float) -> SavedModel:
+    """Fit a model on the usable rows of a feature table, and save it without evaluating it."""
+    table, vectorizer, preparation = prepared
+    examples = examples_from(usable_rows(table), vectorizer)
+    with new_version(table.sparkSession, output) as out, cached(examples):
+        return Trainer(out, vectorizer.layout, preparation, train_share).fit(examples)
+
+
 def run_end_to_end(
     spark: SparkSession,
     data: Data,
@@ -43,16 +105,12 @@ def run_end_to_end(
 
     Stores ``feature_table``, ``set_aside``, the model, ``test_scores`` and ``metrics``.
     """
-    vectorizer = load_vectorizer(spark, data, vector_set, text_columns, numeric_columns)
-    job_rows = job_features(spark, data)
-    vectorizer.require_columns(job_rows)
-    table, medians = fill_gaps(job_rows)
-    preparation = Preparation.of(medians, vectorizer, vector_set)
+    table, vectorizer, preparation = prepare(spark, data, vector_set, text_columns, numeric_columns)
     with new_version(spark, output) as out:
         rows = set_aside_unusable(out, out.write("feature_table", table))
-        with cached(examples_from(rows, vectorizer)) as examples:
-            model = _fit(out, examples, vectorizer.layout, preparation, train_share, seed, solver)
-            return out.write("metrics", _evaluate(out, examples, vectorizer.layout, model))
+        trainer = Trainer(out, vectorizer.layout, preparation, train_share, seed, solver)
+        _, metrics = trainer.fit_and_evaluate(examples_from(rows, vectorizer))
+        return out.write("metrics", metrics)
 
 
 def run_screened(
@@ -69,17 +127,16 @@ def run_screened(
     Medians and past tenure still come from all jobs. The others are stored as ``screened_out``.
     """
     employers = read_table(spark, data, "companies")
-    vectorizer = load_vectorizer(spark, data, vector_set)
-    table, medians = fill_gaps(job_features(spark, data, extra_fields=["company_id"]))
-    preparation = Preparation.of(medians, vectorizer, vector_set)
+    table, vectorizer, preparation = prepare(spark, data, vector_set, extra_fields=["company_id"])
     with new_version(spark, output) as out:
         rows = companies.screen(set_aside_unusable(out, table), employers, min_employees)
         n_dropped = out.write("screened_out", rows.where("reason is not null")).count()
-        with cached(examples_from(rows.where("reason is null"), vectorizer)) as examples:
-            model = _fit(out, examples, vectorizer.layout, preparation, train_share, seed)
-            metrics = _evaluate(out, examples, vectorizer.layout, model).drop("n_features")
+        examples = examples_from(rows.where("reason is null"), vectorizer)
+        trainer = Trainer(out, vectorizer.layout, preparation, train_share, seed)
+        _, metrics = trainer.fit_and_evaluate(examples)
         dropped = F.lit(n_dropped).cast("bigint").alias("n_dropped")
-        return out.write("metrics", metrics.select("n_rows", dropped, *metrics.columns[1:]))
+        others = metrics.drop("n_rows", "n_features").columns
+        return out.write("metrics", metrics.select("n_rows", dropped, *others))
 
 
 def train_model(
@@ -97,14 +154,13 @@ def train_model(
     Stores ``class_weights``, ``split``, the model, ``test_scores`` and ``metrics``.
     """
     stored = finished_run(build_feature_vectors, spark, data, vectors)
-    preparation = Preparation(**stored.read_note("preparation"))
-    note = stored.read_note("layout")
-    layout = Layout(note["positions"])
-    rows = stored.read("vectors").select(*JOB_KEY, LABEL, packed_array(note["column"]))
-    with new_version(spark, output) as out, cached(rows) as examples:
-        model = _fit(out, examples, layout, preparation, train_share, seed, solver)
+    preparation, note = Preparation(**stored.read_note("preparation")), stored.read_note("layout")
+    examples = stored.read("vectors").select(*JOB_KEY, LABEL, packed_array(note["column"]))
+    with new_version(spark, output) as out:
+        trainer = Trainer(out, Layout(note["positions"]), preparation, train_share, seed, solver)
+        model, metrics = trainer.fit_and_evaluate(examples)
         out.write("split", examples.select(*JOB_KEY, LABEL, model.split()))
-        out.write("metrics", _evaluate(out, examples, layout, model))
+        out.write("metrics", metrics)
     return model.regression.terms(spark)
 
 
@@ -117,12 +173,7 @@ def fit_model(
     train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """Save the same model as the main job, without its tables and its evaluation."""
-    vectorizer = load_vectorizer(spark, data, vector_set, text_columns)
-    table, medians = fill_gaps(job_features(spark, data))
-    rows = examples_from(usable_rows(table), vectorizer)
-    preparation = Preparation.of(medians, vectorizer, vector_set)
-    with new_version(spark, output) as out, cached(rows) as examples:
-        model = _fit(out, examples, vectorizer.layout, preparation, train_share)
+    model = save_fit(prepare(spark, data, vector_set, text_columns), output, train_share)
     return model.regression.terms(spark)
 
 
@@ -131,115 +182,6 @@ def fit_numeric_model(spark: SparkSession, data: Data, output: str | None = None
 
     Whether the fit converged is logged, and recorded in the saved model.
     """
-    output = output or scratch_folder(spark)
-    terms = fit_model(spark, data, output, text_columns=(), train_share=1.0)
-    n_rows = F.lit(load_model(spark, data, output).regression.n_rows).cast("bigint")
-    return terms.select("feature", "coefficient", n_rows.alias("n_rows"))
-
-
-def score_jobs(
-    spark: SparkSession,
-    data: Data,
-    output: str | None = None,
-    model: str | None = None,
-    vector_set: str | None = None,
-) -> DataFrame:
-    """Store ``scores`` for every trainable job row, marking the side it has in the model's split.
-
-    ``model`` is the output of a training job; without it a model is trained first.
-    """
-    saved, vectorizer = load_scorer(spark, data, model, vector_set)
-    rows = _rows_for(saved, spark, data)
-    examples = examples_from(rows, vectorizer).select(*JOB_KEY, LABEL, saved.split(), PACKED)
-    with new_version(spark, output) as out:
-        return out.write("scores", saved.regression.score(examples, vectorizer.layout))
-
-
-def rank_coefficients(spark: SparkSession, data: Data, model: str | None = None) -> DataFrame:
-    """The numeric features by the size of their coefficients, with the direction of each."""
-    terms = load_model(spark, data, model).regression.terms(spark)
-    return regression.rank_coefficients(terms, NUMERIC_FEATURES)
-
-
-def feature_importance(
-    spark: SparkSession, data: Data, model: str | None = None, vector_set: str | None = None
-) -> DataFrame:
-    """Rank title, employer name and the numbers by how far they move the jobs' log odds."""
-    saved, vectorizer = load_scorer(spark, data, model, vector_set)
-    rows = _rows_for(saved, spark, data)
-    return explanations.importance(explanations.effects(rows, [], vectorizer, saved.regression))
-
-
-def load_model(
-    spark: SparkSession, data: Data, model: str | None, vector_set: str = DEFAULT_VECTORS
-) -> SavedModel:
-    """The model saved at the path ``model``; without one, a model is trained and saved first."""
-    return SavedModel.load(finished_run(fit_model, spark, data, model, vector_set=vector_set))
-
-
-def load_scorer(
-    spark: SparkSession, data: Data, model: str | None, vector_set: str | None = None
-) -> tuple[SavedModel, Vectorizer]:
-    """The model of ``load_model``, and a vectorizer for its features that is checked to match it.
-
-    ``vector_set`` is only needed if the word vectors now have another name than in training.
-    """
-    saved = load_model(spark, data, model, vector_set or DEFAULT_VECTORS)
-    trained = saved.preparation
-    vectorizer = load_vectorizer(
-        spark, data, vector_set or trained.vector_set, trained.text_columns, trained.numeric_columns
-    )
-    saved.require_match(vectorizer)
-    return saved, vectorizer
-
-
-def examples_from(training_rows: DataFrame, vectorizer: Vectorizer) -> DataFrame:
-    """The key, label and packed features of each training row."""
-    return vectorizer.pack(training_rows).select(*JOB_KEY, LABEL, PACKED)
-
-
-def _rows_for(saved: SavedModel, spark: SparkSession, data: Data) -> DataFrame:
-    """The trainable job rows, their gaps filled with the medians that the model was saved with."""
-    return usable_rows(fill_and_guard(job_features(spark, data), saved.preparation.medians))
-
-
-def _fit(
-    out: Version,
-    examples: DataFrame,
-    layout: Layout,
-    preparation: Preparation,
-    train_share: float = TRAIN_SHARE,
-    seed: int = SEED,
-    solver: str = fitting.NEWTON,
-) -> SavedModel:
-    """Weight the classes over all examples, fit on the train side and save the model."""
-    weight_table = out.write("class_weights", regression.class_weights(examples))
-    weights = regression.weights_by_label(weight_table)
-    log.info("class weights: %s", weights)
-    train = examples.where(side(JOB_KEY, train_share, seed) == "train")
-    (fitted,) = fitting.fit(train, layout, [fitting.Goal(regression.class_weight(weights))], solver)
-    if fitted.converged:
-        log.info("the fit on %d rows converged in %d steps", fitted.n_rows, fitted.steps)
-    else:
-        log.warning("the fit on %d rows did not converge in %d steps", fitted.n_rows, fitted.steps)
-    model = SavedModel(fitted, preparation, train_share, seed)
-    model.save(out)
-    return model
-
-
-def _evaluate(out: Version, examples: DataFrame, layout: Layout, model: SavedModel) -> DataFrame:
-    """Store the scored test rows, and measure them in one row."""
-    fitted = model.regression
-    scores = out.write("test_scores", fitted.score(examples.where(model.split() == "test"), layout))
-    n_test = F.col("n_positive") + F.col("n_negative")
-    return quality(as_outcomes(scores)).select(
-        (n_test + fitted.n_rows).alias("n_rows"),
-        (F.col("n_positive") + fitted.n_positive).alias("n_positive"),
-        F.lit(len(fitted.features)).alias("n_features"),
-        F.lit(fitted.n_rows).cast("bigint").alias("n_train"),
-        n_test.alias("n_test"),
-        *CONFUSION,
-        "auc",
-        "f1",
-        "accuracy",
-    )
+    fitted = save_fit(prepare(spark, data, text_columns=()), output, train_share=1.0).regression
+    n_rows = F.lit(fitted.n_rows).cast("bigint").alias("n_rows")
+    return fitted.terms(spark).select("feature", "coefficient", n_rows)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,14 @@ from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data
 
 
+class Prepared(NamedTuple):
+    """A feature table, the vectorizer for its rows, and the record of how both were made."""
+
+    table: DataFrame
+    vectorizer: Vectorizer
+    preparation: Preparation
+
+
 def load_vectorizer(
     spark: SparkSession,
     data: Data,
@@ -27,6 +36,23 @@ def load_vectorizer(
     return Vectorizer(embedder, text_columns, numeric_columns, column)
 
 
+def prepare(
+    spark: SparkSession,
+    data: Data,
+    vector_set: str = DEFAULT_VECTORS,
+    text_columns: Sequence[str] = TEXT_FEATURES,
+    numeric_columns: Sequence[str] = NUMERIC_FEATURES,
+    column: str = "features",
+    extra_fields: Sequence[str] = (),
+) -> Prepared:
+    """Build the feature table for a choice of columns; a wrong choice fails before that work."""
+    vectorizer = load_vectorizer(spark, data, vector_set, text_columns, numeric_columns, column)
+    job_rows = job_features(spark, data, extra_fields)
+    vectorizer.require_columns(job_rows)
+    table, medians = fill_gaps(job_rows)
+    return Prepared(table, vectorizer, Preparation.of(medians, vectorizer, vector_set))
+
+
 def build_feature_vectors(
     spark: SparkSession,
     data: Data,
@@ -40,13 +66,12 @@ def build_feature_vectors(
 
     ``layout.json`` names the positions, and ``preparation.json`` says how to prepare new rows.
     """
-    vectorizer = load_vectorizer(spark, data, vector_set, text_columns, numeric_columns, column)
-    job_rows = job_features(spark, data)
-    vectorizer.require_columns(job_rows)
-    table, medians = fill_gaps(job_rows)
+    table, vectorizer, preparation = prepare(
+        spark, data, vector_set, text_columns, numeric_columns, column
+    )
     with new_version(spark, output) as out:
         out.write_note("layout", {"column": column, "positions": vectorizer.layout.names})
-        out.write_note("preparation", asdict(Preparation.of(medians, vectorizer, vector_set)))
+        out.write_note("preparation", asdict(preparation))
         packed = vectorizer.pack(set_aside_unusable(out, table))
         rows = packed.select(*table.columns, vectorizer.layout.values().alias(column))
         return out.write("vectors", rows).select(*JOB_KEY, LABEL, column)

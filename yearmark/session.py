@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streaming state, such as the count of every title so far, may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Compile generated code once, not again for each streaming query and each cached table.

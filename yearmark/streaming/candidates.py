@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.folders import scratch_folder
 from yearmark.operators import candidates
-from yearmark.plans.training import load_scorer
+from yearmark.plans.scoring import load_scorer
 from yearmark.sources.outputs import latest_version, new_version
 from yearmark.sources.tables import Data, read_stream, read_table
 from yearmark.streaming.sinks import append_each_once
