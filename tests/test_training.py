@@ -175,7 +175,9 @@ def test_importance_is_the_mean_size_of_an_inputs_effect(spark, tiny_data, train
     ranks = (-sizes.mean(axis=0)).argsort().argsort() + 1
     expected = zip(INPUTS, sizes.mean(axis=0).tolist(), leading.tolist(), ranks.tolist())
     rows = scoring.feature_importance(spark, tiny_data, trained).collect()
-    assert sorted(rows) == [pytest.approx(row, rel=1e-4) for row in sorted(expected)]
+    assert [(name, numbers) for name, *numbers in sorted(rows)] == [
+        (name, pytest.approx(numbers, rel=1e-4)) for name, *numbers in sorted(expected)
+    ]
 
 
 def test_the_numeric_model_is_the_minimiser(spark, tiny_data, truth, tmp_path):

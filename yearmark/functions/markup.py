@@ -7,7 +7,7 @@ standard, then looks for the labels.
 
 import html
 import re
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -126,13 +126,15 @@ class Document:
         del self.open[depth:]
         for name in names:
             self.depths[name].pop()
+            if not self.depths[name]:
+                del self.depths[name]
         return names
 
-    def _depth(self, names: Iterable[str]) -> int:
+    def _depth(self, names: set[str]) -> int:
         """Where the innermost open element of ``names`` is; 0 if there is none."""
-        return max((self.depths[name][-1] for name in names if self.depths.get(name)), default=0)
+        return max([0] + [self.depths[name][-1] for name in self.depths.keys() & names])
 
-    def _end(self, names: Iterable[str], limits: Iterable[str]) -> bool:
+    def _end(self, names: set[str], limits: set[str]) -> bool:
         """End the innermost of ``names``, unless one of ``limits`` is open inside it."""
         depth = self._depth(names)
         if not depth or depth < self._depth(limits):
@@ -193,14 +195,34 @@ def _decode(text: str) -> str:
         return text
 
 
-def _walk(top: Element, skip: Container[str] = ()) -> Iterator[Element | str]:
-    """Elements and text in page order; without recursion, as unclosed tags nest deeply."""
-    pending = [top]
+def _followers(root: Element) -> Iterator[tuple[str, Element]]:
+    """In page order, each element with the first own text of the sibling before it.
+
+    Unclosed tags nest too deeply for recursion, here and in ``_text_of``.
+    """
+    pending = [("", root)]
+    while pending:
+        text_before, element = pending.pop()
+        if text_before:
+            yield text_before, element
+        children, own_text = [], ""
+        for child in element.children:
+            if isinstance(child, Element):
+                children.append((own_text, child))
+                own_text = next((node for node in child.children if isinstance(node, str)), "")
+        pending.extend(reversed(children))
+
+
+def _text_of(element: Element) -> str:
+    """What a reader sees of an element, with white space evened out."""
+    pieces, pending = [], [element]
     while pending:
         node = pending.pop()
-        if isinstance(node, Element) and node.name not in skip:
+        if isinstance(node, str):
+            pieces.append(node)
+        elif node and node.name not in UNSEEN:
             pending.extend(reversed(node.children))
-        yield node
+    return WHITE_SPACE.sub(" ", "".join(pieces)).strip(" ")
 
 
 def read_labelled(page: str, labels: Sequence[str]) -> list[str | None]:
@@ -208,18 +230,13 @@ def read_labelled(page: str, labels: Sequence[str]) -> list[str | None]:
 
     An element has a label if its first own piece of text contains it. None if nothing follows one.
     """
-    found, text_before = {}, {}
-    for element in _walk(parse(page)):
-        if not isinstance(element, Element):
-            continue
+    found = {}
+    for text_before, element in _followers(parse(page)):
         for label in labels:
-            if label in text_before.get(id(element), "") and label not in found:
-                text = "".join(node for node in _walk(element, UNSEEN) if isinstance(node, str))
-                found[label] = WHITE_SPACE.sub(" ", text).strip(" ")
-        siblings = [child for child in element.children if isinstance(child, Element)]
-        for previous, following in zip(siblings, siblings[1:]):
-            own_texts = (child for child in previous.children if isinstance(child, str))
-            text_before[id(following)] = next(own_texts, "")
+            if label in text_before and label not in found:
+                found[label] = _text_of(element)
+        if len(found) == len(labels):
+            break
     return [found.get(label) for label in labels]
 
 
@@ -228,7 +245,8 @@ def labelled_texts(page: Column | str, labels: Sequence[str]) -> Column:
 
     @F.arrow_udf("array<string>")
     def read_pages(pages: pa.Array) -> pa.Array:
-        texts = [read_labelled(stored.as_py() or "", labels) for stored in pages]
-        return pa.array(texts, pa.list_(pa.string()))
+        different = pages.fill_null("").dictionary_encode()
+        texts = [read_labelled(stored.as_py(), labels) for stored in different.dictionary]
+        return pa.array(texts, pa.list_(pa.string())).take(different.indices)
 
     return read_pages(page)

@@ -31,7 +31,7 @@ LBFGS_MAX_STEPS = 300
 # A fit has converged when the next step would gain less than this in mean loss, and the rows'
 # pulls on every term cancel to within this share. The second test keeps one absurd value, which
 # makes steps tiny for a while, from ending the fit early.
-GAIN_TOLERANCE = 1e-7
+GAIN_TOLERANCE = 1e-9
 PULL_TOLERANCE = 1e-3
 
 # Below this mean loss the rows count as separable: no finite fit is best, and none much better.

@@ -70,10 +70,15 @@ def binary_metrics(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     return counts.select("*", *rates("precision", "recall", "f1", "accuracy"))
 
 
+def model_and_day() -> list[Column]:
+    """A logged prediction's ``model_name`` and its UTC ``score_day``."""
+    return [F.col("model_name"), utc_day("scored_at").alias("score_day")]
+
+
 def daily_metrics(predictions: DataFrame) -> DataFrame:
     """Per model and UTC day of a log without copies: unusable rows, counts, F1 and accuracy."""
     return (
-        predictions.groupBy("model_name", utc_day("scored_at").alias("score_day"))
+        predictions.groupBy(*model_and_day())
         .agg(
             F.count_if(~is_usable()).alias("n_unusable"),
             *confusion_counts(count=is_usable().cast("int")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from yearmark.folders import exists
-from yearmark.functions.dates import utc_day, utc_month
+from yearmark.functions.dates import utc_month
 from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import latest_version, new_version
 
@@ -79,11 +79,9 @@ class Ledger:
         return self._with_month().drop("month")
 
     def read_around(self, batch: DataFrame) -> DataFrame:
-        """The stored rows from the first to the last day of ``batch``."""
-        day = utc_day(self.time)
-        first, last = map(F.lit, batch.agg(F.min(day), F.max(day)).first())
-        in_months = F.col("month").between(F.trunc(first, "month"), last)
-        return self._with_month().where(in_months & day.between(first, last)).drop("month")
+        """The stored rows of the months that ``batch`` has rows in."""
+        months = [month for (month,) in batch.select(utc_month(self.time)).distinct().collect()]
+        return self._with_month().where(F.col("month").isin(months)).drop("month")
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """One row for each key of ``batch`` that is not stored yet."""

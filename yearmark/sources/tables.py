@@ -28,6 +28,9 @@ TEXT_FORMS = {
     "lemma_forms": {"txt": word_lists.read_lemma_forms},
 }
 
+# A stream works off a backlog in batches of this size, so that a failure costs one batch at most.
+BYTES_PER_BATCH = 2**40
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -101,6 +104,8 @@ def read_stream(
     reader = spark.readStream.schema(_checked(spark, path, SCHEMAS[name], may_be_empty=True))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a plain path for a folder; a pattern matches a lone file as well.
     parent, slash, last = re.sub(r"([\\*?\[\]{}])", r"\\\1", path).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{last}}}")

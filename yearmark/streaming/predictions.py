@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.folders import scratch_folder
-from yearmark.model.metrics import daily_metrics
+from yearmark.model.metrics import daily_metrics, model_and_day
 from yearmark.sources.stored import KeyedTable, Ledger
 from yearmark.sources.tables import Data, read_stream
 from yearmark.streaming.sinks import catch_up
@@ -14,7 +14,7 @@ def stream_model_metrics(
 ) -> DataFrame:
     """Keep ``daily_metrics`` current: each model's confusion counts, F1 and accuracy per UTC day.
 
-    Each prediction is stored once in ``predictions``, and the days that a batch spans are counted
+    Each prediction is stored once in ``predictions``, and the days that a batch touches are counted
     afresh from there. So copies, late rows and repeated batches all come out right.
     """
     output = output or scratch_folder(spark)
@@ -24,7 +24,8 @@ def stream_model_metrics(
 
     def count_batch(batch: DataFrame) -> None:
         ledger.append(ledger.unseen(batch))
-        table.upsert(daily_metrics(ledger.read_around(batch)))
+        touched = batch.select(*model_and_day()).distinct()
+        table.upsert(daily_metrics(ledger.read_around(batch)).join(touched, table.key, "left_semi"))
 
     catch_up(log, f"{output}/checkpoints/daily_metrics", count_batch)
     return table.read_or_start(daily_metrics(ledger.read()))
