@@ -21,9 +21,9 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session whose time zone is far from UTC, on which no result may depend."""
+    """A local session that retries tasks, in a time zone on which no result may depend."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "3g",

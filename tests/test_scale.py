@@ -6,7 +6,9 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -14,12 +16,15 @@ from tests.tables import assert_same_rows, run_sql
 from yearmark.columns import JOB_KEY, LABEL
 from yearmark.operators import candidates
 from yearmark.operators.embeddings import TextEmbedder
+from yearmark.operators.features import job_features
 from yearmark.operators.vectors import Vectorizer
 from yearmark.plans import careers, collection, features, profiling, retention, schools, text
+from yearmark.plans.features_sql import FEATURE_TABLE
 from yearmark.plans.vectors_sql import FEATURE_VECTORS
 from yearmark.scaling.joins import lookup
 from yearmark.scaling.medians import exact_medians, grouped_medians
 from yearmark.scaling.running import with_running_totals
+from yearmark.scaling.sizing import use_all_cores
 from yearmark.sources.tables import read_table, read_word_vectors
 
 
@@ -82,6 +87,28 @@ def test_medians_of_large_columns_are_exact(spark, as_if_large, n_rows):
     assert medians == [(c, np.isfinite(v).sum(), np.nanmedian(v)) for c, v in columns.items()]
 
 
+@pytest.mark.parametrize(("row_groups", "is_dealt_out"), [(1, True), (8, False)])
+def test_only_a_file_that_tasks_cannot_share_is_dealt_out(
+    spark, tmp_path, row_groups, is_dealt_out
+):
+    path, numbers = f"{tmp_path}/50% off.parquet", np.random.default_rng(0).random(80_000)
+    pq.write_table(pa.table({"number": numbers}), path, row_group_size=len(numbers) // row_groups)
+    assert ("Exchange" in plan_of(use_all_cores(spark.read.parquet(path)))) == is_dealt_out
+
+
+def test_tasks_that_fail_half_way_lose_and_double_nothing(spark, awkward_data, as_if_large):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("power cut")
+
+    people = read_table(spark, awkward_data, "profiles")
+    flaky = people.mapInArrow(fail_on_first_attempt, people.schema)
+    job_rows = job_features(flaky, read_table(spark, awkward_data, "school_stats"))
+    table, _ = features.fill_gaps(job_rows)
+    assert_same_rows(table, run_sql(awkward_data, FEATURE_TABLE))
+
+
 def test_grouped_medians(spark):
     values = {"even": [10, 1, 4, 2], "odd": [5, None, 1, 9], "tied": [3, 3, 3, 8], None: [1]}
     rows = spark.createDataFrame([(g, v) for g in values for v in values[g]], "name string, v long")

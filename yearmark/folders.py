@@ -52,6 +52,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """How many tasks can share a Parquet file, by its footer; any other file counts as one."""
+    if not path.endswith(".parquet"):
+        return 1
+    file_system, location = _locate(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return len(reader.readFooter(file_system.getConf(), location).getBlocks())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

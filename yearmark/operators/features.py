@@ -58,8 +58,7 @@ def with_new_means(features: DataFrame, means: DataFrame) -> DataFrame:
 
 def crawl_features(crawls: DataFrame, school_stats: DataFrame) -> DataFrame:
     """Like ``job_features`` for crawls without copies, each with the means of its own schools."""
-    listed = schools.listed_schools(valid_profiles(crawls), CRAWL_KEY)
-    means = schools.means_by(listed, school_stats, CRAWL_KEY)
+    means = schools.means_by(schools.listed_schools(crawls, CRAWL_KEY), school_stats, CRAWL_KEY)
     return _job_rows(_careers(crawls).join(means, list(CRAWL_KEY), "left"))
 
 

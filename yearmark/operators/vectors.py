@@ -65,12 +65,6 @@ class Layout:
         """A packed row's feature vector as an array."""
         return self.apply(lambda matrix: matrix)
 
-    def ml_vector(self, name: str) -> Column:
-        """A packed row's feature vector for Spark ML, with the positions named in its metadata."""
-        attributes = [{"idx": place, "name": feature} for place, feature in enumerate(self.names)]
-        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
-        return array_to_vector(self.values()).alias(name, metadata=metadata)
-
 
 def packed_array(values: Column | str) -> Column:
     """The packed form of a feature vector that is an array already, such as a stored one."""
@@ -139,7 +133,10 @@ class Vectorizer(Transformer):
         return rows.select(*dataset.columns, packed.alias(PACKED))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.pack(dataset).select(*dataset.columns, self.layout.ml_vector(self.output))
+        attributes = [{"idx": place, "name": name} for place, name in enumerate(self.layout.names)]
+        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
+        vector = array_to_vector(self.layout.values()).alias(self.output, metadata=metadata)
+        return self.pack(dataset).select(*dataset.columns, vector)
 
 
 def _number(column: str) -> Column:

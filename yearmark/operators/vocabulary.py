@@ -27,14 +27,14 @@ def job_texts(profiles: DataFrame) -> DataFrame:
 
 
 def with_lemmas(texts: DataFrame, lemma_forms: DataFrame) -> DataFrame:
-    """One row per token of ``text``, which gives way to its key, ``place``, ``token``, ``lemma``.
+    """One row per token of ``text``, which gives way to its key, ``token`` and ``lemma``."""
+    keyed = texts.withColumn("text_key", text_key("text"))
+    token_rows = keyed.withColumn("token", F.explode(tokens("text"))).drop("text")
+    return _lemmatise(token_rows, lemma_forms)
 
-    A token that the dictionary lacks is its own lemma.
-    """
-    others = [column for column in texts.columns if column != "text"]
-    token_rows = texts.withColumn("text_key", text_key("text")).select(
-        *others, "text_key", F.posexplode(tokens("text")).alias("place", "token")
-    )
+
+def _lemmatise(token_rows: DataFrame, lemma_forms: DataFrame) -> DataFrame:
+    """A token that the dictionary lacks is its own lemma."""
     found = lookup(token_rows, lemma_forms.select("token", "lemma"), "token")
     return found.withColumn("lemma", F.coalesce("lemma", "token"))
 
@@ -42,18 +42,20 @@ def with_lemmas(texts: DataFrame, lemma_forms: DataFrame) -> DataFrame:
 def text_tokens(profiles: DataFrame, lemma_forms: DataFrame) -> DataFrame:
     """Each different title or employer name with its uses, its tokens and their lemmas."""
     texts = job_texts(profiles).groupBy("text").agg(F.count("*").alias("n_uses"))
+    # The text itself travels with its first token only, which saves joining it back afterwards.
+    header = F.when(or_zero("place") == 0, F.struct("text", "n_uses")).alias("header")
+    token_rows = (
+        texts.withColumn("text_key", text_key("text"))
+        .select("*", F.posexplode_outer(tokens("text")).alias("place", "token"))
+        .select("text_key", header, "place", "token")
+    )
     # A group holds the tokens of a single text.
-    in_order = F.sort_array(F.collect_list(F.struct("place", "lemma")))
-    lemmas = with_lemmas(texts, lemma_forms).groupBy("text_key").agg(in_order.alias("found"))
+    word = F.when(F.col("token").isNotNull(), F.struct("place", "token", "lemma"))
     return (
-        texts.withColumn("text_key", text_key("text"))
-        .join(lemmas, "text_key", "left")
-        .select(
-            "text",
-            "n_uses",
-            tokens("text").alias("tokens"),
-            F.coalesce("found.lemma", F.array()).alias("lemmas"),
-        )
+        _lemmatise(token_rows, lemma_forms)
+        .groupBy("text_key")
+        .agg(F.max("header").alias("header"), F.sort_array(F.collect_list(word)).alias("words"))
+        .selectExpr("header.*", "words.token as tokens", "words.lemma as lemmas")
     )
 
 

@@ -1,7 +1,11 @@
 """Fitting the division of work to the size of the data and of the cluster."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from yearmark.folders import row_group_count
+
 # The least compressed input that is worth a task of its own.
 BYTES_PER_TASK = 128 * 2**10
 
@@ -25,14 +29,19 @@ def task_count(spark: SparkSession) -> int:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, deal out a table that would leave most cores idle.
 
-    That is one in few files which together fit a single file split. A larger table has splits
+    That is one in few row groups which together fit a single file split. A larger table has splits
     enough, and is never shuffled for this.
     """
     spark, size = rows.sparkSession, estimated_bytes(rows)
     tasks = min(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     if tasks < 2 or size > spark._jconf.filesMaxPartitionBytes():
         return rows
-    return rows.repartition(tasks) if 2 * len(rows.inputFiles()) <= tasks else rows
+    readers = 0
+    for uri in rows.inputFiles():
+        readers += row_group_count(spark, unquote(uri))
+        if 2 * readers > tasks:
+            return rows
+    return rows.repartition(tasks)
 
 
 def one_task_per_core(rows: DataFrame) -> DataFrame:
