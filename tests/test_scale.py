@@ -167,6 +167,13 @@ def test_free_text_is_not_read_and_rows_stay_in_the_jvm(spark, tiny_data, reques
     assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("job", [text.text_tokens, text.lemma_counts, text.vector_coverage])
+def test_tokens_are_regrouped_where_their_text_lies(spark, tiny_data, job):
+    plan = plan_of(job(spark, tiny_data))
+    assert len(re.findall(r"hashpartitioning\([^)]*text_key", plan)) == 1
+    assert len(re.findall("ReadSchema: .*experience", plan)) == 1
+
+
 def test_html_is_not_shuffled(spark, tiny_data, as_if_large):
     plan = plan_of(collection.page_fact_values(spark, tiny_data))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)

@@ -5,7 +5,7 @@ Titles and names repeat heavily, so each different text is counted first and spl
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearmark.columns import TEXT_FEATURES
@@ -13,6 +13,7 @@ from yearmark.functions.numbers import or_zero
 from yearmark.functions.text import tokens
 from yearmark.operators.careers import jobs
 from yearmark.scaling.joins import lookup
+from yearmark.scaling.sizing import task_count
 
 
 def text_key(text: Column | str) -> Column:
@@ -28,11 +29,16 @@ def job_texts(profiles: DataFrame) -> DataFrame:
 
 def with_lemmas(texts: DataFrame, lemma_forms: DataFrame) -> DataFrame:
     """One row per token of ``text``, which gives way to its key, ``token`` and ``lemma``."""
-    keyed = texts.withColumn("text_key", text_key("text"))
-    token_rows = keyed.withColumn("token", F.explode(tokens("text"))).drop("text")
+    token_rows = _keyed(texts).withColumn("token", F.explode(tokens("text"))).drop("text")
     return _lemmatise(token_rows, lemma_forms)
 
 
+def _keyed(texts: DataFrame) -> DataFrame:
+    """Partition different texts by key, so that their many tokens can be regrouped in place."""
+    keyed = texts.withColumn("text_key", text_key("text"))
+    return keyed.repartition(task_count(texts.sparkSession), "text_key")
+
+
 def _lemmatise(token_rows: DataFrame, lemma_forms: DataFrame) -> DataFrame:
     """A token that the dictionary lacks is its own lemma."""
     found = lookup(token_rows, lemma_forms.select("token", "lemma"), "token")
@@ -45,7 +51,7 @@ def text_tokens(profiles: DataFrame, lemma_forms: DataFrame) -> DataFrame:
     # The text itself travels with its first token only, which saves joining it back afterwards.
     header = F.when(or_zero("place") == 0, F.struct("text", "n_uses")).alias("header")
     token_rows = (
-        texts.withColumn("text_key", text_key("text"))
+        _keyed(texts)
         .select("*", F.posexplode_outer(tokens("text")).alias("place", "token"))
         .select("text_key", header, "place", "token")
     )
@@ -71,18 +77,17 @@ def _flag_known(lemmas: DataFrame, word_vectors: DataFrame, flag: str) -> DataFr
 
 def lemma_counts(profiles: DataFrame, lemma_forms: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """Per field and lemma: occurrences, jobs that hold it, word forms, and if it has a vector."""
-    # A group holds the forms that one lemma takes in a single text.
-    per_text = (
+    # A window holds the occurrences of one lemma in a single text.
+    in_text = Window.partitionBy("text_key", "field", "lemma").orderBy("token")
+    counts = (
         _field_lemmas(profiles, lemma_forms)
-        .groupBy("field", "lemma", "text_key", "n_uses")
-        .agg(F.count("*").alias("repeats"), F.collect_set("token").alias("forms"))
-        .select("*", F.posexplode("forms").alias("form_no", "form"))
-    )
-    uses = F.when(F.col("form_no") == 0, F.col("n_uses"))
-    counts = per_text.groupBy("field", "lemma").agg(
-        F.sum(uses * F.col("repeats")).alias("n_tokens"),
-        F.sum(uses).alias("n_jobs"),
-        F.count_distinct("form").alias("n_forms"),
+        .withColumn("is_first", F.row_number().over(in_text) == 1)
+        .groupBy("field", "lemma")
+        .agg(
+            F.sum("n_uses").alias("n_tokens"),
+            F.sum(F.when(F.col("is_first"), F.col("n_uses"))).alias("n_jobs"),
+            F.count_distinct("token").alias("n_forms"),
+        )
     )
     return _flag_known(counts, word_vectors, "has_vector").select(*counts.columns, "has_vector")
 
