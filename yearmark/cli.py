@@ -140,6 +140,35 @@ OPTION_KINDS = {
     Sequence[str]: {"nargs": "*"},
 }
 
+OPTION_HELP = {
+    "bands": "the number of equal score bands",
+    "bins": "the number of equal bins",
+    "column": "the name of the vector column",
+    "cut_off": "the instant that divides the two loads, in UTC unless it names a zone",
+    "extra_fields": "further fields of a job to carry along",
+    "features": "the output of build-feature-table",
+    "files_per_batch": "the most files that one batch takes",
+    "folds": "the number of folds",
+    "horizon": "the last month to report",
+    "limit": "the number of titles to report",
+    "load_name": "the name of the delivery; a name that was applied before changes nothing",
+    "medians": "the output of feature-medians",
+    "min_employees": "the least size of an employer to trust",
+    "min_share": "the least share of all jobs that a title must have",
+    "model": "the output of a training job",
+    "newest_first": "whether careers list the newest job first",
+    "numeric_columns": "the numbers in the feature vector, in order",
+    "output": "where the job stores its tables",
+    "places": "the number of applicants to keep per employer",
+    "seed": "the seed of the random draw",
+    "solver": "newton or lbfgs",
+    "text_columns": "the texts in the feature vector, in order",
+    "train_share": "the share to train on, from 0 to 1",
+    "vector_set": "the name of the table of word vectors",
+    "vector_sets": "the names of the tables of word vectors",
+    "vectors": "the output of build-feature-vectors",
+}
+
 
 def _options(job: Callable) -> list[inspect.Parameter]:
     """The parameters after the session and the input tables."""
@@ -169,11 +198,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for option in _options(job):
             required = option.default is option.empty
+            default = "" if required or option.default is None else " (default: %(default)s)"
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 required=required,
                 default=option.default,
-                help=None if required or option.default is None else "default: %(default)s",
+                help=OPTION_HELP[option.name] + default,
                 **OPTION_KINDS.get(option.annotation, {}),
             )
     return parser

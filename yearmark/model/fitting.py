@@ -124,13 +124,13 @@ class _NewtonSearch:
         *coefficients, intercept = self.trial().terms if self.converged else self.best_terms
         return Regression(
             features=layout.names,
-            coefficients=_spread(coefficients, self.places, layout),
+            coefficients=_padded(coefficients, self.places, layout),
             intercept=float(intercept),
             n_rows=int(self.best.n_rows),
             n_positive=int(self.best.n_positive),
             converged=self.converged,
             steps=self.steps,
-            means=_spread(self.best.values[:-1] / self.best.n_rows, self.places, layout),
+            means=_padded(self.best.values[:-1] / self.best.n_rows, self.places, layout),
         )
 
 
@@ -170,17 +170,17 @@ def _fit_by_lbfgs(rows: DataFrame, layout: Layout, goal: Goal) -> Regression | N
     model = LogisticRegression(weightCol="weight", maxIter=LBFGS_MAX_STEPS).fit(examples)
     return Regression(
         features=layout.names,
-        coefficients=_spread(model.coefficients.toArray(), places, layout),
+        coefficients=_padded(model.coefficients.toArray(), places, layout),
         intercept=model.intercept,
         n_rows=n_rows,
         n_positive=n_positive,
         converged=model.summary.totalIterations < LBFGS_MAX_STEPS,
         steps=model.summary.totalIterations,
-        means=_spread(means.toArray(), places, layout),
+        means=_padded(means.toArray(), places, layout),
     )
 
 
-def _spread(values: Sequence[float], places: Sequence[int], layout: Layout) -> list[float]:
+def _padded(values: Sequence[float], places: Sequence[int], layout: Layout) -> list[float]:
     """One number per position of the layout: the ``values`` at their ``places``, else 0."""
     numbers = np.zeros(len(layout.names))
     numbers[places] = values

@@ -46,7 +46,9 @@ class Sums(NamedTuple):
     curvature: np.ndarray
 
     @classmethod
-    def of(cls, values: np.ndarray, labels: np.ndarray, weights: np.ndarray, terms: np.ndarray):
+    def of(
+        cls, values: np.ndarray, labels: np.ndarray, weights: np.ndarray, terms: np.ndarray
+    ) -> "Sums":
         """The sums over some rows.
 
         Each row pulls on each term, towards its own label. The net pull is the downward slope of
@@ -83,8 +85,8 @@ class Sums(NamedTuple):
 
 def measure(rows: DataFrame, layout: Layout, trials: Sequence[Trial]) -> list[Sums]:
     """The sums of each trial over labelled rows with packed features."""
-    ones = len(layout.names)
-    models = [([*trial.places, ones], trial.terms) for trial in trials]
+    # The intercept is the term of a last feature that is always one.
+    models = [([*trial.places, len(layout.names)], trial.terms) for trial in trials]
     sizes = [len(Sums.zero(len(terms)).flatten()) for _, terms in models]
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +94,8 @@ def measure(rows: DataFrame, layout: Layout, trials: Sequence[Trial]) -> list[Su
         for values, labels, weights in _blocks(batches, layout):
             for number, (places, terms) in enumerate(models):
                 own = weights[:, number] > 0
-                used = values[own] if len(places) > ones else values[:, places][own]
-                block = Sums.of(used, labels[own], weights[own, number], terms)
+                used = values if len(places) == values.shape[1] else values[:, places]
+                block = Sums.of(used[own], labels[own], weights[own, number], terms)
                 totals[number] = totals[number].plus(block)
         numbers = np.hstack([total.flatten() for total in totals])
         yield pa.record_batch({"slot": np.arange(len(numbers), dtype=np.int32), "part": numbers})

@@ -158,9 +158,13 @@ def duration_readability(profiles: DataFrame) -> DataFrame:
         .when(years, F.when(months, "years_and_months").otherwise("years_only"))
         .otherwise(F.when(months, "months_only").otherwise("unreadable"))
     )
+    # Wordings repeat heavily, so they are counted first and each is read only once.
     return (
-        jobs(profiles, "duration_short")
-        .unpivot(LABEL, fields, "field", "text")
+        unnest(valid_profiles(profiles).select(*job_fields(*fields)), *fields)
+        .groupBy(*fields)
+        .count()
+        .withColumn("stayed", durations.lasted_a_year(F.col("duration")) * F.col("count"))
+        .unpivot(["count", "stayed"], fields, "field", "text")
         .groupBy("field", kind.alias("kind"))
-        .agg(F.count("*").alias("n_jobs"), F.sum(LABEL).alias("n_stayed"))
+        .agg(F.sum("count").alias("n_jobs"), F.sum("stayed").alias("n_stayed"))
     )

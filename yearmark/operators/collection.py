@@ -50,7 +50,8 @@ def pending(worklist: DataFrame, school_stats: DataFrame, pages: DataFrame) -> D
 def due_figures(worklist: DataFrame, school_stats: DataFrame, pages: DataFrame) -> DataFrame:
     """A new row for each unfinished school that has a page. Only its latest page is parsed."""
     due = unfinished(worklist, school_stats).select("title")
-    newest = latest(lookup(pages, due, "title", "inner"), "title", "fetched_at", "page_id")
+    # Both steps go by title, so the pages are shuffled once. Spark applies a short list first.
+    newest = latest(pages, "title", "fetched_at", "page_id").join(due, "title", "left_semi")
     return read_figures(newest).select(F.col("title").alias("university"), *FIGURES)
 
 

@@ -37,14 +37,16 @@ def _stay_rate() -> Column:
 
 def by_company_size(profiles: DataFrame, employers: DataFrame) -> DataFrame:
     """Retention and unreadable lengths per size band, and per reason for having no band."""
-    jobs = companies.with_employer_size(careers.job_tenure(profiles, "company_id"), employers)
+    n_no_length = F.count_if((F.col("years") == 0) & (F.col("months") == 0)).alias("n_no_length")
+    jobs = careers.job_tenure(profiles, "company_id")
+    per_employer = jobs.groupBy("company_id").agg(_n_jobs(), n_no_length, _n_stayed())
     size_class = F.coalesce("reason", F.col("min_employees").cast("string"))
-    return jobs.groupBy(size_class.alias("size_class")).agg(
-        _n_jobs(),
-        F.count_distinct("company_id").alias("n_companies"),
-        F.count_if((F.col("years") == 0) & (F.col("months") == 0)).alias("n_no_length"),
-        _n_stayed(),
-        _stay_rate(),
+    return (
+        companies.with_employer_size(per_employer, employers)
+        .withColumn("n_companies", F.col("company_id").isNotNull().cast("int"))
+        .groupBy(size_class.alias("size_class"))
+        .agg(*[F.sum(n).alias(n) for n in ("n_jobs", "n_companies", "n_no_length", "n_stayed")])
+        .withColumn("stay_rate", F.col("n_stayed") / F.col("n_jobs"))
     )
 
 

@@ -72,7 +72,7 @@ with matched as (
 typed as (
     select *, [try_cast(trim(f, '"') as double) for f in [m.cost, m.graduation, m.acceptance]] v
     from matched),
-judged as (select *, m.name <> '' and len([x for x in v if isinf(x)]) = 0 as ok from typed)
+checked as (select *, m.name <> '' and len([x for x in v if isinf(x)]) = 0 as ok from typed)
 select line_id,
        case when regexp_full_match(raw_line, '{_HEADER_LINE}') then 'header'
             when ok then 'ok' else 'bad' end as status,
@@ -81,7 +81,7 @@ select line_id,
        if(ok, v[1], null) as avg_cost_after_aid,
        if(ok, v[2], null) as graduation_rate,
        if(ok, v[3], null) as acceptance_rate
-from judged
+from checked
 """
 
 EXPORTED_SCHOOL_STATS = f"""
