@@ -58,6 +58,13 @@ def as_if_large(settings):
     settings(AS_IF_LARGE)
 
 
+@pytest.fixture
+def unusual_arrow(settings):
+    """Hand rows to Python in many tiny batches, and with Arrow's other type for strings."""
+    prefix = "spark.sql.execution.arrow"
+    settings({f"{prefix}.maxRecordsPerBatch": "7", f"{prefix}.useLargeVarTypes": "true"})
+
+
 @pytest.fixture(scope="session")
 def large_lenient_spark(spark):
     """A second session that always plans as for large tables, and has ANSI mode off."""

@@ -118,6 +118,12 @@ def test_fact_values(spark, data, job):
     assert_same_rows(job(spark, data), expected)
 
 
+def test_figures_do_not_depend_on_arrow_settings(spark, awkward_data, unusual_arrow):
+    expected = [(page["page_id"], *plain_figures(page["html"])) for page in pages_of(awkward_data)]
+    figures = collection.page_fact_values(spark, awkward_data)
+    assert_same_rows(figures.select("page_id", *FIGURES), expected)
+
+
 def test_fact_yield(spark, data):
     groups = {}
     for page in pages_of(data):

@@ -21,6 +21,7 @@ from yearmark.plans import companies, features, profiles, schools, splits, text,
 from yearmark.plans.careers import job_history_from_flat
 from yearmark.plans.careers_sql import JOB_HISTORY
 from yearmark.plans.features_sql import FEATURE_TABLE, HAS_TEXTS, JOB_FEATURES, TRAINING_ROWS
+from yearmark.plans.text_sql import TEXT_VECTORS
 from yearmark.sources.outputs import open_output
 from yearmark.sources.tables import read_table
 
@@ -170,6 +171,10 @@ def test_a_wrong_choice_of_vector_inputs_is_named(spark, awkward_data, choice, m
         vectors.build_feature_vectors(spark, awkward_data, **choice)
 
 
+def test_text_vectors_do_not_depend_on_arrow_settings(spark, awkward_data, unusual_arrow):
+    assert_same_rows(text.text_vectors(spark, awkward_data), run_sql(awkward_data, TEXT_VECTORS))
+
+
 def test_word_vectors_must_have_one_length(spark):
     uneven = frame(spark, "word_vectors", [("a", [1.0, 2.0]), ("b", [1.0])])
     with pytest.raises(InputError, match="lengths from 1 to 2"):

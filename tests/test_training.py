@@ -327,6 +327,29 @@ def test_the_shortlist_holds_the_best_five_per_employer(
     assert_same_rows(shortlist, expected)
 
 
+@pytest.mark.parametrize(
+    "scoring_job",
+    [
+        candidates.score_candidates,
+        candidates.shortlist_candidates,
+        candidates.explain_candidate_scores,
+        stream_candidate_scores,
+    ],
+)
+def test_no_applicants_give_no_rows(spark, tiny_data, empty_data, trained, scoring_job):
+    data = Inputs(tiny_data, {"candidates": f"{empty_data}/candidates.parquet"})
+    assert scoring_job(spark, data, model=trained).collect() == []
+
+
+def test_no_jobs_give_no_folds_to_score(spark, empty_data):
+    assert experiments.cross_validate(spark, empty_data).collect() == []
+
+
+def test_the_model_does_not_depend_on_arrow_settings(spark, tiny_data, truth, unusual_arrow):
+    scores = by_key(scoring.score_jobs(spark, tiny_data).toArrow())
+    assert scores["margin"].to_numpy() == pytest.approx(truth.margins, abs=1e-3)
+
+
 def test_a_model_that_does_not_match_is_refused(spark, tiny_data, awkward_data, trained, tmp_path):
     with pytest.raises(ModelError, match="layout differs"):
         candidates.score_candidates(spark, tiny_data, model=trained, vector_set="word_vectors_300")
