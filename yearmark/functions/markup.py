@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 # Classes of elements, from the HTML standard.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes script style textarea title xmp".split())
-UNSEEN = {"script", "style"}
+UNSEEN = {"script", "style", "template"}
+FOREIGN = {"math", "svg"}
 HEAD = set("base link meta noscript script style template title".split())
 FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 HEADINGS = {f"h{level}" for level in range(1, 7)}
@@ -35,11 +36,15 @@ TABLE_PARENTS = {
     **dict.fromkeys(("td", "th"), (TABLE_SECTIONS, ("tr",))),
 }
 # The open elements that a start tag ends.
-ENDED_BY = {"a": {"a"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}, "option": {"option"}}
+ENDED_BY = {name: {name} for name in ("a", "button", "li", "option")}
+ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"})
+# How many open blocks one end tag moves out of its formatting element.
+BLOCKS_LIFTED = 8
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(?P<slash>/?)(?P<name>[a-z][^\s/>]*)(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*(?P<whole>>)?
+      | <(?P<slash>/?)(?P<name>[a-z][^\s/>]*)
+        (?P<attributes>(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)(?P<whole>>)?
       | <(?:[!?]|/(?=.))[^>]*>?""",
     re.VERBOSE | re.DOTALL | re.ASCII | re.IGNORECASE,
 )
@@ -47,10 +52,11 @@ WHITE_SPACE = re.compile(r"[\s\xa0]+", re.ASCII)
 
 
 class Element(NamedTuple):
-    """A tag with its children: elements, pieces of text, and None for each comment."""
+    """A tag, its children (elements, texts, None for a comment) and its attributes as written."""
 
     name: str
     children: list
+    attributes: str = ""
 
 
 class Document:
@@ -63,7 +69,11 @@ class Document:
         self.depths: dict[str, list[int]] = {}
         self.interrupted: list[str] = []
 
-    def start(self, name: str) -> None:
+    def in_foreign(self) -> bool:
+        """Whether a drawing or formula is open, where ``/>`` ends a tag and no text is raw."""
+        return bool(self.depths.keys() & FOREIGN)
+
+    def start(self, name: str, attributes: str) -> None:
         """Take a start tag."""
         if name not in HEAD and name not in ("html", "head"):
             self._enter_body()
@@ -78,14 +88,20 @@ class Document:
                     self._close_from(len(self.open) - 1)
             elif name not in HEAD:
                 self._resume_formatting()
-            self._push(name)
+            self._push(name, attributes)
+            if attributes.endswith("/") and self.in_foreign():
+                self._end({name}, BLOCKS)
 
     def end(self, name: str) -> None:
         """Take an end tag. One without a start tag is ignored, except for ``p`` and ``br``."""
-        limits = {"table"} if name in BLOCKS or name in TABLE_PARENTS else BLOCKS
         if name in self.interrupted:
             self.interrupted.remove(name)
-        elif not self._end(HEADINGS if name in HEADINGS else {name}, limits):
+            return
+        if name in FORMATTING:
+            self._lift_blocks(name)
+        is_whole = name in BLOCKS or name in TABLE_PARENTS or name == "button"
+        limits = set() if name == "template" else {"table"} if is_whole else BLOCKS
+        if not self._end(HEADINGS if name in HEADINGS else {name}, limits):
             if name in ("p", "br"):
                 self.add(Element(name, []), stray=True)
 
@@ -110,17 +126,36 @@ class Document:
             siblings.insert(place, node)
 
     def _enter_body(self) -> None:
-        if self.open[0] is not self.body:
+        if self.open[0] is not self.body and "template" not in self.depths:
             self._close_from(1)
             self.open = [self.body]
 
-    def _push(self, name: str) -> None:
-        element = Element(name, [])
+    def _push(self, name: str, attributes: str = "") -> None:
+        element = Element(name, [], attributes)
         self.add(element, stray=name not in TABLE_PARENTS and name not in UNSEEN)
         if name not in VOID:
-            self.depths.setdefault(name, []).append(len(self.open))
+            self._open(element)
+
+    def _open(self, *elements: Element) -> None:
+        for element in elements:
+            self.depths.setdefault(element.name, []).append(len(self.open))
             self.open.append(element)
 
+    def _lift_blocks(self, name: str) -> None:
+        """Move open blocks out of ``name``: ``<b>1<p>2`` becomes ``<b>1</b><p><b>2``."""
+        for _ in range(BLOCKS_LIFTED):
+            depth = self._depth({name})
+            if not self._depth({"table", "template"}) < depth < self._depth(BLOCKS):
+                return
+            at = next(n for n in range(depth, len(self.open)) if self.open[n].name in BLOCKS)
+            parent, block, *inner = self.open[at - 1 :]
+            copy = self.open[depth]._replace(children=block.children)
+            parent.children.pop()
+            self._close_from(depth)
+            self._push(block.name, block.attributes)
+            self.add(copy)
+            self._open(copy, *inner)
+
     def _close_from(self, depth: int) -> list[str]:
         names = [element.name for element in self.open[depth:]]
         del self.open[depth:]
@@ -137,7 +172,7 @@ class Document:
     def _end(self, names: set[str], limits: set[str]) -> bool:
         """End the innermost of ``names``, unless one of ``limits`` is open inside it."""
         depth = self._depth(names)
-        if not depth or depth < self._depth(limits):
+        if not depth or depth < max(self._depth(limits), self._depth({"template"})):
             return False
         ended, *inner = self._close_from(depth)
         cut = [name for name in inner if name in FORMATTING] + self.interrupted
@@ -180,8 +215,8 @@ def parse(page: str) -> Element:
         elif markup["slash"]:
             document.end(name)
         else:
-            document.start(name)
-            if name in RAW_TEXT:
+            document.start(name, markup["attributes"])
+            if name in RAW_TEXT and not document.in_foreign():
                 end = re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE).search(page, position)
                 text, position = page[position : end.start()], end.start()
                 document.add(_decode(text) if name in ("title", "textarea") else text)
@@ -206,7 +241,7 @@ def _followers(root: Element) -> Iterator[tuple[str, Element]]:
         if text_before:
             yield text_before, element
         children, own_text = [], ""
-        for child in element.children:
+        for child in element.children if element.name != "template" else ():
             if isinstance(child, Element):
                 children.append((own_text, child))
                 own_text = next((node for node in child.children if isinstance(node, str)), "")
