@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.scaling.sizing import one_task_per_core
+from yearmark.scaling.sizing import merge_group
 
 # A frequent-items sketch of this capacity is off by at most 0.022% of all rows for any value.
 SKETCH_CAPACITY = 10_000
@@ -13,11 +13,24 @@ SKETCH_CAPACITY = 10_000
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The non-null values whose ``n_estimate`` is at least ``min_share`` of their ``n_total``."""
-    top = F.expr(f"approx_top_k(value, {math.ceil(1 / min_share)}, {SKETCH_CAPACITY})")
-    values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    values = rows.select(F.lit(0).alias("kind"), F.col(column).alias("value"))
+    return frequent_by_kind(values, min_share).drop("kind").withColumnRenamed("value", column)
+
+
+def frequent_by_kind(values: DataFrame, min_share: float) -> DataFrame:
+    """``frequent_values`` of ``value`` within each of a few ``kind``s, all in the same pass.
+
+    Every input split is sketched by its own task, and the sketches are merged in two levels.
+    """
+    accumulated = F.expr(f"approx_top_k_accumulate(value, {SKETCH_CAPACITY})")
+    combined = F.expr(f"approx_top_k_combine(sketch, {SKETCH_CAPACITY})")
+    top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / min_share)})")
     return (
-        one_task_per_core(values)
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
-        .select(F.inline("top").alias(column, "n_estimate"), "n_total")
+        values.where(F.col("value").isNotNull())
+        .groupBy("kind", merge_group(values.sparkSession))
+        .agg(accumulated.alias("sketch"), F.count("*").alias("n"))
+        .groupBy("kind")
+        .agg(combined.alias("sketch"), F.sum("n").alias("n_total"))
+        .select("kind", F.inline(top).alias("value", "n_estimate"), "n_total")
         .where(F.col("n_estimate") >= min_share * F.col("n_total"))
     )

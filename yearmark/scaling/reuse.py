@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame
 
 from yearmark.folders import scratch_folder
 
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so their size is known as well."""
+    """Write ``rows`` to the shared folder and read them back, so their size is known as well.
+
+    Nothing depends on the shuffles behind a written table, so Spark may free their disk at once.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES_SETTING)
+    spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,8 +1,10 @@
 """Fitting the division of work to the size of the data and of the cluster."""
 
+import math
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearmark.folders import row_group_count
 
@@ -47,3 +49,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def one_task_per_core(rows: DataFrame) -> DataFrame:
     """Let each core read many splits, so that the sketches to merge do not grow with the data."""
     return rows.coalesce(task_count(rows.sparkSession))
+
+
+def merge_group(spark: SparkSession) -> Column:
+    """A key that deals input splits into a few groups, so no task merges the sketches of all."""
+    return (F.spark_partition_id() % math.isqrt(task_count(spark))).alias("merge_group")

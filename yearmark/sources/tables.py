@@ -56,7 +56,7 @@ def _job_output(spark: SparkSession, data: Data, name: str) -> Version | None:
     return latest_version(spark, path) if path else None
 
 
-def _table_path(spark: SparkSession, data: Data, name: str, endings: Iterable[str] = ()) -> str:
+def table_path(spark: SparkSession, data: Data, name: str, endings: Iterable[str] = ()) -> str:
     """Where the table ``name`` lies, as Parquet or under one of the other ``endings``."""
     inputs, as_text = _as_inputs(data), [f"{name}.{ending}" for ending in endings]
     if version := _job_output(spark, data, name):
@@ -80,7 +80,7 @@ def read_table(spark: SparkSession, data: Data, name: str, kind: str | None = No
     version = _job_output(spark, data, name)
     if version and version.holds_changes_to(name):
         return version.read(name).to(declared)
-    path = _table_path(spark, data, name, text_forms)
+    path = table_path(spark, data, name, text_forms)
     if read_text := text_forms.get(path.rpartition(".")[2]):
         return read_text(spark, path)
     return spark.read.schema(_checked(spark, path, declared)).parquet(path)
@@ -100,7 +100,7 @@ def read_stream(
     spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it."""
-    path = _table_path(spark, data, name)
+    path = table_path(spark, data, name)
     reader = spark.readStream.schema(_checked(spark, path, SCHEMAS[name], may_be_empty=True))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
