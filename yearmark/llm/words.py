@@ -1,6 +1,6 @@
 """The words and word windows of many texts at once, as arrays, for use inside tasks."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,15 +20,20 @@ SLICE_BYTES = 2 * 2**20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def slices(batch: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """A batch as runs of whole texts, with null made empty, each after its first row's number."""
+    texts = batch.fill_null("").cast(pa.string())
+    numbers = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
+    for start, stop in pairwise([*np.flatnonzero(run_starts(numbers)), len(texts)]):
+        yield start, texts[start:stop]
+
+
 def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """A column of type ``result`` from a function of a slice of texts, none of them null."""
 
     @F.arrow_udf(result)
     def in_slices(batch: pa.Array) -> pa.Array:
-        texts = batch.fill_null("").cast(pa.string())
-        slice_numbers = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
-        cuts = [*np.flatnonzero(run_starts(slice_numbers)), len(texts)]
-        return pa.concat_arrays([compute(texts[start:stop]) for start, stop in pairwise(cuts)])
+        return pa.concat_arrays([compute(texts) for _, texts in slices(batch)])
 
     return in_slices(text)
 
