@@ -1,24 +1,54 @@
 """Each corpus operator applied to a whole table with production settings, as one report."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearmark.llm import jaccard_join, secret_ledger, secret_rules, sharding, spans
+from yearmark.errors import InputError
+from yearmark.llm import spans
+from yearmark.llm.decontamination import contamination
 from yearmark.llm.documents import read_corpus
+from yearmark.llm.jaccard_join import similar_documents
+from yearmark.llm.licenses import scan_licenses
+from yearmark.llm.main_text import main_text, train_extractor
+from yearmark.llm.packing import pack
+from yearmark.llm.page_examples import made_up_pages
+from yearmark.llm.personal_candidates import BASE_PATTERNS
+from yearmark.llm.personal_data import find_personal_data, train_span_model
+from yearmark.llm.personal_examples import made_up_examples
+from yearmark.llm.quality_classifier import QualityModel, train_classifier
+from yearmark.llm.quality_rules import quality_verdicts
+from yearmark.llm.secret_ledger import find_secrets
+from yearmark.llm.secret_rules import BASE_RULES
+from yearmark.llm.sharding import shard_manifest
+from yearmark.llm.tokens import token_pieces
 from yearmark.sources.tables import Data
 
+QUALITY_THRESHOLD = 0.3
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT = 0
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def near_duplicates(
     spark: SparkSession, data: Data, width: int = 5, percent: int = 80
 ) -> DataFrame:
     """Each document's group of near duplicates, and how many documents it links with."""
-    return jaccard_join.similar_documents(read_corpus(spark, data, "documents"), width, percent)
+    return similar_documents(read_corpus(spark, data, "documents"), width, percent)
+
+
+def page_texts(spark: SparkSession, data: Data) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and the like."""
+    text = main_text("html", train_extractor(made_up_pages(spark)))
+    extracted = read_corpus(spark, data, "pages").select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def document_shards(spark: SparkSession, data: Data, shards: int = 24) -> DataFrame:
     """Each document's shard and slot, and its shard if there were one more."""
-    manifest = sharding.shard_manifest(read_corpus(spark, data, "documents"), shards, shards + 1)
-    return manifest.select(
+    return shard_manifest(read_corpus(spark, data, "documents"), shards, shards + 1).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -29,10 +59,71 @@ def document_shards(spark: SparkSession, data: Data, shards: int = 24) -> DataFr
     )
 
 
+def rule_verdicts(spark: SparkSession, data: Data) -> DataFrame:
+    """Which documents pass the fixed rules and resemble others of their language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = quality_verdicts(read_corpus(spark, data, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "cohort")
+
+
+def license_labels(spark: SparkSession, data: Data) -> DataFrame:
+    """The licences that each document names, and what they allow together."""
+    scanned = scan_licenses(read_corpus(spark, data, "documents"))
+    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def personal_spans(spark: SparkSession, data: Data) -> DataFrame:
+    """Where each document holds addresses, numbers and names that belong to a person."""
+    model = train_span_model(made_up_examples(spark))
+    found = find_personal_data(read_corpus(spark, data, "documents"), model)
+    return found.select(_span_report([pattern.kind for pattern in BASE_PATTERNS]))
+
+
+def packed_pieces(spark: SparkSession, data: Data, tokenizer: str | None = None) -> DataFrame:
+    """The place of every piece of every tokenised document in the training sequences."""
+    return packing_plan(read_corpus(spark, data, "documents"), tokenizer)
+
+
+def benchmark_leaks(spark: SparkSession, data: Data) -> DataFrame:
+    """Which documents hold benchmark items, as written or with other numbers, names and units."""
+    docs, benchmark = (read_corpus(spark, data, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
+
+
 def secret_spans(spark: SparkSession, data: Data, ledger: str | None = None) -> DataFrame:
     """Where each document holds keys, tokens or passwords; a ledger spares repeated scanning."""
-    found = secret_ledger.find_secrets(read_corpus(spark, data, "documents"), ledger)
-    return found.select(_span_report([rule.kind for rule in secret_rules.BASE_RULES]))
+    found = find_secrets(read_corpus(spark, data, "documents"), ledger)
+    return found.select(_span_report([rule.kind for rule in BASE_RULES]))
+
+
+def quality_scores(spark: SparkSession, data: Data) -> DataFrame:
+    """Each document's quality, by a classifier that saw no label of the held-out fifth."""
+    docs = read_corpus(spark, data, "documents")
+    score = quality_model(docs, read_corpus(spark, data, "labels")).score("text")
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A classifier fitted to the labels that are not held out."""
+    return train_classifier(docs, labels.where(~_is_held_out()))
+
+
+def packing_plan(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Tokenise and pack, with a checksum in place of each piece's ids.
+
+    ``tokenizer`` is a JSON file on the submitting machine, by default in ``TOKENIZER_DIR``.
+    """
+    if not (tokenizer or os.environ.get("TOKENIZER_DIR")):
+        raise InputError(f"name a tokenizer, or the folder of {TOKENIZER_FILE} in TOKENIZER_DIR")
+    path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    pieces = token_pieces(docs, path.read_text("utf-8"), SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(digests, SEQUENCE_LENGTH, ["doc_id", "piece", "ids_crc32"])
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def _span_report(base_kinds: list[str]) -> list[Column | str]:
