@@ -89,6 +89,8 @@ def notice_phrases() -> dict[str, str]:
             for lead in ("", "v", "v ", "version ")
             for number in (version, version.removesuffix(".0"))
         }
+    # Without a version, these words are more often about copying a message.
+    del phrases["cc by"]
     return phrases
 
 

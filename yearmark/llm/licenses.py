@@ -96,7 +96,7 @@ def _find(texts: pa.Array, automaton: ahocorasick.Automaton) -> tuple[np.ndarray
         text = first_words.searchsorted(last, "right") - 1
         stop = last + 1 - first_words[text]
         if (start := stop - len(phrase.split())) >= 0:
-            hits.append(Hit(text, start, stop, ends[last] - bounds[text], phrase))
+            hits.append(Hit(text, start, stop, ends[last] - bounds[text] - 1, phrase))
     return np.diff(first_words), hits
 
 
