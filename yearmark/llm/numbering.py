@@ -33,7 +33,7 @@ def number_rows(rows: DataFrame, group: Column, identity: Sequence[Column | str]
     repeated = [row.draw for row in frequent if row.n_estimate > MANY_REPEATS]
     placed = drawn.withColumns(
         {
-            "range": F.shiftright(F.shiftrightunsigned("draw", 32) * tasks, 32),
+            "range": F.shiftright(F.shiftright("draw", 32) * tasks, 32),
             "salt": F.when(F.col("draw").isin(repeated), F.col("split")).otherwise(0),
         }
     )
