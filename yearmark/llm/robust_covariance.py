@@ -2,9 +2,12 @@
 
 This is the concentration algorithm of Rousseeuw and Van Driessen (1999): re-estimate centre and
 covariance from the share of points nearest to the last estimate, until the determinant stops
-falling; then once more from all points that are no outliers. Each step is one pass over all
-points. Spark adds up their moments in narrow rings of distance, and a cohort's few hundred rings
-then give its next estimate. So no cohort is sorted, sampled or gathered in one task.
+falling. It runs from two starts, a ball around the medians and the plain estimate from all points,
+and the one with the smaller determinant is refined once more from all points that are no outliers.
+
+Each step is one pass over all points. Spark adds up their moments in narrow rings of distance, and
+a cohort's few hundred rings then give its next estimate. So no cohort is sorted, sampled or
+gathered in one task.
 
 The identity is added to every covariance, so it stays invertible where most points agree.
 Coordinates should be scaled such that a difference of 1 is unremarkable.
@@ -12,7 +15,7 @@ Coordinates should be scaled such that a difference of 1 is unremarkable.
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Mapping
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
@@ -23,13 +26,14 @@ from pyspark.sql import functions as F
 
 from yearmark.functions.matrices import as_matrix
 from yearmark.functions.numbers import constant_array
-from yearmark.scaling.joins import lookup
+from yearmark.scaling.joins import latest, lookup
 from yearmark.scaling.reuse import stage
 
 log = logging.getLogger(__name__)
 
-ESTIMATES = """cohort string, centre array<double>, precision array<double>, log_det double,
-    converged boolean"""
+ESTIMATES = """cohort string, start long, centre array<double>, precision array<double>,
+    log_det double, converged boolean"""
+MEDIAN_BALL, ALL_POINTS = range(2)
 
 RINGS_PER_DOUBLING = 16
 LOG_DET_TOLERANCE = 0.01
@@ -57,36 +61,39 @@ def robust_estimates(points: DataFrame, dimensions: int, support: float) -> Data
 
     The estimate rests on the tightest ``support`` share, so the rest may lie anywhere.
     """
-    estimates = stage(_median_balls(points, dimensions))
-    for _ in range(MAX_STEPS):
+    estimates = stage(_starts(points, dimensions))
+    for step in range(MAX_STEPS):
         moving = estimates.where("not converged")
         if moving.isEmpty():
             break
-        rings = _rings(points, moving, dimensions)
-        concentrated = rings.groupBy("cohort").applyInArrow(_estimator(support, support), ESTIMATES)
+        shares = {MEDIAN_BALL: support, ALL_POINTS: support if step else 1.0}
+        concentrated = _estimate(_rings(points, moving, dimensions), shares, support)
         estimates = stage(estimates.where("converged").union(concentrated))
     else:
         log.warning("some cohorts may not have converged in %d concentration steps", MAX_STEPS)
 
+    tightest = latest(estimates.withColumn("tightness", -F.col("log_det")), "cohort", "tightness")
     last_ring = _ring(F.lit(chi_square_quantile(INLIER_SHARE, dimensions)))
-    inliers = _rings(points, estimates, dimensions).where(F.col("ring") <= last_ring)
-    reweighted = inliers.groupBy("cohort").applyInArrow(_estimator(1.0, INLIER_SHARE), ESTIMATES)
-    return stage(reweighted.select("cohort", "centre", "precision"))
+    inliers = _rings(points, tightest, dimensions).where(F.col("ring") <= last_ring)
+    refined = _estimate(inliers, {MEDIAN_BALL: 1.0, ALL_POINTS: 1.0}, INLIER_SHARE)
+    return stage(refined.select("cohort", "centre", "precision"))
 
 
 def _cube_root_law(degrees: int) -> NormalDist:
     return NormalDist(1 - 2 / (9 * degrees), math.sqrt(2 / (9 * degrees)))
 
 
-def _median_balls(points: DataFrame, dimensions: int) -> DataFrame:
-    """The start: a ball around the medians. Rounding bounds the values that a median keeps."""
+def _starts(points: DataFrame, dimensions: int) -> DataFrame:
+    """For each start, a ball around the medians. Rounding bounds the values that a median keeps."""
     medians = [F.median(F.round(F.col("point")[i], 1)) for i in range(dimensions)]
-    return points.groupBy("cohort").agg(
+    balls = points.groupBy("cohort").agg(
         F.array(*medians).alias("centre"),
         constant_array(np.eye(dimensions).ravel()).alias("precision"),
         F.lit(math.inf).alias("log_det"),
         F.lit(False).alias("converged"),
     )
+    start = F.explode(F.lit([MEDIAN_BALL, ALL_POINTS])).alias("start")
+    return balls.select("cohort", start, *balls.columns[1:])
 
 
 def _ring(distance: Column) -> Column:
@@ -99,18 +106,19 @@ def _rings(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFram
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
     return (
         lookup(points, estimates, "cohort", "inner")
-        .groupBy("cohort", "log_det", _ring(squared_distance(dimensions)).alias("ring"))
+        .groupBy("cohort", "start", "log_det", _ring(squared_distance(dimensions)).alias("ring"))
         .agg(F.expr(f"array({sums})").alias("moments"))
     )
 
 
-def _estimator(taken: float, share_of_all: float) -> Callable[[pa.Table], pa.Table]:
-    """Estimates from the inner ``taken`` of the rings, as the inner ``share_of_all`` of a normal."""
+def _estimate(all_rings: DataFrame, shares: Mapping[int, float], share_of_all: float) -> DataFrame:
+    """Estimates from each start's share of the inner points, as ``share_of_all`` of a normal law."""
 
     def estimate(rings: pa.Table) -> pa.Table:
+        cohort, start, before = (rings[name][0].as_py() for name in ("cohort", "start", "log_det"))
         moments = as_matrix(rings.sort_by("ring")["moments"].combine_chunks())
         counts, dimensions = moments[:, 0], math.isqrt(2 * moments.shape[1]) - 1
-        weights = ((taken * counts.sum() - counts.cumsum()) / counts + 1).clip(0, 1)
+        weights = ((shares[start] * counts.sum() - counts.cumsum()) / counts + 1).clip(0, 1)
         means = np.zeros((dimensions + 1, dimensions + 1))
         upper = np.triu_indices_from(means)
         means[upper] = means.T[upper] = weights @ moments / (weights @ counts)
@@ -122,12 +130,13 @@ def _estimator(taken: float, share_of_all: float) -> Callable[[pa.Table], pa.Tab
         log_det = np.linalg.slogdet(covariance).logabsdet
         return pa.table(
             {
-                "cohort": rings["cohort"][:1],
+                "cohort": [cohort],
+                "start": [start],
                 "centre": [centre],
                 "precision": [np.linalg.inv(covariance).ravel()],
                 "log_det": [log_det],
-                "converged": [log_det > rings["log_det"][0].as_py() - LOG_DET_TOLERANCE],
+                "converged": [log_det > before - LOG_DET_TOLERANCE],
             }
         )
 
-    return estimate
+    return all_rings.groupBy("cohort", "start").applyInArrow(estimate, ESTIMATES)
