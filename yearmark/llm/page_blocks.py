@@ -1,5 +1,6 @@
 """A web page as the sequence of its leaf blocks, each with the features that tell what it is."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -24,28 +25,40 @@ ROLE_WORDS = {
     "comments": "comment comments reply replies discussion",
 }
 ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+SIDE_ROLES = ROLE_WORDS.keys() - {"content"}
 NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # How a block lies to the one before it: in the same element, one inside the other's, or apart.
 SIBLING, NESTED, APART = STEPS = range(3)
 
+# Added to the log of a container's amount of text when looking for the page's likely article.
+MARKING_BONUS, HEADLINE_BONUS, SIDE_PENALTY = 2, 2, 4
+
 
 @dataclass(eq=False, slots=True)
 class Box:
-    """A breaking element, with the tags and roles of itself and its ancestors."""
+    """A breaking element. ``ancestry`` has each tag and role above it, with its innermost depth."""
 
     tag: str
     parent: "Box | None"
-    ancestry: frozenset[str]
+    depth: int
+    ancestry: dict[str, int]
     nearest_role: str
 
     def enter(self, element: markup.Element) -> "Box":
         """The box of a child. Names that say both "comment" and "content" mean the former."""
         names = NAME_WORD.findall(" ".join(NAMING.findall(element.attributes)))
         roles = {ROLE_OF_WORD.get(name.lower()) for name in (element.name, *names)} - {None}
-        role = min(roles - {"content"} or roles, default=self.nearest_role)
-        return Box(element.name, self, self.ancestry | {f"in={element.name}", f"role={role}"}, role)
+        role, depth = min(roles - {"content"} or roles, default=self.nearest_role), self.depth + 1
+        own = dict.fromkeys([f"in={element.name}", *roles], depth)
+        return Box(element.name, self, depth, self.ancestry | own, role)
+
+    def marking(self) -> int:
+        """How plainly the markup calls this content: 2 in an article, 1 by another name, else 0."""
+        if "comments" in self.ancestry or "in=aside" in self.ancestry:
+            return 0
+        return 2 if "in=article" in self.ancestry else int("content" in self.ancestry)
 
 
 class Block(NamedTuple):
@@ -59,7 +72,7 @@ class Block(NamedTuple):
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks with any text, in page order, with white space evened out."""
     blocks, pieces, linked = [], [], 0
-    box = Box("html", None, frozenset(), "none")
+    box = Box("html", None, 0, {}, "none")
     # Unclosed tags nest too deeply for recursion. A box on the stack means: go on in this one.
     pending = [(markup.parse(page), False)]
     while pending:
@@ -81,29 +94,35 @@ def leaf_blocks(page: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block, the names of the features that it has."""
-    # The element whose children hold the most text, links and marked side matter aside.
-    prose = Counter()
-    for text, linked_share, box in blocks:
-        if box.nearest_role in ("content", "none") and "role=comments" not in box.ancestry:
-            prose[box.parent] += len(text) * (1 - linked_share)
-    most = max(prose.values(), default=0) or 1
-    marking = max((_marking(block.box) for block in blocks), default=0)
-    return [
-        [
-            *box.ancestry,
-            f"tag={box.tag}",
-            f"tag={box.tag},marking={_marking(box)}",
-            f"nearest={box.nearest_role}",
-            f"marking={_marking(box)}/{marking}",
-            f"prose={int(3 * prose[box.parent] / most)},marked={marking > 0}",
-            f"words={min(text.count(' ').bit_length(), 6)},marked={marking > 0}",
-            f"linked={round(3 * linked_share)},nearest={box.nearest_role}",
-            f"sentence={text[-1] in '.!?。'}",
-            f"copyright={'©' in text}",
-        ]
-        for text, linked_share, box in blocks
-    ]
+    """For each block, the names of the features that it has.
+
+    Ancestors count only below the point where a block parts from the likely article. So a frame
+    around everything, such as ``<div class="has-sidebar">``, misleads about nothing.
+    """
+    article = _likely_article(blocks)
+    marking = article.marking() if article else -1
+    features = []
+    for (text, linked_share, box), parting in zip(blocks, _partings(blocks, article)):
+        own = [name for name, depth in box.ancestry.items() if depth > parting]
+        is_side = not SIDE_ROLES.isdisjoint(own)
+        outside = min(article.depth - parting, 2) if article else 2
+        standing = "side" if is_side else f"marking={box.marking()}/{marking}"
+        features.append(
+            [
+                *own,
+                standing,
+                f"outside={outside},{standing}",
+                f"outside={outside},side={is_side}",
+                f"tag={box.tag},outside={outside}",
+                f"tag={box.tag},marking={box.marking()}",
+                f"nearest={box.nearest_role}",
+                f"words={min(text.count(' ').bit_length(), 6)},marked={marking > 0}",
+                f"linked={round(3 * linked_share)},marked={marking > 0}",
+                f"sentence={text[-1] in '.!?。'}",
+                f"copyright={'©' in text}",
+            ]
+        )
+    return features
 
 
 def block_steps(blocks: list[Block]) -> list[int]:
@@ -117,8 +136,32 @@ def block_steps(blocks: list[Block]) -> list[int]:
     return steps
 
 
-def _marking(box: Box) -> int:
-    """How plainly the markup calls a box content: 2 in an article, 1 by another name, else 0."""
-    if not box.ancestry.isdisjoint(("role=comments", "in=aside")):
-        return 0
-    return 2 if "in=article" in box.ancestry else int("role=content" in box.ancestry)
+def _likely_article(blocks: list[Block]) -> Box | None:
+    """The container with the most text outside links, weighed against what its markup says."""
+    prose, headed = Counter(), set()
+    for text, linked_share, box in blocks:
+        if box.parent and (box.marking() or SIDE_ROLES.isdisjoint(box.ancestry)):
+            container = box if box.ancestry.get("content") == box.depth else box.parent
+            prose[container] += len(text) * (1 - linked_share)
+            if box.tag == "h1":
+                headed.add(container)
+
+    def promise(box: Box) -> float:
+        bonus = MARKING_BONUS * box.marking() + HEADLINE_BONUS * (box in headed)
+        return math.log1p(prose[box]) + bonus - SIDE_PENALTY * bool(SIDE_ROLES & box.ancestry.keys())
+
+    return max(prose, key=promise, default=None)
+
+
+def _partings(blocks: list[Block], article: Box | None) -> list[int]:
+    """For each block, the depth of the innermost ancestor that it shares with the article."""
+    known = {None: 0}
+    while article:
+        known[article], article = article.depth, article.parent
+    for block in blocks:
+        box, path = block.box, []
+        while box not in known:
+            path.append(box)
+            box = box.parent
+        known |= dict.fromkeys(path, known[box])
+    return [known[block.box] for block in blocks]

@@ -23,11 +23,13 @@ MARKINGS = {
     "advert": ("", "ad ads advert banner promo sponsored"),
     "comments": ("", "comments discussion comment-list replies"),
 }
+# What some sites put around all else.
+FRAMES = ("<form>{}</form>", '<div class="has-sidebar">{}</div>', '<div id="with-ads">{}</div>')
 SEMANTIC, NAMED, BARE = "semantic", "named", "bare"
 SYLLABLES = "an be co da el fi go hu is ka lo me nu or pa ri so tu ve wy".split()
 
 
-def made_up_pages(spark: SparkSession, count: int = 600) -> DataFrame:
+def made_up_pages(spark: SparkSession, count: int = 1_000) -> DataFrame:
     """``count`` rows of ``html`` with its ``main_text``, the same every time."""
     return spark.createDataFrame(pa.Table.from_pylist([Writer(n).page() for n in range(count)]))
 
@@ -44,13 +46,16 @@ class Writer(random.Random):
         """The page and its main text."""
         # Without markup, comments and side notes cannot be told from the article at all.
         marked = [] if self.style == BARE else [self.comments, self.comments, self.sidebar]
+        unnamed = [self.afterword] if self.style == SEMANTIC else []
         above = self.some(4, self.header, self.menu, self.menu, self.notice, self.advert)
-        beside = self.some(3, self.menu, self.advert, self.form, *marked)
-        middle = self.some(1, self.menu, *marked[2:]) + self.article() + beside
+        beside = self.some(3, self.menu, self.advert, self.form, *marked, *unnamed)
+        article = self.article() if self.random() < 0.95 else ""
+        middle = self.some(1, self.menu, *marked[2:]) + article + beside
         if self.random() < 0.5:
             middle = self.part("wrapper", middle)
         below = self.some(2, self.footer, self.footer, self.notice, self.stray)
-        html = f"<html><head><title>{self.words(2, 8)}</title></head><body>{above}{middle}{below}"
+        body = self.choice([*FRAMES, *["{}"] * 20]).format(above + middle + below)
+        html = f"<html><head><title>{self.words(2, 8)}</title></head><body>{body}"
         return {"html": html, "main_text": "\n".join(self.wanted)}
 
     def article(self) -> str:
@@ -58,15 +63,17 @@ class Writer(random.Random):
         if self.style == SEMANTIC and self.random() < 0.15:
             title = f"<header>{title}</header>"
         inserts = [self.advert, self.form, self.sidebar, self.notice, self.menu]
-        body = ""
+        body, clutter = "", 0 if self.style == BARE else self.choice([0, 0.1, 0.1, 0.7])
+        sectioned = self.style != BARE and self.random() < 0.2
         for _ in range(self.choice([0, 1, 1, 2, 3, 5, 8, 12]) + 2 * (self.style == BARE)):
-            body += self.passage()
-            if self.style != BARE and self.random() < 0.1:
+            if self.random() < clutter:
                 body += self.choice(inserts)()
+            body += f"<section><div>{self.passage()}</div></section>" if sectioned else self.passage()
         if self.style != BARE and self.random() < 0.2:
             body += self.choice([self.comments, self.footer])()
         frame = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>"])
-        return self.part("article", title + frame.format(body))
+        whole = title + frame.format(body)
+        return whole if self.random() < 0.1 and not sectioned else self.part("article", whole)
 
     def passage(self) -> str:
         kind = self.choices(["p", "line", "h2", "ul", "table", "blockquote"], [16, 5, 2, 1, 1, 1])[0]
@@ -92,7 +99,8 @@ class Writer(random.Random):
 
     def sidebar(self) -> str:
         teasers = f"<ul><li><a href=/>{self.line()}</a><li><a href=/>{self.line()}</a></ul>"
-        body = self.choice([teasers, f"<p>{self.prose()}</p>", self.prose()])
+        frame = self.choice(["{}", "<p>{}</p>", "<article><h3><a>More</a></h3><p>{}</p></article>"])
+        body = self.choice([teasers, frame.format(self.prose()), frame.format(self.prose())])
         return self.part("sidebar", self.choice(["", f"<h3>{self.words(1, 3)}</h3>"]) + body)
 
     def comments(self) -> str:
@@ -118,6 +126,9 @@ class Writer(random.Random):
     def stray(self) -> str:
         return f"<div>{self.line()}</div>"
 
+    def afterword(self) -> str:
+        return f"<div><p>{self.prose()}</p></div>"
+
     def remark(self) -> str:
         frame = self.choice(["{}", "{}", "<p>{}</p>", "<a href=/>{}</a>"])
         return frame.format(self.choice([self.line(), self.words(5, 35) + "."]))
@@ -127,6 +138,8 @@ class Writer(random.Random):
         if self.style == SEMANTIC and tags:
             tag = self.choice(tags)
             return f"<{tag}>{inside}</{tag}>"
+        if self.style == BARE and self.random() < 0.25:
+            return f"<table><tr><td>{inside}</td></tr></table>"
         tag, attribute = self.choice(["div", "div", "section"]), self.choice(["class", "id"])
         naming = f"x{self.randrange(99)}" if self.style == BARE else self.choice(classes)
         return f'<{tag} {attribute}="{naming}">{inside}</{tag}>'
