@@ -74,6 +74,7 @@ def test_the_direction_of_a_career_decides_what_is_earlier(spark, newest_first,
     for history in (
         careers.job_history(nested, newest_first),
         careers.job_history_from_flat(with_gaps, newest_first),
+        careers.job_history_from_flat(with_gaps, newest_first, ordinary_career=2),
     ):
         assert [row[-2:] for row in history.orderBy("pos").collect()] == earlier
 
@@ -84,11 +85,20 @@ def test_a_flat_job_table_is_an_input_like_any_other(spark, awkward_data, tmp_pa
     assert_same_rows(job_history_from_flat(spark, data), history)
 
 
-def test_a_job_still_held_is_at_risk_but_never_ends(spark):
-    held = [job(duration=f"Jan 2024 - Present {months} months") for months in (2, 5)]
-    ended = [job(length) for length in ("2 months", "7 months", "30 years", "less than a year")]
-    rows = retention.curve(frame(spark, "profiles", [profile(1, held + ended)]), horizon=12)
-    assert_same_rows(rows, [(2, 5, 1, 1, 0.8), (5, 3, 0, 1, 0.8), (7, 2, 1, 0, 0.4)])
+def test_the_survival_curve_has_every_length_and_counts_short_jobs(spark):
+    lengths = ("2 months", "5 months", "less than a year")
+    held = [job(duration=f"Jan 2024 - Present {length}") for length in lengths]
+    ended = [job(n) for n in ("2 months", "7 months", "Less than a year", "30 years", "3 yrs", None)]
+    assert_same_rows(
+        retention.curve(frame(spark, "profiles", [profile(1, held + ended)])),
+        [
+            (2, 6, 1, 1, 5 / 6, 3),
+            (5, 4, 0, 1, 5 / 6, 3),
+            (7, 3, 1, 0, 5 / 9, 3),
+            (11, 2, 1, 0, 5 / 18, 3),
+            (360, 1, 1, 0, 0.0, 3),
+        ],
+    )
 
 
 @pytest.mark.parametrize("keys", [[(1, 0), (2, 0), (1, 0)], [(1, None)], [(None, 0)]])

@@ -7,6 +7,8 @@ from yearmark.functions.numbers import or_zero
 
 # What a profile prints in place of the end date of a job that is still held.
 ONGOING = "Present"
+# What it prints in place of the length of some short jobs.
+UNDER_A_YEAR = "less than a year"
 
 
 def _digits(text: Column, unit: str) -> Column:
@@ -40,6 +42,16 @@ def is_ongoing(text: Column) -> Column:
     return text.contains(ONGOING)
 
 
+def is_under_a_year(text: Column) -> Column:
+    """Whether the text says in words that the job is shorter than a year."""
+    return F.lower(text).contains(UNDER_A_YEAR)
+
+
+def start_year(text: Column) -> Column:
+    """The first four digits in a row, as a number; null if there are none."""
+    return F.regexp_substr(text, F.lit("[0-9]{4}")).cast("int")
+
+
 def sum_months(lengths: Column) -> Column:
     """The sum of an array of job lengths."""
     return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, months: total + months)

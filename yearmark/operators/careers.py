@@ -11,13 +11,17 @@ from yearmark.columns import CRAWL_KEY, JOB_KEY, LABEL
 from yearmark.errors import InputError
 from yearmark.functions import durations
 from yearmark.operators.profiles import valid_profiles
-from yearmark.scaling.joins import latest
-from yearmark.scaling.running import with_running_totals
+from yearmark.scaling.joins import latest, lookup
+from yearmark.scaling.reuse import stage
+from yearmark.scaling.running import totals_by_window, with_running_totals
 from yearmark.scaling.sizing import use_all_cores
 
 JOB_LISTS = ("title", "company_id", LABEL, "job_months")
 FLAT_JOB_COLUMNS = ("id", "pos", *JOB_LISTS)
 
+# The most jobs of one person that a single task is left to sort.
+ORDINARY_CAREER = 100_000
+
 
 def job_fields(*names: str) -> list[Column]:
     """For each name, the array of that field of all jobs. Only these fields are read from disk."""
@@ -110,24 +114,42 @@ def _current_job_lists(profiles: DataFrame) -> DataFrame:
     return current_careers(profiles, *lists)
 
 
-def job_history(profiles: DataFrame, newest_first: bool = True) -> DataFrame:
-    """The flat jobs, each with the number and mean length of the jobs the person held earlier."""
+def with_earlier_jobs(careers: DataFrame, *lists: str, newest_first: bool = True) -> DataFrame:
+    """Unnest ``job_months`` and the ``lists``, with ``n_earlier`` and ``earlier_months``."""
     months, pos, past_months = F.col("job_months"), F.col("pos"), F.col("past_months")
     totals = {"n_jobs": F.size(months), "all_months": durations.sum_months(months)}
-    careers = with_past_months(_current_job_lists(profiles)).withColumns(totals)
-    flat = unnest(careers, *JOB_LISTS, "past_months")
+    flat = unnest(with_past_months(careers).withColumns(totals), *lists, "job_months", "past_months")
     if not newest_first:
-        return _history_columns(flat, pos, past_months)
-    months_after = F.col("all_months") - past_months - months
-    return _history_columns(flat, F.col("n_jobs") - 1 - pos, months_after)
+        return flat.withColumns({"n_earlier": pos, "earlier_months": past_months})
+    n_after, months_after = F.col("n_jobs") - 1 - pos, F.col("all_months") - past_months - months
+    return flat.withColumns({"n_earlier": n_after, "earlier_months": months_after})
 
 
-def job_history_from_flat(flat: DataFrame, newest_first: bool = True) -> DataFrame:
-    """Like ``job_history`` for a table of flat jobs. Its key must be unique; ``pos`` may skip."""
-    _require_unique_key(flat)
+def job_history(profiles: DataFrame, newest_first: bool = True) -> DataFrame:
+    """The flat jobs, each with the number and mean length of the jobs the person held earlier."""
+    careers = _current_job_lists(profiles)
+    flat = with_earlier_jobs(careers, "title", "company_id", LABEL, newest_first=newest_first)
+    return _history_columns(flat, F.col("n_earlier"), F.col("earlier_months"))
+
+
+def job_history_from_flat(
+    flat: DataFrame, newest_first: bool = True, ordinary_career: int = ORDINARY_CAREER
+) -> DataFrame:
+    """Like ``job_history`` for a table of flat jobs. Its key must be unique; ``pos`` may skip.
+
+    One window serves all careers but the huge ones that the check of the key comes across.
+    """
+    huge = _checked_huge_careers(flat, ordinary_career)
     rows = flat.withColumn("_time", -F.col("pos").cast("bigint") if newest_first else F.col("pos"))
-    rows = with_running_totals(rows, ["id"], "_time", jobs=F.lit(1), months="job_months")
-    return _history_columns(rows, F.col("jobs_before").cast("int"), F.col("months_before"))
+    amounts = {"jobs": F.lit(1), "months": "job_months"}
+    if huge.isEmpty():
+        totals = totals_by_window(rows, ["id"], "_time", amounts)
+    else:
+        ordinary, others = (lookup(rows, huge, "id", how) for how in ("left_anti", "left_semi"))
+        totals = totals_by_window(ordinary, ["id"], "_time", amounts).unionByName(
+            with_running_totals(others, ["id"], "_time", **amounts)
+        )
+    return _history_columns(totals, F.col("jobs_before").cast("int"), F.col("months_before"))
 
 
 def _history_columns(flat: DataFrame, n_earlier: Column, earlier_months: Column) -> DataFrame:
@@ -138,14 +160,22 @@ def _history_columns(flat: DataFrame, n_earlier: Column, earlier_months: Column)
     )
 
 
-def _require_unique_key(flat: DataFrame) -> None:
-    keys = flat.groupBy("id", "pos").count()
-    bad = keys.where("count > 1 or id is null or pos is null").first()
-    if bad:
+def _checked_huge_careers(flat: DataFrame, ordinary_career: int) -> DataFrame:
+    """The ids with more jobs than that. A null or repeated key is an error."""
+    fault = F.when(F.expr("count > 1 or id is null or pos is null"), F.struct("pos", "count"))
+    notable = stage(
+        flat.groupBy("id", "pos")
+        .count()
+        .groupBy("id")
+        .agg(F.count("*").alias("n_jobs"), F.min(fault).alias("fault"))
+        .where(F.isnotnull("fault") | (F.col("n_jobs") > ordinary_career))
+    )
+    if bad := notable.where(F.isnotnull("fault")).select("id", "fault.*").first():
         raise InputError(
             f"flat jobs need a unique, non-null key, but id {bad.id} with pos {bad.pos} "
             f"has {bad['count']} row(s)"
         )
+    return notable.select("id")
 
 
 def duration_readability(profiles: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Observed retention by employer, employer size, school, feature value and month in the job."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.columns import LABEL
@@ -8,6 +8,8 @@ from yearmark.functions import durations
 from yearmark.functions.numbers import clamp
 from yearmark.operators import careers, companies, schools
 from yearmark.scaling.medians import grouped_medians
+from yearmark.scaling.reuse import stage
+from yearmark.scaling.running import with_running_totals
 
 # The features whose effect on retention is checked directly, and the width of their bands.
 BAND_WIDTHS = {
@@ -20,7 +22,8 @@ TOP_BAND = 10
 # Keeps a value on an edge in the upper band, although 0.3 / 0.1 falls just short of 3.
 EDGE_ALLOWANCE = 1e-9
 
-HORIZON_MONTHS = 120
+# An ended job of "less than a year" is known to be over by this month.
+LAST_SHORT_MONTH = 11
 
 
 def _n_jobs() -> Column:
@@ -94,30 +97,39 @@ def by_feature_band(job_features: DataFrame) -> DataFrame:
     )
 
 
-def curve(profiles: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """The Kaplan-Meier estimate of the ``survival`` of a job beyond each length in months.
+def curve(profiles: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the ``survival`` of a job beyond each length that occurs.
 
     The label calls a job short even if it is still held. Here such a job counts as at risk for as
-    long as it is known, and never as ended. Each person's current career counts, apart from jobs
-    that state no length. One row per length up to ``horizon`` that occurs.
+    long as it is known, and never as ended. An ended job of "less than a year" ends in month 11.
+    Each person's current career counts; ``n_left_out`` of those jobs tell nothing of their length.
     """
-    duration = F.col("duration")
-    months = F.least(durations.total_months(duration), F.lit(horizon + 1)).cast("int")
-    per_length = (
+    duration, n_ended, n_at_risk = F.col("duration"), F.col("n_ended"), F.col("n_at_risk")
+    stated, is_ongoing = durations.total_months(duration), durations.is_ongoing(duration)
+    ended_early = (stated == 0) & durations.is_under_a_year(duration) & ~is_ongoing
+    per_length = stage(
         careers.current_careers(profiles, *careers.job_fields("duration"))
         .select(F.explode("duration").alias("duration"))
-        .groupBy(months.alias("months"))
+        .groupBy(F.when(ended_early, LAST_SHORT_MONTH).otherwise(stated).alias("months"))
         .agg(
-            F.count_if(~durations.is_ongoing(duration)).alias("n_ended"),
-            F.count_if(durations.is_ongoing(duration)).alias("n_ongoing"),
+            _n_jobs(),
+            F.count_if(~is_ongoing).alias("n_ended"),
+            F.count_if(is_ongoing).alias("n_ongoing"),
         )
     )
-    # The windows see one row per month of the horizon.
-    longer_first, shorter_first = Window.orderBy(F.desc("months")), Window.orderBy("months")
-    at_risk = F.sum(F.col("n_ended") + F.col("n_ongoing")).over(longer_first)
-    survival = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(shorter_first)
-    return (
-        per_length.withColumn("n_at_risk", at_risk)
-        .where(F.col("months").between(1, horizon))
-        .select("months", "n_at_risk", "n_ended", "n_ongoing", survival.alias("survival"))
+    unknown = F.when(F.col("months") == 0, F.col("n_jobs"))
+    steps = (
+        with_running_totals(per_length, [], "months", jobs="n_jobs", unknown=unknown)
+        .where(F.col("months") > 0)
+        .withColumn("n_at_risk", F.col("jobs_in_group") - F.col("jobs_before"))
+    )
+    # Only the last factor can be zero, and its logarithm is never needed.
+    factor = 1 - n_ended / n_at_risk
+    return with_running_totals(steps, [], "months", logs=F.ln(factor)).select(
+        "months",
+        "n_at_risk",
+        "n_ended",
+        "n_ongoing",
+        (F.exp("logs_before") * factor).alias("survival"),
+        F.col("unknown_in_group").alias("n_left_out"),
     )

@@ -29,8 +29,6 @@ def retention_by_feature_band(spark: SparkSession, data: Data) -> DataFrame:
     return retention.by_feature_band(job_features(spark, data))
 
 
-def retention_curve(
-    spark: SparkSession, data: Data, horizon: int = retention.HORIZON_MONTHS
-) -> DataFrame:
+def retention_curve(spark: SparkSession, data: Data) -> DataFrame:
     """The share of jobs that outlast each month, without taking jobs still held for ended ones."""
-    return retention.curve(read_table(spark, data, "profiles"), horizon)
+    return retention.curve(read_table(spark, data, "profiles"))

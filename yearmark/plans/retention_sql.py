@@ -56,12 +56,16 @@ group by all
 
 RETENTION_CURVE = f"""
 with jobs as (
-    select years::bigint * 12 + months as length, duration like '%Present%' as ongoing
+    select years::bigint * 12 + months as stated, duration like '%Present%' as ongoing,
+           if(stated = 0 and not ongoing and duration ilike '%less than a year%', 11, stated)
+               as length
     from ({jobs_of(LATEST_VALID_PROFILES)})),
 steps as (
-    select length::int as months,
+    select length as months,
            (select count(*) from jobs others where others.length >= own.length) as n_at_risk,
            count(*) filter (not ongoing) as n_ended, count(*) filter (ongoing) as n_ongoing
-    from jobs own where length between 1 and 120 group by length)
-select *, product(1 - n_ended / n_at_risk) over (order by months) as survival from steps
+    from jobs own where length > 0 group by length)
+select *, product(1 - n_ended / n_at_risk) over (order by months) as survival,
+       (select count(*) from jobs where length = 0) as n_left_out
+from steps
 """

@@ -23,11 +23,14 @@ def with_running_totals(
     whole group in one task, so it is only used as it is on a table that measures small.
     """
     measured = rows if is_small(rows) else stage(rows)
-    add_totals = _by_window if is_small(measured) else _by_ranges
+    add_totals = totals_by_window if is_small(measured) else _by_ranges
     return add_totals(measured, group, order, amounts)
 
 
-def _by_window(rows: DataFrame, group: Sequence[str], order: str, amounts: Amounts) -> DataFrame:
+def totals_by_window(
+    rows: DataFrame, group: Sequence[str], order: str, amounts: Amounts
+) -> DataFrame:
+    """``with_running_totals`` for groups that are known to fit one task each."""
     in_order = Window.partitionBy(*group).orderBy(order)
     frames = {
         "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
@@ -46,14 +49,14 @@ def _by_ranges(rows: DataFrame, group: Sequence[str], order: str, amounts: Amoun
     ranged, piece = _with_range(rows, order), [*group, "_range"]
     sums = {f"_{name}": F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()}
     per_range = ranged.groupBy(*piece).agg(*sums.values())
-    offsets = _by_window(per_range, group, "_range", {name: name for name in sums})
+    offsets = totals_by_window(per_range, group, "_range", {name: name for name in sums})
 
     totals = []
     for name in amounts:
         before, in_group = f"{name}_before", f"{name}_in_group"
         totals.append((F.col(f"_{before}") + F.col(before)).alias(before))
         totals.append(F.col(f"_{in_group}").alias(in_group))
-    within_ranges = _by_window(ranged.join(offsets, piece), piece, order, amounts)
+    within_ranges = totals_by_window(ranged.join(offsets, piece), piece, order, amounts)
     return within_ranges.select(*rows.columns, *totals)
 
 
