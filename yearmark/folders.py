@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names directly inside ``folder`` that match a glob; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -72,8 +80,15 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise YearmarkError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="yearmark-"))
-    return context.getCheckpointDir()
+    return _temporary_folder(spark)
+
+
+@cache
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = Path(tempfile.mkdtemp(prefix="yearmark-")).as_uri()
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from yearmark.columns import FIGURES
 from yearmark.folders import scratch_folder
 from yearmark.operators import schools
 from yearmark.operators.csv_lines import read_school_lines
+from yearmark.scaling.joins import lookup
 from yearmark.scaling.reuse import stage
 from yearmark.sources import csv_files
 from yearmark.sources.outputs import new_version
@@ -38,13 +39,21 @@ def load_school_csv(spark: SparkSession, data: Data, output: str | None = None)
     return lines.select("line_id", "status", "university", *FIGURES)
 
 
-def export_school_csv(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def export_school_csv(
+    spark: SparkSession, data: Data, output: str | None = None, only_new: bool = False
+) -> DataFrame:
     """Append the school figures to the folder ``school_stats.csv``, and read that folder back.
 
-    Schools with figures and schools without are appended as separate files.
+    Schools with figures and schools without are appended as separate files. With ``only_new``,
+    names that the folder has already are left out, so a growing table can be exported repeatedly.
     """
     path = f"{output or scratch_folder(spark)}/school_stats.csv"
-    school_stats = read_table(spark, data, "school_stats")
+    school_stats = csv_files.as_exported(read_table(spark, data, "school_stats"))
+    if only_new and (stored := csv_files.read_exported(spark, path)) is not None:
+        # In a struct, a null name equals a null name.
+        name = F.struct("university").alias("name")
+        done = stored.select(name).distinct()
+        school_stats = lookup(school_stats.select("*", name), done, "name", "left_anti")
     has_figures = F.coalesce(*FIGURES).isNotNull()
     for part in (has_figures, ~has_figures):
         csv_files.append_school_stats(school_stats.where(part), path)

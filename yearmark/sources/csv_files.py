@@ -1,14 +1,17 @@
 """School figures and work lists as CSV files with a header."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearmark.columns import FIGURES, SCHOOL_CSV_HEADER
 from yearmark.errors import InputError
-from yearmark.functions.csv_lines import is_school_header
+from yearmark.folders import list_names
 from yearmark.functions.numbers import finite, read_number
+from yearmark.scaling.joins import lookup
+from yearmark.sources.csv_records import read_records
+from yearmark.sources.schemas import SCHEMAS
 
 # Quotes are escaped by doubling and white space is data. The line end is fixed, because Spark
 # otherwise rewrites carriage returns inside quoted names.
@@ -27,38 +30,49 @@ def append_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path, mode="append", emptyValue="")
 
 
+def as_exported(school_stats: DataFrame) -> DataFrame:
+    """School figures as CSV can hold them: an empty name and NaN or infinite figures are null."""
+    figures = [finite(F.col(figure)).alias(figure) for figure in FIGURES]
+    return school_stats.select(F.nullif("university", F.lit("")).alias("university"), *figures)
+
+
 def append_school_stats(school_stats: DataFrame, path: str) -> None:
-    """Add school figures to a CSV folder. NaN and infinite figures are written as missing."""
-    figures = [finite(F.col(figure)) for figure in FIGURES]
-    append_csv(school_stats.select("university", *figures).toDF(*SCHOOL_CSV_HEADER), path)
+    """Add school figures to a CSV folder."""
+    append_csv(as_exported(school_stats).toDF(*SCHOOL_CSV_HEADER), path)
 
 
 def read_school_stats(spark: SparkSession, path: str) -> DataFrame:
-    """School figures from CSV. A figure that is no number is null; repeated headers are skipped."""
-    name, *texts = fields = [F.col(column) for column in SCHOOL_CSV_HEADER]
+    """School figures from CSV, in their declared schema. A figure that is no number is null."""
+    header, records = read_records(spark, path)
+    name, *texts = _columns(path, header, SCHOOL_CSV_HEADER)
     figures = [read_number(F.trim(text)).alias(figure) for text, figure in zip(texts, FIGURES)]
-    return (
-        _read_texts(spark, path, SCHOOL_CSV_HEADER)
-        .where(~is_school_header(fields))
-        .select(name.alias("university"), *figures)
-    )
+    return records.select(name.alias("university"), *figures).to(SCHEMAS["school_stats"])
+
+
+def read_exported(spark: SparkSession, path: str) -> DataFrame | None:
+    """The school figures in a folder that is appended to; None before its first file."""
+    return read_school_stats(spark, path) if list_names(spark, path, "[!_.]*") else None
 
 
 def read_worklist(spark: SparkSession, path: str) -> DataFrame:
-    """A work list from CSV. Without a ``row_no`` column, rows are numbered as they are read."""
-    rows = _read_texts(spark, path, ["title"])
-    numbered = "row_no" in rows.columns
-    row_no = F.col("row_no").cast("bigint") if numbered else F.monotonically_increasing_id()
-    return rows.select(row_no.alias("row_no"), "title")
-
-
-def _read_texts(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
-    """All columns as text, from files that share one header with the required names."""
-    options = {**DIALECT, "multiLine": True, "enforceSchema": False}
-    rows = spark.read.options(**options).csv(path)
-    if rows.columns and rows.columns[-1].endswith("\r"):
-        rows = spark.read.options(**options).csv(path, lineSep="\r\n")
-    missing = [name for name in required if name not in rows.columns]
-    if missing:
+    """A work list from CSV, in its declared schema.
+
+    Without a ``row_no`` column, rows are numbered from 0 in the order of file names and lines.
+    """
+    header, records = read_records(spark, path)
+    (title,) = _columns(path, header, ["title"])
+    if "row_no" in header:
+        row_no = F.col("fields")[header.index("row_no")].cast("bigint")
+    else:
+        # The window sees one row per file.
+        lines_before = F.sum("n").over(Window.orderBy("file")) - F.col("n")
+        files = records.groupBy("file").agg(F.max("line").alias("n"))
+        records = lookup(records, files.select("file", lines_before.alias("before")), "file")
+        row_no = F.col("before") + F.col("line") - 2
+    return records.select(row_no.alias("row_no"), title.alias("title")).to(SCHEMAS["school_worklist"])
+
+
+def _columns(path: str, header: Sequence[str], names: Sequence[str]) -> list[Column]:
+    if missing := [name for name in names if name not in header]:
         raise InputError(f"{path}: the header lacks {', '.join(missing)}")
-    return rows
+    return [F.col("fields")[header.index(name)] for name in names]

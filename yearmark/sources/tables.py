@@ -10,15 +10,14 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from yearmark import folders
 from yearmark.errors import InputError
 from yearmark.sources import csv_files, word_lists
+from yearmark.sources.footers import require_columns
 from yearmark.sources.outputs import Version, latest_version
-from yearmark.sources.schemas import SCHEMAS, mismatches
+from yearmark.sources.schemas import SCHEMAS
 
 # The kinds of table that may also come as text: the ending that says so, and the reader.
 TEXT_FORMS = {
@@ -83,7 +82,8 @@ def read_table(spark: SparkSession, data: Data, name: str, kind: str | None = No
     path = table_path(spark, data, name, text_forms)
     if read_text := text_forms.get(path.rpartition(".")[2]):
         return read_text(spark, path)
-    return spark.read.schema(_checked(spark, path, declared)).parquet(path)
+    require_columns(spark, path, declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
@@ -99,9 +99,13 @@ def read_word_vectors(spark: SparkSession, data: Data, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of the Parquet files that arrive in it."""
+    """An input table as a stream of the Parquet files that arrive in it.
+
+    Each run takes the files that are present when it starts, and these are checked first.
+    """
     path = table_path(spark, data, name)
-    reader = spark.readStream.schema(_checked(spark, path, SCHEMAS[name], may_be_empty=True))
+    require_columns(spark, path, SCHEMAS[name], may_be_empty=True)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -109,18 +113,3 @@ def read_stream(
     # The file source takes a plain path for a folder; a pattern matches a lone file as well.
     parent, slash, last = re.sub(r"([\\*?\[\]{}])", r"\\\1", path).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{last}}}")
-
-
-def _checked(
-    spark: SparkSession, path: str, declared: StructType, may_be_empty: bool = False
-) -> StructType:
-    """Compare with the files first: Spark would silently read a missing column as null."""
-    try:
-        problems = list(mismatches(spark.read.parquet(path).schema, declared))
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        problems = [] if may_be_empty else ["there are no Parquet files"]
-    if problems:
-        raise InputError(f"{path}: {'; '.join(problems)}")
-    return declared
