@@ -4,14 +4,16 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.tables import assert_same_rows, frame, run_sql
+from tests.tables import assert_same_rows, frame, run_sql, write_tables
 from yearmark import folders
 from yearmark.columns import SCHOOL_CSV_HEADER
 from yearmark.errors import InputError, YearmarkError
+from yearmark.operators.embeddings import TextEmbedder
 from yearmark.plans import collection, features, profiles, schools
 from yearmark.plans.features_sql import FEATURE_TABLE
 from yearmark.plans.text import load_embedder
@@ -19,6 +21,9 @@ from yearmark.scaling.reuse import stage
 from yearmark.sources import csv_files
 from yearmark.sources.outputs import new_version, open_output
 from yearmark.sources.tables import Inputs, read_table
+from yearmark.streaming.profiles import stream_job_features
+
+HEADER = ",".join(SCHOOL_CSV_HEADER)
 
 
 def write_csv(path, rows):
@@ -46,6 +51,39 @@ def test_a_wrong_column_is_named(spark, awkward_data, tmp_path, job, column, rep
         job(spark, Inputs(awkward_data, {"profiles": f"{tmp_path}/changed"}))
 
 
+@pytest.mark.parametrize("job", [features.build_feature_table, stream_job_features])
+@pytest.mark.parametrize(
+    ("column", "replacement", "message"),
+    [
+        ("education", None, "column education is missing"),
+        ("education", "array(named_struct('degree', ''))", "column education.title is missing"),
+        ("id", "cast(id as string)", "column id is string"),
+    ],
+)
+def test_a_wrong_column_in_a_later_file_is_named_with_that_file(
+    spark, awkward_data, tmp_path, job, column, replacement, message
+):
+    for _ in range(3):
+        write_tables(tmp_path, profiles=awkward.PROFILES)
+    rows = read_table(spark, awkward_data, "profiles")
+    changed = rows.withColumn(column, F.expr(replacement)) if replacement else rows.drop(column)
+    pq.write_table(changed.toArrow(), tmp_path / "profiles.parquet" / "1 of 3.parquet")
+    with pytest.raises(InputError, match=f"1 of 3.parquet: {message}"):
+        job(spark, Inputs(awkward_data, {"profiles": f"{tmp_path}/profiles.parquet"}))
+
+
+def test_tasks_vouch_for_sound_files(spark, awkward_data, tmp_path, monkeypatch):
+    rows = read_table(spark, awkward_data, "profiles")
+    rows.write.parquet(f"{tmp_path}/50% off/profiles.parquet", partitionBy="id")
+    monkeypatch.setattr("yearmark.sources.footers._require_match", pytest.fail)
+    assert read_table(spark, f"{tmp_path}/50% off", "profiles").count() == rows.count()
+
+
+def test_a_folder_without_files_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="there are no Parquet files"):
+        read_table(spark, Inputs(paths={"profiles": str(tmp_path)}), "profiles")
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="table school_stats is missing"):
         read_table(spark, str(tmp_path), "school_stats")
@@ -80,6 +118,50 @@ def test_a_collectors_file_is_read_with_its_marks_and_repeated_header(spark, tmp
     assert_same_rows(csv_files.read_school_stats(spark, path), expected)
 
 
+@pytest.mark.parametrize("ends", ["\n \n \n", "\r\n \r\n \r\n", "\n \r\n \r\n", "\r\n \n "])
+def test_line_ends_may_be_of_either_kind(spark, tmp_path, ends):
+    def written(name, *lines):
+        (tmp_path / name).write_bytes("".join(map(str.__add__, lines, ends.split(" "))).encode())
+        return str(tmp_path / name)
+
+    figures = written("figures.csv", f"\ufeff{HEADER}", '"A\r\nB",1,0.5,0.25', 'C,2,,"0.75"')
+    expected = [("A\r\nB", 1.0, 0.5, 0.25), ("C", 2.0, None, 0.75)]
+    assert_same_rows(csv_files.read_school_stats(spark, figures), expected)
+    titles = written("list.csv", "title", "A", '"B\r"')
+    assert_same_rows(csv_files.read_worklist(spark, titles), [(0, "A"), (1, "B\r")])
+
+
+# The lines are torn on purpose.
+@pytest.mark.parametrize(
+    ("torn", "message"),
+    [
+        ('"B,1,2,3', "a quote is unclosed"),
+        ('"B,1,2,3\n"C,1,2,3', "a quote is unclosed"),
+        ("B,1,2", "the record does not have 4 field"),
+        ("B,1,2,3C,1,2,3", "the record does not have 4 field"),
+    ],
+)
+def test_a_torn_record_stops_the_job(spark, tmp_path, torn, message):
+    (tmp_path / "figures.csv").write_text("\n".join([HEADER, "A,1,2,3", torn, *["Z,1,2,3"] * 99]))
+    with pytest.raises(InputError, match=f"figures.csv, line 3: {message}"):
+        csv_files.read_school_stats(spark, str(tmp_path))
+
+
+def test_many_tasks_share_a_csv_file_with_line_breaks(spark, tmp_path, as_if_large, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    names = [f'{n} "x"' + "\nnext,\n" * (n % 3) for n in range(2_000)]
+    path = write_csv(tmp_path / "list.csv", [["title"], *([name] for name in names)])
+    assert [title for _, title in sorted(csv_files.read_worklist(spark, path).collect())] == names
+
+
+def test_an_export_can_leave_out_what_the_folder_has(spark, tmp_path):
+    old, new = [("A", 1.0, None, None), (None, 2.0, None, None)] * 2, [("B", 3.0, None, None)]
+    for rows in (old, new):
+        data = write_tables(tmp_path / "in", school_stats=rows)
+        exported = schools.export_school_csv(spark, data, str(tmp_path), only_new=True)
+    assert_same_rows(exported, old + new)
+
+
 def test_a_csv_without_the_header_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="the header lacks University"):
         csv_files.read_school_stats(spark, write_csv(tmp_path / "bare.csv", [("A", 1, 2, 3)]))
@@ -104,7 +186,7 @@ def test_the_work_list_may_be_csv(spark, awkward_data, tmp_path, lines, first_ro
 
 
 def test_dictionaries_may_be_text_as_published(spark, tmp_path):
-    (tmp_path / "small.txt").write_text('3 2\nlead 1 -2e-1 \n" 0.5 0\n7 3 1\n\n')
+    (tmp_path / "small.txt").write_text('3 2\nlead 1 -2e-1 \n" 0.5 0\n7 3 1\n\n7 0 0\n')
     (tmp_path / "lemma_forms.txt").write_text("Lead\t->\tleads\tLED\nlight -> led lit\n; a note\n")
     assert_same_rows(
         read_table(spark, str(tmp_path), "lemma_forms"),
@@ -115,6 +197,15 @@ def test_dictionaries_may_be_text_as_published(spark, tmp_path):
     assert_same_rows(pooled.select("pooled.*"), [(3, 3, [1.5, 0.8 / 3])])
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+@pytest.mark.parametrize("repeated", ["lemma_forms", "word_vectors"])
+def test_a_repeated_token_is_refused_at_any_size(spark, max_broadcast_bytes, repeated):
+    tables = {"lemma_forms": [("a", "b")], "word_vectors": [("a", [1.0])]}
+    frames = [frame(spark, name, rows * (1 + (name == repeated))) for name, rows in tables.items()]
+    with pytest.raises(InputError, match="token 'a' more than once"):
+        TextEmbedder(*frames, max_broadcast_bytes)
+
+
 def test_one_jobs_output_is_the_next_jobs_input(spark, awkward_data, tmp_path):
     wanted = collection.build_worklist(spark, awkward_data, str(tmp_path))
     data = Inputs(paths={"school_worklist": str(tmp_path)})

@@ -58,6 +58,8 @@ class TextEmbedder:
                 "word vectors must all have one length above zero, "
                 f"found lengths from {measured.shortest} to {measured.longest}"
             )
+        if measured.repeated is not None:
+            raise InputError(f"the dictionaries list the token {measured.repeated!r} more than once")
         self.dimension: int = measured.shortest
         self.fingerprint: int = measured.fingerprint
         fits = measured.n_bytes <= max_broadcast_bytes
@@ -122,7 +124,7 @@ class TextEmbedder:
 
 
 def _measure(lemma_forms: DataFrame, word_vectors: DataFrame) -> Row:
-    """In one pass: the dictionaries' size in memory, their vector lengths and a checksum."""
+    """In one pass: the dictionaries' size, vector lengths and checksum, and a token listed twice."""
     length = or_zero(F.array_size("embedding"))
     entries = word_vectors.select(
         "token", length.alias("length"), F.xxhash64("token", "embedding").alias("hash")
@@ -130,11 +132,15 @@ def _measure(lemma_forms: DataFrame, word_vectors: DataFrame) -> Row:
         lemma_forms.select("token", F.xxhash64("token", "lemma").alias("hash")),
         allowMissingColumns=True,
     )
-    return entries.agg(
+    per_token = entries.groupBy("token", F.isnull("length")).agg(
+        F.count("*").alias("n"), F.min("length").alias("length"), F.bit_xor("hash").alias("hash")
+    )
+    return per_token.agg(
         F.sum(ENTRY_BYTES + F.octet_length("token") + 4 * or_zero("length")).alias("n_bytes"),
         F.min("length").alias("shortest"),
         F.max("length").alias("longest"),
         F.bit_xor("hash").alias("fingerprint"),
+        F.min(F.when(F.col("n") > 1, F.col("token"))).alias("repeated"),
     ).first()
 
 

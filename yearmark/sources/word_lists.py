@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Word vectors from lines such as ``engineer 0.12 -0.5 ...``, as GloVe and fastText give them.
 
-    The line with the numbers of words and dimensions that some files start with is skipped.
+    The line with the numbers of words and dimensions that some files start with is skipped. A word
+    that is listed twice keeps its first vector, since these files list frequent words first.
     """
     fields = F.split(F.rtrim("value"), " ")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", "row")
     return (
         spark.read.text(path)
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("value", place.alias("place"))
         .where(~F.col("value").rlike(r"\A([0-9]+ [0-9]+)? *\z"))
-        .select(
-            fields[0].alias("token"),
-            F.slice(fields, 2, F.size(fields)).cast("array<float>").alias("embedding"),
-        )
+        .withColumn("embedding", F.slice(fields, 2, F.size(fields)).cast("array<float>"))
+        .groupBy(fields[0].alias("token"))
+        .agg(F.min_by("embedding", "place").alias("embedding"))
     )
 
 
