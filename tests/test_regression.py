@@ -177,6 +177,23 @@ def test_a_fold_that_holds_all_of_one_label_gets_no_scores(spark):
     features, labels = planted(300)
     folds = np.where(labels == 0, 0, np.arange(len(labels)) % 3)
     rows = examples(spark, features, labels, fold=folds)
-    scores = out_of_fold_scores(rows, layout_of(3), 3).collect()
+    scores = out_of_fold_scores(rows, layout_of(3), 3).rows.collect()
     assert len(scores) == len(labels)
     assert all((row.probability is None) == (row.fold == 0) for row in scores)
+
+
+def test_the_solver_is_the_one_asked_for_whatever_the_width(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "NEWTON_MAX_FEATURES", 2)
+    rows, layout, weight = examples(spark, *planted(300)), layout_of(3), F.lit(1.0)
+    with pytest.raises(ModelError, match="3 features are too many for the solver newton"):
+        fitting.fit(rows, layout, [Goal(weight)])
+    assert fitting.fit(rows, layout, [Goal(weight, ["x0", "x2"])])[0].solver == "newton"
+    assert fitting.fit(rows, layout, [Goal(weight)], "lbfgs")[0].solver == "lbfgs"
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(fitting, "NEWTON_MAX_STEPS", 2)
+    rows = examples(spark, *planted(300), fold=np.arange(300) % 2)
+    ending = {"solver": "newton", "converged": False, "steps": 2}
+    assert out_of_fold_scores(rows, layout_of(3), 2).fits == {0: ending, 1: ending}
+    assert caplog.text.count("did not converge in 2 steps") == 2

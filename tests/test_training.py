@@ -202,11 +202,12 @@ def test_the_screened_model_sees_only_kept_jobs(spark, tiny_data, truth):
     assert_measures(row, truth.features[test] @ coefficients + intercept, truth.labels[test])
 
 
-def test_comparing_feature_sets(spark, tiny_data, truth):
+def test_comparing_feature_sets(spark, tiny_data, truth, tmp_path):
     sets = {"numbers": slice(200, 207), "title": slice(100), "texts": slice(200), "all": slice(207)}
-    comparison = experiments.compare_feature_sets(spark, tiny_data)
+    comparison = experiments.compare_feature_sets(spark, tiny_data, str(tmp_path))
     rows = {row.feature_set: row for row in comparison.collect()}
-    assert rows.keys() == sets.keys()
+    fits = open_output(spark, str(tmp_path)).read_note("fits")
+    assert rows.keys() == fits.keys() == sets.keys() and fits["numbers"]["converged"]
     for name, columns in sets.items():
         coefficients, intercept = truth.fit(truth.train, columns)
         margins = truth.features[:, columns] @ coefficients + intercept
@@ -226,6 +227,7 @@ def test_cross_validation_scores_people_it_never_saw(spark, tiny_data, truth, tm
     assert shares == pytest.approx([0.2] * 5, abs=2 / len(people) ** 0.5)
 
     stored = open_output(spark, str(tmp_path))
+    assert list(stored.read_note("fits")) == list("01234")
     metrics = stored.read("fold_metrics").orderBy("fold").collect()
     for fold in range(5):
         own = folds == fold

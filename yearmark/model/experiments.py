@@ -5,6 +5,7 @@ The fits share their passes over the rows, and all models then score the rows in
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,25 @@ from yearmark.operators.vectors import PACKED, Layout
 HEADLINE_METRICS = ("auc", "f1", "accuracy")
 
 
+class Experiment(NamedTuple):
+    """The ``rows`` that several fits lead to, and by name how each of those ``fits`` ended."""
+
+    rows: DataFrame
+    fits: Mapping[str | int, dict]
+
+
 def compare_feature_sets(
-    examples: DataFrame, layout: Layout, sets: Mapping[str, Sequence[str]]
-) -> DataFrame:
+    examples: DataFrame,
+    layout: Layout,
+    sets: Mapping[str, Sequence[str]],
+    solver: str = fitting.NEWTON,
+) -> Experiment:
     """Per named set of features: the loss on the train side of ``split``, quality on the other."""
     weights = regression.weights_by_label(regression.class_weights(examples))
     is_train = F.col("split") == "train"
     margin, weight = F.col("margin"), F.when(is_train, regression.class_weight(weights))
-    models = fitting.fit(examples, layout, [Goal(weight, features) for features in sets.values()])
+    goals = [Goal(weight, features) for features in sets.values()]
+    models = fitting.fit(examples, layout, goals, solver)
 
     per_set = [
         F.struct(
@@ -41,16 +53,27 @@ def compare_feature_sets(
         .withColumn("score", regression.probability(margin))
         .withColumn("stayed", F.when(~is_train, F.col(LABEL)))
     )
-    return quality(
+    measured = quality(
         outcomes,
         ["feature_set", "n_features"],
-        F.count("*").alias("n_rows"),
-        F.count("stayed").alias("n_test"),
-        (F.sum(weight * regression.log_loss(margin)) / F.sum(weight)).alias("train_loss"),
-    ).select("feature_set", "n_features", "n_rows", "n_test", "train_loss", *HEADLINE_METRICS)
+        n_rows=F.lit(1),
+        loss=weight * regression.log_loss(margin),
+        weight=weight,
+    )
+    comparison = measured.select(
+        "feature_set",
+        "n_features",
+        "n_rows",
+        (F.col("n_positive") + F.col("n_negative")).alias("n_test"),
+        (F.col("loss") / F.col("weight")).alias("train_loss"),
+        *HEADLINE_METRICS,
+    )
+    return Experiment(comparison, {name: model.convergence() for name, model in zip(sets, models)})
 
 
-def out_of_fold_scores(examples: DataFrame, layout: Layout, folds: int) -> DataFrame:
+def out_of_fold_scores(
+    examples: DataFrame, layout: Layout, folds: int, solver: str = fitting.NEWTON
+) -> Experiment:
     """Replace the packed features by the ``probability`` under a fit on the other folds' rows.
 
     It is null for a ``fold`` whose other folds lack one of the labels.
@@ -67,19 +90,20 @@ def out_of_fold_scores(examples: DataFrame, layout: Layout, folds: int) -> DataF
         weights = {label: regression.balancing(n, n_rows.total()) for label, n in n_rows.items()}
         return Goal(F.when(own_fold != fold, regression.class_weight(weights)))
 
-    models = fitting.try_fit(examples, layout, [without(fold) for fold in range(folds)])
+    models = fitting.try_fit(examples, layout, [without(fold) for fold in range(folds)], solver)
     fitted = {fold: model for fold, model in enumerate(models) if model}
     margin = F.lit(None).cast("double")
     if fitted:
         margins = regression.margins(list(fitted.values()), layout)
         margin = F.try_element_at(F.map_from_arrays(F.lit(list(fitted)), margins), own_fold)
-    return examples.withColumn("probability", regression.probability(margin)).drop(PACKED)
+    scores = examples.withColumn("probability", regression.probability(margin)).drop(PACKED)
+    return Experiment(scores, {fold: model.convergence() for fold, model in fitted.items()})
 
 
 def fold_metrics(scores: DataFrame) -> DataFrame:
     """AUC, F1 and accuracy of each scored fold."""
     outcomes = as_outcomes(scores.where(F.col("probability").isNotNull()))
-    measured = quality(outcomes, ["fold"], F.count("*").alias("n_rows"))
+    measured = quality(outcomes, ["fold"], n_rows=F.lit(1))
     return measured.select("fold", "n_rows", *HEADLINE_METRICS)
 
 

@@ -5,6 +5,7 @@ of models can share them. Spark ML's ``LogisticRegression`` (L-BFGS) needs a hun
 over a cached copy of the whole vectors, but unlike Newton's method it suits very long vectors.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,7 +22,10 @@ from yearmark.model.likelihood import Sums, Trial, measure
 from yearmark.model.regression import Regression
 from yearmark.operators.vectors import Layout
 
+log = logging.getLogger(__name__)
+
 NEWTON, LBFGS = "newton", "lbfgs"
+ONE_LABEL_ONLY = "fitting needs both labels, 0 and 1, among the train rows"
 
 # The curvature of so many features takes 34 MB per model, in each task and in the main process.
 NEWTON_MAX_FEATURES = 2_060
@@ -63,7 +67,7 @@ def fit(
     """
     models = try_fit(rows, layout, goals, solver)
     if None in models:
-        raise ModelError(f"fitting needs both labels, {LABEL} 0 and 1, among the train rows")
+        raise ModelError(ONE_LABEL_ONLY)
     return models
 
 
@@ -71,11 +75,29 @@ def try_fit(
     rows: DataFrame, layout: Layout, goals: Sequence[Goal], solver: str = NEWTON
 ) -> list[Regression | None]:
     """Like ``fit``, but a goal whose rows lack one of the labels gives None."""
-    if solver not in (NEWTON, LBFGS):
+    if solver == NEWTON:
+        models = _fit_by_newton(rows, layout, goals)
+    elif solver == LBFGS:
+        models = [_fit_by_lbfgs(rows, layout, goal) for goal in goals]
+    else:
         raise ModelError(f"unknown solver {solver}; there are {NEWTON} and {LBFGS}")
-    if solver == LBFGS or len(layout.names) > NEWTON_MAX_FEATURES:
-        return [_fit_by_lbfgs(rows, layout, goal) for goal in goals]
+    for model in filter(None, models):
+        if model.converged:
+            log.info("the fit on %d rows converged in %d steps", model.n_rows, model.steps)
+        else:
+            log.warning("the fit on %d rows did not converge in %d steps", model.n_rows, model.steps)
+    return models
+
 
+def _fit_by_newton(
+    rows: DataFrame, layout: Layout, goals: Sequence[Goal]
+) -> list[Regression | None]:
+    widest = max(len(goal.places(layout)) for goal in goals)
+    if widest > NEWTON_MAX_FEATURES:
+        raise ModelError(
+            f"{widest} features are too many for the solver {NEWTON}, which takes "
+            f"{NEWTON_MAX_FEATURES}; choose {LBFGS}"
+        )
     searches = [_NewtonSearch(goal.weight, goal.places(layout)) for goal in goals]
     while running := [search for search in searches if not search.finished]:
         for search, sums in zip(running, measure(rows, layout, [s.trial() for s in running])):
@@ -131,6 +153,7 @@ class _NewtonSearch:
             converged=self.converged,
             steps=self.steps,
             means=_padded(self.best.values[:-1] / self.best.n_rows, self.places, layout),
+            solver=NEWTON,
         )
 
 
@@ -177,6 +200,7 @@ def _fit_by_lbfgs(rows: DataFrame, layout: Layout, goal: Goal) -> Regression | N
         converged=model.summary.totalIterations < LBFGS_MAX_STEPS,
         steps=model.summary.totalIterations,
         means=_padded(means.toArray(), places, layout),
+        solver=LBFGS,
     )
 
 

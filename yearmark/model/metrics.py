@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from yearmark.columns import LABEL
 from yearmark.functions.dates import utc_day
 from yearmark.functions.numbers import constant_array, or_zero, ratio_or_zero
-from yearmark.scaling.medians import SKETCH_ACCURACY
+from yearmark.scaling.quantiles import quantiles, sketch_and_sum
 from yearmark.scaling.running import with_running_totals
-from yearmark.scaling.sizing import one_task_per_core
 
 THRESHOLD = 0.5
 CONFUSION = ("tp", "fp", "fn", "tn")
 SCORE_BANDS = 10
 
-# With this many quantiles per label, an estimated AUC is off by at most
-# 1 / AUC_QUANTILES + 2 / SKETCH_ACCURACY = 0.0007, however the scores are spread.
+# With this many quantiles per label, an estimated AUC is off by at most 0.0005 and twice the
+# sketches' error, so by 0.0007, however the scores are spread.
 AUC_QUANTILES = 2_000
 
 
@@ -44,11 +43,16 @@ def confusion_counts(predicted: Column | None = None, count: Column | None = Non
 
     By default a score above the threshold predicts staying, and each row counts once.
     """
-    predicted = F.col("score") > THRESHOLD if predicted is None else predicted
     count = F.lit(1) if count is None else count
+    cases = _cases(predicted).items()
+    return [or_zero(F.sum(F.when(case, count))).alias(name) for name, case in cases]
+
+
+def _cases(predicted: Column | None = None) -> dict[str, Column]:
+    predicted = F.col("score") > THRESHOLD if predicted is None else predicted
     stayed = F.col("stayed") == 1
     cases = (predicted & stayed, predicted & ~stayed, ~predicted & stayed, ~predicted & ~stayed)
-    return [or_zero(F.sum(F.when(case, count))).alias(n) for n, case in zip(CONFUSION, cases)]
+    return dict(zip(CONFUSION, cases))
 
 
 def rates(*names: str) -> list[Column]:
@@ -138,28 +142,19 @@ def exact_auc(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def quality(outcomes: DataFrame, group: Sequence[Column | str] = (), *more: Column) -> DataFrame:
+def quality(outcomes: DataFrame, group: Sequence[str] = (), **sums: Column) -> DataFrame:
     """Per group, in one pass: class sizes, confusion counts, F1, accuracy and an estimated AUC.
 
     The AUC is that of evenly spaced quantiles of the stayers' and the leavers' scores. Rows whose
-    ``stayed`` is null count only for the further aggregates in ``more``.
+    ``stayed`` is null count only for the totals of the further ``sums``.
     """
+    score, stayed = F.col("score"), F.col("stayed") == 1
+    scores = {"stayers": F.when(stayed, score), "leavers": F.when(~stayed, score)}
+    cases = {"n_positive": stayed, "n_negative": ~stayed, **_cases()}
+    counts = {name: case.cast("int") for name, case in cases.items()}
     levels = constant_array((n + 0.5) / AUC_QUANTILES for n in range(AUC_QUANTILES))
-
-    def quantiles(stayed: int) -> Column:
-        scores = F.when(F.col("stayed") == stayed, F.col("score"))
-        return F.percentile_approx(scores, levels, SKETCH_ACCURACY)
-
-    measured = (
-        one_task_per_core(outcomes)
-        .groupBy(*group)
-        .agg(
-            *_class_sizes(),
-            *confusion_counts(),
-            *more,
-            quantiles(1).alias("stayers"),
-            quantiles(0).alias("leavers"),
-        )
+    measured = sketch_and_sum(outcomes, group, scores, counts | sums).withColumns(
+        {name: quantiles(name, levels) for name in scores}
     )
     lead = _wins("stayers", "leavers") - _wins("leavers", "stayers")
     auc = 0.5 + lead / (2 * AUC_QUANTILES**2)

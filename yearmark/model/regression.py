@@ -52,6 +52,15 @@ def probability(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def with_predictions(rows: DataFrame, margin: Column) -> DataFrame:
+    """Add the log odds as ``margin``, with the ``probability`` and ``prediction`` they give."""
+    return (
+        rows.withColumn("margin", margin)
+        .withColumn("probability", probability(F.col("margin")))
+        .withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
+    )
+
+
 def log_loss(margin: Column) -> Column:
     """A row's log loss, in a form that does not overflow."""
     return F.greatest(margin, F.lit(0.0)) - F.col(LABEL) * margin + F.log1p(F.exp(-F.abs(margin)))
@@ -72,6 +81,11 @@ class Regression:
     converged: bool
     steps: int
     means: Sequence[float] = ()
+    solver: str | None = None
+
+    def convergence(self) -> dict:
+        """How the fit ended."""
+        return {"solver": self.solver, "converged": self.converged, "steps": self.steps}
 
     def margins(self, vectors: np.ndarray) -> np.ndarray:
         """Inside a task, the log odds of a matrix of feature vectors."""
@@ -88,12 +102,7 @@ class Regression:
 
     def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Replace the packed features by ``margin``, ``probability`` and ``prediction``."""
-        return (
-            rows.withColumn("margin", margins([self], layout)[0])
-            .withColumn("probability", probability(F.col("margin")))
-            .withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
-            .drop(PACKED)
-        )
+        return with_predictions(rows, margins([self], layout)[0]).drop(PACKED)
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per feature and a last one for the intercept."""

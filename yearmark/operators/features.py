@@ -1,6 +1,7 @@
 """The feature table: one labelled row per job, its gaps filled and its numbers guarded."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,42 +19,93 @@ from yearmark.functions.numbers import is_plausible, or_zero
 from yearmark.functions.text import has_text
 from yearmark.operators import careers, schools
 from yearmark.operators.profiles import is_valid, school_count, valid_profiles
-from yearmark.scaling.joins import lookup
-from yearmark.scaling.medians import exact_medians
-from yearmark.scaling.sizing import use_all_cores
+from yearmark.scaling.joins import hot_keys, lookup
+from yearmark.scaling.medians import as_values, exact_medians, medians_of_values
+from yearmark.scaling.reuse import stage
+from yearmark.scaling.sizing import is_small, use_all_cores
 
 FEATURE_COLUMNS = (*JOB_KEY, LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
 
 Medians = Mapping[str, float | None]
 
 
+@dataclass(frozen=True)
+class People:
+    """What one scan of the profiles leaves: slim ``nested`` careers, and each person's ``means``.
+
+    Job rows and medians both come from these two tables, so job rows are only ever made once.
+    """
+
+    nested: DataFrame
+    means: DataFrame
+    hot: Sequence[int]
+    extra_fields: Sequence[str]
+
+    @classmethod
+    def scan(
+        cls, profiles: DataFrame, school_stats: DataFrame, extra_fields: Sequence[str] = ()
+    ) -> "People":
+        """Read the profiles, and find the frequent people and schools for both joins at once."""
+        nested = stage(_careers(profiles, extra_fields))
+        hashes = F.array(F.xxhash64("id")), F.transform("schools", lambda name: F.xxhash64(name))
+        hot = [] if is_small(nested) else hot_keys(nested, *hashes)
+        listed = nested.select("*", F.posexplode("schools").alias("place", "university")).select(
+            "id", "university", F.when(F.col("place") == 0, F.size(LABEL)).alias("n_jobs")
+        )
+        means = schools.means_by(listed, school_stats, ["id"], hot, summed=["n_jobs"])
+        return cls(nested, means if is_small(nested) else stage(means), hot, extra_fields)
+
+    def job_rows(self) -> DataFrame:
+        """The rows of ``job_features``."""
+        return _job_rows(lookup(self.nested, self.means, "id", hot=self.hot), self.extra_fields)
+
+    def medians(self) -> DataFrame:
+        """The ``exact_medians`` of the job rows; a person's means count once for each job."""
+        from_careers = [name for name in FILLED_FEATURES if name not in SCHOOL_MEANS]
+        values = as_values(self.means, SCHOOL_MEANS, F.col("n_jobs")).union(
+            as_values(_past_rows(self.nested.select("num_education", "past_months")), from_careers)
+        )
+        return medians_of_values(values, FILLED_FEATURES)
+
+
 def job_features(
     profiles: DataFrame, school_stats: DataFrame, extra_fields: Sequence[str] = ()
 ) -> DataFrame:
     """One row per job with its label, texts and numbers, gaps still visible.
 
     School means are the person's, pooled over all valid crawls. ``extra_fields`` names further
-    fields of a job to carry along.
+    fields of a job to carry along. Small profiles are read twice rather than staged.
     """
+    if not is_small(profiles):
+        return People.scan(profiles, school_stats, extra_fields).job_rows()
     means = schools.school_means(profiles, school_stats)
-    return job_features_from_means(profiles, means, extra_fields)
+    return job_features_from_means(profiles, means, (), extra_fields)
+
+
+def feature_table(
+    profiles: DataFrame, school_stats: DataFrame, extra_fields: Sequence[str] = ()
+) -> tuple[DataFrame, Medians]:
+    """The job features filled and guarded, and the medians that filled them."""
+    people = People.scan(profiles, school_stats, extra_fields)
+    medians = by_feature(people.medians())
+    return fill_and_guard(people.job_rows(), medians), medians
 
 
 def job_features_from_means(
-    profiles: DataFrame, means: DataFrame, extra_fields: Sequence[str] = ()
+    profiles: DataFrame, means: DataFrame, hot: Sequence[int], extra_fields: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``job_features``, given each person's school means."""
-    return _job_rows(lookup(_careers(profiles, extra_fields), means, "id"), extra_fields)
+    """Like ``job_features``, given each person's school means and the ``hot_keys`` among ids."""
+    return _job_rows(lookup(_careers(profiles, extra_fields), means, "id", hot=hot), extra_fields)
 
 
-def career_features(profiles: DataFrame) -> DataFrame:
+def career_features(profiles: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """The columns of ``job_features`` that need no school figures, and so no shuffle."""
-    return _job_rows(_careers(profiles))
+    return _job_rows(_careers(profiles, extra_fields), extra_fields)
 
 
-def with_new_means(features: DataFrame, means: DataFrame) -> DataFrame:
+def with_new_means(features: DataFrame, means: DataFrame, hot: Sequence[int]) -> DataFrame:
     """The job rows of just the people in ``means``, with those means in place of their own."""
-    return lookup(features.drop(*SCHOOL_MEANS), means, "id", "inner").select(*FEATURE_COLUMNS)
+    return lookup(features.drop(*SCHOOL_MEANS), means, "id", "inner", hot).select(*FEATURE_COLUMNS)
 
 
 def crawl_features(crawls: DataFrame, school_stats: DataFrame) -> DataFrame:
@@ -66,6 +118,7 @@ def _careers(profiles: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
     """Valid profiles cut down to what features need, still nested so that joins move few rows."""
     slim = use_all_cores(valid_profiles(profiles)).select(
         *CRAWL_KEY,
+        F.col("education.title").alias("schools"),
         school_count().alias("num_education"),
         or_zero("recommendations_count").alias("recommendations_count"),
         *careers.job_fields(*TEXT_FEATURES, *extra_fields),
@@ -75,15 +128,24 @@ def _careers(profiles: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
     return careers.with_past_months(slim).drop("job_months")
 
 
+def _past_rows(nested: DataFrame, *lists: str) -> DataFrame:
+    jobs = careers.unnest(nested, *lists, "past_months")
+    return jobs.select("*", F.col("pos").alias("num_past_experience"), careers.avg_past_months())
+
+
 def _job_rows(nested: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    jobs = careers.unnest(nested, LABEL, *TEXT_FEATURES, *extra_fields, "past_months")
-    rows = jobs.select("*", F.col("pos").alias("num_past_experience"), careers.avg_past_months())
+    rows = _past_rows(nested, LABEL, *TEXT_FEATURES, *extra_fields)
     return rows.select(*[name for name in FEATURE_COLUMNS if name in rows.columns], *extra_fields)
 
 
+def by_feature(medians: DataFrame) -> Medians:
+    """A table of medians, with one row per feature, as a mapping."""
+    return dict(medians.select("feature", "median").collect())
+
+
 def learn_medians(features: DataFrame, columns: Sequence[str] = FILLED_FEATURES) -> Medians:
     """The exact median of each column; None for a column without values."""
-    return {row.feature: row.median for row in exact_medians(features, columns).collect()}
+    return by_feature(exact_medians(features, columns))
 
 
 def filled(column: str, median: float | None) -> Column:

@@ -9,7 +9,8 @@ from yearmark.columns import FIGURES, SCHOOL_MEANS
 from yearmark.functions.numbers import finite, or_zero
 from yearmark.functions.text import has_text, loose_name
 from yearmark.operators.profiles import valid_profiles
-from yearmark.scaling.joins import lookup
+from yearmark.scaling.joins import hot_keys, lookup
+from yearmark.scaling.sizing import is_small
 
 
 def listed_schools(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,11 +23,23 @@ def mentions(profiles: DataFrame) -> DataFrame:
     return listed_schools(valid_profiles(profiles), ["id"])
 
 
-def means_by(listed: DataFrame, school_stats: DataFrame, key: Sequence[str]) -> DataFrame:
+def hot_people_and_schools(listed: DataFrame) -> list[int]:
+    """The ``hot_keys`` among the ids and the school names of mentions; none if these are few."""
+    hashes = [F.array(F.xxhash64(column)) for column in ("id", "university")]
+    return [] if is_small(listed) else hot_keys(listed, *hashes)
+
+
+def means_by(
+    listed: DataFrame,
+    school_stats: DataFrame,
+    key: Sequence[str],
+    hot: Sequence[int] | None = None,
+    summed: Sequence[str] = (),
+) -> DataFrame:
     """Per key, ``n_matches`` and the mean of each finite figure over its listed schools.
 
     A school stored twice weighs twice. Its rows are summed up before the join, so repeats on both
-    sides never multiply.
+    sides never multiply. Columns of ``listed`` that are named in ``summed`` are added up alongside.
     """
     totals = _named(school_stats).groupBy("university").agg(
         F.count("*").alias("n_stored"),
@@ -37,11 +50,12 @@ def means_by(listed: DataFrame, school_stats: DataFrame, key: Sequence[str]) ->
         F.try_divide(F.sum(f"sum_{figure}"), F.sum(f"n_{figure}")).alias(f"mean_{figure}")
         for figure in FIGURES
     ]
+    sums = [F.sum(name).alias(name) for name in summed]
     return (
-        lookup(listed, totals, "university")
+        lookup(listed, totals, "university", hot=hot)
         .groupBy(*key)
-        .agg(or_zero(F.sum("n_stored")).alias("n_matches"), *means)
-        .select(*key, "n_matches", *SCHOOL_MEANS)
+        .agg(or_zero(F.sum("n_stored")).alias("n_matches"), *means, *sums)
+        .select(*key, "n_matches", *SCHOOL_MEANS, *summed)
     )
 
 
@@ -50,15 +64,14 @@ def school_means(profiles: DataFrame, school_stats: DataFrame) -> DataFrame:
     return means_by(mentions(profiles), school_stats, ["id"])
 
 
-def mentions_of_alumni(profiles: DataFrame, new_schools: DataFrame) -> DataFrame:
+def mentions_of_alumni(listed: DataFrame, new_schools: DataFrame, hot: Sequence[int]) -> DataFrame:
     """All mentions by people who list any of ``new_schools``, with their ``n_new_schools``."""
-    listed = mentions(profiles)
     alumni = (
-        lookup(listed, new_schools.select("university"), "university", "left_semi")
+        lookup(listed, new_schools.select("university"), "university", "left_semi", hot)
         .groupBy("id")
         .agg(F.count_distinct("university").alias("n_new_schools"))
     )
-    return lookup(listed, alumni, "id", "inner")
+    return lookup(listed, alumni, "id", "inner", hot)
 
 
 def compare_means(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

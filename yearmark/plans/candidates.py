@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.model import explanations
-from yearmark.operators import candidates
+from yearmark.operators import candidates, features
 from yearmark.plans.features import feature_medians
 from yearmark.plans.saved import finished_run
 from yearmark.plans.scoring import load_scorer
@@ -20,8 +20,7 @@ def prepare_candidates(spark: SparkSession, data: Data, medians: str | None = No
 
     ``medians`` is the output of the medians job, which is run first if it is not given.
     """
-    stored = finished_run(feature_medians, spark, data, medians).read("medians")
-    fill = dict(stored.select("feature", "median").collect())
+    fill = features.by_feature(finished_run(feature_medians, spark, data, medians).read("medians"))
     prepared = candidates.prepare(*read_tables(spark, data, "candidates", "school_stats"), fill)
     return prepared.drop("received_at", "reason")
 

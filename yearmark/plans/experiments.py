@@ -6,6 +6,7 @@ from yearmark.columns import JOB_KEY, NUMERIC_FEATURES
 from yearmark.errors import YearmarkError
 from yearmark.functions.draws import SEED, TRAIN_SHARE, fold, side
 from yearmark.model import experiments
+from yearmark.model.fitting import NEWTON
 from yearmark.operators.features import usable_rows
 from yearmark.operators.vectors import Layout
 from yearmark.plans.text import DEFAULT_VECTORS
@@ -30,8 +31,12 @@ def compare_feature_sets(
     vector_set: str = DEFAULT_VECTORS,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
+    solver: str = NEWTON,
 ) -> DataFrame:
-    """Store a ``comparison`` of models on numbers, titles, both texts and all, on one split."""
+    """Store a ``comparison`` of models on numbers, titles, both texts and all, on one split.
+
+    ``fits.json`` says whether each fit converged.
+    """
     split = side(JOB_KEY, train_share, seed)
     rows, layout = _examples(spark, data, vector_set)
     sets = {
@@ -41,7 +46,9 @@ def compare_feature_sets(
         "all": layout.names,
     }
     with new_version(spark, output) as out, cached(rows.withColumn("split", split)) as examples:
-        return out.write("comparison", experiments.compare_feature_sets(examples, layout, sets))
+        comparison, fits = experiments.compare_feature_sets(examples, layout, sets, solver)
+        out.write_note("fits", fits)
+        return out.write("comparison", comparison)
 
 
 def cross_validate(
@@ -51,17 +58,21 @@ def cross_validate(
     vector_set: str = DEFAULT_VECTORS,
     folds: int = FOLDS,
     seed: int = SEED,
+    solver: str = NEWTON,
 ) -> DataFrame:
     """Score each job with a model that never saw its person; a person's jobs share a fold.
 
     Stores the ``scores``, the ``fold_metrics`` and their mean and spread as ``summary``.
+    ``fits.json`` says whether each fit converged.
     """
     if folds < 2:
         raise YearmarkError(f"cross-validation needs at least two folds, not {folds}")
     rows, layout = _examples(spark, data, vector_set)
     with new_version(spark, output) as out:
         with cached(rows.withColumn("fold", fold(["id"], folds, seed))) as examples:
-            scores = out.write("scores", experiments.out_of_fold_scores(examples, layout, folds))
+            scored, fits = experiments.out_of_fold_scores(examples, layout, folds, solver)
+            out.write_note("fits", fits)
+            scores = out.write("scores", scored)
         metrics = out.write("fold_metrics", experiments.fold_metrics(scores))
         out.write("summary", experiments.spread_over_folds(metrics))
     return scores

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearmark.columns import FILLED_FEATURES, LABEL
+from yearmark.columns import FILLED_FEATURES
 from yearmark.operators import features
-from yearmark.operators.features import Medians
-from yearmark.scaling.medians import approximate_medians, exact_medians
+from yearmark.operators.features import Medians, People
+from yearmark.scaling.medians import approximate_medians
 from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table, read_tables
@@ -19,11 +19,12 @@ def job_features(spark: SparkSession, data: Data, extra_fields: Sequence[str] =
     return features.job_features(profiles, school_stats, extra_fields)
 
 
-def fill_gaps(job_rows: DataFrame) -> tuple[DataFrame, Medians]:
-    """The feature table for these job features, and the medians that filled it."""
-    staged = stage(job_rows)
-    medians = features.learn_medians(staged, [c for c in FILLED_FEATURES if c in staged.columns])
-    return features.fill_and_guard(staged, medians), medians
+def feature_table(
+    spark: SparkSession, data: Data, extra_fields: Sequence[str] = ()
+) -> tuple[DataFrame, Medians]:
+    """The feature table and the medians that filled it. Store it before reading it repeatedly."""
+    profiles, school_stats = read_tables(spark, data, "profiles", "school_stats")
+    return features.feature_table(profiles, school_stats, extra_fields)
 
 
 def set_aside_unusable(out: Version, table: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def set_aside_unusable(out: Version, table: DataFrame) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store ``feature_table``: one labelled row per job, gaps filled with medians, then guarded."""
-    table, medians = fill_gaps(job_features(spark, data))
+    table, medians = feature_table(spark, data)
     with new_version(spark, output) as out:
         out.write_note("medians", medians)
         return out.write("feature_table", table)
@@ -42,14 +43,14 @@ def build_feature_table(spark: SparkSession, data: Data, output: str | None = No
 
 def build_training_rows(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the feature rows a model can use as ``training_rows`` and the rest as ``set_aside``."""
-    table, _ = fill_gaps(job_features(spark, data))
+    table, _ = feature_table(spark, data)
     with new_version(spark, output) as out:
-        return out.write("training_rows", set_aside_unusable(out, table))
+        return out.write("training_rows", set_aside_unusable(out, stage(table)))
 
 
 def feature_medians(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the exact ``medians`` of the numeric features, for filling new rows later."""
-    medians = exact_medians(job_features(spark, data), FILLED_FEATURES)
+    medians = People.scan(*read_tables(spark, data, "profiles", "school_stats")).medians()
     with new_version(spark, output) as out:
         return out.write("medians", medians)
 
@@ -61,11 +62,11 @@ def approximate_feature_medians(spark: SparkSession, data: Data) -> DataFrame:
 
 def feature_gap_report(spark: SparkSession, data: Data) -> DataFrame:
     """Per feature and label, how many values were missing and how many the guard rejected."""
-    values = stage(job_features(spark, data).select(LABEL, *FILLED_FEATURES))
-    return features.gap_report(values, features.learn_medians(values))
+    people = People.scan(*read_tables(spark, data, "profiles", "school_stats"))
+    return features.gap_report(people.job_rows(), features.by_feature(people.medians()))
 
 
 def training_row_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """How many rows and people survive each stage from raw profiles to training rows."""
-    table, _ = fill_gaps(job_features(spark, data))
+    table, _ = feature_table(spark, data)
     return features.funnel(read_table(spark, data, "profiles"), table)

@@ -15,7 +15,7 @@ from yearmark.operators import features, schools
 from yearmark.plans.profiles import CUT_OFF, loads_around
 from yearmark.scaling.joins import lookup
 from yearmark.scaling.reuse import stage
-from yearmark.sources.outputs import latest_version, new_version
+from yearmark.sources.outputs import Version, latest_version, new_version
 from yearmark.sources.tables import Data, read_tables
 
 
@@ -26,28 +26,33 @@ def apply_load(load: DataFrame, name: str, school_stats: DataFrame, output: str)
     ``last_load``, and returned as ``refreshed``. Copies count, so only the name can tell that a
     load was applied before; in that case nothing changes.
     """
-    spark = load.sparkSession
-    previous = latest_version(spark, output)
+    return _apply_to(latest_version(load.sparkSession, output), load, name, school_stats, output)
+
+
+def _apply_to(
+    previous: Version | None, load: DataFrame, name: str, school_stats: DataFrame, output: str
+) -> DataFrame:
     applied = previous.read_note("loads") if previous else []
     if name in applied:
         return _mark_refreshed(previous.read("job_features"), applied[-1])
 
     mentions = schools.mentions(load)
+    stored_mentions = previous.read("mentions") if previous else mentions.limit(0)
+    hot = schools.hot_people_and_schools(mentions.union(stored_mentions))
     if previous:
         touched = mentions.select("id").distinct()
-        earlier = lookup(previous.read("mentions"), touched, "id", "left_semi")
-        mentions = stage(mentions.union(earlier))
+        mentions = stage(mentions.union(lookup(stored_mentions, touched, "id", "left_semi", hot)))
     # Staged, their size is known, and few people's means are broadcast past the stored table.
-    means = stage(schools.means_by(mentions, school_stats, ["id"]))
-    rows = features.job_features_from_means(load, means)
+    means = stage(schools.means_by(mentions, school_stats, ["id"], hot))
+    rows = features.job_features_from_means(load, means, hot)
     if previous:
-        rows = rows.unionByName(features.with_new_means(previous.read("job_features"), means))
+        rows = rows.unionByName(features.with_new_means(previous.read("job_features"), means, hot))
 
-    with new_version(spark, output) as out:
+    with new_version(load.sparkSession, output) as out:
         out.write_note("loads", [*applied, name])
-        out.update("mentions", previous, mentions, ["id"])
+        out.update("mentions", previous, mentions, ["id"], hot)
         changes = rows.withColumn("last_load", F.lit(name))
-        return _mark_refreshed(out.update("job_features", previous, changes, ["id"]), name)
+        return _mark_refreshed(out.update("job_features", previous, changes, ["id"], hot), name)
 
 
 def _mark_refreshed(stored: DataFrame, load_name: str) -> DataFrame:
@@ -63,9 +68,15 @@ def update_job_features(spark: SparkSession, data: Data, output: str, load_name:
 def backfill_job_features(
     spark: SparkSession, data: Data, output: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
-    """Store the job features of the crawls before a cut-off, then apply the rest as a delivery."""
+    """Store the job features of the crawls before a cut-off, then apply the rest as a delivery.
+
+    A table that began with this same backfill is carried on. Any other is replaced, since its loads
+    may hold the same crawls under other names.
+    """
     output = output or scratch_folder(spark)
     profiles, school_stats = read_tables(spark, data, "profiles", "school_stats")
-    for name, load in loads_around(profiles, cut_off).items():
-        table = apply_load(load, name, school_stats, output)
-    return table
+    (first_name, first), (second_name, second) = loads_around(profiles, cut_off).items()
+    previous = latest_version(spark, output)
+    if not previous or previous.read_note("loads")[0] != first_name:
+        _apply_to(None, first, first_name, school_stats, output)
+    return apply_load(second, second_name, school_stats, output)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearmark.columns import LABEL, NUMERIC_FEATURES
+from yearmark.columns import LABEL
 from yearmark.operators import careers, profiling
-from yearmark.operators.features import career_features
-from yearmark.plans.features import build_feature_table, fill_gaps, job_features
+from yearmark.operators.features import career_features, fill_and_guard, learn_medians
+from yearmark.plans.features import build_feature_table, feature_table
 from yearmark.plans.saved import finished_run
 from yearmark.plans.scoring import rank_coefficients
 from yearmark.scaling.frequent import frequent_values
+from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, read_table
 
@@ -19,8 +20,8 @@ FREQUENT_SHARE = 0.0045
 def _histogram_columns(spark: SparkSession, data: Data) -> DataFrame:
     """The label and the charted columns of the feature table, without building the others."""
     job_rows = career_features(read_table(spark, data, "profiles"))
-    table, _ = fill_gaps(job_rows.select(LABEL, *profiling.HISTOGRAM_FEATURES))
-    return table
+    values = stage(job_rows.select(LABEL, *profiling.HISTOGRAM_FEATURES))
+    return fill_and_guard(values, learn_medians(values, profiling.HISTOGRAM_FEATURES))
 
 
 def feature_histograms(spark: SparkSession, data: Data, bins: int = profiling.BINS) -> DataFrame:
@@ -35,7 +36,7 @@ def shared_histograms(spark: SparkSession, data: Data, bins: int = profiling.BIN
 
 def feature_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """The correlation matrix of the label and the seven numeric features."""
-    table, _ = fill_gaps(job_features(spark, data).select(LABEL, *NUMERIC_FEATURES))
+    table, _ = feature_table(spark, data)
     return profiling.correlations(table)
 
 

@@ -7,7 +7,7 @@ from yearmark.columns import JOB_KEY, LABEL, SCHOOL_MEANS
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
 from yearmark.model import regression
 from yearmark.operators import features
-from yearmark.plans.features import fill_gaps, job_features
+from yearmark.plans.features import feature_table, job_features
 from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data
@@ -18,7 +18,7 @@ GAPPY_FEATURES = (*SCHOOL_MEANS, "avg_past_months")
 
 def weight_classes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The weights that balance short and lasting jobs; stores ``weighted_rows`` with them too."""
-    table, _ = fill_gaps(job_features(spark, data))
+    table, _ = feature_table(spark, data)
     rows = features.usable_rows(table)
     with new_version(spark, output) as out:
         weights = out.write("class_weights", regression.class_weights(rows))
@@ -36,7 +36,7 @@ def split_train_test(
 ) -> DataFrame:
     """Divide the training rows job by job into ``rows/split=train`` and ``rows/split=test``."""
     split = side(JOB_KEY, train_share, seed)
-    table, _ = fill_gaps(job_features(spark, data))
+    table, _ = feature_table(spark, data)
     rows = features.usable_rows(table).withColumn("split", split)
     with new_version(spark, output) as out:
         return out.write("rows", rows, partition_by="split").select(*JOB_KEY, LABEL, "split")

@@ -21,7 +21,7 @@ from yearmark.plans.features import set_aside_unusable
 from yearmark.plans.saved import Preparation, SavedModel, finished_run
 from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.vectors import Prepared, build_feature_vectors, prepare
-from yearmark.scaling.reuse import cached
+from yearmark.scaling.reuse import cached, stage
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table
 
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits and evaluates a model on examples, and stores what it finds in ``out``."""
+    """Fits and evaluates a model on stored or cached examples, and stores the results in ``out``."""
 
     out: Version
     layout: Layout
@@ -48,21 +48,15 @@ class Trainer:
         train = examples.where(side(JOB_KEY, self.train_share, self.seed) == "train")
         goal = fitting.Goal(regression.class_weight(weights))
         (fitted,) = fitting.fit(train, self.layout, [goal], self.solver)
-        if fitted.converged:
-            log.info("the fit on %d rows converged in %d steps", fitted.n_rows, fitted.steps)
-        else:
-            log.warning("the fit on %d rows ended without converging", fitted.n_rows)
-
         model = SavedModel(fitted, self.preparation, self.train_share, self.seed)
         model.save(self.out)
         return model
 
     def fit_and_evaluate(self, examples: DataFrame) -> tuple[SavedModel, DataFrame]:
         """Like ``fit``; also store the scored test rows, and measure them in one row."""
-        with cached(examples):
-            model = self.fit(examples)
-            fitted, test = model.regression, examples.where(model.split() == "test")
-            scores = self.out.write("test_scores", fitted.score(test, self.layout))
+        model = self.fit(examples)
+        fitted, test = model.regression, examples.where(model.split() == "test")
+        scores = self.out.write("test_scores", fitted.score(test, self.layout))
         n_test = F.col("n_positive") + F.col("n_negative")
         return model, quality(as_outcomes(scores)).select(
             (n_test + fitted.n_rows).alias("n_rows"),
@@ -109,7 +103,8 @@ def run_end_to_end(
     with new_version(spark, output) as out:
         rows = set_aside_unusable(out, out.write("feature_table", table))
         trainer = Trainer(out, vectorizer.layout, preparation, train_share, seed, solver)
-        _, metrics = trainer.fit_and_evaluate(examples_from(rows, vectorizer))
+        with cached(examples_from(rows, vectorizer)) as examples:
+            _, metrics = trainer.fit_and_evaluate(examples)
         return out.write("metrics", metrics)
 
 
@@ -121,6 +116,7 @@ def run_screened(
     vector_set: str = DEFAULT_VECTORS,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
+    solver: str = fitting.NEWTON,
 ) -> DataFrame:
     """The whole job, training and evaluating only on jobs at employers large enough to trust.
 
@@ -129,11 +125,11 @@ def run_screened(
     employers = read_table(spark, data, "companies")
     table, vectorizer, preparation = prepare(spark, data, vector_set, extra_fields=["company_id"])
     with new_version(spark, output) as out:
-        rows = companies.screen(set_aside_unusable(out, table), employers, min_employees)
+        rows = companies.screen(set_aside_unusable(out, stage(table)), employers, min_employees)
         n_dropped = out.write("screened_out", rows.where("reason is not null")).count()
-        examples = examples_from(rows.where("reason is null"), vectorizer)
-        trainer = Trainer(out, vectorizer.layout, preparation, train_share, seed)
-        _, metrics = trainer.fit_and_evaluate(examples)
+        trainer = Trainer(out, vectorizer.layout, preparation, train_share, seed, solver)
+        with cached(examples_from(rows.where("reason is null"), vectorizer)) as examples:
+            _, metrics = trainer.fit_and_evaluate(examples)
         dropped = F.lit(n_dropped).cast("bigint").alias("n_dropped")
         others = metrics.drop("n_rows", "n_features").columns
         return out.write("metrics", metrics.select("n_rows", dropped, *others))
@@ -150,7 +146,8 @@ def train_model(
 ) -> DataFrame:
     """Weight, split, fit and evaluate on a stored vector table, and return every coefficient.
 
-    ``vectors`` is the output of the vectorising job, which is run first if it is not given.
+    ``vectors`` is the output of the vectorising job, which is run first if it is not given. Its
+    dense vectors are too large to cache, so each pass of the fit reads the stored table.
     Stores ``class_weights``, ``split``, the model, ``test_scores`` and ``metrics``.
     """
     stored = finished_run(build_feature_vectors, spark, data, vectors)

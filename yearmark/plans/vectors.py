@@ -5,14 +5,17 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
+from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, SCHOOL_MEANS, TEXT_FEATURES
+from yearmark.operators.features import career_features, feature_table
 from yearmark.operators.vectors import Vectorizer
-from yearmark.plans.features import fill_gaps, job_features, set_aside_unusable
+from yearmark.plans.features import set_aside_unusable
 from yearmark.plans.saved import Preparation
 from yearmark.plans.text import DEFAULT_VECTORS, LONG_VECTORS, load_embedder
+from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import new_version
-from yearmark.sources.tables import Data
+from yearmark.sources.tables import Data, read_tables
 
 
 class Prepared(NamedTuple):
@@ -47,9 +50,10 @@ def prepare(
 ) -> Prepared:
     """Build the feature table for a choice of columns; a wrong choice fails before that work."""
     vectorizer = load_vectorizer(spark, data, vector_set, text_columns, numeric_columns, column)
-    job_rows = job_features(spark, data, extra_fields)
-    vectorizer.require_columns(job_rows)
-    table, medians = fill_gaps(job_rows)
+    profiles, school_stats = read_tables(spark, data, "profiles", "school_stats")
+    any_means = dict.fromkeys(SCHOOL_MEANS, F.lit(0.0))
+    vectorizer.require_columns(career_features(profiles, extra_fields).withColumns(any_means))
+    table, medians = feature_table(profiles, school_stats, extra_fields)
     return Prepared(table, vectorizer, Preparation.of(medians, vectorizer, vector_set))
 
 
@@ -72,7 +76,7 @@ def build_feature_vectors(
     with new_version(spark, output) as out:
         out.write_note("layout", {"column": column, "positions": vectorizer.layout.names})
         out.write_note("preparation", asdict(preparation))
-        packed = vectorizer.pack(set_aside_unusable(out, table))
+        packed = vectorizer.pack(set_aside_unusable(out, stage(table)))
         rows = packed.select(*table.columns, vectorizer.layout.values().alias(column))
         return out.write("vectors", rows).select(*JOB_KEY, LABEL, column)
 

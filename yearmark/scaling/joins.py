@@ -2,32 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.scaling.frequent import frequent_values
+from yearmark.scaling.frequent import frequent_by_kind
 from yearmark.scaling.sizing import is_small, task_count
 
 # A key with this share of the rows is spread over all tasks, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 
+# The Bloom filter of ``likely_matches`` has at most this many words of 64 bits: 16 MB with keys.
+FILTER_WORDS = 2**20
+FILTER_BITS_PER_KEY = 3
+
+
+def hot_keys(rows: DataFrame, *hash_lists: Column) -> list[int]:
+    """The hashes of the frequent keys, for several joins in one pass over ``rows``.
+
+    Each of ``hash_lists`` is an array of a row's ``xxhash64`` of the keys of one join. A hash is
+    short, fits any type and covers null as well.
+    """
+    hashes = rows.select(F.posexplode(F.array(*hash_lists)).alias("kind", "hashes"))
+    values = hashes.select("kind", F.explode("hashes").alias("value"))
+    return sorted({row.value for row in frequent_by_kind(values, HOT_KEY_SHARE).collect()})
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, as a left, inner, semi or anti join.
+    """Join ``rows`` to a ``table`` with few rows per key, as a left, inner, semi or anti join.
 
     Spark broadcasts a small table by itself, and few rows cannot overload a task. When both sides
-    are large, the frequent keys of ``rows`` are found first and salted.
+    are large, the frequent keys of ``rows`` are salted. Finding them takes a pass over ``rows``,
+    unless they are given as ``hot``.
     """
     columns = [key] if isinstance(key, str) else list(key)
     if is_small(table) or is_small(rows):
+        hot = ()
+    elif hot is None:
+        hot = hot_keys(rows, F.array(F.xxhash64(*columns)))
+    if not hot:
         return rows.join(table, columns, how)
 
-    # Keys are told by their hash, which is short, fits any type and covers null as well.
-    hashes = rows.select(F.xxhash64(*columns).alias("hash"))
-    hot = [row.hash for row in frequent_values(hashes, "hash", HOT_KEY_SHARE).collect()]
-    is_hot = F.xxhash64(*columns).isin(hot)
+    is_hot = F.xxhash64(*columns).isin(list(hot))
     salts = task_count(rows.sparkSession)
     # The number of the input split parts even exact copies and, unlike rand(), survives a retry.
     row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -39,10 +60,28 @@ def lookup(
     )
 
 
-def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def likely_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is in ``table`` and a few others, found without shuffling ``rows``.
+
+    This spares wide rows the exact join that must follow. The keys are broadcast as a Bloom filter
+    of bounded size; beyond some ten million keys, it lets a growing share of the others through.
+    """
+    key_hash = F.xxhash64(*key)
+    word, bits = F.pmod(key_hash, F.lit(FILTER_WORDS)), F.lit(0)
+    for number in range(FILTER_BITS_PER_KEY):
+        place = F.shiftrightunsigned(key_hash, 58 - 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def overlay(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], hot: Sequence[int]
+) -> DataFrame:
     """The ``changes``, and the ``rows`` of all keys that do not occur among them."""
-    changed_keys = changes.select(*key).distinct()
-    return changes.unionByName(lookup(rows, changed_keys, key, "left_anti")).select(rows.columns)
+    unchanged = lookup(rows, changes.select(*key).distinct(), key, "left_anti", hot)
+    return changes.unionByName(unchanged).select(rows.columns)
 
 
 def latest(rows: DataFrame, key: str, *order: str) -> DataFrame:

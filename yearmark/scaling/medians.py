@@ -4,22 +4,25 @@ Spark's own ``median`` gathers every different value of a group in one task. Her
 counted first, in a single pass, and running totals of the counts then point out the middle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.functions.numbers import or_zero
+from yearmark.scaling.quantiles import quantiles, sketch_and_sum
 from yearmark.scaling.running import with_running_totals
-from yearmark.scaling.sizing import one_task_per_core
 
-# Spark's quantile sketch misplaces a value by at most one part in this many of all values.
-SKETCH_ACCURACY = 10_000
 
+def grouped_medians(
+    rows: DataFrame, group: str, column: str, repeats: Column | int = 1
+) -> DataFrame:
+    """Per non-null ``group``: ``n_values`` and the exact ``median`` of the non-null ``column``.
 
-def grouped_medians(rows: DataFrame, group: str, column: str) -> DataFrame:
-    """Per non-null ``group``: ``n_values`` and the exact ``median`` of the non-null ``column``."""
-    counts = rows.dropna(subset=[group, column]).groupBy(group, column).count()
+    Each row counts ``repeats`` times, which must be at least once.
+    """
+    values = rows.dropna(subset=[group, column])
+    counts = values.groupBy(group, column).agg(F.sum(F.lit(repeats)).alias("count"))
     before, through = F.col("values_before"), F.col("values_before") + F.col("count")
     return (
         with_running_totals(counts, [group], column, values="count")
@@ -29,35 +32,36 @@ def grouped_medians(rows: DataFrame, group: str, column: str) -> DataFrame:
     )
 
 
-def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, even one without values: its name as ``feature``, ``n_values``, ``median``."""
-    values = _as_doubles(rows, columns).unpivot([], list(columns), "feature", "value")
+def as_values(rows: DataFrame, columns: Sequence[str], repeats: Column | int = 1) -> DataFrame:
+    """One row per row and column: its name as ``feature``, its ``value``, and the ``repeats``."""
+    doubles = [F.col(name).cast("double") for name in columns]
+    counted = rows.select(F.lit(repeats).cast("bigint").alias("repeats"), *doubles)
+    return counted.unpivot("repeats", list(columns), "feature", "value")
 
-    def pick(name: str) -> tuple[Column, Column]:
-        found = F.max(F.when(F.col("feature") == name, F.struct("n_values", "median")))
-        return or_zero(found.n_values), found.median
 
-    return _per_column(grouped_medians(values, "feature", "value"), columns, pick)
+def medians_of_values(values: DataFrame, features: Sequence[str]) -> DataFrame:
+    """From ``as_values``, per ``feature``, even one without values: ``n_values`` and ``median``."""
+    return _listed(grouped_medians(values, "feature", "value", F.col("repeats")), features)
 
 
-def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Like ``exact_medians``, shuffling only sketches: a value within 0.01% of the middle rank."""
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, even one without values: its name as ``feature``, ``n_values``, ``median``."""
+    return medians_of_values(as_values(rows, columns), columns)
 
-    def sketch(name: str) -> tuple[Column, Column]:
-        return F.count(name), F.percentile_approx(name, 0.5, SKETCH_ACCURACY)
 
-    return _per_column(one_task_per_core(_as_doubles(rows, columns)), columns, sketch)
+def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``exact_medians``, shuffling only sketches: a value within 0.01% of the middle rank."""
+    values = as_values(rows, columns).dropna(subset="value")
+    sketches = sketch_and_sum(values, ["feature"], {"sketch": "value"}, {"n_values": "repeats"})
+    return _listed(sketches.withColumn("median", quantiles("sketch", F.lit(0.5))), columns)
 
 
-def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select([F.col(name).cast("double") for name in columns])
+def _listed(medians: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row for each of the features, in their order."""
 
+    def entry(name: str) -> Column:
+        found = F.max(F.when(F.col("feature") == name, F.struct("n_values", "median")))
+        n_values, median = or_zero(found.n_values).alias("n_values"), found.median.alias("median")
+        return F.struct(F.lit(name).alias("feature"), n_values, median)
 
-def _per_column(
-    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], tuple[Column, Column]]
-) -> DataFrame:
-    entries = [
-        F.struct(F.lit(name).alias("feature"), n_values.alias("n_values"), median.alias("median"))
-        for name, (n_values, median) in zip(columns, map(aggregates, columns))
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return medians.agg(F.array(*map(entry, features)).alias("entries")).select(F.inline("entries"))

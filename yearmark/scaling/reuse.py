@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.folders import scratch_folder
 
@@ -17,13 +17,22 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(FREE_SHUFFLES_SETTING)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on inside the block. If it is on already, it is someone else's to end."""
+    if spark.conf.get(FREE_SHUFFLES_SETTING) == "true":
+        yield
+        return
     spark.conf.set(FREE_SHUFFLES_SETTING, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(FREE_SHUFFLES_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        spark.conf.set(FREE_SHUFFLES_SETTING, "false")
 
 
 @contextmanager

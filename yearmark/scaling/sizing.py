@@ -46,11 +46,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Let each core read many splits, so that the sketches to merge do not grow with the data."""
-    return rows.coalesce(task_count(rows.sparkSession))
-
-
 def merge_group(spark: SparkSession) -> Column:
     """A key that deals input splits into a few groups, so no task merges the sketches of all."""
     return (F.spark_partition_id() % math.isqrt(task_count(spark))).alias("merge_group")

@@ -51,27 +51,36 @@ class Version:
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def update(
-        self, name: str, previous: "Version | None", changes: DataFrame, key: Sequence[str]
+        self,
+        name: str,
+        previous: "Version | None",
+        changes: DataFrame,
+        key: Sequence[str],
+        hot: Sequence[int] = (),
     ) -> DataFrame:
-        """Store the table of ``previous``, with ``changes`` in place of all rows of their keys."""
+        """Store the table of ``previous``, with ``changes`` in place of all rows of their keys.
+
+        If a key can have very many rows, give its ``hot_keys``; they are noted for later reads.
+        """
         if previous is None:
             return self.write(name, changes)
         base = previous._base_of(name)
         if base != previous:
-            changes = overlay(previous.read(f"{name}_changes"), changes, key)
+            changes = overlay(previous.read(f"{name}_changes"), changes, key, hot)
         whole, piled_up = base.read(name), self.write(f"{name}_changes", changes)
-        updated = overlay(whole, piled_up, key)
+        updated = overlay(whole, piled_up, key, hot)
         if estimated_bytes(piled_up) > REWRITE_SHARE * estimated_bytes(whole):
             return self.write(name, updated)
-        self.write_note(f"{name}_changes", {"base": posixpath.basename(base.folder), "key": key})
+        note = {"base": posixpath.basename(base.folder), "key": key, "hot": hot}
+        self.write_note(f"{name}_changes", note)
         return updated
 
     def read(self, name: str) -> DataFrame:
         """A stored table, whether it was stored whole or as changes."""
         if not self.holds_changes_to(name):
             return self.spark.read.parquet(self._existing(name))
-        key = self.read_note(f"{name}_changes")["key"]
-        return overlay(self._base_of(name).read(name), self.read(f"{name}_changes"), key)
+        note, changes = self.read_note(f"{name}_changes"), self.read(f"{name}_changes")
+        return overlay(self._base_of(name).read(name), changes, note["key"], note.get("hot", ()))
 
     def holds_changes_to(self, name: str) -> bool:
         """Whether most rows of the table ``name`` lie in an earlier version."""
