@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, at, fact_page, load, records, run_sql, write_tables
-from yearmark.columns import FIGURES
+from yearmark.columns import FIGURES, SCHOOL_CSV_HEADER
 from yearmark.functions.figures import money, percentage
 from yearmark.operators.pages import LABELS
 from yearmark.plans import collection
@@ -220,3 +220,45 @@ def test_merging_never_erases_a_known_figure(spark, data, tmp_path):
     assert_same_rows(collection.merge_school_stats(spark, data, str(tmp_path)), expected)
     again = collection.merge_school_stats(spark, data, str(tmp_path))
     assert_same_rows(again.drop("action"), [row[:-1] for row in expected])
+
+
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
+def test_an_older_page_never_replaces_a_newer_figure(spark, tmp_path, order):
+    pages = [(1, "A", at(1), fact_page("$1K", "10%", None)), (2, "A", at(6), fact_page(None, "90%", None))]
+    for number, page in enumerate(pages[n] for n in order):
+        tables = {"school_stats": [("A", 5.0, 0.5, 0.5)], "school_pages": [page]}
+        delivery = write_tables(tmp_path / str(number), **tables)
+        merged = collection.merge_school_stats(spark, delivery, f"{tmp_path}/out")
+    assert_same_rows(merged, [("A", 1_000.0, 0.9, 0.5, "updated")])
+    assert open_output(spark, f"{tmp_path}/out").folder.endswith("v000003")
+
+
+def test_collecting_into_csv_appends_only_what_the_folder_lacks(spark, data, tmp_path):
+    expected = [
+        (name or None, *(x if x is not None and math.isfinite(x) else None for x in figures))
+        for name, *figures in (row.values() for row in load(data, "school_stats"))
+    ]
+    listed = {row["title"] for row in load(data, "school_worklist")} - {""}
+    early = [page for page in pages_of(data) if page["fetched_at"] < at(7)]
+    for seen in (early, pages_of(data)):
+        due = listed - {row[0] for row in expected}
+        newest = {page["title"]: page["html"] for page in seen if page["title"] in due}
+        expected += [(title, *plain_figures(html)) for title, html in newest.items()]
+    assert_same_rows(collection.collect_school_csv(spark, data, str(tmp_path)), expected)
+
+
+def test_collecting_into_csv_resumes_and_repeats_harmlessly(spark, tmp_path):
+    stored = [("A", 1.0, None, 0.5), ("A", 1.0, None, 0.5), ("B", None, None, None)]
+    pages = [(1, "C", at(1), fact_page("$1K")), (2, "C", at(9), fact_page()), (3, "D", at(9), "")]
+    worklist = list(enumerate("ABCDE"))
+    data = write_tables(tmp_path, school_stats=stored, school_pages=pages, school_worklist=worklist)
+    folder = tmp_path / "out" / "school_stats.csv"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_bytes(",".join(SCHOOL_CSV_HEADER).encode() + b"\nA,1.0,,0.5\r\n")
+
+    files = []
+    for _ in range(2):
+        table = collection.collect_school_csv(spark, data, f"{tmp_path}/out")
+        assert_same_rows(table, [*stored, ("C", 1_000.0, 0.8, 0.5), ("D", None, None, None)])
+        files.append({file: file.read_bytes() for file in folder.glob("part-*")})
+    assert files[0] == files[1]

@@ -9,23 +9,38 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.tables import assert_same_rows, run_sql
 from yearmark.columns import JOB_KEY, LABEL
 from yearmark.operators import candidates
+from yearmark.operators.careers import flat_jobs, job_history_from_flat
 from yearmark.operators.embeddings import TextEmbedder
-from yearmark.operators.features import job_features
+from yearmark.operators.features import feature_table
 from yearmark.operators.vectors import Vectorizer
-from yearmark.plans import careers, collection, features, profiling, retention, schools, text
+from yearmark.plans import (
+    careers,
+    collection,
+    evaluation,
+    features,
+    incremental,
+    profiling,
+    retention,
+    schools,
+    text,
+)
 from yearmark.plans.features_sql import FEATURE_TABLE
 from yearmark.plans.vectors_sql import FEATURE_VECTORS
-from yearmark.scaling.joins import lookup
+from yearmark.scaling.joins import likely_matches, lookup
 from yearmark.scaling.medians import exact_medians, grouped_medians
+from yearmark.scaling.reuse import stage
 from yearmark.scaling.running import with_running_totals
 from yearmark.scaling.sizing import use_all_cores
 from yearmark.sources.tables import read_table, read_word_vectors
+from yearmark.streaming.pages import stream_school_facts
+from yearmark.streaming.profiles import stream_job_features
 
 
 def plan_of(rows):
@@ -39,6 +54,30 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_columns(plans):
+    inputs = " ".join(re.findall(r"\) Exchange\nInput .*", "\n".join(plans)))
+    return set(re.findall(r"(\w+)#", inputs))
+
+
+@pytest.fixture
+def plans(spark, as_if_large, monkeypatch):
+    """A list that gets the plan of every table that is written or collected during the test."""
+    seen, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def noting_write(writer, *arguments, **options):
+        seen.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    def noting_collect(rows):
+        seen.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    monkeypatch.setattr(frame_type, "collect", noting_collect)
+    return seen
+
+
 @pytest.fixture
 def lopsided(spark, as_if_large, settings):
     """Rows of which a third have the key 0 and a third have none."""
@@ -104,8 +143,7 @@ def test_tasks_that_fail_half_way_lose_and_double_nothing(spark, awkward_data, a
 
     people = read_table(spark, awkward_data, "profiles")
     flaky = people.mapInArrow(fail_on_first_attempt, people.schema)
-    job_rows = job_features(flaky, read_table(spark, awkward_data, "school_stats"))
-    table, _ = features.fill_gaps(job_rows)
+    table, _ = feature_table(flaky, read_table(spark, awkward_data, "school_stats"))
     assert_same_rows(table, run_sql(awkward_data, FEATURE_TABLE))
 
 
@@ -159,9 +197,8 @@ def test_careers_are_unnested_without_a_shuffle(spark, tiny_data, as_if_large, j
     ],
 )
 def test_free_text_is_not_read_and_rows_stay_in_the_jvm(spark, tiny_data, request, job, large):
-    if large:
-        request.getfixturevalue("as_if_large")
-    plan = plan_of(job(spark, tiny_data))
+    earlier = request.getfixturevalue("plans") if large else []
+    plan = plan_of(job(spark, tiny_data)) + "".join(earlier)
     read = " ".join(re.findall("ReadSchema: .*", plan))
     assert "experience" in read and not re.search("description|degree|about", read)
     assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan)
@@ -180,6 +217,58 @@ def test_html_is_not_shuffled(spark, tiny_data, as_if_large):
     assert len(shuffled) == 1 and "html" not in shuffled[0]
 
 
+@pytest.mark.parametrize(
+    ("job", "long_text"),
+    [
+        (collection.collect_school_facts, "html"),
+        (collection.merge_school_stats, "html"),
+        (stream_school_facts, "html"),
+        (text.about_vectors, "about"),
+    ],
+)
+def test_long_text_is_read_once_and_never_shuffled(spark, tiny_data, plans, job, long_text):
+    job(spark, tiny_data).collect()
+    assert shuffled_columns(plans) and long_text not in shuffled_columns(plans)
+    (reading,) = [plan for plan in plans if f"{long_text}#" in plan]
+    assert "max_by" not in reading
+
+
+def test_the_feature_job_scans_profiles_once_and_makes_job_rows_once(spark, tiny_data, plans):
+    features.build_feature_table(spark, tiny_data)
+    assert len(re.findall("ReadSchema: .*education:array", "".join(plans))) == 1
+    assert sum("approx_top_k" in plan for plan in plans) == 1
+    assert sum(bool(re.search(r"posexplode\(arrays_zip\(.*title", plan)) for plan in plans) == 1
+
+
+def test_each_load_looks_for_hot_keys_once(spark, tiny_data, plans):
+    incremental.backfill_job_features(spark, tiny_data)
+    assert sum("approx_top_k" in plan for plan in plans) == 2
+
+
+@pytest.mark.parametrize(
+    "job", [features.approximate_feature_medians, profiling.frequent_titles, evaluation.monthly_auc]
+)
+def test_sketches_leave_every_split_its_own_task(spark, tiny_data, plans, job):
+    job(spark, tiny_data).collect()
+    assert "Coalesce" not in "".join(plans)
+
+
+def test_ordinary_flat_careers_take_one_window(spark, tiny_data, as_if_large):
+    flat = stage(flat_jobs(read_table(spark, tiny_data, "profiles")))
+    plan = plan_of(job_history_from_flat(flat))
+    assert plan.count(") Exchange") == plan.count(") Window") == 1
+
+
+def test_features_and_quarantine_come_from_one_stream(spark, awkward_data, tmp_path):
+    stream_job_features(spark, awkward_data, str(tmp_path))
+    assert [path.name for path in tmp_path.glob("checkpoints/*")] == ["job_features"]
+
+
+def test_likely_matches_hold_all_matches_and_little_else(spark, as_if_large):
+    found = likely_matches(spark.range(500_000), spark.range(0, 500_000, 5), ["id"])
+    assert found.where("id % 5 = 0").count() == 100_000 and found.count() < 100_100
+
+
 def test_the_shortlist_is_cut_before_its_shuffle(spark):
     scores = spark.range(99).selectExpr(
         "id as candidate_id",

@@ -3,15 +3,21 @@
 School names are compared exactly as typed, because that is how profiles find their figures.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.columns import FIGURES
 from yearmark.functions.text import has_text
 from yearmark.operators.pages import read_figures
 from yearmark.operators.schools import mentions, one_row_per_school
-from yearmark.scaling.joins import latest, lookup
+from yearmark.scaling.joins import latest, likely_matches, lookup
+from yearmark.scaling.reuse import stage
 from yearmark.scaling.running import with_running_totals
+from yearmark.scaling.sizing import is_small
+
+# For each figure, the column that tells which page it was read from; null if from none.
+ORIGINS = {figure: f"{figure}_page" for figure in FIGURES}
+ORIGIN_TYPE = "struct<fetched_at timestamp, page_id bigint>"
 
 
 def _stored_titles(school_stats: DataFrame) -> DataFrame:
@@ -48,11 +54,20 @@ def pending(worklist: DataFrame, school_stats: DataFrame, pages: DataFrame) -> D
 
 
 def due_figures(worklist: DataFrame, school_stats: DataFrame, pages: DataFrame) -> DataFrame:
-    """A new row for each unfinished school that has a page. Only its latest page is parsed."""
+    """A new row for each unfinished school that has a page, from its latest page.
+
+    That page is chosen from the narrow columns and parsed where it lies, so no HTML is shuffled.
+    """
     due = unfinished(worklist, school_stats).select("title")
-    # Both steps go by title, so the pages are shuffled once. Spark applies a short list first.
-    newest = latest(pages, "title", "fetched_at", "page_id").join(due, "title", "left_semi")
-    return read_figures(newest).select(F.col("title").alias("university"), *FIGURES)
+    newest = latest(pages.drop("html"), "title", "fetched_at", "page_id")
+    chosen = newest.join(due, "title", "left_semi").select("page_id")
+    chosen = chosen if is_small(pages) else stage(chosen)
+    return (
+        read_figures(likely_matches(pages, chosen, ["page_id"]))
+        .dropDuplicates(["page_id"])
+        .join(chosen, "page_id")
+        .select(F.col("title").alias("university"), *FIGURES)
+    )
 
 
 def resume_by_count(worklist: DataFrame, school_stats: DataFrame) -> DataFrame:
@@ -72,22 +87,41 @@ def resume_by_count(worklist: DataFrame, school_stats: DataFrame) -> DataFrame:
     )
 
 
-def merge_page_figures(school_stats: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per school. Each figure is the latest that any page shows, else the stored one."""
-    recency = F.struct("fetched_at", "page_id")
-    newest = [
-        F.max_by(figure, F.when(F.col(figure).isNotNull(), recency)).alias(f"new_{figure}")
-        for figure in FIGURES
-    ]
+def before_any_page(school_stats: DataFrame) -> DataFrame:
+    """The table that pages are merged into: one row per school, with no figure from a page."""
+    origins = dict.fromkeys(ORIGINS.values(), F.lit(None).cast(ORIGIN_TYPE))
+    return one_row_per_school(school_stats).withColumns({"action": F.lit("kept"), **origins})
+
+
+def page_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows of that table which ``pages`` add or change.
+
+    A figure is replaced only by one from a later page than it came from, so deliveries may arrive
+    in any order and any number of times.
+    """
+
+    def shown(figure: str) -> Column:
+        page = F.struct("fetched_at", "page_id").alias("page")
+        return F.when(F.isnotnull(figure), F.struct(page, F.col(figure).alias("value")))
+
+    def is_newer(figure: str) -> Column:
+        new, old = F.col(f"new_{figure}.page"), F.col(ORIGINS[figure])
+        return F.coalesce(new > old, new.isNotNull())
+
+    def merged(figure: str, part: str, column: str) -> Column:
+        new = F.col(f"new_{figure}")[part]
+        return F.when(is_newer(figure), new).otherwise(F.col(column)).alias(column)
+
+    newest = [F.max(shown(figure)).alias(f"new_{figure}") for figure in FIGURES]
     fetched = read_figures(pages).groupBy(F.col("title").alias("university")).agg(*newest)
-    stored = one_row_per_school(school_stats).withColumn("stored", F.lit(True))
-    action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.coalesce(*[f"new_{figure}" for figure in FIGURES]).isNotNull(), "updated")
-        .otherwise("kept")
-    )
-    return stored.join(fetched, "university", "full").select(
-        "university",
-        *[F.coalesce(f"new_{figure}", figure).alias(figure) for figure in FIGURES],
-        action.alias("action"),
+    action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted")
+    return (
+        fetched.join(stored, "university", "left")
+        .where(F.isnull("action") | F.greatest(*map(is_newer, FIGURES)))
+        .select(
+            "university",
+            *(merged(figure, "value", figure) for figure in FIGURES),
+            action.alias("action"),
+            *(merged(figure, "page", origin) for figure, origin in ORIGINS.items()),
+        )
     )

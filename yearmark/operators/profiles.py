@@ -43,8 +43,8 @@ def valid_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.where(is_valid())
 
 
-def without_free_text(profiles: DataFrame) -> DataFrame:
-    """Only the fields that job features need, for steps through which Spark cannot prune them."""
+def without_free_text(profiles: DataFrame, *more: Column) -> DataFrame:
+    """The fields that job features need and ``more``, for steps that Spark cannot prune through."""
 
     def keep(column: str, *fields: str) -> Column:
         return F.arrays_zip(*[F.col(f"{column}.{name}").alias(name) for name in fields])
@@ -54,6 +54,7 @@ def without_free_text(profiles: DataFrame) -> DataFrame:
         keep("experience", "title", "subtitle", "duration", "duration_short").alias("experience"),
         keep("education", "title").alias("education"),
         "recommendations_count",
+        *more,
     )
 
 

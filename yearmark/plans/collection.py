@@ -1,16 +1,20 @@
 """Jobs that collect school figures from stored pages and keep the school table current."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.folders import exists, scratch_folder
 from yearmark.operators import collection, pages, schools
 from yearmark.scaling.reuse import stage
-from yearmark.sources.csv_files import append_csv
+from yearmark.sources import csv_files
 from yearmark.sources.outputs import new_version
 from yearmark.sources.stored import KeyedTable, read_appended
 from yearmark.sources.tables import Data, read_table, read_tables
 
+FIRST_ROUND_END = datetime(2024, 7, 1, tzinfo=UTC)
+
 
 def page_fact_texts(spark: SparkSession, data: Data) -> DataFrame:
     """The text next to each of the three figure labels in each stored page."""
@@ -32,7 +36,7 @@ def build_worklist(spark: SparkSession, data: Data, output: str | None = None) -
     tables = read_tables(spark, data, "profiles", "school_worklist")
     wanted = stage(collection.wanted_schools(*tables))
     with new_version(spark, output) as out:
-        append_csv(wanted, out.path("school_worklist.csv"))
+        csv_files.append_csv(wanted, out.path("school_worklist.csv"))
     return wanted
 
 
@@ -70,21 +74,51 @@ def collect_school_facts(spark: SparkSession, data: Data, output: str | None = N
     return append(collection.due_figures(worklist, stored, school_pages), collected=True)
 
 
+def collect_school_csv(
+    spark: SparkSession, data: Data, output: str | None = None, cut_off: datetime = FIRST_ROUND_END
+) -> DataFrame:
+    """Collect into the folder ``school_stats.csv``, appending only the schools that it lacks.
+
+    The folder starts with the input's school figures. One round takes the pages fetched before the
+    cut-off and a second takes all. Each asks the folder itself what is done, so a stored row never
+    changes, and a run can stop anywhere and be started again.
+    """
+    path = f"{output or scratch_folder(spark)}/school_stats.csv"
+    worklist, given, school_pages = read_tables(
+        spark, data, "school_worklist", "school_stats", "school_pages"
+    )
+
+    def append(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        new_rows = stage(rows)
+        if stored is not None and new_rows.isEmpty():
+            return stored
+        csv_files.append_school_stats(new_rows, path)
+        return csv_files.read_school_stats(spark, path)
+
+    start, stored = csv_files.as_exported(given), csv_files.read_exported(spark, path)
+    stored = append(start if stored is None else start.exceptAll(stored), stored)
+    # CSV cannot tell an empty name from none, so that one could never count as done.
+    named = worklist.where(F.col("title") != "")
+    for seen in (school_pages.where(F.col("fetched_at") < cut_off), school_pages):
+        stored = append(collection.due_figures(named, stored, seen), stored)
+    return stored
+
+
 def refresh_school_means(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Collect missing school figures, then update the stored means of just the people affected.
 
     The means of all people are kept under ``means``. Returns the affected people's old and new.
     """
     output = output or scratch_folder(spark)
-    profiles = read_table(spark, data, "profiles")
+    listed = schools.mentions(read_table(spark, data, "profiles"))
     after = collect_school_facts(spark, data, output)
     before, appended = after.where("not appended"), after.where("appended")
 
-    key = ["id", "n_new_schools"]
-    affected = stage(schools.mentions_of_alumni(profiles, appended))
-    old, new = (schools.means_by(affected, figures, key) for figures in (before, after))
+    key, hot = ["id", "n_new_schools"], schools.hot_people_and_schools(listed)
+    affected = stage(schools.mentions_of_alumni(listed, appended, hot))
+    old, new = (schools.means_by(affected, figures, key, hot) for figures in (before, after))
     means = KeyedTable(spark, f"{output}/means", "school_means", ["id"])
-    stored = means.read_or_start(schools.school_means(profiles, before))
+    stored = means.read_or_start(schools.means_by(listed, before, ["id"], hot))
     # Each new school adds matches, so an equal count means that an earlier run did this person.
     means.upsert(new.drop("n_new_schools").join(stored, ["id", "n_matches"], "left_anti"))
     return schools.compare_means(old, new, key)
@@ -93,8 +127,12 @@ def refresh_school_means(spark: SparkSession, data: Data, output: str | None = N
 def merge_school_stats(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge the pages' figures into a stored ``school_stats`` with one row per school.
 
-    A page that lacks a figure never erases a known one.
+    The table starts from the input's school figures. ``school_pages`` need only hold the new
+    delivery: each figure is stored with the time of its page, so an older page never replaces it,
+    and neither does a page that lacks it. Only the schools that change are written.
     """
     given, school_pages = read_tables(spark, data, "school_stats", "school_pages")
     table = KeyedTable(spark, output or scratch_folder(spark), "school_stats", ["university"])
-    return table.replace(collection.merge_page_figures(table.read_or_start(given), school_pages))
+    stored = table.read_or_start(collection.before_any_page(given))
+    merged = table.upsert(collection.page_changes(stored, school_pages))
+    return merged.drop(*collection.ORIGINS.values())

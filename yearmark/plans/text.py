@@ -49,12 +49,9 @@ def text_vectors(spark: SparkSession, data: Data, vector_set: str = DEFAULT_VECT
 
 def about_vectors(spark: SparkSession, data: Data, vector_set: str = DEFAULT_VECTORS) -> DataFrame:
     """One vector per crawl for the whole self-description, from the words that have a vector."""
-    crawls = (
-        read_table(spark, data, "profiles")
-        .where(F.col("about").isNotNull())
-        .select(*CRAWL_KEY, "about")
-        .distinct()
-    )
+    crawls = read_table(spark, data, "profiles").select(*CRAWL_KEY, "about").dropna(subset="about")
     embedder = load_embedder(spark, data, vector_set)
     pooled = embedder.embed(use_all_cores(crawls), "about", "pooled", skip_unknown=True)
-    return pooled.select(*CRAWL_KEY, "pooled.*").withColumnRenamed("vector", "about_vector")
+    # Copies go after pooling, so that no long text is shuffled.
+    different = pooled.select(*CRAWL_KEY, "pooled.*").dropDuplicates(list(CRAWL_KEY))
+    return different.withColumnRenamed("vector", "about_vector")

@@ -7,7 +7,7 @@ from yearmark.operators import candidates
 from yearmark.plans.scoring import load_scorer
 from yearmark.sources.outputs import latest_version, new_version
 from yearmark.sources.tables import Data, read_stream, read_table
-from yearmark.streaming.sinks import append_each_once
+from yearmark.streaming.sinks import Sink, append_each_once
 
 
 def stream_candidate_scores(
@@ -39,6 +39,6 @@ def stream_candidate_scores(
         prepared = candidates.prepare(new_applications, school_stats, saved.preparation.medians)
         return candidates.score(prepared, vectorizer, saved.regression)
 
-    key = ["candidate_id"]
-    scores = append_each_once(applications, output, "scores", key, "received_at", score)
+    sinks = [Sink("scores", process=score)]
+    scores = append_each_once(applications, output, ["candidate_id"], "received_at", sinks)
     return scores.drop("company_id", "reason")

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from yearmark.folders import scratch_folder
 from yearmark.operators.pages import read_figures
 from yearmark.sources.tables import Data, read_stream
-from yearmark.streaming.sinks import append_each_once
+from yearmark.streaming.sinks import Sink, append_each_once
 
 
 def stream_school_facts(
     spark: SparkSession, data: Data, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append the figures of each new page to ``page_facts``; a copy is not even parsed."""
+    """Append the figures of each new page to ``page_facts``; copies go after parsing."""
     pages = read_stream(spark, data, "school_pages", files_per_batch)
     output = output or scratch_folder(spark)
-    return append_each_once(pages, output, "page_facts", ["page_id"], "fetched_at", read_figures)
+    sinks = [Sink("page_facts")]
+    return append_each_once(pages, output, ["page_id"], "fetched_at", sinks, narrow=read_figures)

@@ -10,7 +10,7 @@ from yearmark.operators.features import crawl_features
 from yearmark.operators.profiling import label_counts
 from yearmark.sources.stored import KeyedTable, no_rows
 from yearmark.sources.tables import Data, read_stream, read_table
-from yearmark.streaming.sinks import append_each_once, catch_up
+from yearmark.streaming.sinks import Sink, append_each_once, catch_up
 
 
 def stream_job_features(
@@ -24,17 +24,21 @@ def stream_job_features(
     school_stats = read_table(spark, data, "school_stats")
     crawls = read_stream(spark, data, "profiles", files_per_batch)
 
-    checked = crawls.withColumn("status", profiles.status())
-    invalid = checked.where(F.col("status") != profiles.VALID)
-    append_each_once(invalid, output, "quarantine", CRAWL_KEY, "crawled_at")
-    return append_each_once(
-        profiles.without_free_text(profiles.valid_profiles(crawls)),
-        output,
-        "job_features",
-        CRAWL_KEY,
-        "crawled_at",
-        lambda new_crawls: crawl_features(new_crawls, school_stats),
-    )
+    def valid(batch: DataFrame) -> DataFrame:
+        return batch.where(F.isnull("rejected")).drop("rejected")
+
+    def invalid(batch: DataFrame) -> DataFrame:
+        return batch.where(F.isnotnull("rejected")).select("rejected.*")
+
+    sinks = [
+        Sink("job_features", valid, lambda new_crawls: crawl_features(new_crawls, school_stats)),
+        Sink("quarantine", invalid),
+    ]
+    # Only the few crawls that go to quarantine are kept whole.
+    status = profiles.status().alias("status")
+    rejected = F.when(status != profiles.VALID, F.struct("*", status)).alias("rejected")
+    slim = profiles.without_free_text(crawls, rejected)
+    return append_each_once(slim, output, CRAWL_KEY, "crawled_at", sinks)
 
 
 def stream_title_retention(

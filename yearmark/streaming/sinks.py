@@ -1,11 +1,15 @@
 """Running a file stream until it has caught up, and storing each key of it once."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from yearmark.scaling.reuse import cached
 from yearmark.sources.stored import Ledger, no_rows
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def catch_up(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], mode: str = "append"
@@ -19,24 +23,44 @@ def catch_up(
     writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class Sink(NamedTuple):
+    """The table ``name``, which takes what ``process`` makes of the rows that ``select`` picks.
+
+    ``process`` sees no copies. It must keep the key and the time, and give every key a row.
+    """
+
+    name: str
+    select: Step = _unchanged
+    process: Step = _unchanged
+
+
 def append_each_once(
     stream: DataFrame,
     output: str,
-    name: str,
     key: Sequence[str],
     time: str,
-    process: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sinks: Sequence[Sink],
+    narrow: Step = _unchanged,
 ) -> DataFrame:
-    """Pass each key of a stream through ``process`` once, into the table ``name``; return it.
+    """Store each key of a stream once in each sink that selects it; return the first's table.
 
-    ``process`` sees no copies. It must keep ``key`` and ``time`` and give every key a row.
+    Every batch is read once, cut down by ``narrow`` where it lies, and kept for all the sinks.
     """
     spark = stream.sparkSession
-    schema = process(no_rows(spark, stream.schema)).schema
-    ledger = Ledger(spark, f"{output}/{name}", schema, key, time)
-    catch_up(
-        stream,
-        f"{output}/checkpoints/{name}",
-        lambda batch: ledger.append(process(ledger.unseen(batch))),
-    )
-    return ledger.read()
+    empty = narrow(no_rows(spark, stream.schema))
+    ledgers = [
+        Ledger(spark, f"{output}/{sink.name}", sink.process(sink.select(empty)).schema, key, time)
+        for sink in sinks
+    ]
+
+    def store(batch: DataFrame) -> None:
+        with cached(narrow(batch)) as rows:
+            for sink, ledger in zip(sinks, ledgers):
+                ledger.append(sink.process(ledger.unseen(sink.select(rows))))
+
+    catch_up(stream, f"{output}/checkpoints/{sinks[0].name}", store)
+    return ledgers[0].read()
