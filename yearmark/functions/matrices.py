@@ -5,8 +5,8 @@ import pyarrow as pa
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
-    """One matrix row per list."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    """One matrix row per list. A null value becomes NaN."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

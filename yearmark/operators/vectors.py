@@ -15,6 +15,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
@@ -71,10 +79,11 @@ def packed_array(values: Column | str) -> Column:
     return F.struct(values).alias(PACKED)
 
 
-class Vectorizer(Transformer):
+class Vectorizer(Transformer, MLReadable, MLWritable):
     """Adds one ML vector per row. It has nothing to learn, and can be a ``Pipeline`` stage.
 
-    Either list of columns may be empty; without text columns no ``embedder`` is needed.
+    Either list of columns may be empty; without text columns no ``embedder`` is needed. It is
+    saved with its dictionaries, so a loaded pipeline needs nothing else.
     """
 
     def __init__(
@@ -138,6 +147,39 @@ class Vectorizer(Transformer):
         vector = array_to_vector(self.layout.values()).alias(self.output, metadata=metadata)
         return self.pack(dataset).select(*dataset.columns, vector)
 
+    def write(self) -> MLWriter:
+        """What ``save`` and pipelines store this stage with."""
+        return _VectorizerWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """What ``load`` and pipelines read this stage with."""
+        return _VectorizerReader()
+
+
+DICTIONARIES = ("lemma_forms", "word_vectors")
+
+
+class _VectorizerWriter(MLWriter):
+    def __init__(self, stage: Vectorizer):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        stage = self.stage
+        choices = {name: getattr(stage, name) for name in ("text_columns", "numeric_columns", "output")}
+        DefaultParamsWriter.saveMetadata(stage, path, self.sparkSession, {"choices": choices})
+        for name in DICTIONARIES if stage.text_columns else ():
+            getattr(stage.embedder, name).write.parquet(f"{path}/{name}")
+
+
+class _VectorizerReader(MLReader):
+    def load(self, path: str) -> Vectorizer:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        tables = (self.sparkSession.read.parquet(f"{path}/{name}") for name in DICTIONARIES)
+        embedder = TextEmbedder(*tables) if metadata["choices"]["text_columns"] else None
+        return Vectorizer(embedder, **metadata["choices"])._resetUid(metadata["uid"])
+
 
 def _number(column: str) -> Column:
     """The column as a double. A null stops the job, since a vector cannot hold it."""
