@@ -20,6 +20,8 @@ from yearmark.plans import (
     features_sql,
     incremental,
     incremental_sql,
+    monitoring,
+    monitoring_sql,
     profiles,
     profiles_sql,
     profiling,
@@ -75,6 +77,7 @@ STATEMENTS = {
     vectors.build_title_vectors: vectors_sql.TITLE_VECTORS,
     splits.weight_classes: splits_sql.CLASS_WEIGHTS,
     candidates.prepare_candidates: candidates_sql.CANDIDATE_FEATURES,
+    monitoring.candidate_drift: monitoring_sql.CANDIDATE_DRIFT,
     evaluation.binary_metrics: evaluation_sql.BINARY_METRICS,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearmark.columns import NUMERIC_FEATURES, TEXT_FEATURES
-from yearmark.functions.durations import sum_months
+from yearmark.columns import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
+from yearmark.functions.dates import utc_day
+from yearmark.functions.durations import start_year, sum_months
 from yearmark.functions.numbers import or_zero
 from yearmark.model.regression import Regression
-from yearmark.operators import features, schools
-from yearmark.operators.careers import job_lengths
+from yearmark.operators import careers, features, schools
 from yearmark.operators.profiles import job_count, school_count
 from yearmark.operators.vectors import Vectorizer
+from yearmark.scaling.reuse import stage
 
 APPLICATION = ("candidate_id", "received_at", "company_id")
 SHORTLIST_PLACES = 5
 
+# Whether a job lasted a year is known if it began this many calendar years before its crawl.
+YEARS_TO_OUTCOME = 2
+
 
 def prepare(candidates: DataFrame, school_stats: DataFrame, medians: features.Medians) -> DataFrame:
     """One row of features per application, with ``scorable`` and, if it is not, the ``reason``.
@@ -30,7 +34,7 @@ def prepare(candidates: DataFrame, school_stats: DataFrame, medians: features.Me
         or_zero(job_count()).alias("num_past_experience"),
         or_zero(school_count()).alias("num_education"),
         or_zero("recommendations_count").alias("recommendations_count"),
-        F.try_divide(sum_months(job_lengths()), job_count()).alias("avg_past_months"),
+        F.try_divide(sum_months(careers.job_lengths()), job_count()).alias("avg_past_months"),
     )
     rows = histories.dropDuplicates(key).join(means, key, "left")
     return (
@@ -41,6 +45,37 @@ def prepare(candidates: DataFrame, school_stats: DataFrame, medians: features.Me
     )
 
 
+def past_applications(
+    profiles: DataFrame, school_stats: DataFrame, medians: features.Medians
+) -> DataFrame:
+    """Each current career's jobs with a known outcome, as the scorable applications they once were.
+
+    A job's history is only what is listed after it, so what the employer could have known.
+    """
+    people = stage(
+        careers.current_careers(
+            profiles,
+            F.col("education.title").alias("schools"),
+            or_zero("recommendations_count").alias("recommendations_count"),
+            *careers.job_fields(*TEXT_FEATURES),
+            F.transform("experience.duration", start_year).alias("start_year"),
+            careers.job_labels(),
+            careers.job_lengths(),
+        )
+    )
+    listed = people.select("id", F.explode("schools").alias("university"))
+    educated = people.join(schools.means_by(listed, school_stats, ["id"]), "id")
+    rows = (
+        careers.with_earlier_jobs(educated, *TEXT_FEATURES, "start_year", LABEL)
+        .where(F.col("start_year") <= F.year(utc_day("crawled_at")) - YEARS_TO_OUTCOME)
+        .withColumn("num_education", F.size("schools"))
+        .withColumn("num_past_experience", F.col("n_earlier"))
+        .withColumn("avg_past_months", F.try_divide("earlier_months", "n_earlier"))
+    )
+    usable = features.usable_rows(features.fill_and_guard(rows, medians))
+    return usable.select("id", "pos", "start_year", LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
+
+
 def score(prepared: DataFrame, vectorizer: Vectorizer, model: Regression) -> DataFrame:
     """Each prepared application's ``probability`` and ``prediction``; null if it is unscorable."""
     # Unscorable rows ride along with zeros and are blanked after, which saves a second pass.
