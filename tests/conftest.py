@@ -74,16 +74,23 @@ def large_lenient_spark(spark):
     return session
 
 
+def samples(name):
+    """The path of one folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
     """The sample tables with about 500 profiles."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
     """The sample tables with about 5,000 profiles."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")

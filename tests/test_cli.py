@@ -24,13 +24,20 @@ def test_every_job_has_its_own_command_with_help(capsys):
         ("build-job-history --no-newest-first", "newest_first", False),
         ("build-feature-vectors --text-columns", "text_columns", []),
         ("split-train-test --train-share 0.5", "train_share", 0.5),
-        ("stream-school-facts --files-per-batch 2", "files_per_batch", 2),
+        ("stream-school-facts --output out --files-per-batch 2", "files_per_batch", 2),
     ],
 )
 def test_options_take_the_type_of_their_parameter(arguments, option, value):
     assert getattr(cli.build_parser().parse_args(arguments.split()), option) == value
 
 
+@pytest.mark.parametrize("command", ["run-end-to-end", "train-own-vectors", "stream-job-features"])
+def test_a_model_or_checkpoint_needs_a_place_to_stay(capsys, command):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([command, "--data", "tables"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_a_job_writes_its_result(spark, awkward_data, tmp_path):
     table = f"profiles={awkward_data}/profiles.parquet"
     options = ["--table", table, "--limit", "1", "--result", f"{tmp_path}/top"]

@@ -110,9 +110,29 @@ def test_a_page_may_be_cut_off_anywhere(ending, expected):
     ["<span>", "<div>", "<li><b>", "<span></i>", "<div><li></li>", "<table><td>", "<div><td>"],
 )
 def test_deep_nesting_takes_linear_time(clutter):
-    start = time.perf_counter()
-    assert next_to_rate(clutter * 30_000 + "<u>Rate</u><u>85%</u>") == "85%"
-    assert time.perf_counter() - start < 5
+    def processor_time(depth):
+        start = time.thread_time()
+        assert next_to_rate(clutter * depth + "<u>Rate</u><u>85%</u>") == "85%"
+        return time.thread_time() - start
+
+    # A hundred times the depth would take ten thousand times as long if the time were quadratic.
+    assert processor_time(30_000) < 2_000 * processor_time(300)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<span>Rate</span><b>85%<div>est.</b></div>",
+        "<b>Rate<p>85%</b></p>",
+        "<b>Rate<div><p>85</b>%</p></div>",
+        "<svg><title/></svg><span>Rate</span><b>85%</b>",
+        "<template><i>Rate</i><b>1%</b></template><i>Rate</i><b>85%</b>",
+        "<p><i>Rate</i><b>85%<template><p>unseen</b></template></b>",
+        "<button>Rate<button>85%</button>",
+    ],
+)
+def test_rare_markup_is_nested_as_the_standard_says(page):
+    assert next_to_rate(page) == "85%"
 
 
 def test_an_endless_character_number_is_no_error():
@@ -120,9 +140,11 @@ def test_an_endless_character_number_is_no_error():
 
 
 TAGS = (
-    "a b body br caption col dd div h1 head html li option p script table tbody td title tr"
+    "a b body br button caption col dd div h1 head html li option p script svg table tbody td "
+    "template title tr"
 ).split()
-PIECES = [*(f"<{t}>" for t in TAGS), *(f"</{t}>" for t in TAGS), *"<>&\"'= ", "<!--", "-->", "Rate"]
+PIECES = [form.format(tag) for form in ("<{}>", "</{}>", "<{}/>") for tag in TAGS]
+PIECES += [*"<>&\"'= ", "<!--", "-->", "Rate"]
 
 
 @settings(max_examples=2_000, deadline=None, database=None)

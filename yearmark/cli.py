@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from yearmark.errors import YearmarkError
@@ -17,6 +17,8 @@ from yearmark.plans import (
     experiments,
     features,
     incremental,
+    monitoring,
+    portable,
     profiles,
     profiling,
     retention,
@@ -53,6 +55,7 @@ JOBS = (
     collection.page_fact_values,
     collection.page_fact_yield,
     collection.collect_school_facts,
+    collection.collect_school_csv,
     collection.refresh_school_means,
     collection.merge_school_stats,
     schools.load_school_csv,
@@ -85,6 +88,8 @@ JOBS = (
     training.train_model,
     training.fit_model,
     training.fit_numeric_model,
+    portable.train_own_vectors,
+    portable.build_model_bundle,
     scoring.score_jobs,
     scoring.rank_coefficients,
     scoring.feature_importance,
@@ -94,6 +99,8 @@ JOBS = (
     candidates.score_candidates,
     candidates.shortlist_candidates,
     candidates.explain_candidate_scores,
+    monitoring.backtest_hiring,
+    monitoring.candidate_drift,
     evaluation.binary_metrics,
     evaluation.threshold_sweep,
     evaluation.score_calibration,
@@ -117,6 +124,22 @@ JOBS = (
     stream_model_metrics,
 )
 
+# Without an output a job stores in a scratch folder, which would lose a model or a checkpoint.
+NEED_OUTPUT = {
+    training.run_end_to_end,
+    training.run_screened,
+    training.train_model,
+    training.fit_model,
+    training.fit_numeric_model,
+    portable.train_own_vectors,
+    portable.build_model_bundle,
+    stream_school_facts,
+    stream_job_features,
+    stream_title_retention,
+    stream_candidate_scores,
+    stream_model_metrics,
+}
+
 
 def _instant(value: str) -> datetime:
     moment = datetime.fromisoformat(value)
@@ -144,12 +167,15 @@ OPTION_HELP = {
     "bands": "the number of equal score bands",
     "bins": "the number of equal bins",
     "column": "the name of the vector column",
-    "cut_off": "the instant that divides the two loads, in UTC unless it names a zone",
+    "cut_off": "the instant that divides the two loads or rounds, in UTC unless it names a zone",
+    "dimension": "the length of the vectors",
     "extra_fields": "further fields of a job to carry along",
     "features": "the output of build-feature-table",
     "files_per_batch": "the most files that one batch takes",
+    "first_test_year": "the first start year whose hires are held out",
     "folds": "the number of folds",
-    "horizon": "the last month to report",
+    "key_columns": "the columns that identify a row",
+    "label_column": "the name of the label column",
     "limit": "the number of titles to report",
     "load_name": "the name of the delivery; a name that was applied before changes nothing",
     "medians": "the output of feature-medians",
@@ -158,14 +184,17 @@ OPTION_HELP = {
     "model": "the output of a training job",
     "newest_first": "whether careers list the newest job first",
     "numeric_columns": "the numbers in the feature vector, in order",
+    "only_new": "whether to leave out the schools that the folder has",
     "output": "where the job stores its tables",
     "places": "the number of applicants to keep per employer",
+    "positive": "the label that counts as 1",
     "seed": "the seed of the random draw",
     "solver": "newton or lbfgs",
     "text_columns": "the texts in the feature vector, in order",
     "train_share": "the share to train on, from 0 to 1",
     "vector_set": "the name of the table of word vectors",
     "vector_sets": "the names of the tables of word vectors",
+    "vector_table": "the name of the table of vectors and labels",
     "vectors": "the output of build-feature-vectors",
 }
 
@@ -175,7 +204,9 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable] = JOBS, option_help: Mapping[str, str] = OPTION_HELP
+) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     common = argparse.ArgumentParser(add_help=False)
     pairs = {"type": _assignment, "action": "append", "default": []}
@@ -187,7 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="yearmark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -197,13 +228,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         for option in _options(job):
-            required = option.default is option.empty
+            is_kept = option.name == "output" and job in NEED_OUTPUT
+            required = option.default is option.empty or is_kept
             default = "" if required or option.default is None else " (default: %(default)s)"
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 required=required,
                 default=option.default,
-                help=OPTION_HELP[option.name] + default,
+                help=option_help[option.name] + default,
                 **OPTION_KINDS.get(option.annotation, {}),
             )
     return parser
@@ -211,7 +243,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    chosen = build_parser().parse_args(arguments)
+    return run(build_parser().parse_args(arguments))
+
+
+def run(chosen: argparse.Namespace) -> int:
+    """Run a parsed command, and return the exit status."""
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("yearmark").setLevel(logging.INFO)
 
