@@ -71,7 +71,7 @@ def train_span_model(
     trees = GBTClassifier(
         maxIter=TREES, maxDepth=DEPTH, stepSize=STEP_SIZE, minInstancesPerNode=5, seed=0
     )
-    chance_sql = _as_sql(trees.setCheckpointInterval(-1).fit(training))
+    chance_sql = chance_as_sql(trees.setCheckpointInterval(-1).fit(training))
     return SpanModel(chance_sql, _calibrate(labelled.where("held_out"), chance_sql, miss_cost))
 
 
@@ -111,7 +111,7 @@ def redact_personal_data(
     return spans.redact_rows(find_personal_data(docs, model), marker)
 
 
-def _as_sql(model: GBTClassificationModel) -> str:
+def chance_as_sql(model: GBTClassificationModel) -> str:
     """The model's probability of label 1, from the text in which Spark ML describes each tree."""
 
     def node(lines: Iterator[str]) -> str:
