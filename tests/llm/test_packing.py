@@ -16,7 +16,8 @@ from yearmark.llm.bin_evolution import Island
 from yearmark.llm.packing import Search, build_sequences, pack
 from yearmark.llm.tokens import Encoder, merge_ranks, token_pieces
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　'.é大😀", "  ", "word", " It", "'s", "'ll", "12", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.<é大😀", *"  |word| It|'s|'ll|12".split("|")]
+PIECES.append("<|endoftext|>")
 
 
 def definition_of(name):
@@ -38,7 +39,7 @@ def plain_ids(encoder, text):
 
 
 def triplets(count):
-    """Lengths that fill ``count`` bins of 1,000 exactly, and that best-fit decreasing packs badly."""
+    """Lengths that fill ``count`` bins of 1,000 exactly, which best-fit decreasing misses."""
     draw = np.random.default_rng(0)
     large = draw.integers(380, 490, count)
     middle = draw.integers(250, (1_000 - large) // 2)

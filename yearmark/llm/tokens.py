@@ -2,10 +2,12 @@
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -19,7 +21,8 @@ PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # The first UTF-8 bytes of all white space outside ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-LONGEST_WORD_BYTES = 256
+# A chunk of more bytes than this is left to the tokenizer itself.
+LONGEST_WORD = 256
 SLICE_BYTES = 4 * 2**20
 
 Ids = tuple[np.ndarray, np.ndarray]
@@ -34,7 +37,7 @@ def merge_ranks(definition: str) -> dict[bytes, int] | None:
         and splitter.get("use_regex", True)
         and not (spec["normalizer"] or splitter["add_prefix_space"] or model.get("dropout"))
         and not (model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"))
-        and all(token["special"] for token in spec["added_tokens"])
+        and not any(_reaches_over_blanks(token) for token in spec["added_tokens"])
     )
     if not is_plain:
         return None
@@ -47,8 +50,13 @@ def merge_ranks(definition: str) -> dict[bytes, int] | None:
     return {token.translate(as_latin).encode("latin-1"): ids[token] for token in tokens}
 
 
+def _reaches_over_blanks(added_token: dict) -> bool:
+    content = added_token["content"]
+    return added_token["lstrip"] or added_token["rstrip"] or content.split() != [content]
+
+
 class Encoder:
-    """Gives exactly the ids of a ``tokenizers`` definition, with special tokens as plain text.
+    """Gives exactly the ids of a ``tokenizers`` definition, adding no special tokens of its own.
 
     Byte-level BPE never merges across the blank before a word. So with its ``ranks``, each
     different word of a slice is encoded once, and all of them in one call, which takes a fifth
@@ -57,9 +65,9 @@ class Encoder:
 
     def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_rank = ranks and tiktoken.Encoding(
             "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -72,7 +80,7 @@ class Encoder:
         if not self.by_rank:
             return self._one_by_one(texts)
         data, text_bounds = to_bytes(texts)
-        is_cut = _opens_word(data, text_bounds)
+        is_cut = self._opens_word(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(data, cuts).dictionary_encode()
@@ -83,7 +91,9 @@ class Encoder:
     def _encode_different(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and where each chunk's start and stop among them."""
         data, bounds = to_bytes(chunks)
-        is_word = _opens_word(data, bounds)[bounds[:-1]] & (np.diff(bounds) <= LONGEST_WORD_BYTES)
+        is_word = self._opens_word(data, bounds)[bounds[:-1]] & (np.diff(bounds) <= LONGEST_WORD)
+        for token in self.added:
+            is_word &= ~to_numpy(pc.match_substring(chunks, token))
         word_ids, word_bounds = self._all_at_once(chunks.filter(is_word))
         other_ids, other_bounds = self._one_by_one(chunks.filter(~is_word))
         id_bounds = np.concatenate([word_bounds, len(word_ids) + other_bounds[1:]])
@@ -96,18 +106,18 @@ class Encoder:
         return ids, bounds_of(self.token_bytes[ids]).searchsorted(bounds)
 
     def _one_by_one(self, texts: pa.Array) -> Ids:
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in to_numpy(texts)]
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        ids = [encode(text).ids for text in to_numpy(texts)]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
-
-def _opens_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per byte, and one more: whether it is a blank right before something else in its text."""
-    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    following = data[blanks + 1]
-    opens = np.zeros(len(data) + 1, dtype=bool)
-    opens[blanks] = (following > ord(" ")) & ~np.isin(following, WIDE_SPACE_LEADS)
-    opens[bounds - 1] = False
-    return opens
+    def _opens_word(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per byte, and one more: whether it is a blank before an ordinary word of its text."""
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        following, opens = data[blanks + 1], np.zeros(len(data) + 1, dtype=bool)
+        doubtful = [*WIDE_SPACE_LEADS, *(token.encode()[0] for token in self.added)]
+        opens[blanks] = (following > ord(" ")) & ~np.isin(following, doubtful)
+        opens[bounds - 1] = False
+        return opens
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
