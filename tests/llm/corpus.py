@@ -40,7 +40,7 @@ ODD_ROWS = [
     (902, ""),
     (903, " \t\r\n\x0b\x0c "),
     (904, "one"),
-    (905, "😀 Ünï cödé  大学 \x00 ﻿ İß"),
+    (905, "😀 Ünï cödé  大学 \x00 \ufeff İß"),
     (906, prose(906, 30)),
     (906, prose(906, 30)),
     (906, prose(907, 30)),

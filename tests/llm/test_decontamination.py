@@ -18,6 +18,7 @@ QUESTION = (
     "{7} for {3} more {5}, how far has {8} gone?"
 )
 ITEM = QUESTION.format("Tom", "Ann", "Raj", 3, 12, "miles", "Tom", "Ann", "Raj")
+OTHER_NAMES = ("Mary Lou", "Bo", "Zoë")
 SHORT = "Which gas do größere plants absorb?"
 
 # Each text, whether it is contaminated, and whether that is with other values.
@@ -25,7 +26,7 @@ CASES = [
     (ITEM, True, False),
     (ITEM.upper().replace(" ", " \n").replace(",", " —"), True, False),
     (ITEM.lower()[20:], True, False),
-    (QUESTION.format("Mary Lou", "Bo", "Zoë", "2.5", "forty", "km", "Mary Lou", "Bo", "Zoë"), True, True),
+    (QUESTION.format(*OTHER_NAMES, "2.5", "forty", "km", *OTHER_NAMES), True, True),
     (QUESTION.format("Kim", "Bo", "Zoë", 7, 9, "km", "Sam", "Lee", "Max"), False, False),
     (QUESTION.format("Bo", "Bo", "Bo", 7, 7, "km", "Bo", "Bo", "Bo"), False, False),
     (ITEM[:38], False, False),

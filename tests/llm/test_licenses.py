@@ -22,7 +22,7 @@ NOTICES = {
     "the GNU GPL v2 or, if you like, the MIT license": ("gpl-2.0,mit", "permissive"),
     "MIT License. Photos: Tous droits réservés.": ("all-rights-reserved,mit", "reserved"),
     f"é /* {TAG} (GPL-2.0+ OR MIT) AND MPL-2.0 */ or": ("gpl-2.0+,mit,mpl-2.0", "weak_copyleft"),
-    f"# {TAG} MIT OR GPL-3.0-only AND CC-BY-ND-4.0": ("cc-by-nd-4.0,gpl-3.0-only,mit", "permissive"),
+    f"# {TAG} MIT OR GPL-3.0 AND CC-BY-ND-4.0": ("cc-by-nd-4.0,gpl-3.0,mit", "permissive"),
     f"{TAG} GPL-2.0 WITH Classpath-exception-2.0\nand more": ("gpl-2.0", "weak_copyleft"),
     f"{TAG} LicenseRef-Own. See below": ("licenseref-own", "unknown"),
     f"{TAG} (MIT OR": ("mit", "unknown"),
@@ -32,7 +32,7 @@ NOTICES = {
 
 
 def test_base_phrases(spark, unusual_arrow):
-    pieces = ["MIT ", "mit", "License", " license ", "Apache-", "general\n", "PUBLIC, ", "é", "\0", "1"]
+    pieces = ["MIT ", "mit", "License", " license ", "Apache-", "general\n", "PUBLIC, ", *"é1\0"]
     texts = [*soup(pieces, 600), "the mit", "license", "general public license " * 20_000]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = scan_licenses(documents(spark, rows)).collect()
@@ -57,8 +57,9 @@ def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
+NAMES = ("mit", "gpl", "mpl", "proprietary")
 EXPRESSIONS = st.recursive(
-    st.sampled_from(["mit", "gpl", "mpl", "proprietary"]),
+    st.sampled_from(NAMES),
     lambda inner: st.builds(
         str.format, st.sampled_from(["{} and {}", "{} or {}", "({} or {})"]), inner, inner
     ),
@@ -69,7 +70,7 @@ EXPRESSIONS = st.recursive(
 @given(EXPRESSIONS)
 def test_an_expression_allows_the_most_that_its_logic_does(expression):
     def holds(level):
-        return eval(expression, {n: usage_of(n) >= level for n in ("mit", "gpl", "mpl", "proprietary")})
+        return eval(expression, {n: usage_of(n) >= level for n in NAMES})
 
     assert evaluate(read_expression(expression.encode(), 0)) == max(filter(holds, Usage))
 

@@ -26,7 +26,7 @@ LAYOUTS = {
         <form><p>Join our list.</p><button>Go</button></form><footer>Filed under: misc</footer>""",
     "long comments": f"""<main>{BODY}</main><section id="comments"><h2>9 replies</h2>
         {f"<article><p>{OTHER}</p><p>{OTHER}</p></article>" * 9}</section>""",
-    "class names": f"""<div id="cookieBanner"><p>{OTHER}</p></div><div class="top-menu">{LINKS}</div>
+    "class names": f"""<div id="cookieBanner"><p>{OTHER}</p></div><div id="top-menu">{LINKS}</div>
         <div class="post-body">{BODY}</div><div class="sidebar"><p>{OTHER}</p></div>
         <div class="comment"><p>{OTHER}</p></div><div id="footer">&copy; Site</div>""",
     "no names": f"<div>{LINKS}</div><div class=a7>{BODY}</div><div>{LINKS}</div><div>&copy; Site",
@@ -69,7 +69,7 @@ def test_odd_pages(spark, model):
 
 
 def test_blocks_are_decoded_and_evened_out():
-    page = "<title>no</title>a<b>b</b> &amp;\n c<br>d<div> &lt;e&gt;&nbsp;<!-- no --></div>f<p> </p>"
+    page = "<title>no</title>a<b>b</b> &amp;\n c<br>d<div> &lt;e&gt;&nbsp;<!--no--></div>f<p> </p>"
     assert [block.text for block in leaf_blocks(page)] == ["ab & c d", "<e>", "f"]
 
 

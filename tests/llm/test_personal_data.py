@@ -53,9 +53,10 @@ def model(spark):
 def test_base_spans(spark, model):
     pieces = [*"@._-+ (é😀\n", "a", "b.c", "x@y.z", "1.2.", "0255.", "256", "7", "+49 30 ", "123456"]
     texts = soup([*pieces, "4111 1111 1111 1111", "0000000", "10.0.0.1"], 1_500)
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "4111-1111-1111-1111 1", "+1 234 5678"]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+1 234 5678"]
+    texts.append("4111-1111-1111-1111 1")
     found = spans_by_text(find_personal_data(documents(spark, list(enumerate(texts))), model))
-    base = {text: [span for span in spans if span[0] in BASE_KINDS] for text, spans in found.items()}
+    base = {text: [span for span in found[text] if span[0] in BASE_KINDS] for text in found}
     assert base == {text: brute_force.personal_spans(text) for text in texts}
     assert {span[0] for spans in base.values() for span in spans} == set(BASE_KINDS)
 
@@ -77,7 +78,8 @@ def test_held_out_examples(spark, model):
 
 
 def test_endless_runs_and_countless_matches(spark, model):
-    texts = ["7" * 200_000, "1 " * 20_000, "a" * 200_000 + "@", "a@" + "b." * 50_000, "a@b.c " * 20_000]
+    texts = ["7" * 200_000, "1 " * 20_000, "a" * 200_000 + "@", "a@" + "b." * 50_000]
+    texts.append("a@b.c " * 20_000)
     found = spans_by_text(find_personal_data(documents(spark, list(enumerate(texts))), model))
     counts = [sum(span[0] in BASE_KINDS for span in found[text]) for text in texts]
     assert counts == [0, 0, 0, 1, 20_000]
@@ -95,7 +97,8 @@ def test_the_sql_of_the_trees_gives_their_probability(spark):
     rows = spark.createDataFrame(pa.table({"x": list(x), "label": 1.0 * (x.prod(axis=1) > 0)}))
     rows = rows.withColumn("features", array_to_vector("x"))
     trees = GBTClassifier(maxIter=3, maxDepth=3).fit(rows)
-    both = trees.transform(rows).select(vector_to_array("probability")[1], F.expr(chance_as_sql(trees)))
+    chances = vector_to_array("probability")[1], F.expr(chance_as_sql(trees))
+    both = trees.transform(rows).select(*chances)
     assert np.allclose(*np.array(both.collect()).T)
 
 

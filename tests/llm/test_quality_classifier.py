@@ -45,7 +45,8 @@ def test_shards_learn_together_and_alike_whatever_the_files(spark, monkeypatch):
         for rows, files in ((ROWS + ODD_ROWS, 1), (ODD_ROWS[::-1] + ROWS[::-1], 5))
     )
     assert np.allclose(first.weights, second.weights)
-    assert_same_rows(ids_and_texts(keep_good(documents(spark, ROWS[300:]), first, 0.5)), ROWS[301::2])
+    kept = keep_good(documents(spark, ROWS[300:]), first, 0.5)
+    assert_same_rows(ids_and_texts(kept), ROWS[301::2])
 
 
 def test_every_text_gets_a_score_of_its_own(spark, model, tmp_path):
@@ -65,9 +66,9 @@ def test_without_examples_everything_scores_a_half(spark, rows, labelled):
 
 
 def test_the_sample_of_labels_is_bounded(spark):
-    rows = [(doc_id, f"word{doc_id}") for doc_id in range(300)]
-    settings = Ftrl(passes=1, l1=0)
-    model = train_classifier(documents(spark, rows), labels(spark, LABELS), settings, max_examples=10)
+    docs = documents(spark, [(doc_id, f"word{doc_id}") for doc_id in range(100, 300)])
+    known = labels(spark, LABELS[100:])
+    model = train_classifier(docs, known, Ftrl(passes=1, l1=0), max_examples=10)
     # Each word gives two n-grams; all share two of shape, and the intercept.
     assert np.count_nonzero(model.weights) == 2 * 10 + 3
 

@@ -16,7 +16,7 @@ def with_symbols(text):
 
 
 def test_counts_and_fixed_rules(spark, unusual_arrow):
-    pieces = ["a b c d e ", "a ", "b\n", "\n", " \n", "é😀 ", "#*$%&|<> ", "\r", "\x0b", "\x1c", "\xa0"]
+    pieces = ["a b c d e ", "a ", "b\n", "\n", " \n", "é😀 ", "#*$%&|<> ", *"\r\x0b\x1c\xa0"]
     at_limit = f"a b c d e {prose(1, 40)} a b c d e"
     rows = [*enumerate([*soup(pieces, 300, 25), at_limit, at_limit.replace(" ", "", 6)]), *ODD_ROWS]
     verdicts = quality_verdicts(documents(spark, rows))
@@ -58,11 +58,13 @@ def test_no_rows(spark):
 
 
 def test_a_third_of_outliers_does_not_move_the_estimate(spark):
-    draw, covariance = np.random.default_rng(0), np.array([[400, 270, 0], [270, 225, 0], [0, 0, 100]])
+    draw = np.random.default_rng(0)
+    covariance = np.array([[400, 270, 0], [270, 225, 0], [0, 0, 100]])
     clean = draw.multivariate_normal([50, -20, 0], covariance, 6_000)
     # In each coordinate by itself, these lie within the clean points' range.
     hidden = draw.normal([80, -45, 0], [6, 6, 10], (3_000, 3))
-    table = {"cohort": ["mixed"] * 9_000 + ["equal"] * 9, "point": [*clean, *hidden, *np.ones((9, 3))]}
+    points = [*clean, *hidden, *np.ones((9, 3))]
+    table = {"cohort": ["mixed"] * 9_000 + ["equal"] * 9, "point": points}
     estimates = robust_estimates(spark.createDataFrame(pa.table(table)), 3, 0.55).collect()
     equal, mixed = sorted(estimates)
     assert np.allclose(mixed.centre, clean.mean(axis=0), atol=1)

@@ -11,10 +11,11 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts
-from tests.tables import assert_same_rows, load
+from tests.tables import assert_same_rows, load, run_sql
 from tests.test_scale import plan_of
 from yearmark.llm import queries
 from yearmark.llm.__main__ import main
+from yearmark.llm.queries_sql import NEAR_DUPLICATES
 from yearmark.scaling.reuse import stage
 
 
@@ -24,12 +25,13 @@ def texts(tiny_data):
 
 
 def holds_item(data, text):
-    return any(item["text"].casefold() in (text or "").casefold() for item in load(data, "benchmark"))
+    folded = (text or "").casefold()
+    return any(item["text"].casefold() in folded for item in load(data, "benchmark"))
 
 
-def test_near_duplicates(spark, tiny_data, texts):
-    expected = brute_force.similar_documents(list(texts.items()))
-    assert_same_rows(queries.near_duplicates(spark, tiny_data), expected)
+def test_near_duplicates(spark, sample_data):
+    expected = run_sql(sample_data, NEAR_DUPLICATES)
+    assert_same_rows(queries.near_duplicates(spark, sample_data), expected)
 
 
 def test_page_texts(spark, sample_data):

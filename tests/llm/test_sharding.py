@@ -44,7 +44,8 @@ def test_the_manifest_places_every_row_whatever_the_files(spark, settings):
     manifest = shard_manifest(documents(spark, ROWS), 5, 6)
     rows = manifest.collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in ROWS]
-    assert_same_rows([row[:3] for row in rows], [(i, len(b) + 8, zlib.crc32(b)) for i, b in encoded])
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in encoded]
+    assert_same_rows([row[:3] for row in rows], expected)
     for shard, size in Counter(row.shard for row in rows).items():
         assert sorted(row.slot for row in rows if row.shard == shard) == list(range(size))
     assert len({(row.doc_id, row.shard) for row in rows}) == len(dict(ROWS))
@@ -54,7 +55,7 @@ def test_the_manifest_places_every_row_whatever_the_files(spark, settings):
     assert_same_rows(shard_manifest(documents(spark, ROWS[::-1]).repartition(7), 5, 6), rows)
 
 
-def test_one_row_repeated_a_third_of_the_time_is_numbered_by_many_tasks(spark, as_if_large, settings):
+def test_a_row_repeated_very_often_is_numbered_by_many_tasks(spark, as_if_large, settings):
     settings({"spark.sql.shuffle.partitions": "32"})
     rows = spark.range(60_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) as key")
     numbered = number_rows(rows, F.col("key") % 2, ["key"]).where("number >= 0")

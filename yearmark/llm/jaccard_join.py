@@ -83,10 +83,11 @@ def _classify(docs: DataFrame, width: int, percent: int, tile_shingles: int) ->
         )
     )
     itself = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
+    first = F.min(itself).alias("first")
     sets = stage(
         members.where(F.col("size") > 0)
         .groupBy(*DIGEST)
-        .agg(F.min("size").alias("size"), F.count("*").alias("copies"), F.min(itself).alias("first"))
+        .agg(F.min("size").alias("size"), F.count("*").alias("copies"), first)
         .join(_private_counts(texts, width, percent), DIGEST, "left")
         .withColumn("set_id", F.monotonically_increasing_id())
     )
@@ -124,7 +125,7 @@ def _prefix(values: str, percent: int) -> Column:
 
 
 def _rarest_first(texts: DataFrame, linkable: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each set's shared ``shingles`` in order, and as ``pivot`` the first set to hold its prefix."""
+    """Each set's shared ``shingles`` in order; its ``pivot`` is the first set in its prefix."""
     facts = ["set_id", "size", "copies"]
     whole = stage(
         lookup(texts, linkable.select("first.row_key", *facts), "row_key", "inner")
@@ -235,7 +236,8 @@ def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Per set: the first row of its component as ``leader``, and the links of each of its rows."""
     edges = links.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
     components = connected_components(edges).withColumnRenamed("node", "set_id")
-    firsts = components.join(sets, "set_id").groupBy("component").agg(F.min("first").alias("leader"))
+    linked = components.join(sets, "set_id")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("leader"))
     totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     return (
         sets.join(lookup(components, firsts, "component"), "set_id", "left")

@@ -41,5 +41,5 @@ def number_rows(rows: DataFrame, group: Column, identity: Sequence[Column | str]
     cell = ["group", "range", "salt"]
     through = F.sum("count").over(Window.partitionBy("group").orderBy("range", "salt"))
     offsets = placed.groupBy(*cell).count().select(*cell, (through - F.col("count")).alias("first"))
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy("draw")) - 1
-    return placed.join(offsets, cell).select("row", "group", (F.col("first") + place).alias("number"))
+    number = F.col("first") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw")) - 1
+    return placed.join(offsets, cell).select("row", "group", number.alias("number"))

@@ -81,7 +81,7 @@ def pack(
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its pieces' ``ids`` end to end, with their ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its pieces' ``ids`` end to end, their ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")

@@ -148,7 +148,8 @@ def _likely_article(blocks: list[Block]) -> Box | None:
 
     def promise(box: Box) -> float:
         bonus = MARKING_BONUS * box.marking() + HEADLINE_BONUS * (box in headed)
-        return math.log1p(prose[box]) + bonus - SIDE_PENALTY * bool(SIDE_ROLES & box.ancestry.keys())
+        penalty = 0 if SIDE_ROLES.isdisjoint(box.ancestry) else SIDE_PENALTY
+        return math.log1p(prose[box]) + bonus - penalty
 
     return max(prose, key=promise, default=None)
 

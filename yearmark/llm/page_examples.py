@@ -25,6 +25,7 @@ MARKINGS = {
 }
 # What some sites put around all else.
 FRAMES = ("<form>{}</form>", '<div class="has-sidebar">{}</div>', '<div id="with-ads">{}</div>')
+PASSAGE_WEIGHTS = {"p": 16, "line": 5, "h2": 2, "ul": 1, "table": 1, "blockquote": 1}
 SEMANTIC, NAMED, BARE = "semantic", "named", "bare"
 SYLLABLES = "an be co da el fi go hu is ka lo me nu or pa ri so tu ve wy".split()
 
@@ -68,7 +69,8 @@ class Writer(random.Random):
         for _ in range(self.choice([0, 1, 1, 2, 3, 5, 8, 12]) + 2 * (self.style == BARE)):
             if self.random() < clutter:
                 body += self.choice(inserts)()
-            body += f"<section><div>{self.passage()}</div></section>" if sectioned else self.passage()
+            passage = self.passage()
+            body += f"<section><div>{passage}</div></section>" if sectioned else passage
         if self.style != BARE and self.random() < 0.2:
             body += self.choice([self.comments, self.footer])()
         frame = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>"])
@@ -76,7 +78,7 @@ class Writer(random.Random):
         return whole if self.random() < 0.1 and not sectioned else self.part("article", whole)
 
     def passage(self) -> str:
-        kind = self.choices(["p", "line", "h2", "ul", "table", "blockquote"], [16, 5, 2, 1, 1, 1])[0]
+        (kind,) = self.choices(list(PASSAGE_WEIGHTS), list(PASSAGE_WEIGHTS.values()))
         if kind == "ul":
             return f"<ul>{''.join(self.main('li', self.line()) for _ in range(3))}</ul>"
         if kind == "table":
@@ -89,7 +91,8 @@ class Writer(random.Random):
         return self.main(tag, self.prose() if kind == "p" else self.line())
 
     def header(self) -> str:
-        name = self.choice(["<h1>{}</h1>", "<a href=/>{}</a>", "<p>{}</p>"]).format(self.words(1, 4))
+        frame = self.choice(["<h1>{}</h1>", "<a href=/>{}</a>", "<p>{}</p>"])
+        name = frame.format(self.words(1, 4))
         return self.part("header", name + self.some(1, self.menu, self.stray))
 
     def menu(self) -> str:
@@ -105,7 +108,8 @@ class Writer(random.Random):
 
     def comments(self) -> str:
         frames = ['<div class="comment">{}</div>', "<article>{}</article>", "<li>{}</li>", "{}"]
-        frame, body = self.choice(frames), self.choice(["<p>{}</p>", '<div class="content">{}</div>'])
+        frame = self.choice(frames)
+        body = self.choice(["<p>{}</p>", '<div class="content">{}</div>'])
         posts = [frame.format(body.format(self.prose())) for _ in range(self.randint(1, 4))]
         return self.part("comments", self.choice(["", f"<h2>{self.line()}</h2>"]) + "".join(posts))
 

@@ -50,11 +50,10 @@ def _is_ip(value: Column) -> Column:
 
 DIGIT = "[0-9]"
 LOCAL_PART = "[A-Za-z0-9._%+-]"
+DOMAIN = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 
 BASE_PATTERNS = (
-    Pattern(
-        "email", rf"(?:\G|(?<!{LOCAL_PART})){LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"
-    ),
+    Pattern("email", rf"(?:\G|(?<!{LOCAL_PART})){LOCAL_PART}++@{DOMAIN}", "@"),
     Pattern("ip", r"(?<!\d)\d++(?:\.\d++){3}", DIGIT, _is_ip),
     Pattern("card", r"\d(?:[ -]?\d)++", DIGIT, _is_card),
     Pattern("phone", r"\+\d[ ().0-9-]+\d", DIGIT, _is_phone),

@@ -21,18 +21,18 @@ class Recipe(NamedTuple):
 
 
 PHONES = "(###) ###-####|###-###-####|###.###.####|1-###-###-####|+## ## ### ####|+# (###) ###-####"
-LOCAL_PHONES = "0## ### ####|0# ## ## ## ##|0### #######|0###/######|###-####|##########|### ### ###"
+NATIONAL = "0## ### ####|0# ## ## ## ##|0### #######|0###/######|###-####|##########|### ### ###"
 CARDS = "################|#### #### #### ####|####-####-####-####"
 NUMBERS = "########|#########|##########|############|###-#######-##"
 DATES = "19##-0#-1#|1#/0#/19##|2#.0#.19##|1# March 19##|July 2#, 20##|20##-1#-2#"
 
 RECIPES = (
     Recipe(True, PHONES, "|||call |Phone: |reach me on |fax "),
-    Recipe(True, LOCAL_PHONES, "call me at |Tel. |mobile: |phone number is |Contact: |Telefon "),
+    Recipe(True, NATIONAL, "call me at |Tel. |mobile: |phone number is |Contact: |Telefon "),
     Recipe(True, CARDS, "|||card |Visa |paid with card no. "),
     Recipe(True, NUMBERS, "account number |acct: |passport no. |patient |Konto |driver licence "),
     Recipe(True, "###-##-####", "||SSN: |social security number "),
-    Recipe(True, "DE## #### #### #### #### ##|GB##WEST##############|FR#########################", "|IBAN "),
+    Recipe(True, f"DE## #### #### #### #### ##|GB##WEST{'#' * 14}|FR{'#' * 25}", "|IBAN "),
     Recipe(True, "^^^^:^^^:^^^^:^:^^^^:^^^^:^^:^^^^|2001:^^^::^^^^:^^|fe80::^^^^:^^^^", "|from "),
     Recipe(True, DATES, "born on |Date of birth: |DOB |birthday is |geboren am "),
     Recipe(True, "~ at ~ dot com|~.~ [at] ~ [dot] org|~(at)~.net|~## @ ~.com", "|write to |mail "),
@@ -48,7 +48,7 @@ RECIPES = (
     Recipe(False, "# ### ###|##.###.###|## ###|########", "|total |population ", "| people| bytes"),
     Recipe(False, "# ## # ##|## ## ##|### ## ###|#### ####|0 0 0 00", "|row "),
     Recipe(False, "1#:2#:3#|0#:1#:5#|20##-0#-1# 1#:2#:3#", "|at "),
-    Recipe(False, "^^^^a########f^^^^^^^^^^^^^^^^^^^^|E^^AB############F^^^^^^^^|0.#################"),
+    Recipe(False, f"^^^^a########f{'^' * 20}|E^^AB{'#' * 12}F^^^^^^^^|0.{'#' * 17}"),
     Recipe(False, "~ at ~.com|~ at ~.org", "is |read |found "),
 )
 
@@ -83,11 +83,13 @@ def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
         *(F.struct(*(F.lit(v).alias(k) for k, v in recipe._asdict().items())) for recipe in RECIPES)
     )
     recipe = F.col("recipe")
-    parts = spark.range(count).withColumn("recipe", pick(recipes, "recipe")).select(
+    tail = F.concat(one_of(recipe.after, "after"), one_of(ENDINGS, "end"), fill("~ ~.", ""))
+    drawn = spark.range(count).withColumn("recipe", pick(recipes, "recipe"))
+    parts = drawn.select(
         recipe.is_personal.alias("is_personal"),
         F.concat(fill("* ~ ~ ", "lead"), one_of(recipe.before, "before")).alias("head"),
         fill(one_of(recipe.formats, "format"), "value").alias("value"),
-        F.concat(one_of(recipe.after, "after"), one_of(ENDINGS, "end"), fill("~ ~.", "")).alias("tail"),
+        tail.alias("tail"),
     )
     start = F.length("head")
     span = F.struct(start.alias("start"), (start + F.length("value")).alias("end"))

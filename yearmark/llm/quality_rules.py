@@ -34,7 +34,7 @@ DIMENSIONS = 1 + len(SHARES)
 
 @dataclass(frozen=True)
 class OutlierTest:
-    """The chance of rejecting a normal document, the share taken for clean, and the fewest peers."""
+    """The chance of rejecting a normal document, the share taken for clean, the fewest peers."""
 
     false_alarm_rate: float = 1e-4
     support: float = 0.6

@@ -69,7 +69,8 @@ def rule_verdicts(spark: SparkSession, data: Data) -> DataFrame:
 def license_labels(spark: SparkSession, data: Data) -> DataFrame:
     """The licences that each document names, and what they allow together."""
     scanned = scan_licenses(read_corpus(spark, data, "documents"))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined)
 
 
 def personal_spans(spark: SparkSession, data: Data) -> DataFrame:

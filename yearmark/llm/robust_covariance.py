@@ -112,7 +112,7 @@ def _rings(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFram
 
 
 def _estimate(all_rings: DataFrame, shares: Mapping[int, float], share_of_all: float) -> DataFrame:
-    """Estimates from each start's share of the inner points, as ``share_of_all`` of a normal law."""
+    """Estimates from each start's share of the inner points, widened as for ``share_of_all``."""
 
     def estimate(rings: pa.Table) -> pa.Table:
         cohort, start, before = (rings[name][0].as_py() for name in ("cohort", "start", "log_det"))

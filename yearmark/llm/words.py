@@ -22,7 +22,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def slices(batch: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """A batch as runs of whole texts, with null made empty, each after its first row's number."""
-    texts = batch.fill_null("").cast(pa.string())
+    texts = batch.cast(pa.string()).fill_null("")
     numbers = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
     for start, stop in pairwise([*np.flatnonzero(run_starts(numbers)), len(texts)]):
         yield start, texts[start:stop]
