@@ -224,7 +224,8 @@ def test_merging_never_erases_a_known_figure(spark, data, tmp_path):
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
 def test_an_older_page_never_replaces_a_newer_figure(spark, tmp_path, order):
-    pages = [(1, "A", at(1), fact_page("$1K", "10%", None)), (2, "A", at(6), fact_page(None, "90%", None))]
+    january, june = fact_page("$1K", "10%", None), fact_page(None, "90%", None)
+    pages = [(1, "A", at(1), january), (2, "A", at(6), june)]
     for number, page in enumerate(pages[n] for n in order):
         tables = {"school_stats": [("A", 5.0, 0.5, 0.5)], "school_pages": [page]}
         delivery = write_tables(tmp_path / str(number), **tables)

@@ -88,7 +88,7 @@ def test_a_flat_job_table_is_an_input_like_any_other(spark, awkward_data, tmp_pa
 def test_the_survival_curve_has_every_length_and_counts_short_jobs(spark):
     lengths = ("2 months", "5 months", "less than a year")
     held = [job(duration=f"Jan 2024 - Present {length}") for length in lengths]
-    ended = [job(n) for n in ("2 months", "7 months", "Less than a year", "30 years", "3 yrs", None)]
+    ended = list(map(job, ["2 months", "7 months", "Less than a year", "30 years", "3 yrs", None]))
     assert_same_rows(
         retention.curve(frame(spark, "profiles", [profile(1, held + ended)])),
         [

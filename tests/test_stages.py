@@ -116,8 +116,9 @@ def test_the_backtest_replays_jobs_as_applications(spark, tiny_data, tmp_path):
                 history = {"candidate_id": len(jobs), "experience": person["experience"][pos + 1 :]}
                 applications.append(person | held | history)
                 jobs.append((person["id"], pos, int(year[0])))
-    tables = ("profiles", "school_stats", "lemma_forms", "word_vectors")
-    data = write_tables(tmp_path, candidates=applications, **{t: load(tiny_data, t) for t in tables})
+    names = ("profiles", "school_stats", "lemma_forms", "word_vectors")
+    tables = {name: load(tiny_data, name) for name in names}
+    data = write_tables(tmp_path, candidates=applications, **tables)
     prepared = [row for row in records(run_sql(data, CANDIDATE_FEATURES)) if row["scorable"]]
     prepared.sort(key=lambda row: jobs[row["candidate_id"]])
     texts = run_sql(data, vectors_of("select unnest([title, subtitle]) as text from candidates"))
@@ -135,13 +136,14 @@ def test_the_backtest_replays_jobs_as_applications(spark, tiny_data, tmp_path):
     )
     assert all((row.split == "train") == (row.start_year < 2019) for row in scores)
 
-    features = np.array(
-        [[*pooled[r["title"]], *pooled[r["subtitle"]], *map(r.get, NUMERIC_FEATURES)] for r in prepared]
-    )
-    labels, chances = (np.array([row[c] for row in scores]) for c in (LABEL, "probability"))
-    train, chances = np.array([row.split == "train" for row in scores]), chances.clip(1e-15, 1 - 1e-15)
+    numbers = [[row[name] for name in NUMERIC_FEATURES] for row in prepared]
+    features = np.hstack([[pooled[r["title"]] + pooled[r["subtitle"]] for r in prepared], numbers])
+    labels = np.array([row[LABEL] for row in scores])
+    chances = np.clip([row.probability for row in scores], 1e-15, 1 - 1e-15)
+    train = np.array([row.split == "train" for row in scores])
     margins, weights = np.log(chances / (1 - chances)), brute_force.balanced_weights(labels[train])
     assert_best_fit(margins[train], features[train], labels[train], weights)
     stored = open_output(spark, f"{tmp_path}/out")
     assert_measures(stored.read("metrics").first(), margins[~train], labels[~train])
-    assert {row.start_year for row in stored.read("yearly_metrics").collect()} == {*range(2019, 2023)}
+    years = sorted(row.start_year for row in stored.read("yearly_metrics").collect())
+    assert years == [2019, 2020, 2021, 2022]

@@ -83,9 +83,9 @@ def try_fit(
         raise ModelError(f"unknown solver {solver}; there are {NEWTON} and {LBFGS}")
     for model in filter(None, models):
         if model.converged:
-            log.info("the fit on %d rows converged in %d steps", model.n_rows, model.steps)
+            log.info("a fit on %d rows converged in %d steps", model.n_rows, model.steps)
         else:
-            log.warning("the fit on %d rows did not converge in %d steps", model.n_rows, model.steps)
+            log.warning("a fit on %d rows did not converge in %d steps", model.n_rows, model.steps)
     return models
 
 

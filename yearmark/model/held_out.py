@@ -13,6 +13,8 @@ from yearmark.model.fitting import NEWTON
 from yearmark.model.metrics import quality
 from yearmark.model.stages import BalancedRegression, RegressionModel, is_sound, vector_values
 
+SCORES = ("margin", "probability", "prediction")
+
 
 class Trained(NamedTuple):
     """A fitted stage, the weight that each label had, and all rows with their side and scores."""
@@ -52,12 +54,11 @@ def train_on_vectors(
 
     scores = model.transform(rows.withColumn("split", split))
     is_scored = F.col("split") != "rejected"
-    blanked = {name: F.when(is_scored, F.col(name)) for name in ("margin", "probability", "prediction")}
+    blanked = {name: F.when(is_scored, F.col(name)) for name in SCORES}
     return Trained(model, weights, scores.withColumns(blanked))
 
 
 def held_out_quality(scores: DataFrame, label: str, group: Sequence[str] = ()) -> DataFrame:
     """Per group: class sizes, confusion counts, AUC, F1 and accuracy of the test rows."""
-    test = scores.where(F.col("split") == "test")
-    outcomes = test.select(*group, F.col(label).alias("stayed"), F.col("probability").alias("score"))
-    return quality(outcomes, group)
+    test = scores.where(F.col("split") == "test").select(*group, label, "probability")
+    return quality(test.toDF(*group, "stayed", "score"), group)

@@ -77,11 +77,12 @@ class BalancedRegression(
 
     def _fit(self, dataset: DataFrame) -> RegressionModel:
         column, has_weights = self.getFeaturesCol(), self.isSet(self.weightCol)
+        given_weight = F.col(self.getWeightCol()) if has_weights else F.lit(None)
         examples = stage(
             dataset.select(
                 vector_values(dataset, column).alias("values"),
                 F.col(self.getLabelCol()).cast("double").alias(LABEL),
-                F.lit(F.col(self.getWeightCol()) if has_weights else 1).cast("double").alias("weight"),
+                given_weight.cast("double").alias("weight"),
             )
         )
         dimension = _checked_dimension(examples)

@@ -118,7 +118,8 @@ def with_earlier_jobs(careers: DataFrame, *lists: str, newest_first: bool = True
     """Unnest ``job_months`` and the ``lists``, with ``n_earlier`` and ``earlier_months``."""
     months, pos, past_months = F.col("job_months"), F.col("pos"), F.col("past_months")
     totals = {"n_jobs": F.size(months), "all_months": durations.sum_months(months)}
-    flat = unnest(with_past_months(careers).withColumns(totals), *lists, "job_months", "past_months")
+    summed = with_past_months(careers).withColumns(totals)
+    flat = unnest(summed, *lists, "job_months", "past_months")
     if not newest_first:
         return flat.withColumns({"n_earlier": pos, "earlier_months": past_months})
     n_after, months_after = F.col("n_jobs") - 1 - pos, F.col("all_months") - past_months - months

@@ -59,7 +59,7 @@ class TextEmbedder:
                 f"found lengths from {measured.shortest} to {measured.longest}"
             )
         if measured.repeated is not None:
-            raise InputError(f"the dictionaries list the token {measured.repeated!r} more than once")
+            raise InputError(f"a dictionary lists the token {measured.repeated!r} more than once")
         self.dimension: int = measured.shortest
         self.fingerprint: int = measured.fingerprint
         fits = measured.n_bytes <= max_broadcast_bytes
@@ -124,7 +124,7 @@ class TextEmbedder:
 
 
 def _measure(lemma_forms: DataFrame, word_vectors: DataFrame) -> Row:
-    """In one pass: the dictionaries' size, vector lengths and checksum, and a token listed twice."""
+    """In one pass: the dictionaries' size, vector lengths and checksum, and any repeated token."""
     length = or_zero(F.array_size("embedding"))
     entries = word_vectors.select(
         "token", length.alias("length"), F.xxhash64("token", "embedding").alias("hash")

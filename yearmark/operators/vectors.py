@@ -157,6 +157,8 @@ class Vectorizer(Transformer, MLReadable, MLWritable):
         return _VectorizerReader()
 
 
+# What a saved vectorizer consists of.
+CHOICES = ("text_columns", "numeric_columns", "output")
 DICTIONARIES = ("lemma_forms", "word_vectors")
 
 
@@ -167,7 +169,7 @@ class _VectorizerWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         stage = self.stage
-        choices = {name: getattr(stage, name) for name in ("text_columns", "numeric_columns", "output")}
+        choices = {name: getattr(stage, name) for name in CHOICES}
         DefaultParamsWriter.saveMetadata(stage, path, self.sparkSession, {"choices": choices})
         for name in DICTIONARIES if stage.text_columns else ():
             getattr(stage.embedder, name).write.parquet(f"{path}/{name}")

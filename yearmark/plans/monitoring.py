@@ -36,7 +36,8 @@ def backtest_hiring(
     """
     vectorizer = load_vectorizer(spark, data, vector_set)
     fill = features.by_feature(finished_run(feature_medians, spark, data, medians).read("medians"))
-    hires = candidates.past_applications(*read_tables(spark, data, "profiles", "school_stats"), fill)
+    profiles, school_stats = read_tables(spark, data, "profiles", "school_stats")
+    hires = candidates.past_applications(profiles, school_stats, fill)
 
     split = F.when(F.col("start_year") < first_test_year, "train").otherwise("test").alias("split")
     facts = ["id", "pos", "start_year", LABEL, "num_past_experience", "avg_past_months"]

@@ -1,4 +1,4 @@
-"""Jobs that leave a model which any Spark ML user can load: on own vectors, or with its vectorizer."""
+"""Jobs that leave a model for Spark ML to load: on own vectors, or with its vectorizer."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from yearmark.columns import JOB_KEY, LABEL
 from yearmark.functions.draws import SEED, TRAIN_SHARE, side
 from yearmark.model import regression
 from yearmark.model.fitting import NEWTON
-from yearmark.model.held_out import held_out_quality, train_on_vectors
+from yearmark.model.held_out import SCORES, held_out_quality, train_on_vectors
 from yearmark.model.stages import BalancedRegression
 from yearmark.operators.features import usable_rows
 from yearmark.plans.text import LONG_VECTORS
@@ -19,8 +19,6 @@ from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, table_path
 
-SCORES = ("split", "margin", "probability", "prediction")
-
 
 def train_own_vectors(
     spark: SparkSession,
@@ -51,7 +49,7 @@ def train_own_vectors(
         trained.model.save(out.path("model"))
         out.write_note("class_weights", trained.class_weights)
         out.write("coefficients", trained.model.regression.terms(spark))
-        scores = out.write("scores", trained.scores.select(*key_columns, "target", *SCORES))
+        scores = out.write("scores", trained.scores.drop(column))
         out.write("metrics", held_out_quality(scores, "target"))
     return scores
 
@@ -80,4 +78,4 @@ def build_model_bundle(
     with new_version(spark, output) as out:
         Pipeline(stages=[vectorizer, estimator]).fit(train).save(out.path("bundle"))
         scored = PipelineModel.load(out.path("bundle")).transform(rows)
-        return out.write("scores", scored.select(*JOB_KEY, LABEL, *text_columns, *SCORES))
+        return out.write("scores", scored.select(*JOB_KEY, LABEL, *text_columns, "split", *SCORES))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yearmark.columns import CRAWL_KEY
 from yearmark.operators import vocabulary

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits and evaluates a model on stored or cached examples, and stores the results in ``out``."""
+    """Fits and evaluates a model on stored or cached examples; the results go to ``out``."""
 
     out: Version
     layout: Layout

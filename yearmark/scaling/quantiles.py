@@ -14,8 +14,10 @@ SKETCH_SIZE = 2**15
 Named = Mapping[str, Column | str]
 
 
-def sketch_and_sum(rows: DataFrame, group: Sequence[str], sketches: Named, sums: Named) -> DataFrame:
-    """Per group, in one pass: a sketch of each of ``sketches``, and the total of each of ``sums``."""
+def sketch_and_sum(
+    rows: DataFrame, group: Sequence[str], sketches: Named, sums: Named
+) -> DataFrame:
+    """Per group, in one pass: a sketch of each of ``sketches``, and a total of each of ``sums``."""
     parts = rows.groupBy(*group, merge_group(rows.sparkSession)).agg(
         *(F.kll_sketch_agg_double(value, SKETCH_SIZE).alias(n) for n, value in sketches.items()),
         *(F.sum(value).alias(name) for name, value in sums.items()),

@@ -69,7 +69,7 @@ def read_worklist(spark: SparkSession, path: str) -> DataFrame:
         files = records.groupBy("file").agg(F.max("line").alias("n"))
         records = lookup(records, files.select("file", lines_before.alias("before")), "file")
         row_no = F.col("before") + F.col("line") - 2
-    return records.select(row_no.alias("row_no"), title.alias("title")).to(SCHEMAS["school_worklist"])
+    return records.select(row_no, title).toDF("row_no", "title").to(SCHEMAS["school_worklist"])
 
 
 def _columns(path: str, header: Sequence[str], names: Sequence[str]) -> list[Column]:
