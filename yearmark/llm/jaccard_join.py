@@ -16,6 +16,8 @@ Shingles are compared by 64-bit hashes, so a pair of texts is misjudged with a c
 the product of their lengths over 2**64.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,12 @@ from yearmark.llm.components import connected_components
 from yearmark.llm.documents import match_rows, row_key
 from yearmark.llm.set_skipping import link_tile
 from yearmark.llm.shingles import set_summary, shingles
-from yearmark.scaling.joins import lookup
+from yearmark.scaling.joins import hot_keys, likely_matches, lookup
 from yearmark.scaling.reuse import stage
-from yearmark.scaling.sizing import task_count
+from yearmark.scaling.sizing import is_small, task_count
 
 DIGEST = ["high", "low"]
+FACTS = ["set_id", "size", "copies"]
 
 # Step 2 counts this many times the share of its shingles that a linked set may have to itself.
 COUNTED_MARGIN = 1.4
@@ -92,25 +95,37 @@ def _classify(docs: DataFrame, width: int, percent: int, tile_shingles: int) ->
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
-    linkable = sets.where(100 * (F.col("size") - or_zero(sets.private)) >= percent * F.col("size"))
-    families = stage(_families(stage(_rarest_first(texts, linkable, width, percent)), percent))
-    links = stage(_core_links(families).union(_tile_links(families, percent, tile_shingles)))
+    hot = _hot(members, ["row_key"], DIGEST)
+    linkable = sets.where(100 * (F.col("size") - or_zero("private")) >= percent * F.col("size"))
+    ranked = stage(_rarest_first(stage(_whole_sets(texts, linkable, width, hot)), percent))
+
+    hot_pivots = _hot(ranked, ["pivot"])
+    families = stage(_families(ranked, percent, hot_pivots))
+    in_tiles = _tile_links(families, percent, tile_shingles)
+    links = stage(_core_links(families, hot_pivots).union(in_tiles))
 
-    return lookup(members, _outcomes(sets, links), DIGEST).select(
+    return lookup(members, _outcomes(sets, links), DIGEST, hot=hot).select(
         "doc_id",
         "row_key",
         "size",
         F.coalesce("leader", itself).alias("leader"),
-        or_zero(F.col("n_links")).alias("n_links"),
+        or_zero("n_links").alias("n_links"),
     )
 
 
+def _hot(rows: DataFrame, *keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys to salt in all later joins, from one pass over narrow columns."""
+    return [] if is_small(rows) else hot_keys(rows, *(F.array(F.xxhash64(*key)) for key in keys))
+
+
 def _private_counts(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Per set, a lower bound on how many shingles no other set has, as ``private``."""
     summary = set_summary("text", width, COUNTED_MARGIN * (100 - percent) / 100)
+    # Before a plain explode, Spark would filter out empty parts, and so read every text twice.
     return (
         texts.select(summary.alias("set"))
-        .select("set.high", "set.low", F.explode("set.part").alias("shingle"))
+        .select("set.high", "set.low", F.explode_outer("set.part").alias("shingle"))
+        .dropna(subset="shingle")
         .groupBy("shingle")
         .agg(F.min("high").alias("high"), F.max("high").alias("highest"), F.min("low").alias("low"))
         .where(F.col("high") == F.col("highest"))
@@ -124,37 +139,46 @@ def _prefix(values: str, percent: int) -> Column:
     return F.slice(values, 1, F.size(values) - F.expr(f"({percent} * size + 99) div 100") + 1)
 
 
-def _rarest_first(texts: DataFrame, linkable: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each set's shared ``shingles`` in order; its ``pivot`` is the first set in its prefix."""
-    facts = ["set_id", "size", "copies"]
-    whole = stage(
-        lookup(texts, linkable.select("first.row_key", *facts), "row_key", "inner")
-        .select(*facts, shingles("text", width).alias("shingles"))
+def _whole_sets(texts: DataFrame, sets: DataFrame, width: int, hot: Sequence[int]) -> DataFrame:
+    """The sets with all their ``shingles``, from the text of each one's first row."""
+    firsts = sets.select("first.row_key", *FACTS)
+    return (
+        lookup(likely_matches(texts, firsts, ["row_key"]), firsts, "row_key", "inner", hot)
+        .select(*FACTS, shingles("text", width).alias("shingles"))
         .dropDuplicates(["set_id"])
     )
+
+
+def _rarest_first(whole: DataFrame, percent: int) -> DataFrame:
+    """Each set's shared ``shingles`` in order; its ``pivot`` is the first set in its prefix."""
     entries = whole.select("set_id", F.explode("shingles").alias("shingle"))
     shared = stage(
         entries.groupBy("shingle")
         .agg(F.count("*").alias("n_sets"), F.min("set_id").alias("holder"))
         .where(F.col("n_sets") > 1)
     )
+    # Fewer shingles than there are tasks can each have more than one task's share of the entries.
+    total = whole.select(F.sum("size")).scalar()
+    crowded = shared.where(F.col("n_sets") * task_count(whole.sparkSession) > total)
+    hot = [key for (key,) in crowded.select(F.xxhash64("shingle")).collect()]
+
     ordered = F.sort_array(F.collect_list(F.struct("n_sets", "shingle", "holder")))
     return (
-        lookup(entries, shared, "shingle", "inner")
+        lookup(entries, shared, "shingle", "inner", hot)
         .repartition("set_id")
         .groupBy("set_id")
         .agg(ordered.alias("ordered"))
-        .join(whole.select(*facts), "set_id")
+        .join(whole.select(*FACTS), "set_id")
         .where(100 * F.size("ordered").cast("long") >= percent * F.col("size"))
         .select(
-            *facts,
+            *FACTS,
             F.col("ordered.shingle").alias("shingles"),
             F.array_min(_prefix("ordered.holder", percent)).alias("pivot"),
         )
     )
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
+def _families(sets: DataFrame, percent: int, hot: Sequence[int]) -> DataFrame:
     """Give each pivot two families: its core, and its other sets.
 
     Two sets that lack m and m' of a pivot's p shingles and have e and e' others share at least
@@ -165,20 +189,20 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     lacking, extra = p - common, F.col("size") - common
     in_core = F.isnotnull("centre") & (100 * (p - 2 * lacking) >= percent * (p + 2 * extra))
     return (
-        lookup(sets, pivots, "pivot")
+        lookup(sets, pivots, "pivot", hot=hot)
         .withColumn("common", F.size(F.array_intersect("shingles", "centre")))
         .withColumn("in_core", in_core)
         .withColumn("family", 2 * F.col("pivot") + F.col("in_core").cast("int"))
-        .drop("pivot", "centre", "common")
+        .drop("centre", "common")
     )
 
 
-def _core_links(families: DataFrame) -> DataFrame:
+def _core_links(families: DataFrame, hot: Sequence[int]) -> DataFrame:
     """The links within each core, in time linear in its size."""
-    core = families.where("in_core").select("set_id", "family", "copies")
-    totals = core.groupBy("family").agg(F.sum("copies").alias("all"), F.min("set_id").alias("root"))
+    core = families.where("in_core").select("set_id", "pivot", "copies")
+    totals = core.groupBy("pivot").agg(F.sum("copies").alias("all"), F.min("set_id").alias("root"))
     n_links = (F.col("all") - F.col("copies")).alias("n_links")
-    return lookup(core, totals, "family").select("set_id", n_links, "root")
+    return lookup(core, totals, "pivot", hot=hot).select("set_id", n_links, "root")
 
 
 def _meetings(families: DataFrame, percent: int) -> DataFrame:
@@ -245,6 +269,6 @@ def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
         .select(
             *DIGEST,
             F.coalesce("leader", "first").alias("leader"),
-            (or_zero(F.col("n_links")) + F.col("copies") - 1).alias("n_links"),
+            (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
         )
     )
