@@ -38,8 +38,9 @@ TABLE_PARENTS = {
 # The open elements that a start tag ends.
 ENDED_BY = {name: {name} for name in ("a", "button", "li", "option")}
 ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"})
-# How many open blocks one end tag moves out of its formatting element.
-BLOCKS_LIFTED = 8
+# An end tag moves blocks out of its formatting element only if at most so many elements are open
+# inside that, which keeps the time linear.
+MAX_LIFT_DEPTH = 12
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -143,8 +144,7 @@ class Document:
 
     def _lift_blocks(self, name: str) -> None:
         """Move open blocks out of ``name``: ``<b>1<p>2`` becomes ``<b>1</b><p><b>2``."""
-        for _ in range(BLOCKS_LIFTED):
-            depth = self._depth({name})
+        while len(self.open) - 1 - (depth := self._depth({name})) <= MAX_LIFT_DEPTH:
             if not self._depth({"table", "template"}) < depth < self._depth(BLOCKS):
                 return
             at = next(n for n in range(depth, len(self.open)) if self.open[n].name in BLOCKS)
