@@ -65,6 +65,16 @@ def test_passages_are_found_exactly_from_thirteen_words_on(spark, as_if_large):
     assert_same_rows(ids_and_texts(kept), clean)
 
 
+def test_repeats_on_both_sides_do_not_multiply(spark):
+    def table(first, n_rows):
+        return " ".join(f"in row {first + n} the value is {first - n} too" for n in range(n_rows))
+
+    rows = [(1, "a " * 300_000), (2, table(9_000, 2_000))]
+    items = benchmark(spark, (7, "a " * 999), (8, table(999, 500)))
+    found = contamination(documents(spark, rows), items)
+    assert_same_rows(found.select("doc_id", "item_ids"), [(1, [7]), (2, [8])])
+
+
 def test_no_documents_or_no_items(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark).limit(0)).count() == 1

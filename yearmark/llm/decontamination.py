@@ -68,15 +68,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     matches = lookup(_document_windows(docs, items, overlap), items, "window", "inner")
 
     pair = ["row_key", "item_key", "item_id", "n_words"]
-    aligned = F.arrays_zip("places", "item_slots", "slots")
+    aligned = F.explode(F.arrays_zip("places", "item_slots", "slots")).alias("word")
+    # Matches as written have no slots to agree on, so they all count as one alignment.
+    distance = F.when(F.col("is_template"), F.col("start") - F.col("item_start")).alias("distance")
     alignments = (
-        matches.select(
-            *pair,
-            "is_template",
-            (F.col("start") - F.col("item_start")).alias("distance"),
-            F.explode(aligned).alias("word"),
-        )
-        .groupBy(*pair, "is_template", "distance")
+        matches.select(*pair, distance, aligned)
+        .groupBy(*pair, "distance")
         .agg(F.collect_set("word").alias("words"))
         .where(_is_consistent(F.col("words"), overlap.max_conflict_share))
     )
@@ -106,9 +103,10 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return (
         benchmark.select("item_id", "text")
         .distinct()
-        .withColumn("windows", templates.windows("text", widths, widest))
+        .withColumn("windows", templates.windows("text", widths, widest, is_item=True))
         .select("*", F.xxhash64("text").alias("item_key"), (last_place + 1).alias("n_words"))
-        .select("item_key", "item_id", "n_words", F.inline("windows"))
+        .select("item_key", "item_id", "n_words", F.inline_outer("windows"))
+        .dropna(subset="window")
         .withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
     )
 
@@ -117,9 +115,11 @@ def _document_windows(docs: DataFrame, items: DataFrame, overlap: Overlap) -> Da
     """The windows of the documents that an item may have too."""
     widths = {row[0] for row in items.select(F.size("places")).distinct().collect()}
     known = BloomFilter.of(items.select("window"))
-    found = templates.windows(
-        "text", sorted(widths | {overlap.width}), lambda hashes, *_: known.might_hold(hashes)
-    )
+
+    def in_filter(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+        return known.might_hold(hashes)
+
+    found = templates.windows("text", sorted(widths | {overlap.width}), in_filter, is_item=False)
     keyed = docs.select(row_key(), "text")
     return keyed.select("row_key", F.inline(found)).select("row_key", "window", "start", "slots")
 

@@ -88,7 +88,7 @@ def packed_pieces(spark: SparkSession, data: Data, tokenizer: str | None = None)
 def benchmark_leaks(spark: SparkSession, data: Data) -> DataFrame:
     """Which documents hold benchmark items, as written or with other numbers, names and units."""
     docs, benchmark = (read_corpus(spark, data, name) for name in ("documents", "benchmark"))
-    return contamination(docs, benchmark)
+    return contamination(docs, benchmark).withColumn("item_ids", F.concat_ws(",", "item_ids"))
 
 
 def secret_spans(spark: SparkSession, data: Data, ledger: str | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ class Form:
     slots: np.ndarray
     bounds: np.ndarray
 
-    def windows(self, width: int, choose: Choice) -> tuple[np.ndarray, pa.Array]:
+    def windows(self, width: int, choose: Choice, repeats: bool) -> tuple[np.ndarray, pa.Array]:
         """The chosen windows that are whole and telling, and the text of each.
 
         A template window tells nothing new without a slot, and too little if it is mostly slots.
@@ -78,6 +78,10 @@ class Form:
             n_slots = np.count_nonzero(self.slots[starts[keep, None] + np.arange(width)], axis=1)
             keep[keep] = (n_slots > 0) & (2 * n_slots <= width)
         starts, owners = starts[keep], owners[keep]
+        if not repeats:
+            order = np.lexsort((hashes[starts], owners))
+            firsts = order[run_starts(hashes[starts[order]], owners[order])]
+            starts, owners = starts[firsts], owners[firsts]
         covered, each = ranges(starts, starts + width), np.arange(len(starts) + 1) * width
         return owners, to_structs(
             {
@@ -90,11 +94,20 @@ class Form:
         )
 
 
-def windows(text: Column | str, widths: Sequence[int], choose: Choice) -> Column:
-    """Each text's chosen windows of the given widths, in both forms."""
+def windows(text: Column | str, widths: Sequence[int], choose: Choice, is_item: bool) -> Column:
+    """Each text's chosen windows of the given widths, in both forms.
+
+    Only one side lists a window each time that its text repeats it, so repeats never multiply in
+    a join: the item as written, for all the places covered, and the document's template, for all
+    the values that it is filled with.
+    """
 
     def compute(texts: pa.Array) -> pa.Array:
-        found = [form.windows(width, choose) for form in _forms(texts) for width in widths]
+        found = [
+            form.windows(width, choose, repeats=form.is_template != is_item)
+            for form in _forms(texts)
+            for width in widths
+        ]
         owners = np.concatenate([owners for owners, _ in found])
         by_text = pa.concat_arrays([rows for _, rows in found]).take(owners.argsort(kind="stable"))
         return to_lists(by_text, bounds_of(np.bincount(owners, minlength=len(texts))))
