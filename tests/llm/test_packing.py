@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.tables import assert_same_rows
@@ -112,6 +113,19 @@ def test_islands_pack_tightly_and_alike_whatever_the_files(spark, as_if_large):
     assert_same_rows(pack(pieces.repartition(7), 1_000, ["key"]), placed)
 
 
+def test_an_island_whose_task_fails_is_evolved_again_alike(spark, monkeypatch):
+    class FailingOnce(Island):
+        def evolve(self, *arguments):
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("power cut")
+            return super().evolve(*arguments)
+
+    pieces = spark.createDataFrame(pa.table({"key": range(60), "length": triplets(20)}))
+    expected = pack(pieces, 1_000, ["key"]).collect()
+    monkeypatch.setattr("yearmark.llm.packing.Island", FailingOnce)
+    assert_same_rows(pack(pieces, 1_000, ["key"]), expected)
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(Exception, match="every length must be from 1 to 10"):

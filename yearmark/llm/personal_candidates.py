@@ -103,7 +103,7 @@ FORMATS = (
 CUES_BEFORE = (
     r"(?i)\b(?:call|phone|tel|mobile|cell|fax|contact|reach|whatsapp)",
     r"(?i)\b(?:card|visa|account|acct|iban|bank|konto|compte|cuenta)",
-    r"(?i)\b(?:ssn|social security|passport|taxpayer|patient|driver|national id)",
+    r"(?i)\b(?:ssn|social security|passport|taxpayer|patient|licen[cs]e|national id)",
     r"(?i)\b(?:born|birth|dob|geboren|naissance|nacimiento)",
     r"(?i)\b(?:order|invoice|tracking|serial|isbn|sku|ticket|part|model|build|version|timestamp)",
     r"(?i)\b(?:total|population|price|pages?|score|published|updated|released|row|range)\b",

@@ -86,7 +86,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     def rank(span: Column) -> Column:
         return F.array_position(F.lit(KINDS), span.kind).cast("int") - 1
 
-    selected = F.filter("candidates", lambda span, n: F.col("chances")[n] >= thresholds[rank(span)])
+    def if_likely(span: Column, chance: Column) -> Column:
+        return F.when(chance >= thresholds[rank(span)], span)
+
+    selected = F.array_compact(F.zip_with("candidates", "chances", if_likely))
     uncovered = spans.outermost(
         spans.sort_by(F.concat("base", selected), lambda span: [span.start, -span.end, rank(span)])
     )

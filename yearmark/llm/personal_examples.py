@@ -30,7 +30,7 @@ RECIPES = (
     Recipe(True, PHONES, "|||call |Phone: |reach me on |fax "),
     Recipe(True, NATIONAL, "call me at |Tel. |mobile: |phone number is |Contact: |Telefon "),
     Recipe(True, CARDS, "|||card |Visa |paid with card no. "),
-    Recipe(True, NUMBERS, "account number |acct: |passport no. |patient |Konto |driver licence "),
+    Recipe(True, NUMBERS, "account number |acct: |passport no. |patient |Konto |licence no. "),
     Recipe(True, "###-##-####", "||SSN: |social security number "),
     Recipe(True, f"DE## #### #### #### #### ##|GB##WEST{'#' * 14}|FR{'#' * 25}", "|IBAN "),
     Recipe(True, "^^^^:^^^:^^^^:^:^^^^:^^^^:^^:^^^^|2001:^^^::^^^^:^^|fe80::^^^^:^^^^", "|from "),
