@@ -13,15 +13,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearmark.functions.matrices import as_lists, as_matrix
 from yearmark.llm.documents import whole_text
 from yearmark.llm.ngram_features import SparseRows, hashed_ngrams
 from yearmark.llm.words import per_text, slices
 from yearmark.scaling.reuse import cached
 
 EXAMPLES_PER_SHARD = 2_000
+# The shards' changes to the state are shuffled and added up in blocks of this many numbers.
+BLOCK_SIZE = 2**9
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -125,18 +130,25 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
 
 def _total_change(examples: DataFrame, ftrl: Ftrl, before: np.ndarray) -> np.ndarray:
     """Let every shard make one pass from the same state, and add up how each changed it."""
+    blocks = np.arange(max(1, before.size // BLOCK_SIZE))
 
     def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = before.copy()
         for batch in batches:
+            labels = batch["label"].to_numpy()
             for start, texts in slices(batch["text"]):
-                ftrl.learn(state, hashed_ngrams(texts, ftrl.bits), batch["label"][start:].to_numpy())
-        z, squares = state - before
-        index = np.flatnonzero(squares)
-        yield pa.record_batch({"index": index, "z": z[index], "squares": squares[index]})
-
-    changes = examples.mapInArrow(one_pass, "index long, z double, squares double")
-    index, z, squares = changes.groupBy("index").sum("z", "squares").toArrow().columns
-    total = np.zeros_like(before)
-    total[:, index.to_numpy()] = z.to_numpy(), squares.to_numpy()
-    return total
+                ftrl.learn(state, hashed_ngrams(texts, ftrl.bits), labels[start:])
+        change = (state - before).astype(np.float32).reshape(len(blocks), -1)
+        yield pa.record_batch({"block": blocks, "change": as_lists(change)})
+
+    summed = (
+        examples.mapInArrow(one_pass, "block long, change array<float>")
+        .repartition("block")
+        .groupBy("block")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("change"))).alias("total"))
+        .toArrow()
+        .sort_by("block")
+    )
+    if not summed:
+        return np.zeros_like(before)
+    return as_matrix(summed["total"].combine_chunks()).reshape(before.shape)
