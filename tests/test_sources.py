@@ -17,7 +17,7 @@ from yearmark.operators.embeddings import TextEmbedder
 from yearmark.plans import collection, features, profiles, schools
 from yearmark.plans.features_sql import FEATURE_TABLE
 from yearmark.plans.text import load_embedder
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.reuse import FREE_SHUFFLES_SETTING, stage, stage_result
 from yearmark.sources import csv_files
 from yearmark.sources.outputs import new_version, open_output
 from yearmark.sources.tables import Inputs, read_table
@@ -238,6 +238,19 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in stage(spark.range(9)).inputFiles())
 
 
+def test_tables_staged_on_the_way_to_a_result_are_removed(spark):
+    earlier, files = stage(spark.range(9)), []
+
+    def doubled():
+        step = stage(earlier.union(earlier))
+        files.extend(step.inputFiles())
+        return step
+
+    assert stage_result(spark, doubled).count() == 2 * earlier.count() == 18
+    assert files and not any(folders.exists(spark, file) for file in files)
+    assert spark.conf.get(FREE_SHUFFLES_SETTING) == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -12,6 +15,9 @@ from yearmark.errors import YearmarkError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made inside the innermost ``temporary_scratch`` block, if there is one.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -97,4 +103,19 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_block.get([]).append(folder)
     return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block as soon as it ends."""
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)

@@ -1,11 +1,11 @@
 """Computing a table once for several readers, in ways that survive the loss of an executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearmark.folders import scratch_folder
+from yearmark.folders import scratch_folder, temporary_scratch
 
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,10 +15,16 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Nothing depends on the shuffles behind a written table, so Spark may free their disk at once.
     """
-    spark = rows.sparkSession
+    return stage_result(rows.sparkSession, lambda: rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``compute`` returns, and remove the tables that it staged on the way."""
     path = f"{scratch_folder(spark)}/rows"
-    with _freeing_shuffles(spark):
-        rows.write.parquet(path)
+    with temporary_scratch(spark):
+        rows = compute()
+        with _freeing_shuffles(spark):
+            rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
