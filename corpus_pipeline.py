@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever these are named;
 for a table without rows. Texts of any length are read whole, and ids may be null or repeated.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from yearmark.llm.jaccard_join import drop_near_duplicates
 from yearmark.llm.quality_classifier import keep_good
 from yearmark.llm.queries import QUALITY_THRESHOLD, packing_plan, quality_model
 from yearmark.llm.secret_ledger import redact_secrets
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.reuse import stage_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder for the next."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(step, spark, docs, sf_dir))
     return docs
