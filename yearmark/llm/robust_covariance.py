@@ -2,8 +2,9 @@
 
 This is the concentration algorithm of Rousseeuw and Van Driessen (1999): re-estimate centre and
 covariance from the share of points nearest to the last estimate, until the determinant stops
-falling. It runs from two starts, a ball around the medians and the plain estimate from all points,
-and the one with the smaller determinant is refined once more from all points that are no outliers.
+falling. A cluster of outliers can trap that search, so the first steps run from several starts and
+only the one with the least determinant goes on. At the end, the estimate is refined once more from
+all points that are no outliers.
 
 Each step is one pass over all points. Spark adds up their moments in narrow rings of distance, and
 a cohort's few hundred rings then give its next estimate. So no cohort is sorted, sampled or
@@ -15,7 +16,6 @@ Coordinates should be scaled such that a difference of 1 is unremarkable.
 
 import logging
 import math
-from collections.abc import Mapping
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
@@ -33,11 +33,10 @@ log = logging.getLogger(__name__)
 
 ESTIMATES = """cohort string, start long, centre array<double>, precision array<double>,
     log_det double, converged boolean"""
-MEDIAN_BALL, ALL_POINTS = range(2)
 
 RINGS_PER_DOUBLING = 16
 LOG_DET_TOLERANCE = 0.01
-MAX_STEPS = 30
+TRIAL_STEPS, MAX_STEPS = 2, 30
 INLIER_SHARE = 0.975
 
 
@@ -61,22 +60,26 @@ def robust_estimates(points: DataFrame, dimensions: int, support: float) -> Data
 
     The estimate rests on the tightest ``support`` share, so the rest may lie anywhere.
     """
+
+    def concentrate(current: DataFrame) -> DataFrame:
+        return _estimate(_rings(points, current, dimensions), support, support)
+
     estimates = stage(_starts(points, dimensions))
-    for step in range(MAX_STEPS):
+    for _ in range(TRIAL_STEPS):
+        estimates = stage(concentrate(estimates))
+    tightest = latest(estimates.withColumn("gain", -F.col("log_det")), "cohort", "gain", "start")
+    estimates = stage(tightest.drop("gain"))
+    for _ in range(MAX_STEPS):
         moving = estimates.where("not converged")
         if moving.isEmpty():
             break
-        shares = {MEDIAN_BALL: support, ALL_POINTS: support if step else 1.0}
-        concentrated = _estimate(_rings(points, moving, dimensions), shares, support)
-        estimates = stage(estimates.where("converged").union(concentrated))
+        estimates = stage(estimates.where("converged").union(concentrate(moving)))
     else:
         log.warning("some cohorts may not have converged in %d concentration steps", MAX_STEPS)
 
-    tightest = latest(estimates.withColumn("tightness", -F.col("log_det")), "cohort", "tightness")
     last_ring = _ring(F.lit(chi_square_quantile(INLIER_SHARE, dimensions)))
-    inliers = _rings(points, tightest, dimensions).where(F.col("ring") <= last_ring)
-    refined = _estimate(inliers, {MEDIAN_BALL: 1.0, ALL_POINTS: 1.0}, INLIER_SHARE)
-    return stage(refined.select("cohort", "centre", "precision"))
+    inliers = _rings(points, estimates, dimensions).where(F.col("ring") <= last_ring)
+    return stage(_estimate(inliers, 1.0, INLIER_SHARE).select("cohort", "centre", "precision"))
 
 
 def _cube_root_law(degrees: int) -> NormalDist:
@@ -84,16 +87,24 @@ def _cube_root_law(degrees: int) -> NormalDist:
 
 
 def _starts(points: DataFrame, dimensions: int) -> DataFrame:
-    """For each start, a ball around the medians. Rounding bounds the values that a median keeps."""
-    medians = [F.median(F.round(F.col("point")[i], 1)) for i in range(dimensions)]
-    balls = points.groupBy("cohort").agg(
-        F.array(*medians).alias("centre"),
-        constant_array(np.eye(dimensions).ravel()).alias("precision"),
-        F.lit(math.inf).alias("log_det"),
-        F.lit(False).alias("converged"),
+    """A ball around the medians, and for each coordinate a slab at its low and at its high end."""
+    # Rounding bounds the number of different values that an exact percentile has to keep.
+    deciles = [
+        F.percentile(F.round(F.col("point")[i], 1), [0.1, 0.5, 0.9]) for i in range(dimensions)
+    ]
+    low, middle, high = (F.expr(f"transform(deciles, own -> own[{n}])") for n in range(3))
+    axes = np.eye(dimensions)
+    shapes = [(middle, axes), *((end, np.diag(axis)) for axis in axes for end in (low, high))]
+    starts = [
+        F.struct(F.lit(number), centre, constant_array(precision.ravel()))
+        for number, (centre, precision) in enumerate(shapes)
+    ]
+    return (
+        points.groupBy("cohort")
+        .agg(F.array(*deciles).alias("deciles"))
+        .select("cohort", F.inline(F.array(*starts)).alias("start", "centre", "precision"))
+        .withColumn("log_det", F.lit(math.inf))
     )
-    start = F.explode(F.lit([MEDIAN_BALL, ALL_POINTS])).alias("start")
-    return balls.select("cohort", start, *balls.columns[1:])
 
 
 def _ring(distance: Column) -> Column:
@@ -111,14 +122,14 @@ def _rings(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFram
     )
 
 
-def _estimate(all_rings: DataFrame, shares: Mapping[int, float], share_of_all: float) -> DataFrame:
-    """Estimates from each start's share of the inner points, widened as for ``share_of_all``."""
+def _estimate(all_rings: DataFrame, taken: float, share_of_all: float) -> DataFrame:
+    """Estimates from the inner ``taken`` share, widened as for a normal law's ``share_of_all``."""
 
     def estimate(rings: pa.Table) -> pa.Table:
         cohort, start, before = (rings[name][0].as_py() for name in ("cohort", "start", "log_det"))
         moments = as_matrix(rings.sort_by("ring")["moments"].combine_chunks())
         counts, dimensions = moments[:, 0], math.isqrt(2 * moments.shape[1]) - 1
-        weights = ((shares[start] * counts.sum() - counts.cumsum()) / counts + 1).clip(0, 1)
+        weights = ((taken * counts.sum() - counts.cumsum()) / counts + 1).clip(0, 1)
         means = np.zeros((dimensions + 1, dimensions + 1))
         upper = np.triu_indices_from(means)
         means[upper] = means.T[upper] = weights @ moments / (weights @ counts)
