@@ -101,6 +101,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """
     article = _likely_article(blocks)
     marking = article.marking() if article else -1
+    is_headed = any(block.box.tag == "h1" and block.box.parent is article for block in blocks)
+    is_framed = bool(article) and not SIDE_ROLES.isdisjoint(article.ancestry)
     features = []
     for (text, linked_share, box), parting in zip(blocks, _partings(blocks, article)):
         own = [name for name, depth in box.ancestry.items() if depth > parting]
@@ -113,6 +115,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 standing,
                 f"outside={outside},{standing}",
                 f"outside={outside},side={is_side}",
+                f"outside={outside},side={is_side},headed={is_headed},framed={is_framed}",
                 f"tag={box.tag},outside={outside}",
                 f"tag={box.tag},marking={box.marking()}",
                 f"nearest={box.nearest_role}",
@@ -139,8 +142,9 @@ def block_steps(blocks: list[Block]) -> list[int]:
 def _likely_article(blocks: list[Block]) -> Box | None:
     """The container with the most text outside links, weighed against what its markup says."""
     prose, headed = Counter(), set()
+    telling = {role for role in SIDE_ROLES if not all(role in b.box.ancestry for b in blocks)}
     for text, linked_share, box in blocks:
-        if box.parent and (box.marking() or SIDE_ROLES.isdisjoint(box.ancestry)):
+        if box.parent and (box.marking() or telling.isdisjoint(box.ancestry)):
             container = box if box.ancestry.get("content") == box.depth else box.parent
             prose[container] += len(text) * (1 - linked_share)
             if box.tag == "h1":

@@ -47,10 +47,10 @@ class Writer(random.Random):
         """The page and its main text."""
         # Without markup, comments and side notes cannot be told from the article at all.
         marked = [] if self.style == BARE else [self.comments, self.comments, self.sidebar]
-        unnamed = [self.afterword] if self.style == SEMANTIC else []
         above = self.some(4, self.header, self.menu, self.menu, self.notice, self.advert)
-        beside = self.some(3, self.menu, self.advert, self.form, *marked, *unnamed)
         article = self.article() if self.random() < 0.95 else ""
+        unnamed = [self.afterword] if article.startswith(("<article>", "<main>")) else []
+        beside = self.some(3, self.menu, self.advert, self.form, *marked, *unnamed)
         middle = self.some(1, self.menu, *marked[2:]) + article + beside
         if self.random() < 0.5:
             middle = self.part("wrapper", middle)
