@@ -1,7 +1,5 @@
 """The parts that only matter on large or lopsided data, and the shape of the plans."""
 
-import contextlib
-import io
 import re
 
 import numpy as np
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import awkward
+from tests.plans import largest_task_share, plan_of, shuffled_columns
 from tests.tables import assert_same_rows, run_sql
 from yearmark.columns import JOB_KEY, LABEL
 from yearmark.operators import candidates
@@ -43,22 +42,6 @@ from yearmark.streaming.pages import stream_school_facts
 from yearmark.streaming.profiles import stream_job_features
 
 
-def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
-def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-def shuffled_columns(plans):
-    inputs = " ".join(re.findall(r"\) Exchange\nInput .*", "\n".join(plans)))
-    return set(re.findall(r"(\w+)#", inputs))
-
-
 @pytest.fixture
 def plans(spark, as_if_large, monkeypatch):
     """A list that gets the plan of every table that is written or collected during the test."""

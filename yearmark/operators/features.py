@@ -47,8 +47,7 @@ class People:
     ) -> "People":
         """Read the profiles, and find the frequent people and schools for both joins at once."""
         nested = stage(_careers(profiles, extra_fields))
-        hashes = F.array(F.xxhash64("id")), F.transform("schools", lambda name: F.xxhash64(name))
-        hot = [] if is_small(nested) else hot_keys(nested, *hashes)
+        hot = hot_keys(nested, ["id"], F.col("schools"))
         listed = nested.select("*", F.posexplode("schools").alias("place", "university")).select(
             "id", "university", F.when(F.col("place") == 0, F.size(LABEL)).alias("n_jobs")
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yearmark.folders import exists, scratch_folder
 from yearmark.operators import collection, pages, schools
+from yearmark.scaling.joins import hot_keys
 from yearmark.scaling.reuse import stage
 from yearmark.sources import csv_files
 from yearmark.sources.outputs import new_version
@@ -114,7 +115,7 @@ def refresh_school_means(spark: SparkSession, data: Data, output: str | None = N
     after = collect_school_facts(spark, data, output)
     before, appended = after.where("not appended"), after.where("appended")
 
-    key, hot = ["id", "n_new_schools"], schools.hot_people_and_schools(listed)
+    key, hot = ["id", "n_new_schools"], hot_keys(listed, ["id"], ["university"])
     affected = stage(schools.mentions_of_alumni(listed, appended, hot))
     old, new = (schools.means_by(affected, figures, key, hot) for figures in (before, after))
     means = KeyedTable(spark, f"{output}/means", "school_means", ["id"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yearmark.folders import scratch_folder
 from yearmark.operators import features, schools
 from yearmark.plans.profiles import CUT_OFF, loads_around
-from yearmark.scaling.joins import lookup
+from yearmark.scaling.joins import hot_keys, lookup
 from yearmark.scaling.reuse import stage
 from yearmark.sources.outputs import Version, latest_version, new_version
 from yearmark.sources.tables import Data, read_tables
@@ -38,7 +38,7 @@ def _apply_to(
 
     mentions = schools.mentions(load)
     stored_mentions = previous.read("mentions") if previous else mentions.limit(0)
-    hot = schools.hot_people_and_schools(mentions.union(stored_mentions))
+    hot = hot_keys(mentions.union(stored_mentions), ["id"], ["university"])
     if previous:
         touched = mentions.select("id").distinct()
         mentions = stage(mentions.union(lookup(stored_mentions, touched, "id", "left_semi", hot)))

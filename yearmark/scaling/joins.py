@@ -16,13 +16,21 @@ FILTER_WORDS = 2**20
 FILTER_BITS_PER_KEY = 3
 
 
-def hot_keys(rows: DataFrame, *hash_lists: Column) -> list[int]:
-    """The hashes of the frequent keys, for several joins in one pass over ``rows``.
+def hot_keys(rows: DataFrame, *keys: Sequence[str] | Column) -> list[int]:
+    """The hashes of the frequent keys of several joins, from one pass; none if ``rows`` are few.
 
-    Each of ``hash_lists`` is an array of a row's ``xxhash64`` of the keys of one join. A hash is
+    Each of ``keys`` is the columns of one join, or an array of a row's values for one. A hash is
     short, fits any type and covers null as well.
     """
-    hashes = rows.select(F.posexplode(F.array(*hash_lists)).alias("kind", "hashes"))
+
+    def hash_list(key: Sequence[str] | Column) -> Column:
+        if isinstance(key, Column):
+            return F.transform(key, lambda value: F.xxhash64(value))
+        return F.array(F.xxhash64(*key))
+
+    if is_small(rows):
+        return []
+    hashes = rows.select(F.posexplode(F.array(*map(hash_list, keys))).alias("kind", "hashes"))
     values = hashes.select("kind", F.explode("hashes").alias("value"))
     return sorted({row.value for row in frequent_by_kind(values, HOT_KEY_SHARE).collect()})
 
@@ -44,7 +52,7 @@ def lookup(
     if is_small(table) or is_small(rows):
         hot = ()
     elif hot is None:
-        hot = hot_keys(rows, F.array(F.xxhash64(*columns)))
+        hot = hot_keys(rows, columns)
     if not hot:
         return rows.join(table, columns, how)
 
