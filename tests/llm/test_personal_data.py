@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts, soup, spans_by_text
+from tests.plans import plan_of
 from tests.tables import assert_same_rows
-from tests.test_scale import plan_of
 from yearmark.errors import ModelError
 from yearmark.llm.personal_data import (
     chance_as_sql,

@@ -11,8 +11,8 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts
+from tests.plans import plan_of
 from tests.tables import assert_same_rows, load, run_sql
-from tests.test_scale import plan_of
 from yearmark.llm import queries
 from yearmark.llm.__main__ import main
 from yearmark.llm.queries_sql import NEAR_DUPLICATES

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.plans import largest_task_share, plan_of
 from tests.tables import assert_same_rows
-from tests.test_scale import largest_task_share, plan_of
 from yearmark.errors import YearmarkError
 from yearmark.llm.numbering import number_rows
 from yearmark.llm.sharding import shard_manifest, shard_of, write_shards

@@ -30,7 +30,7 @@ from yearmark.llm.set_skipping import link_tile
 from yearmark.llm.shingles import set_summary, shingles
 from yearmark.scaling.joins import hot_keys, likely_matches, lookup
 from yearmark.scaling.reuse import stage
-from yearmark.scaling.sizing import is_small, task_count
+from yearmark.scaling.sizing import task_count
 
 DIGEST = ["high", "low"]
 FACTS = ["set_id", "size", "copies"]
@@ -95,11 +95,11 @@ def _classify(docs: DataFrame, width: int, percent: int, tile_shingles: int) ->
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
-    hot = _hot(members, ["row_key"], DIGEST)
+    hot = hot_keys(members, ["row_key"], DIGEST)
     linkable = sets.where(100 * (F.col("size") - or_zero("private")) >= percent * F.col("size"))
     ranked = stage(_rarest_first(stage(_whole_sets(texts, linkable, width, hot)), percent))
 
-    hot_pivots = _hot(ranked, ["pivot"])
+    hot_pivots = hot_keys(ranked, ["pivot"])
     families = stage(_families(ranked, percent, hot_pivots))
     in_tiles = _tile_links(families, percent, tile_shingles)
     links = stage(_core_links(families, hot_pivots).union(in_tiles))
@@ -113,11 +113,6 @@ def _classify(docs: DataFrame, width: int, percent: int, tile_shingles: int) ->
     )
 
 
-def _hot(rows: DataFrame, *keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys to salt in all later joins, from one pass over narrow columns."""
-    return [] if is_small(rows) else hot_keys(rows, *(F.array(F.xxhash64(*key)) for key in keys))
-
-
 def _private_counts(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Per set, a lower bound on how many shingles no other set has, as ``private``."""
     summary = set_summary("text", width, COUNTED_MARGIN * (100 - percent) / 100)
