@@ -11,9 +11,8 @@ from yearmark.functions.text import has_text
 from yearmark.operators.pages import read_figures
 from yearmark.operators.schools import mentions, one_row_per_school
 from yearmark.scaling.joins import latest, likely_matches, lookup
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.reuse import stage_if_large
 from yearmark.scaling.running import with_running_totals
-from yearmark.scaling.sizing import is_small
 
 # For each figure, the column that tells which page it was read from; null if from none.
 ORIGINS = {figure: f"{figure}_page" for figure in FIGURES}
@@ -60,8 +59,7 @@ def due_figures(worklist: DataFrame, school_stats: DataFrame, pages: DataFrame)
     """
     due = unfinished(worklist, school_stats).select("title")
     newest = latest(pages.drop("html"), "title", "fetched_at", "page_id")
-    chosen = newest.join(due, "title", "left_semi").select("page_id")
-    chosen = chosen if is_small(pages) else stage(chosen)
+    chosen = stage_if_large(newest.join(due, "title", "left_semi").select("page_id"))
     return (
         read_figures(likely_matches(pages, chosen, ["page_id"]))
         .dropDuplicates(["page_id"])

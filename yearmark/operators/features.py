@@ -52,7 +52,7 @@ class People:
             "id", "university", F.when(F.col("place") == 0, F.size(LABEL)).alias("n_jobs")
         )
         means = schools.means_by(listed, school_stats, ["id"], hot, summed=["n_jobs"])
-        return cls(nested, means if is_small(nested) else stage(means), hot, extra_fields)
+        return cls(nested, stage(means), hot, extra_fields)
 
     def job_rows(self) -> DataFrame:
         """The rows of ``job_features``."""
@@ -85,9 +85,13 @@ def feature_table(
     profiles: DataFrame, school_stats: DataFrame, extra_fields: Sequence[str] = ()
 ) -> tuple[DataFrame, Medians]:
     """The job features filled and guarded, and the medians that filled them."""
-    people = People.scan(profiles, school_stats, extra_fields)
-    medians = by_feature(people.medians())
-    return fill_and_guard(people.job_rows(), medians), medians
+    if is_small(profiles):
+        rows = stage(job_features(profiles, school_stats, extra_fields))
+        medians = learn_medians(rows)
+    else:
+        people = People.scan(profiles, school_stats, extra_fields)
+        rows, medians = people.job_rows(), by_feature(people.medians())
+    return fill_and_guard(rows, medians), medians
 
 
 def job_features_from_means(

@@ -8,7 +8,7 @@ from yearmark.columns import FILLED_FEATURES
 from yearmark.operators import features
 from yearmark.operators.features import Medians, People
 from yearmark.scaling.medians import approximate_medians
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.reuse import stage_if_large
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table, read_tables
 
@@ -45,7 +45,7 @@ def build_training_rows(spark: SparkSession, data: Data, output: str | None = No
     """Store the feature rows a model can use as ``training_rows`` and the rest as ``set_aside``."""
     table, _ = feature_table(spark, data)
     with new_version(spark, output) as out:
-        return out.write("training_rows", set_aside_unusable(out, stage(table)))
+        return out.write("training_rows", set_aside_unusable(out, stage_if_large(table)))
 
 
 def feature_medians(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from yearmark.plans.features import set_aside_unusable
 from yearmark.plans.saved import Preparation, SavedModel, finished_run
 from yearmark.plans.text import DEFAULT_VECTORS
 from yearmark.plans.vectors import Prepared, build_feature_vectors, prepare
-from yearmark.scaling.reuse import cached, stage
+from yearmark.scaling.reuse import cached, stage_if_large
 from yearmark.sources.outputs import Version, new_version
 from yearmark.sources.tables import Data, read_table
 
@@ -125,7 +125,8 @@ def run_screened(
     employers = read_table(spark, data, "companies")
     table, vectorizer, preparation = prepare(spark, data, vector_set, extra_fields=["company_id"])
     with new_version(spark, output) as out:
-        rows = companies.screen(set_aside_unusable(out, stage(table)), employers, min_employees)
+        usable = set_aside_unusable(out, stage_if_large(table))
+        rows = companies.screen(usable, employers, min_employees)
         n_dropped = out.write("screened_out", rows.where("reason is not null")).count()
         trainer = Trainer(out, vectorizer.layout, preparation, train_share, seed, solver)
         with cached(examples_from(rows.where("reason is null"), vectorizer)) as examples:

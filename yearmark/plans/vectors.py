@@ -13,7 +13,7 @@ from yearmark.operators.vectors import Vectorizer
 from yearmark.plans.features import set_aside_unusable
 from yearmark.plans.saved import Preparation
 from yearmark.plans.text import DEFAULT_VECTORS, LONG_VECTORS, load_embedder
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.reuse import stage_if_large
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, read_tables
 
@@ -76,7 +76,7 @@ def build_feature_vectors(
     with new_version(spark, output) as out:
         out.write_note("layout", {"column": column, "positions": vectorizer.layout.names})
         out.write_note("preparation", asdict(preparation))
-        packed = vectorizer.pack(set_aside_unusable(out, stage(table)))
+        packed = vectorizer.pack(set_aside_unusable(out, stage_if_large(table)))
         rows = packed.select(*table.columns, vectorizer.layout.values().alias(column))
         return out.write("vectors", rows).select(*JOB_KEY, LABEL, column)
 

@@ -71,9 +71,11 @@ def lookup(
 def likely_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is in ``table`` and a few others, found without shuffling ``rows``.
 
-    This spares wide rows the exact join that must follow. The keys are broadcast as a Bloom filter
-    of bounded size; beyond some ten million keys, it lets a growing share of the others through.
+    This spares wide rows the exact join that must follow. Keys too many to broadcast go as a Bloom
+    filter of bounded size; beyond some ten million, it lets a growing share of the others through.
     """
+    if is_small(table):
+        return rows.join(table, list(key), "left_semi")
     key_hash = F.xxhash64(*key)
     word, bits = F.pmod(key_hash, F.lit(FILTER_WORDS)), F.lit(0)
     for number in range(FILTER_BITS_PER_KEY):

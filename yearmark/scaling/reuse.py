@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from yearmark.folders import scratch_folder, temporary_scratch
+from yearmark.scaling.sizing import is_small
 
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -18,6 +19,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_result(rows.sparkSession, lambda: rows)
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """``stage`` rows that will be read several times, unless they measure small."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``stage`` what ``compute`` returns, and remove the tables that it staged on the way."""
     path = f"{scratch_folder(spark)}/rows"

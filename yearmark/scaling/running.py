@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearmark.functions.numbers import or_zero
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.reuse import stage_if_large
 from yearmark.scaling.sizing import is_small, task_count
 
 Amounts = Mapping[str, Column | str]
@@ -22,7 +22,7 @@ def with_running_totals(
     ``order`` is a number that is unique within its group; neither may be null. A window sorts a
     whole group in one task, so it is only used as it is on a table that measures small.
     """
-    measured = rows if is_small(rows) else stage(rows)
+    measured = stage_if_large(rows)
     add_totals = totals_by_window if is_small(measured) else _by_ranges
     return add_totals(measured, group, order, amounts)
 
