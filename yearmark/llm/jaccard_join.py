@@ -16,6 +16,7 @@ Shingles are compared by 64-bit hashes, so a pair of texts is misjudged with a c
 the product of their lengths over 2**64.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -38,9 +39,12 @@ FACTS = ["set_id", "size", "copies"]
 # Step 2 counts this many times the share of its shingles that a linked set may have to itself.
 COUNTED_MARGIN = 1.4
 
-# One side of a tile holds about this many shingles; a small set counts as ``MIN_SET_LOAD``.
+# One side of a tile holds at most about this many shingles; a small set counts as ``MIN_SET_LOAD``.
 TILE_SHINGLES = 400_000
 MIN_SET_LOAD = 200
+# Where that would leave tasks idle, tiles shrink until each task gets several, down to a few sets.
+TILES_PER_TASK = 4
+MIN_TILE_SIDE = 32
 
 
 def similar_documents(
@@ -224,15 +228,24 @@ def _meetings(families: DataFrame, percent: int) -> DataFrame:
 def _tile_links(families: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """Cut both sides of every meeting into parts, and join each part with each opposite part."""
     visits = lookup(stage(_meetings(families, percent)), families, "set_id", "inner")
-    load = F.sum(F.greatest("size", F.lit(MIN_SET_LOAD)))
-    parts = visits.groupBy("family", "other").agg(F.ceil(load / tile_shingles).alias("parts"))
-    grids = stage(parts.join(parts.toDF("other", "family", "other_parts"), ["family", "other"]))
+    load = F.sum(F.greatest("size", F.lit(MIN_SET_LOAD))).alias("load")
+    sides = visits.groupBy("family", "other").agg(F.count("*").cast("double").alias("n"), load)
+    facing = sides.toDF("other", "family", "other_n", "other_load")
+    grids = stage(sides.join(facing, ["family", "other"]))
 
-    own = F.array("family", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    tasks = task_count(families.sparkSession)
+    (n_pairs,) = grids.agg(or_zero(F.expr("sum(n * other_n) / 2"))).first()
+    tile_side = max(MIN_TILE_SIDE, math.sqrt(n_pairs / (TILES_PER_TASK * tasks)))
+
+    def parts(n: str, load: str) -> Column:
+        return F.ceil(F.greatest(F.col(n) / tile_side, F.col(load) / tile_shingles))
+
+    own = F.array("family", F.pmod(F.xxhash64("set_id"), parts("n", "load")))
     opposite = F.array("other", "other_part")
+    other_parts = F.sequence(F.lit(0), parts("other_n", "other_load") - 1)
     tiles = (
         lookup(visits, grids, ["family", "other"], "inner")
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+        .withColumn("other_part", F.explode(other_parts))
         .select(
             F.concat(F.least(own, opposite), F.greatest(own, opposite)).alias("tile"),
             (own <= opposite).alias("probing"),
@@ -247,7 +260,7 @@ def _tile_links(families: DataFrame, percent: int, tile_shingles: int) -> DataFr
     def join_tile(tile: pa.Table) -> pa.Table:
         return link_tile(tile, percent)
 
-    dealt = tiles.repartition(task_count(families.sparkSession), "tile")
+    dealt = tiles.repartition(tasks, "tile")
     return dealt.groupBy("tile").applyInArrow(join_tile, "set_id long, n_links long, root long")
 
 
