@@ -12,15 +12,6 @@ from yearmark.session import build_session
 # Test tables are too small for the optimising compiler or a concurrent collector to pay off.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 
-# Hadoop starts a process for each local file that it creates or renames; these settings need fewer.
-FEWER_FILES = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 # Under these settings every table counts as too large to broadcast, and no partitions are merged.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,7 +25,6 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4,2]",
         {
-            **FEWER_FILES,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
