@@ -269,7 +269,7 @@ def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
     components = connected_components(edges).withColumnRenamed("node", "set_id")
     linked = components.join(sets, "set_id")
-    firsts = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    firsts = stage(linked.groupBy("component").agg(F.min("first").alias("leader")))
     totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     return (
         sets.join(lookup(components, firsts, "component"), "set_id", "left")
