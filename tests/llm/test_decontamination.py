@@ -75,6 +75,17 @@ def test_repeats_on_both_sides_do_not_multiply(spark):
     assert_same_rows(found.select("doc_id", "item_ids"), [(1, [7]), (2, [8])])
 
 
+def test_an_instruction_that_all_items_and_documents_share_makes_no_pairs(spark, as_if_large):
+    """Pair by pair, these 25 million would take billions of rows."""
+    instruction = "read all 4 options and then pick the one that fits"
+    items = [(n, f"{instruction} {prose(f'item {n}', 12)}") for n in range(10, 5_010)]
+    rows = [(n, f"{'Al Bo and ' * (n % 7)}a{n} {instruction} b{n}") for n in range(5_000)]
+    rows += [(-1, items[0][1]), (-2, f"Al Bo and {items[0][1]}"), (-3, items[1][1])]
+    found = contamination(documents(spark, rows), benchmark(spark, *items))
+    leaked = found.where("contaminated").select("doc_id", "item_ids")
+    assert_same_rows(leaked, [(-1, [10]), (-2, [10]), (-3, [11])])
+
+
 def test_no_documents_or_no_items(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark).limit(0)).count() == 1

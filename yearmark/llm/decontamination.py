@@ -5,6 +5,9 @@ A Bloom filter of the items' windows keeps nearly all of the corpus's windows ou
 Matches at the same distance from each other form one alignment of an item with a document. An
 alignment counts only if its slots are consistent: where the item repeats a value the document
 repeats one too, and the other way round.
+
+The windows that a document shares with the benchmark are its *trace*, and each different trace is
+judged once. So copies, and a passage that many documents and many items hold, make no pairs.
 """
 
 from dataclasses import dataclass
@@ -17,7 +20,7 @@ from yearmark.llm import templates
 from yearmark.llm.bloom import BloomFilter
 from yearmark.llm.documents import match_rows, row_key
 from yearmark.scaling.joins import lookup
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.reuse import stage, stage_if_large
 
 
 @dataclass(frozen=True)
@@ -65,12 +68,34 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each contaminated ``row_key``."""
     items = stage(_item_windows(benchmark, overlap))
-    matches = lookup(_document_windows(docs, items, overlap), items, "window", "inner")
+    traces = stage(_traces(docs, items, overlap))
+    windows = traces.dropDuplicates(["trace"]).select("trace", F.inline("windows"))
+    verdicts = _verdicts(lookup(windows, items, "window", "inner"), overlap)
+    return stage(lookup(traces.drop("windows"), verdicts, "trace", "inner").drop("trace"))
+
+
+def _traces(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per ``row_key``: the ``windows`` that some item has too, and 128 bits of them as ``trace``.
 
-    pair = ["row_key", "item_key", "item_id", "n_words"]
+    Starts count from the first one, so a passage leaves the same trace wherever it stands.
+    """
+    likely = stage_if_large(_document_windows(docs, items, overlap))
+    found = F.sort_array(F.collect_set(F.struct("start", "window", "slots")))
+    moved = F.transform("found", lambda one: one.withField("start", one.start - F.col("first")))
+    return (
+        lookup(likely, items.select("window").distinct(), "window", "left_semi")
+        .groupBy("row_key")
+        .agg(found.alias("found"), F.min("start").alias("first"))
+        .select("row_key", moved.alias("windows"))
+        .withColumn("trace", F.array(*(F.xxhash64(F.lit(half), "windows") for half in (0, 1))))
+    )
+
+
+def _verdicts(matches: DataFrame, overlap: Overlap) -> DataFrame:
+    """One row for each ``trace`` that covers enough of an item with consistent slots."""
+    pair = ["trace", "item_key", "item_id", "n_words"]
     aligned = F.explode(F.arrays_zip("places", "item_slots", "slots")).alias("word")
-    # Matches as written have no slots to agree on, so they all count as one alignment.
-    distance = F.when(F.col("is_template"), F.col("start") - F.col("item_start")).alias("distance")
+    distance = (F.col("start") - F.col("item_start")).alias("distance")
     alignments = (
         matches.select(*pair, distance, aligned)
         .groupBy(*pair, "distance")
@@ -78,13 +103,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
         .where(_is_consistent(F.col("words"), overlap.max_conflict_share))
     )
     n_found = F.size(F.collect_set("places"))
-    return stage(
+    return (
         alignments.select(*pair, F.inline("words"))
         .groupBy(*pair)
         .agg(n_found.alias("n_found"), F.max(F.expr("slots != item_slots")).alias("changed"))
         .withColumn("coverage", F.col("n_found") / F.col("n_words"))
         .where((F.col("n_found") >= overlap.min_words) | (F.col("coverage") >= overlap.min_share))
-        .groupBy("row_key")
+        .groupBy("trace")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max("coverage").alias("coverage"),
@@ -120,8 +145,10 @@ def _document_windows(docs: DataFrame, items: DataFrame, overlap: Overlap) -> Da
         return known.might_hold(hashes)
 
     found = templates.windows("text", sorted(widths | {overlap.width}), in_filter, is_item=False)
+    # Windows as written have no slots to agree on. Without a start, they form one alignment.
+    start = F.when(F.col("is_template"), F.col("start")).alias("start")
     keyed = docs.select(row_key(), "text")
-    return keyed.select("row_key", F.inline(found)).select("row_key", "window", "start", "slots")
+    return keyed.select("row_key", F.inline(found)).select("row_key", "window", start, "slots")
 
 
 def _is_consistent(words: Column, max_conflict_share: float) -> Column:
