@@ -19,8 +19,8 @@ from yearmark import folders
 from yearmark.llm import spans
 from yearmark.llm.documents import whole_text
 from yearmark.llm.secret_rules import RULES, Rule
-from yearmark.scaling.joins import lookup
-from yearmark.scaling.reuse import stage
+from yearmark.scaling.joins import hot_keys, lookup
+from yearmark.scaling.reuse import stage, stage_if_large
 
 LEDGER_SCHEMA = """
     blob binary,
@@ -28,6 +28,9 @@ LEDGER_SCHEMA = """
     findings array<struct<kind string, start int, end int, rule_version string>>
 """
 
+# A blob, and which of the paths that hold it.
+ADDRESS = ["blob", "copy"]
+
 
 def find_secrets(
     docs: DataFrame, ledger: str | None = None, rules: Sequence[Rule] = RULES
@@ -39,7 +42,7 @@ def find_secrets(
     """
     spark = docs.sparkSession
     ledger = ledger or f"{folders.scratch_folder(spark)}/ledger"
-    update_ledger(docs, ledger, rules)
+    hot = hot_keys(update_ledger(docs, ledger, rules), ["blob"])
 
     versions = F.lit([rule.version for rule in rules])
     current = F.filter("findings", lambda found: F.array_contains(versions, found.rule_version))
@@ -54,7 +57,7 @@ def find_secrets(
         .agg(spans.bare(in_order).alias("spans"))
     )
     rows = docs.select(F.struct("*").alias("row"), _blob())
-    return lookup(rows, findings, "blob").select(
+    return lookup(rows, findings, "blob", hot=hot).select(
         "row", F.coalesce("spans", F.array()).alias("spans")
     )
 
@@ -75,9 +78,13 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
 
 
-def update_ledger(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> None:
-    """Scan one copy of each blob with the rule versions it has not met, and record the outcome."""
+def update_ledger(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Scan one copy of each blob with the rule versions it has not met, and record the outcome.
+
+    Returns the ``blob`` of every row, which can be read again without reading a large corpus.
+    """
     copies = docs.select(_blob(), F.xxhash64("doc_id").alias("copy"), whole_text().alias("text"))
+    addresses = stage_if_large(copies.select(ADDRESS))
     seen = (
         read_ledger(docs.sparkSession, ledger)
         .groupBy("blob")
@@ -86,19 +93,18 @@ def update_ledger(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
     # Decided without the texts. When few blobs are new, this is broadcast and no text is shuffled.
     pending = stage(
-        copies.groupBy("blob")
+        addresses.groupBy("blob")
         .agg(F.min("copy").alias("copy"))
         .join(seen, "blob", "left")
-        .select("blob", "copy", unseen.alias("rule_versions"))
+        .select(*ADDRESS, unseen.alias("rule_versions"))
         .where(F.size("rule_versions") > 0)
     )
-    if pending.isEmpty():
-        return
-    findings = F.concat(*map(_findings, rules)).alias("findings")
-    scanned = lookup(copies, pending, ["blob", "copy"], "inner").select(
-        "blob", "rule_versions", findings
-    )
-    scanned.dropDuplicates(["blob"]).write.parquet(ledger, mode="append")
+    if not pending.isEmpty():
+        findings = F.concat(*map(_findings, rules)).alias("findings")
+        due = lookup(copies, pending, ADDRESS, "inner", hot_keys(addresses, ADDRESS))
+        scanned = due.select("blob", "rule_versions", findings)
+        scanned.dropDuplicates(["blob"]).write.parquet(ledger, mode="append")
+    return addresses.select("blob")
 
 
 def _blob() -> Column:
