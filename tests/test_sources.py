@@ -6,10 +6,11 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.tables import assert_same_rows, frame, run_sql, write_tables
+from tests.tables import arrow_table, assert_same_rows, frame, run_sql, write_tables
 from yearmark import folders
 from yearmark.columns import SCHOOL_CSV_HEADER
 from yearmark.errors import InputError, YearmarkError
@@ -18,10 +19,10 @@ from yearmark.plans import collection, features, profiles, schools
 from yearmark.plans.features_sql import FEATURE_TABLE
 from yearmark.plans.text import load_embedder
 from yearmark.scaling.reuse import FREE_SHUFFLES_SETTING, stage, stage_result
-from yearmark.sources import csv_files
+from yearmark.sources import csv_files, footers, tables
 from yearmark.sources.outputs import new_version, open_output
 from yearmark.sources.tables import Inputs, read_table
-from yearmark.streaming.profiles import stream_job_features
+from yearmark.streaming.profiles import stream_job_features, stream_title_retention
 
 HEADER = ",".join(SCHOOL_CSV_HEADER)
 
@@ -72,6 +73,42 @@ def test_a_wrong_column_in_a_later_file_is_named_with_that_file(
         job(spark, Inputs(awkward_data, {"profiles": f"{tmp_path}/profiles.parquet"}))
 
 
+def add_file_without_education(folder):
+    rows = arrow_table("profiles", awkward.PROFILES).drop_columns("education")
+    pq.write_table(rows, folder / "profiles.parquet" / "late.parquet")
+
+
+@pytest.mark.parametrize("job", [stream_job_features, stream_title_retention])
+def test_a_wrong_file_that_arrives_during_the_check_stops_a_stream(
+    spark, awkward_data, tmp_path, monkeypatch, job
+):
+    def check_then_deliver(session, path, declared, **options):
+        footers.require_columns(session, path, declared, **options)
+        if path.endswith("profiles.parquet"):
+            add_file_without_education(tmp_path)
+
+    write_tables(tmp_path, profiles=awkward.PROFILES)
+    monkeypatch.setattr(tables, "require_columns", check_then_deliver)
+    data = Inputs(awkward_data, {"profiles": f"{tmp_path}/profiles.parquet"})
+    with pytest.raises(StreamingQueryException, match="late.parquet: column education is missing"):
+        job(spark, data, f"{tmp_path}/out")
+    assert not list(tmp_path.glob("out/**/*.parquet"))
+
+
+def test_tasks_also_check_a_store_that_only_spark_can_open(spark, tmp_path, monkeypatch):
+    for _ in range(3):
+        write_tables(tmp_path, profiles=awkward.PROFILES)
+    add_file_without_education(tmp_path)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
+    with pytest.raises(InputError, match="late.parquet: column education is missing"):
+        read_table(spark, "viewfs://far/in", "profiles")
+
+    one_by_one = []
+    monkeypatch.setattr(footers, "_require_match", lambda file, *_: one_by_one.append(file))
+    read_table(spark, "viewfs://far/in", "profiles")
+    assert one_by_one == ["viewfs://far/in/profiles.parquet/late.parquet"]
+
+
 def test_tasks_vouch_for_sound_files(spark, awkward_data, tmp_path, monkeypatch):
     rows = read_table(spark, awkward_data, "profiles")
     rows.write.parquet(f"{tmp_path}/50% off/profiles.parquet", partitionBy="id")

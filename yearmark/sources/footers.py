@@ -20,6 +20,10 @@ from yearmark.errors import InputError
 from yearmark.scaling.sizing import estimated_bytes
 from yearmark.sources.schemas import mismatches
 
+# A task holds a fetched file whole, and looks for the footer in this much of its end.
+MAX_FETCHED_BYTES = 256 * 2**20
+TAIL_BYTES = 2**20
+
 
 def require_columns(
     spark: SparkSession, path: str, declared: StructType, may_be_empty: bool = False
@@ -44,23 +48,40 @@ def _require_match(file: str, stored: StructType, declared: StructType) -> None:
 
 
 def _doubtful(files: DataFrame, declared: StructType) -> list[str]:
-    """The files whose footers differ from ``declared``, or that Arrow cannot read in this store."""
+    """The files whose footers differ from ``declared``, or that no task could read.
+
+    Arrow reads just the footer. In a store that it cannot open, Spark fetches the file for it.
+    """
 
-    def is_sound(uri: str) -> bool:
+    def is_sound(uri: str, tail: bytes | None) -> bool | None:
+        """Whether a file has the columns, by its ``tail`` if given; None if it is out of reach."""
+        try:
+            if tail is None:
+                file_system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+                source = file_system.open_input_file(location)
+            else:
+                source = pa.BufferReader(tail)
+        except (OSError, pa.ArrowException):
+            return None
         # Columns that the table is partitioned by stand in the path, not in the file.
         wanted = StructType([field for field in declared if f"/{field.name}=" not in uri])
         try:
-            file_system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-            fields = pq.read_schema(location, filesystem=file_system)
+            with source:
+                fields = pq.read_schema(source)
             stored = from_arrow_schema(pa.schema(f for f in fields if f.name in wanted.names))
         except (OSError, pa.ArrowException, PySparkTypeError):
             return False
         return not any(mismatches(stored, wanted))
 
     @F.arrow_udf("boolean")
-    def are_sound(uris: pa.Array) -> pa.Array:
-        return pa.array(map(is_sound, uris.to_pylist()), pa.bool_())
+    def are_sound(uris: pa.Array, tails: pa.Array) -> pa.Array:
+        return pa.array(map(is_sound, uris.to_pylist(), tails.to_pylist()), pa.bool_())
 
     # At worst these are all file names, which Spark's listing holds in this process anyway.
-    doubtful = files.where(~are_sound("_metadata.file_path")).select("path")
-    return sorted(row.path for row in doubtful.collect())
+    by_footer = are_sound("_metadata.file_path", F.lit(None).cast("binary")).alias("sound")
+    doubtful = dict(files.select("path", by_footer).where("sound is not true").collect())
+    if None not in doubtful.values():
+        return sorted(doubtful)
+    by_tail = are_sound("path", F.substring("content", -TAIL_BYTES, TAIL_BYTES))
+    fetched = files.where(F.col("length") <= MAX_FETCHED_BYTES).where(by_tail).select("path")
+    return sorted(doubtful.keys() - {row.path for row in fetched.collect()})

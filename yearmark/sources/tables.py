@@ -7,8 +7,9 @@ word vectors and lemmas may be text as they are published, under a name that end
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,7 @@ class Inputs:
 
 
 Data = str | Inputs
+FileCheck = Callable[[], None]
 
 
 def _as_inputs(data: Data) -> Inputs:
@@ -98,13 +100,15 @@ def read_word_vectors(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 def read_stream(
     spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream of the Parquet files that arrive in it.
+) -> tuple[DataFrame, FileCheck]:
+    """An input table as a stream of the Parquet files that arrive in it, and a check of them.
 
-    Each run takes the files that are present when it starts, and these are checked first.
+    The files present now are checked at once, so that a bad one never enters a checkpoint. The
+    check is to be repeated for those that arrive before the run lists its files.
     """
     path = table_path(spark, data, name)
-    require_columns(spark, path, SCHEMAS[name], may_be_empty=True)
+    check = partial(require_columns, spark, path, SCHEMAS[name], may_be_empty=True)
+    check()
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -112,4 +116,4 @@ def read_stream(
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a plain path for a folder; a pattern matches a lone file as well.
     parent, slash, last = re.sub(r"([\\*?\[\]{}])", r"\\\1", path).rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{last}}}")
+    return reader.parquet(f"{parent}{slash}{{{last}}}"), check

@@ -24,7 +24,7 @@ def stream_candidate_scores(
     that copy whatever ``model`` says, so all scores in one output can be compared.
     """
     output = output or scratch_folder(spark)
-    applications = read_stream(spark, data, "candidates", files_per_batch)
+    applications, check = read_stream(spark, data, "candidates", files_per_batch)
     setup = f"{output}/setup"
     if kept := latest_version(spark, setup):
         saved, vectorizer = load_scorer(spark, data, setup, vector_set)
@@ -40,5 +40,5 @@ def stream_candidate_scores(
         return candidates.score(prepared, vectorizer, saved.regression)
 
     sinks = [Sink("scores", process=score)]
-    scores = append_each_once(applications, output, ["candidate_id"], "received_at", sinks)
+    scores = append_each_once(applications, check, output, ["candidate_id"], "received_at", sinks)
     return scores.drop("company_id", "reason")

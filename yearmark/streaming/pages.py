@@ -12,7 +12,7 @@ def stream_school_facts(
     spark: SparkSession, data: Data, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append the figures of each new page to ``page_facts``; copies go after parsing."""
-    pages = read_stream(spark, data, "school_pages", files_per_batch)
+    pages, check = read_stream(spark, data, "school_pages", files_per_batch)
     output = output or scratch_folder(spark)
     sinks = [Sink("page_facts")]
-    return append_each_once(pages, output, ["page_id"], "fetched_at", sinks, narrow=read_figures)
+    return append_each_once(pages, check, output, ["page_id"], "fetched_at", sinks, read_figures)

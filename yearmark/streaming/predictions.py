@@ -18,7 +18,7 @@ def stream_model_metrics(
     afresh from there. So copies, late rows and repeated batches all come out right.
     """
     output = output or scratch_folder(spark)
-    log = read_stream(spark, data, "prediction_log", files_per_batch)
+    log, check = read_stream(spark, data, "prediction_log", files_per_batch)
     ledger = Ledger(spark, f"{output}/predictions", log.schema, ["prediction_id"], "scored_at")
     table = KeyedTable(spark, output, "daily_metrics", ["model_name", "score_day"])
 
@@ -27,5 +27,5 @@ def stream_model_metrics(
         touched = batch.select(*model_and_day()).distinct()
         table.upsert(daily_metrics(ledger.read_around(batch)).join(touched, table.key, "left_semi"))
 
-    catch_up(log, f"{output}/checkpoints/daily_metrics", count_batch)
+    catch_up(log, check, f"{output}/checkpoints/daily_metrics", count_batch)
     return table.read_or_start(daily_metrics(ledger.read()))

@@ -22,7 +22,7 @@ def stream_job_features(
     """
     output = output or scratch_folder(spark)
     school_stats = read_table(spark, data, "school_stats")
-    crawls = read_stream(spark, data, "profiles", files_per_batch)
+    crawls, check = read_stream(spark, data, "profiles", files_per_batch)
 
     def valid(batch: DataFrame) -> DataFrame:
         return batch.where(F.isnull("rejected")).drop("rejected")
@@ -38,7 +38,7 @@ def stream_job_features(
     status = profiles.status().alias("status")
     rejected = F.when(status != profiles.VALID, F.struct("*", status)).alias("rejected")
     slim = profiles.without_free_text(crawls, rejected)
-    return append_each_once(slim, output, CRAWL_KEY, "crawled_at", sinks)
+    return append_each_once(slim, check, output, CRAWL_KEY, "crawled_at", sinks)
 
 
 def stream_title_retention(
@@ -49,8 +49,9 @@ def stream_title_retention(
     Spark's state holds the running totals, so storing a batch's totals twice does no harm.
     """
     output = output or scratch_folder(spark)
+    crawls, check = read_stream(spark, data, "profiles", files_per_batch)
     totals = (
-        careers.jobs(read_stream(spark, data, "profiles", files_per_batch), "title")
+        careers.jobs(crawls, "title")
         .where(F.col("title").isNotNull())
         .groupBy("title")
         .agg(
@@ -60,5 +61,5 @@ def stream_title_retention(
         )
     )
     table = KeyedTable(spark, output, "title_counts", ["title"])
-    catch_up(totals, f"{output}/checkpoints/title_counts", table.upsert, mode="update")
+    catch_up(totals, check, f"{output}/checkpoints/title_counts", table.upsert, mode="update")
     return table.read_or_start(no_rows(spark, totals.schema))

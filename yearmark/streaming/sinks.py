@@ -1,22 +1,33 @@
 """Running a file stream until it has caught up, and storing each key of it once."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from yearmark.scaling.reuse import cached
 from yearmark.sources.stored import Ledger, no_rows
+from yearmark.sources.tables import FileCheck
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def catch_up(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    check: FileCheck,
+    checkpoint: str,
+    handle: Callable[[DataFrame], object],
+    mode: str = "append",
 ) -> None:
-    """Give ``handle`` each batch of the files present now that ``checkpoint`` has not seen."""
+    """Give ``handle`` each batch of the files present now that ``checkpoint`` has not seen.
+
+    A run has listed all its files by its first batch, so one ``check`` then covers every batch.
+    """
+    check_once = cache(check)
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+        check_once()
         handle(batch)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -40,6 +51,7 @@ class Sink(NamedTuple):
 
 def append_each_once(
     stream: DataFrame,
+    check: FileCheck,
     output: str,
     key: Sequence[str],
     time: str,
@@ -62,5 +74,5 @@ def append_each_once(
             for sink, ledger in zip(sinks, ledgers):
                 ledger.append(sink.process(ledger.unseen(sink.select(rows))))
 
-    catch_up(stream, f"{output}/checkpoints/{sinks[0].name}", store)
+    catch_up(stream, check, f"{output}/checkpoints/{sinks[0].name}", store)
     return ledgers[0].read()
