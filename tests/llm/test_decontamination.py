@@ -52,6 +52,27 @@ def test_copies_and_consistent_templates_are_found(spark, unusual_arrow):
     assert [(row.item_ids, row.coverage) for row in found if row.doc_id == 0] == [([1], 1.0)]
 
 
+def verdicts(spark, items, texts):
+    """Per text: whether it is contaminated, its coverage and whether it has other values."""
+    docs = documents(spark, list(enumerate(texts)))
+    found = contamination(docs, benchmark(spark, *enumerate(items, 10))).collect()
+    return [(row.contaminated, row.coverage, row.reparameterised) for row in sorted(found)]
+
+
+def test_an_item_that_is_mostly_slots_is_found_with_other_values(spark):
+    item = "Tom ran 5 miles in 40 minutes and Ann ran 3 miles in 30 minutes. Who was faster?"
+    copy = "Raj ran 8 km in 50 minutes and Bo ran 6 km in 45 minutes. Who was faster?"
+    inconsistent = "Raj ran 8 km in 8 minutes and Raj ran 8 km in 8 minutes. Who was faster?"
+    found = verdicts(spark, [item], [item, copy, inconsistent])
+    assert found == [(True, 1.0, False), (True, 1.0, True), (False, 0.0, False)]
+
+
+def test_long_slots_do_not_lower_the_coverage_of_a_short_item(spark):
+    item = "Mary Lou Smith paid 1,250,000.50 dollars for the old farm"
+    texts = ["Bo paid 9 euros for the old farm", "Bo paid 9 euros for the new farm"]
+    assert verdicts(spark, [item], texts) == [(True, 1.0, True), (False, 0.0, False)]
+
+
 def test_passages_are_found_exactly_from_thirteen_words_on(spark, as_if_large):
     draw, items = random.Random(0), [(n, prose(f"item {n}", 40)) for n in range(10, 30)]
     rows, clean = [], list(ODD_ROWS)

@@ -30,6 +30,8 @@ class Overlap:
     Words are matched in windows of ``width``. A shorter item must occur whole, and one with fewer
     than ``min_width`` words is too common to tell anything. A slot counts as one word, and up to
     ``max_conflict_share`` of an alignment's slots may break the one-to-one mapping of values.
+    An alignment that is mostly slots needs ``min_plain_words`` other words, as bare lists of values
+    look alike by chance. The share of an item found with other values is that of its template.
     """
 
     width: int = 8
@@ -37,6 +39,7 @@ class Overlap:
     min_words: int = 13
     min_share: float = 0.7
     max_conflict_share: float = 0.2
+    min_plain_words: int = 3
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -93,21 +96,26 @@ def _traces(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _verdicts(matches: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each ``trace`` that covers enough of an item with consistent slots."""
-    pair = ["trace", "item_key", "item_id", "n_words"]
-    aligned = F.explode(F.arrays_zip("places", "item_slots", "slots")).alias("word")
+    pair = ["trace", "item_key", "item_id", "n_words", "n_symbols"]
+    aligned = F.explode(F.arrays_zip("places", "template_places", "item_slots", "slots"))
     distance = (F.col("start") - F.col("item_start")).alias("distance")
     alignments = (
-        matches.select(*pair, distance, aligned)
+        matches.select(*pair, distance, aligned.alias("word"))
         .groupBy(*pair, "distance")
         .agg(F.collect_set("word").alias("words"))
         .where(_is_consistent(F.col("words"), overlap.max_conflict_share))
+        .where(_is_telling(F.col("words"), overlap.min_plain_words))
     )
-    n_found = F.size(F.collect_set("places"))
+    template_share = F.when(F.col("changed"), F.col("n_symbols_found") / F.col("n_symbols"))
     return (
         alignments.select(*pair, F.inline("words"))
         .groupBy(*pair)
-        .agg(n_found.alias("n_found"), F.max(F.expr("slots != item_slots")).alias("changed"))
-        .withColumn("coverage", F.col("n_found") / F.col("n_words"))
+        .agg(
+            F.size(F.collect_set("places")).alias("n_found"),
+            F.size(F.collect_set("template_places")).alias("n_symbols_found"),
+            F.max(F.expr("slots != item_slots")).alias("changed"),
+        )
+        .withColumn("coverage", F.greatest(F.col("n_found") / F.col("n_words"), template_share))
         .where((F.col("n_found") >= overlap.min_words) | (F.col("coverage") >= overlap.min_share))
         .groupBy("trace")
         .agg(
@@ -123,14 +131,17 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         lengths = np.diff(bounds)
         return np.repeat(np.minimum(lengths, overlap.width) == width, lengths)
 
+    def length(places: str) -> Column:
+        return F.array_max(F.flatten(F.col("windows")[places])) + 1
+
     widths = range(min(overlap.min_width, overlap.width), overlap.width + 1)
-    last_place = F.array_max(F.transform("windows", lambda window: F.array_max(window.places)))
     return (
         benchmark.select("item_id", "text")
         .distinct()
         .withColumn("windows", templates.windows("text", widths, widest, is_item=True))
-        .select("*", F.xxhash64("text").alias("item_key"), (last_place + 1).alias("n_words"))
-        .select("item_key", "item_id", "n_words", F.inline_outer("windows"))
+        .withColumn("item_key", F.xxhash64("text"))
+        .withColumns({"n_words": length("places"), "n_symbols": length("template_places")})
+        .select("item_key", "item_id", "n_words", "n_symbols", F.inline_outer("windows"))
         .dropna(subset="window")
         .withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
     )
@@ -151,6 +162,11 @@ def _document_windows(docs: DataFrame, items: DataFrame, overlap: Overlap) -> Da
     return keyed.select("row_key", F.inline(found)).select("row_key", "window", start, "slots")
 
 
+def _is_telling(words: Column, min_plain_words: int) -> Column:
+    n_plain = F.size(F.filter(words, lambda word: word.item_slots == 0))
+    return n_plain >= F.least(F.lit(min_plain_words), F.size(words) / 2)
+
+
 def _is_consistent(words: Column, max_conflict_share: float) -> Column:
     """Each pairing of values beyond the first, for a value of either side, is a conflict."""
     slots = F.filter(words, lambda word: word.item_slots != 0)

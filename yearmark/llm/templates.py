@@ -48,7 +48,8 @@ SENTENCE_OPENERS = """after all an and as at before but by each every find for f
 
 PUNCTUATION = np.frombuffer(string.punctuation.encode(), np.uint8)
 WINDOWS_TYPE = """array<struct<
-    window long, is_template boolean, start long, places array<long>, slots array<long>
+    window long, is_template boolean, start long,
+    places array<long>, template_places array<long>, slots array<long>
 >>"""
 
 # Given all window hashes of one width, the texts' bounds and the width: the windows to return.
@@ -57,26 +58,29 @@ Choice = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 @dataclass(frozen=True)
 class Form:
-    """Texts as ``symbols``, each with its first word's place and, for a slot, its value's hash."""
+    """Texts as ``symbols``, each with its first word's place and, for a slot, its value's hash.
+
+    ``template_places`` are counted in the template, where all words of a slot share one place.
+    """
 
     is_template: bool
     symbols: np.ndarray
     places: np.ndarray
+    template_places: np.ndarray
     slots: np.ndarray
     bounds: np.ndarray
 
     def windows(self, width: int, choose: Choice, repeats: bool) -> tuple[np.ndarray, pa.Array]:
         """The chosen windows that are whole and telling, and the text of each.
 
-        A template window tells nothing new without a slot, and too little if it is mostly slots.
+        A template window tells nothing new without a slot.
         """
         hashes = window_hashes(self.symbols, self.bounds, width)
         starts = np.flatnonzero(choose(hashes, self.bounds, width))
         owners = np.searchsorted(self.bounds, starts, "right") - 1
         keep = starts + width <= self.bounds[owners + 1]
         if self.is_template:
-            n_slots = np.count_nonzero(self.slots[starts[keep, None] + np.arange(width)], axis=1)
-            keep[keep] = (n_slots > 0) & (2 * n_slots <= width)
+            keep[keep] = self.slots[starts[keep, None] + np.arange(width)].any(axis=1)
         starts, owners = starts[keep], owners[keep]
         if not repeats:
             order = np.lexsort((hashes[starts], owners))
@@ -89,6 +93,7 @@ class Form:
                 "is_template": np.full(len(starts), self.is_template),
                 "start": starts - self.bounds[owners],
                 "places": to_lists(self.places[covered], each),
+                "template_places": to_lists(self.template_places[covered], each),
                 "slots": to_lists(self.slots[covered].view(np.int64), each),
             }
         )
@@ -122,12 +127,15 @@ def _forms(texts: pa.Array) -> Iterator[Form]:
     kinds = _kinds(words.vocabulary, pa.array(folded, pa.string()))[words.codes]
     owners = owners_of(words.bounds)
     places = np.arange(len(values)) - words.bounds[owners]
-    yield Form(False, values, places, np.zeros_like(values), words.bounds)
+    is_first = (kinds == WORD) | run_starts(kinds, owners)
+    firsts = np.flatnonzero(is_first)
+    bounds = np.searchsorted(firsts, words.bounds)
+    template_places = np.cumsum(is_first) - 1 - bounds[owners]
+    yield Form(False, values, places, template_places, np.zeros_like(values), words.bounds)
 
-    firsts = np.flatnonzero((kinds == WORD) | run_starts(kinds, owners))
     is_slot, runs = kinds[firsts] != WORD, np.add.reduceat(values, firsts)
     symbols = np.where(is_slot, PLACEHOLDERS[kinds[firsts]], runs)
-    yield Form(True, symbols, places[firsts], runs * is_slot, np.searchsorted(firsts, words.bounds))
+    yield Form(True, symbols, places[firsts], template_places[firsts], runs * is_slot, bounds)
 
 
 def _without_punctuation(texts: pa.Array) -> pa.Array:
