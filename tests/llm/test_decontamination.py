@@ -96,6 +96,30 @@ def test_repeats_on_both_sides_do_not_multiply(spark):
     assert_same_rows(found.select("doc_id", "item_ids"), [(1, [7]), (2, [8])])
 
 
+def test_every_repeat_of_a_pattern_counts_as_far_as_the_document_goes(spark):
+    def table(first, n_rows):
+        return " ".join(f"in row {first + n} the value is {first - n} too" for n in range(n_rows))
+
+    item, in_halves = table(999, 500), f"{table(9_000, 250)} and so on {table(5_000, 250)}"
+    texts = [table(9_000, 500), in_halves, table(9_000, 250), table(9_000, 1)]
+    assert verdicts(spark, [item], [*texts, item, table(999, 250)]) == [
+        (True, 1.0, True),
+        (True, 1.0, True),
+        (True, 0.5, True),
+        (False, 0.0, False),
+        (True, 1.0, False),
+        (True, 0.5, False),
+    ]
+
+
+def test_an_item_of_one_short_pattern_is_found_if_its_values_are_consistent(spark):
+    def added(numbers):
+        return " plus ".join(map(str, numbers))
+
+    found = verdicts(spark, [added(range(12))], [added(range(50, 62)), added([7] * 12)])
+    assert found == [(True, 1.0, True), (False, 0.0, False)]
+
+
 def test_an_instruction_that_all_items_and_documents_share_makes_no_pairs(spark, as_if_large):
     """Pair by pair, these 25 million would take billions of rows."""
     instruction = "read all 4 options and then pick the one that fits"

@@ -4,19 +4,21 @@ Windows over documents and items, both as written and as templates, are joined o
 A Bloom filter of the items' windows keeps nearly all of the corpus's windows out of that join.
 Matches at the same distance from each other form one alignment of an item with a document. An
 alignment counts only if its slots are consistent: where the item repeats a value the document
-repeats one too, and the other way round.
+repeats one too, and the other way round. A window that a text repeats is one row of the join, with
+a list of all its occurrences.
 
 The windows that a document shares with the benchmark are its *trace*, and each different trace is
 judged once. So copies, and a passage that many documents and many items hold, make no pairs.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.llm import templates
+from yearmark.llm import alignments, templates
 from yearmark.llm.bloom import BloomFilter
 from yearmark.llm.documents import match_rows, row_key
 from yearmark.scaling.joins import lookup
@@ -72,7 +74,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     """One row for each contaminated ``row_key``."""
     items = stage(_item_windows(benchmark, overlap))
     traces = stage(_traces(docs, items, overlap))
-    windows = traces.dropDuplicates(["trace"]).select("trace", F.inline("windows"))
+    windows = (
+        traces.dropDuplicates(["trace"])
+        .select("trace", F.inline("windows"))
+        .groupBy("trace", "window")
+        .agg(F.collect_list(F.struct("start", "slots")).alias("in_text"))
+    )
     verdicts = _verdicts(lookup(windows, items, "window", "inner"), overlap)
     return stage(lookup(traces.drop("windows"), verdicts, "trace", "inner").drop("trace"))
 
@@ -97,31 +104,38 @@ def _traces(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
 def _verdicts(matches: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each ``trace`` that covers enough of an item with consistent slots."""
     pair = ["trace", "item_key", "item_id", "n_words", "n_symbols"]
-    aligned = F.explode(F.arrays_zip("places", "template_places", "item_slots", "slots"))
-    distance = (F.col("start") - F.col("item_start")).alias("distance")
-    alignments = (
-        matches.select(*pair, distance, aligned.alias("word"))
-        .groupBy(*pair, "distance")
-        .agg(F.collect_set("word").alias("words"))
-        .where(_is_consistent(F.col("words"), overlap.max_conflict_share))
-        .where(_is_telling(F.col("words"), overlap.min_plain_words))
-    )
-    template_share = F.when(F.col("changed"), F.col("n_symbols_found") / F.col("n_symbols"))
+    shared, aligned = F.col("shared"), F.col("aligned")
+    as_written = F.filter(shared, lambda window: ~window.is_template)
+    as_template = F.filter(shared, lambda window: window.is_template)
+
+    def covered(windows: Column, places: str) -> Column:
+        return F.array_distinct(F.flatten(F.flatten(windows.in_item)[places]))
+
+    def n_found(places: str) -> Column:
+        """One sentence that fits many places of an item is still only one sentence of it."""
+        written = covered(as_written, places)
+        either = F.array_union(written, aligned[places])
+        return F.greatest(F.size(written), F.size(either) - aligned.surplus)
+
+    def share(n_words: Column, n_symbols: Column) -> Column:
+        return F.greatest(n_words / F.col("n_words"), n_symbols / F.col("n_symbols"))
+
+    def is_enough(n_words: Column, n_symbols: Column) -> Column:
+        return (n_words >= overlap.min_words) | (share(n_words, n_symbols) >= overlap.min_share)
+
+    at_most = F.size(covered(shared, "places")), F.size(covered(shared, "template_places"))
+    found = n_found("places"), F.when(aligned.changed, n_found("template_places"))
     return (
-        alignments.select(*pair, F.inline("words"))
-        .groupBy(*pair)
-        .agg(
-            F.size(F.collect_set("places")).alias("n_found"),
-            F.size(F.collect_set("template_places")).alias("n_symbols_found"),
-            F.max(F.expr("slots != item_slots")).alias("changed"),
-        )
-        .withColumn("coverage", F.greatest(F.col("n_found") / F.col("n_words"), template_share))
-        .where((F.col("n_found") >= overlap.min_words) | (F.col("coverage") >= overlap.min_share))
+        matches.groupBy(*pair)
+        .agg(F.collect_list(F.struct("is_template", "in_item", "in_text")).alias("shared"))
+        .where(is_enough(*at_most))
+        .withColumn("aligned", alignments.aligned(as_template, partial(_counts, overlap)))
+        .where(is_enough(*found))
         .groupBy("trace")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("coverage").alias("coverage"),
-            F.max("changed").alias("reparameterised"),
+            F.max(share(*found)).alias("coverage"),
+            F.max(aligned.changed).alias("reparameterised"),
         )
     )
 
@@ -135,6 +149,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         return F.array_max(F.flatten(F.col("windows")[places])) + 1
 
     widths = range(min(overlap.min_width, overlap.width), overlap.width + 1)
+    occurrence = F.struct("start", "places", "template_places", "slots")
     return (
         benchmark.select("item_id", "text")
         .distinct()
@@ -143,13 +158,14 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumns({"n_words": length("places"), "n_symbols": length("template_places")})
         .select("item_key", "item_id", "n_words", "n_symbols", F.inline_outer("windows"))
         .dropna(subset="window")
-        .withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
+        .groupBy("item_key", "item_id", "n_words", "n_symbols", "window", "is_template")
+        .agg(F.collect_list(occurrence).alias("in_item"))
     )
 
 
 def _document_windows(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """The windows of the documents that an item may have too."""
-    widths = {row[0] for row in items.select(F.size("places")).distinct().collect()}
+    widths = {row[0] for row in items.selectExpr("size(in_item[0].places)").distinct().collect()}
     known = BloomFilter.of(items.select("window"))
 
     def in_filter(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -162,18 +178,14 @@ def _document_windows(docs: DataFrame, items: DataFrame, overlap: Overlap) -> Da
     return keyed.select("row_key", F.inline(found)).select("row_key", "window", start, "slots")
 
 
-def _is_telling(words: Column, min_plain_words: int) -> Column:
-    n_plain = F.size(F.filter(words, lambda word: word.item_slots == 0))
-    return n_plain >= F.least(F.lit(min_plain_words), F.size(words) / 2)
-
+def _counts(overlap: Overlap, item_slots: np.ndarray, slots: np.ndarray) -> bool:
+    """Whether an alignment has enough plain words, and few enough conflicts.
 
-def _is_consistent(words: Column, max_conflict_share: float) -> Column:
-    """Each pairing of values beyond the first, for a value of either side, is a conflict."""
-    slots = F.filter(words, lambda word: word.item_slots != 0)
-
-    def different(*sides: str) -> Column:
-        values = F.transform(slots, lambda slot: F.xxhash64(*(slot[side] for side in sides)))
-        return F.size(F.array_distinct(values))
-
-    conflicts = 2 * different("item_slots", "slots") - different("item_slots") - different("slots")
-    return conflicts <= max_conflict_share * F.size(slots)
+    Each pairing of values beyond the first, for a value of either side, is a conflict.
+    """
+    is_slot = item_slots != 0
+    if np.count_nonzero(~is_slot) < min(overlap.min_plain_words, len(slots) / 2):
+        return False
+    ours, theirs = item_slots[is_slot].tolist(), slots[is_slot].tolist()
+    conflicts = 2 * len(set(zip(ours, theirs))) - len(set(ours)) - len(set(theirs))
+    return conflicts <= overlap.max_conflict_share * len(ours)

@@ -102,14 +102,13 @@ class Form:
 def windows(text: Column | str, widths: Sequence[int], choose: Choice, is_item: bool) -> Column:
     """Each text's chosen windows of the given widths, in both forms.
 
-    Only one side lists a window each time that its text repeats it, so repeats never multiply in
-    a join: the item as written, for all the places covered, and the document's template, for all
-    the values that it is filled with.
+    A window is listed each time that its text repeats it, for all its places and values. Only for
+    a document as written, where neither matters, is it listed once.
     """
 
     def compute(texts: pa.Array) -> pa.Array:
         found = [
-            form.windows(width, choose, repeats=form.is_template != is_item)
+            form.windows(width, choose, repeats=form.is_template or is_item)
             for form in _forms(texts)
             for width in widths
         ]
