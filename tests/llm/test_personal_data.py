@@ -4,6 +4,7 @@ All names, numbers and addresses here are made up for the tests.
 """
 
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts, soup, spans_by_
 from tests.plans import plan_of
 from tests.tables import assert_same_rows
 from yearmark.errors import ModelError
+from yearmark.llm.personal_candidates import BASE_PATTERNS, GENERATORS, find_all
 from yearmark.llm.personal_data import (
     chance_as_sql,
     find_personal_data,
@@ -68,6 +70,26 @@ def test_format_and_context_decide_on_unseen_sentences(spark, model):
     assert_same_rows(ids_and_texts(redacted), expected + ODD_ROWS)
 
 
+@pytest.mark.parametrize("pattern", BASE_PATTERNS + GENERATORS, ids=lambda pattern: pattern.kind)
+def test_a_hint_hides_no_match(spark, pattern):
+    ats = [" at ", " @ ", "[at]", " [at] ", "(at)", " (at) "]
+    dots = [".", " dot ", "[dot]", " [dot] ", "(dot)", " (dot) "]
+    texts = [f"jane{at}example{dot}org" for at, dot in product(ats, dots)]
+    texts += [*re.findall("{(.*?)}", " ".join(SENTENCES)), "4111 1111 1111 1111"]
+    both = [find_all(F.col("text"), (one,)) for one in (pattern, pattern._replace(hint=""))]
+    hinted, unhinted = zip(*documents(spark, list(enumerate(texts))).select(*both).collect())
+    assert any(unhinted) and hinted == unhinted
+
+
+def test_a_spelled_out_mailbox_needs_no_other_in_its_document(spark, model):
+    mailboxes = ["jane at example [dot] org", "jane at example (dot) org", "jane(at)example.org"]
+    rows = [(n, f"Write to {mailbox} for a copy.") for n, mailbox in enumerate(mailboxes)]
+    site = (9, "The manual is at example.org for all to read.")
+    redacted = redact_personal_data(documents(spark, [*rows, site]), model, "_")
+    expected = [(n, "Write to _ for a copy.") for n, _ in rows]
+    assert_same_rows(ids_and_texts(redacted), [*expected, site])
+
+
 def test_held_out_examples(spark, model):
     examples = made_up_examples(spark, 7_000).tail(1_000)
     rows = [(n, example.text) for n, example in enumerate(examples)]

@@ -63,13 +63,13 @@ MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way)"
 TITLE = r"(?:M(?:r|rs|s|x)|Dr|Prof)\.? "
 DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+AT_HOST = r"(?: ?[\[(]at[\])] ?| at | @ )[\w-]{1,63}+"
 
 GENERATORS = (
     Pattern(
         "mailbox",
-        rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?: ?[\[(]at[\])] ?| at | @ )[\w-]{{1,63}}+"
-        rf"(?:{DOT}[a-z]{{2,24}}+){{1,3}}",
-        r" dot | @ |[\[(]at[\])]",
+        rf"(?<![\w.+-])[\w.+-]{{1,64}}+{AT_HOST}(?:{DOT}[a-z]{{2,24}}+){{1,3}}",
+        AT_HOST + DOT,
     ),
     Pattern("telephone", r"\+?\(?\d{1,5}\)?(?:[ ./-]{1,2}\(?\d{1,8}\)?){0,4}[ ./-]\d{2,8}", DIGIT),
     Pattern("account", r"\d(?:[ -]?\d){6,18}(?!\d)", DIGIT),
@@ -99,6 +99,7 @@ FORMATS = (
     r"^\d+\.\d+$",
     r"^\d{1,3}(?:[ .]\d{3})+$",
     r"::|(?::\w+){7}",
+    r"@|[\[(](?:at|dot)[\])]| dot ",
 )
 CUES_BEFORE = (
     r"(?i)\b(?:call|phone|tel|mobile|cell|fax|contact|reach|whatsapp)",
