@@ -57,6 +57,15 @@ def prepare(
     return Prepared(table, vectorizer, Preparation.of(medians, vectorizer, vector_set))
 
 
+def in_text_order(jobs: DataFrame, text_columns: Sequence[str]) -> DataFrame:
+    """Bring equal texts together before pooling, so that their vectors compress when stored.
+
+    The last column leads: an employer's rows lie far apart, while common titles recur everywhere.
+    The key divides the rows of a very common text among tasks.
+    """
+    return jobs.orderBy(*reversed(text_columns), *JOB_KEY) if text_columns else jobs
+
+
 def build_feature_vectors(
     spark: SparkSession,
     data: Data,
@@ -76,7 +85,8 @@ def build_feature_vectors(
     with new_version(spark, output) as out:
         out.write_note("layout", {"column": column, "positions": vectorizer.layout.names})
         out.write_note("preparation", asdict(preparation))
-        packed = vectorizer.pack(set_aside_unusable(out, stage_if_large(table)))
+        usable = set_aside_unusable(out, stage_if_large(table))
+        packed = vectorizer.pack(in_text_order(usable, text_columns))
         rows = packed.select(*table.columns, vectorizer.layout.values().alias(column))
         return out.write("vectors", rows).select(*JOB_KEY, LABEL, column)
 

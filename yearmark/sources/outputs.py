@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearmark import folders
 from yearmark.errors import InputError
+from yearmark.scaling.compression import parquet_writer
 from yearmark.scaling.joins import overlay
 from yearmark.scaling.sizing import estimated_bytes
 
@@ -44,10 +45,7 @@ class Version:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return it as read back, so that later steps do not recompute it."""
-        # Trying a Parquet dictionary on the values of vectors doubles the time to write them.
-        vectors = [column for column, kind in rows.dtypes if kind == "array<double>"]
-        plain = {f"parquet.enable.dictionary#{column}.list.element": False for column in vectors}
-        rows.write.options(**plain).parquet(self.path(name), partitionBy=partition_by)
+        parquet_writer(rows).parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def update(
