@@ -9,7 +9,7 @@ from tests import awkward
 from tests.plans import largest_task_share
 from tests.tables import assert_same_rows, job, profile, run_sql, write_tables
 from yearmark.plans import vectors
-from yearmark.plans.vectors_sql import FEATURE_VECTORS
+from yearmark.plans.vectors_sql import FEATURE_VECTORS, TITLE_VECTORS
 
 N_PEOPLE, JOBS_EACH = 1_000, 4
 N_JOBS = N_PEOPLE * JOBS_EACH
@@ -47,3 +47,10 @@ def test_stored_feature_vectors_are_small_and_whole(spark, scattered_data, tmp_p
 def test_the_jobs_of_one_text_are_divided_among_tasks(spark, as_if_large):
     jobs = spark.range(8_000).selectExpr("id", "0 as crawled_at", "0 as pos", "'clerk' as title")
     assert largest_task_share(vectors.in_text_order(jobs, ["title"])) < 0.4
+
+
+def test_title_vectors_stay_small_when_the_caller_writes_them(spark, scattered_data, tmp_path):
+    rows = vectors.build_title_vectors(spark, scattered_data, f"{tmp_path}/own")
+    rows.write.option("parquet.enable.dictionary", False).parquet(f"{tmp_path}/copy")
+    assert bytes_per_job(f"{tmp_path}/own") < 200 and bytes_per_job(f"{tmp_path}/copy") < 500
+    assert_same_rows(rows, run_sql(scattered_data, TITLE_VECTORS))
