@@ -3,13 +3,21 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 
 from tests import awkward
-from tests.plans import largest_task_share
+from tests.plans import largest_task_share, plan_of
 from tests.tables import assert_same_rows, job, profile, run_sql, write_tables
-from yearmark.plans import vectors
+from tests.test_regression import assert_is_the_minimiser, planted
+from yearmark.folders import SHARED_FOLDER_SETTING
+from yearmark.functions.matrices import as_compact, as_lists, from_compact
+from yearmark.model.stages import BalancedRegression
+from yearmark.plans import portable, vectors
 from yearmark.plans.vectors_sql import FEATURE_VECTORS, TITLE_VECTORS
+from yearmark.sources.outputs import open_output
 
 N_PEOPLE, JOBS_EACH = 1_000, 4
 N_JOBS = N_PEOPLE * JOBS_EACH
@@ -38,6 +46,14 @@ def bytes_per_job(folder):
     return sum(file.stat().st_size for file in Path(folder).rglob("part-*")) / N_JOBS
 
 
+@pytest.fixture
+def staged_bytes_per_job(spark):
+    """A function that tells how much the shared folder has grown during the test."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
+    before = bytes_per_job(shared)
+    return lambda: bytes_per_job(shared) - before
+
+
 def test_stored_feature_vectors_are_small_and_whole(spark, scattered_data, tmp_path):
     rows = vectors.build_feature_vectors(spark, scattered_data, str(tmp_path))
     assert rows.count() == N_JOBS and bytes_per_job(tmp_path) < 400
@@ -54,3 +70,39 @@ def test_title_vectors_stay_small_when_the_caller_writes_them(spark, scattered_d
     rows.write.option("parquet.enable.dictionary", False).parquet(f"{tmp_path}/copy")
     assert bytes_per_job(f"{tmp_path}/own") < 200 and bytes_per_job(f"{tmp_path}/copy") < 500
     assert_same_rows(rows, run_sql(scattered_data, TITLE_VECTORS))
+
+
+def test_a_bundle_stages_little_and_scores_vectors_where_they_are_made(
+    spark, scattered_data, tmp_path, staged_bytes_per_job, as_if_large
+):
+    assert portable.build_model_bundle(spark, scattered_data, str(tmp_path)).count() == N_JOBS
+    assert staged_bytes_per_job() < 200
+
+    bundle = PipelineModel.load(open_output(spark, str(tmp_path)).path("bundle"))
+    columns = "string(id) as title", "id as avg_past_months", "id as recommendations_count"
+    plan = plan_of(bundle.transform(spark.range(9).selectExpr(*columns)).drop("features"))
+    assert plan.count(") ArrowEvalPython") == 1 and "margin_of(to_vector(" in plan
+
+
+def test_compact_vectors_are_narrowed_only_where_no_value_changes():
+    narrow, wide = np.array([[0.5, -3.0], [2.0**24, 0.0]]), np.array([[0.1, 1e300]])
+    column = pa.concat_arrays([as_compact(as_lists(part)) for part in (narrow, wide, narrow)])
+    assert [len(row["bytes"]) for row in column.to_pylist()] == [8, 8, 16, 8, 8]
+    for rows in (slice(None), slice(1, 4), slice(2, 3), slice(4, 5)):
+        assert np.array_equal(from_compact(column[rows]), np.vstack([narrow, wide, narrow])[rows])
+
+
+def test_sparse_vectors_are_fitted_and_scored_like_dense_ones(spark, unusual_arrow):
+    features, labels = planted(90)
+    features[::3, 1] = 0
+    mixed = [
+        Vectors.dense(row) if row[1] else Vectors.sparse(3, [0, 2], row[::2]) for row in features
+    ]
+    rows = spark.createDataFrame(zip(mixed, labels.tolist()), ["features", "label"])
+    model = BalancedRegression().fit(rows)
+    assert_is_the_minimiser(model.regression, features, labels)
+
+    unsound = [None, Vectors.sparse(4, [0], [1.0]), Vectors.dense([1.0, np.inf, 1.0])]
+    scored = model.transform(spark.createDataFrame(zip(unsound + mixed), ["features"]))
+    expected = [None] * 3 + model.regression.margins(features).tolist()
+    assert [row.margin for row in scored.collect()] == expected

@@ -1,7 +1,14 @@
-"""Between Arrow columns of equally long lists and NumPy matrices, without copying the values."""
+"""Between NumPy matrices and Arrow columns of vectors: lists, ML vectors and compact vectors.
+
+A compact vector is its length and its values as little-endian floats, of 32 bits where that changes
+no value and of 64 otherwise. Spark moves it in one piece, but an array element by element.
+"""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+COMPACT_TYPE = "struct<length:int,bytes:binary>"
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -13,3 +20,72 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """One list per matrix row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """The length of each list; 0 for null."""
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def as_ml_vectors(matrix: np.ndarray) -> pa.Array:
+    """One dense ML vector per matrix row."""
+    n_rows = len(matrix)
+    fields = {
+        "type": pa.array(np.ones(n_rows, np.int8)),
+        "size": pa.nulls(n_rows, pa.int32()),
+        "indices": pa.nulls(n_rows, pa.list_(pa.int32())),
+        "values": as_lists(matrix),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def dense_lists(vectors: pa.Array) -> pa.Array:
+    """Lists, or ML vectors that may be sparse, as lists of all their values."""
+    if not pa.types.is_struct(vectors.type):
+        return vectors
+    _, sizes, indices, values = vectors.flatten()
+    is_sparse = sizes.is_valid().to_numpy(zero_copy_only=False)
+    if not is_sparse.any():
+        return values
+    counts = list_lengths(values)
+    places = np.arange(counts.sum()) - np.repeat(_offsets(counts)[:-1], counts)
+    places[np.repeat(is_sparse, counts)] = indices.flatten().to_numpy()
+    offsets = _offsets(np.where(is_sparse, sizes.fill_null(0).to_numpy(), counts))
+    dense = np.zeros(offsets[-1])
+    dense[np.repeat(offsets[:-1], counts) + places] = values.flatten().to_numpy()
+    return pa.LargeListArray.from_arrays(offsets, dense)
+
+
+def as_compact(lists: pa.Array) -> pa.Array:
+    """One compact vector per list of doubles. A null list becomes empty, a null value NaN."""
+    values, lengths = lists.flatten().to_numpy(zero_copy_only=False), list_lengths(lists)
+    with np.errstate(over="ignore"):
+        narrow = values.astype("<f4")
+    kept = narrow if np.array_equal(narrow, values) else values.astype("<f8", copy=False)
+    buffers = [None, pa.py_buffer(_offsets(lengths) * kept.itemsize), pa.py_buffer(kept)]
+    content = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+    return pa.StructArray.from_arrays([pa.array(lengths, pa.int32()), content], ["length", "bytes"])
+
+
+def from_compact(vectors: pa.Array) -> np.ndarray:
+    """One matrix row per compact vector; they must be equally long."""
+    lengths, content = vectors.flatten()
+    length, sizes = lengths[0].as_py(), pc.binary_length(content).to_numpy()
+
+    def read(alike: pa.Array, size: int) -> np.ndarray:
+        joined = alike.cast(pa.binary(size))
+        kind, start = f"<f{size // length}", joined.offset * size
+        values = np.frombuffer(joined.buffers()[1], kind, len(alike) * length, start)
+        return values.reshape(-1, length)
+
+    if sizes.min() == sizes.max():
+        return read(content, int(sizes[0]))
+    matrix = np.empty((len(vectors), length))
+    for size in np.unique(sizes).tolist():
+        matrix[sizes == size] = read(content.filter(sizes == size), size)
+    return matrix
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    """Where each of consecutive runs starts, and where the last one ends."""
+    return np.append(0, np.cumsum(lengths, dtype=np.int64))

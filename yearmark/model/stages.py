@@ -2,6 +2,8 @@
 
 from dataclasses import asdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -14,23 +16,33 @@ from pyspark.sql.types import ArrayType
 
 from yearmark.columns import LABEL
 from yearmark.errors import InputError, ModelError
-from yearmark.functions.numbers import constant_array, finite
+from yearmark.functions.matrices import as_matrix, dense_lists, list_lengths
+from yearmark.functions.numbers import finite
 from yearmark.model import fitting, regression
 from yearmark.model.regression import Regression
-from yearmark.operators.vectors import Layout, packed_array
+from yearmark.operators.vectors import Layout, compact_vector, packed_array
+from yearmark.scaling.compression import vector_options
 from yearmark.scaling.reuse import stage
 
 
-def vector_values(rows: DataFrame, column: str) -> Column:
-    """A column of ML vectors or of arrays of numbers, as arrays of doubles."""
+def vector_column(rows: DataFrame, column: str) -> Column:
+    """A column of ML vectors as it is, or one of arrays of numbers as arrays of doubles."""
     kind = rows.schema[column].dataType if column in rows.columns else None
     if isinstance(kind, VectorUDT):
-        return F.when(F.isnotnull(column), vector_to_array(F.col(column)))
+        return F.col(column)
     if isinstance(kind, ArrayType):
         return F.col(column).cast("array<double>")
     raise InputError(f"there is no column {column} of vectors or arrays")
 
 
+def vector_values(rows: DataFrame, column: str) -> Column:
+    """A column of ML vectors or of arrays of numbers, as arrays of doubles."""
+    vectors = vector_column(rows, column)
+    if isinstance(rows.schema[column].dataType, VectorUDT):
+        return F.when(vectors.isNotNull(), vector_to_array(vectors))
+    return vectors
+
+
 def is_sound(values: Column, dimension: int) -> Column:
     """Whether an array has ``dimension`` elements, all of them finite; never null."""
     are_finite = F.forall(values, lambda value: finite(value).isNotNull())
@@ -48,10 +60,19 @@ class RegressionModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParam
         return Regression(**self.getOrDefault(self.fitted))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values, fitted = vector_values(dataset, self.getFeaturesCol()), self.regression
-        products = F.zip_with(values, constant_array(fitted.coefficients), lambda x, c: x * c)
-        margin = F.aggregate(products, F.lit(fitted.intercept), lambda total, part: total + part)
-        unchecked = dataset.withColumn("margin", margin)
+        vectors, fitted = vector_column(dataset, self.getFeaturesCol()), self.regression
+
+        @F.arrow_udf("double")
+        def margin_of(batch: pa.Array) -> pa.Array:
+            lists, margins = dense_lists(batch), np.full(len(batch), np.nan)
+            fits = list_lengths(lists) == len(fitted.coefficients)
+            if fits.any():
+                matrix = as_matrix(lists if fits.all() else lists.filter(fits))
+                with np.errstate(over="ignore", invalid="ignore"):
+                    margins[fits] = fitted.margins(matrix)
+            return pa.array(margins)
+
+        unchecked = dataset.withColumn("margin", margin_of(vectors))
         return regression.with_predictions(unchecked, finite(F.col("margin")))
 
 
@@ -78,13 +99,12 @@ class BalancedRegression(
     def _fit(self, dataset: DataFrame) -> RegressionModel:
         column, has_weights = self.getFeaturesCol(), self.isSet(self.weightCol)
         given_weight = F.col(self.getWeightCol()) if has_weights else F.lit(None)
-        examples = stage(
-            dataset.select(
-                vector_values(dataset, column).alias("values"),
-                F.col(self.getLabelCol()).cast("double").alias(LABEL),
-                given_weight.cast("double").alias("weight"),
-            )
+        examples = dataset.select(
+            compact_vector(vector_column(dataset, column)).alias("values"),
+            F.col(self.getLabelCol()).cast("double").alias(LABEL),
+            given_weight.cast("double").alias("weight"),
         )
+        examples = stage(examples, **vector_options(examples))
         dimension = _checked_dimension(examples)
         described = dataset.schema[column].metadata.get("ml_attr", {}).get("attrs", {})
         names = {one["idx"]: one.get("name") for kind in described.values() for one in kind}
@@ -100,7 +120,7 @@ class BalancedRegression(
 
 
 def _checked_dimension(examples: DataFrame) -> int:
-    length = F.coalesce(F.array_size("values"), F.lit(0))
+    length = F.col("values.length")
     n_rows, n_zero, n_one, shortest, longest = examples.agg(
         F.count("*"), *(F.count_if(F.col(LABEL) == n) for n in (0, 1)), F.min(length), F.max(length)
     ).first()

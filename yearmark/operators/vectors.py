@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import (
     DefaultParamsReader,
     DefaultParamsWriter,
@@ -29,7 +29,15 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from yearmark.columns import NUMERIC_FEATURES, TEXT_FEATURES
 from yearmark.errors import InputError
-from yearmark.functions.matrices import as_lists, as_matrix
+from yearmark.functions.matrices import (
+    COMPACT_TYPE,
+    as_compact,
+    as_lists,
+    as_matrix,
+    as_ml_vectors,
+    dense_lists,
+    from_compact,
+)
 from yearmark.functions.text import tokens
 from yearmark.operators.embeddings import TextEmbedder, pool
 from yearmark.scaling.sizing import use_all_cores
@@ -56,6 +64,8 @@ class Layout:
             return field.to_numpy()[:, None]
         if pa.types.is_list(field.type):
             return as_matrix(field)
+        if pa.types.is_struct(field.type):
+            return from_compact(field)
         texts = field.dictionary_encode()
         pooled = pool(pc.split_pattern(texts.dictionary, TOKEN_SEPARATOR), self.dictionary)
         return pooled.vector[texts.indices.to_numpy()]
@@ -73,9 +83,32 @@ class Layout:
         """A packed row's feature vector as an array."""
         return self.apply(lambda matrix: matrix)
 
+    def vector(self) -> Column:
+        """A packed row's feature vector as an ML vector.
+
+        Spark runs an Arrow function of this column in the same worker. If nothing else reads the
+        vectors, they never leave it.
+        """
+
+        @F.arrow_udf(VectorUDT())
+        def to_vector(packed: pa.Array) -> pa.Array:
+            return as_ml_vectors(self.unpack(packed))
+
+        return to_vector(PACKED)
+
+
+def compact_vector(vector: Column) -> Column:
+    """An ML vector or an array of doubles in the compact form, which is quick to store and read."""
+
+    @F.arrow_udf(COMPACT_TYPE)
+    def to_compact(vectors: pa.Array) -> pa.Array:
+        return as_compact(dense_lists(vectors))
+
+    return to_compact(vector)
+
 
 def packed_array(values: Column | str) -> Column:
-    """The packed form of a feature vector that is an array already, such as a stored one."""
+    """The packed form of a finished feature vector, an array or a compact one."""
     return F.struct(values).alias(PACKED)
 
 
@@ -144,7 +177,7 @@ class Vectorizer(Transformer, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         attributes = [{"idx": place, "name": name} for place, name in enumerate(self.layout.names)]
         metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
-        vector = array_to_vector(self.layout.values()).alias(self.output, metadata=metadata)
+        vector = self.layout.vector().alias(self.output, metadata=metadata)
         return self.pack(dataset).select(*dataset.columns, vector)
 
     def write(self) -> MLWriter:

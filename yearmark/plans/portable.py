@@ -14,8 +14,9 @@ from yearmark.model.held_out import SCORES, held_out_quality, train_on_vectors
 from yearmark.model.stages import BalancedRegression
 from yearmark.operators.features import usable_rows
 from yearmark.plans.text import LONG_VECTORS
-from yearmark.plans.vectors import prepare
+from yearmark.plans.vectors import in_text_order, prepare
 from yearmark.scaling.reuse import stage
+from yearmark.scaling.sizing import is_small
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, table_path
 
@@ -75,6 +76,8 @@ def build_model_bundle(
     weight = regression.class_weight(regression.weights_by_label(regression.class_weights(rows)))
     estimator = BalancedRegression(labelCol=LABEL, weightCol="class_weight", solver=solver)
     train = rows.where(F.col("split") == "train").select("*", weight)
+    if not is_small(rows):
+        train = in_text_order(train, text_columns)
     with new_version(spark, output) as out:
         Pipeline(stages=[vectorizer, estimator]).fit(train).save(out.path("bundle"))
         scored = PipelineModel.load(out.path("bundle")).transform(rows)

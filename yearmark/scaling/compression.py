@@ -1,6 +1,8 @@
 """Keeping tables of vectors small on disk, without changing any value."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+
+from yearmark.functions.matrices import COMPACT_TYPE
 
 # Snappy looks back over a few dozen vectors, Zstandard over more than a thousand within a page. It
 # also gives short codes to the zero bytes of a 32-bit value that is stored as a double. Row groups
@@ -11,10 +13,13 @@ VECTOR_OPTIONS = {
     "parquet.block.size": 32 * 2**20,
 }
 
+# Where Parquet keeps the values of each type of vector column.
+VALUE_PATHS = {"array<double>": "list.element", COMPACT_TYPE: "bytes"}
+
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """The writer of ``rows``, set up for vectors if they hold any."""
-    vectors = [f"{name}.list.element" for name, kind in rows.dtypes if kind == "array<double>"]
+def vector_options(rows: DataFrame) -> dict:
+    """The options for writing ``rows`` as Parquet; none unless they hold vectors."""
+    vectors = [f"{name}.{VALUE_PATHS[kind]}" for name, kind in rows.dtypes if kind in VALUE_PATHS]
     # Trying a Parquet dictionary on the values of vectors doubles the time to write them.
     plain = {f"parquet.enable.dictionary#{values}": False for values in vectors}
-    return rows.write.options(**VECTOR_OPTIONS, **plain) if vectors else rows.write
+    return VECTOR_OPTIONS | plain if vectors else {}

@@ -11,12 +11,13 @@ from yearmark.scaling.sizing import is_small
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: object) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so their size is known as well.
 
     Nothing depends on the shuffles behind a written table, so Spark may free their disk at once.
+    ``options`` go to the Parquet writer.
     """
-    return stage_result(rows.sparkSession, lambda: rows)
+    return stage_result(rows.sparkSession, lambda: rows, **options)
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
@@ -24,13 +25,15 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
-def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def stage_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], **options: object
+) -> DataFrame:
     """``stage`` what ``compute`` returns, and remove the tables that it staged on the way."""
     path = f"{scratch_folder(spark)}/rows"
     with temporary_scratch(spark):
         rows = compute()
         with _freeing_shuffles(spark):
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

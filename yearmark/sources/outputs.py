@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearmark import folders
 from yearmark.errors import InputError
-from yearmark.scaling.compression import parquet_writer
+from yearmark.scaling.compression import vector_options
 from yearmark.scaling.joins import overlay
 from yearmark.scaling.sizing import estimated_bytes
 
@@ -45,7 +45,8 @@ class Version:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return it as read back, so that later steps do not recompute it."""
-        parquet_writer(rows).parquet(self.path(name), partitionBy=partition_by)
+        writer = rows.write.options(**vector_options(rows))
+        writer.parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def update(
