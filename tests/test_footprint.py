@@ -15,7 +15,7 @@ from tests.test_regression import assert_is_the_minimiser, planted
 from yearmark.folders import SHARED_FOLDER_SETTING
 from yearmark.functions.matrices import as_compact, as_lists, from_compact
 from yearmark.model.stages import BalancedRegression
-from yearmark.plans import portable, vectors
+from yearmark.plans import portable, training, vectors
 from yearmark.plans.vectors_sql import FEATURE_VECTORS, TITLE_VECTORS
 from yearmark.sources.outputs import open_output
 
@@ -106,3 +106,16 @@ def test_sparse_vectors_are_fitted_and_scored_like_dense_ones(spark, unusual_arr
     scored = model.transform(spark.createDataFrame(zip(unsound + mixed), ["features"]))
     expected = [None] * 3 + model.regression.margins(features).tolist()
     assert [row.margin for row in scored.collect()] == expected
+
+
+def test_compact_feature_vectors_hold_the_same_values(spark, awkward_data):
+    rows = vectors.build_feature_vectors(spark, awkward_data, compact=True)
+    assert_same_rows(rows, run_sql(awkward_data, FEATURE_VECTORS))
+
+
+def test_the_model_job_stores_few_bytes_per_vector(
+    spark, scattered_data, tmp_path, staged_bytes_per_job
+):
+    assert training.train_model(spark, scattered_data, str(tmp_path)).count() == 208
+    assert open_output(spark, str(tmp_path)).read("metrics").first().n_rows == N_JOBS
+    assert staged_bytes_per_job() < 300

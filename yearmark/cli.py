@@ -167,6 +167,7 @@ OPTION_HELP = {
     "bands": "the number of equal score bands",
     "bins": "the number of equal bins",
     "column": "the name of the vector column",
+    "compact": "store vectors as bytes, which train-model reads faster than arrays",
     "cut_off": "the instant that divides the two loads or rounds, in UTC unless it names a zone",
     "dimension": "the length of the vectors",
     "extra_fields": "further fields of a job to carry along",

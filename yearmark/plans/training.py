@@ -6,6 +6,7 @@ Every training job saves ``model.json``, which the scoring jobs load, and ``coef
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,11 +148,12 @@ def train_model(
 ) -> DataFrame:
     """Weight, split, fit and evaluate on a stored vector table, and return every coefficient.
 
-    ``vectors`` is the output of the vectorising job, which is run first if it is not given. Its
-    dense vectors are too large to cache, so each pass of the fit reads the stored table.
+    ``vectors`` is the output of the vectorising job, compact or not. If it is not given, that job
+    is run first and stores compact vectors. Dense vectors are too large to cache, so each pass of
+    the fit reads the stored table.
     Stores ``class_weights``, ``split``, the model, ``test_scores`` and ``metrics``.
     """
-    stored = finished_run(build_feature_vectors, spark, data, vectors)
+    stored = finished_run(partial(build_feature_vectors, compact=True), spark, data, vectors)
     preparation, note = Preparation(**stored.read_note("preparation")), stored.read_note("layout")
     examples = stored.read("vectors").select(*JOB_KEY, LABEL, packed_array(note["column"]))
     with new_version(spark, output) as out:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, SCHOOL_MEANS, TEXT_FEATURES
 from yearmark.operators.features import career_features, feature_table
-from yearmark.operators.vectors import Vectorizer
+from yearmark.operators.vectors import Layout, Vectorizer, compact_vector, packed_array
 from yearmark.plans.features import set_aside_unusable
 from yearmark.plans.saved import Preparation
 from yearmark.plans.text import DEFAULT_VECTORS, LONG_VECTORS, load_embedder
@@ -74,10 +74,13 @@ def build_feature_vectors(
     numeric_columns: Sequence[str] = NUMERIC_FEATURES,
     vector_set: str = DEFAULT_VECTORS,
     column: str = "features",
+    compact: bool = False,
 ) -> DataFrame:
     """Store ``vectors``: the training rows, each with its text vectors and numbers in one vector.
 
     ``layout.json`` names the positions, and ``preparation.json`` says how to prepare new rows.
+    ``compact`` stores each vector as bytes instead of an array: the same values in less space, and
+    quicker for a fit to read. The result holds arrays either way.
     """
     table, vectorizer, preparation = prepare(
         spark, data, vector_set, text_columns, numeric_columns, column
@@ -87,8 +90,13 @@ def build_feature_vectors(
         out.write_note("preparation", asdict(preparation))
         usable = set_aside_unusable(out, stage_if_large(table))
         packed = vectorizer.pack(in_text_order(usable, text_columns))
-        rows = packed.select(*table.columns, vectorizer.layout.values().alias(column))
-        return out.write("vectors", rows).select(*JOB_KEY, LABEL, column)
+        values = vectorizer.layout.values()
+        vector = compact_vector(values) if compact else values
+        stored = out.write("vectors", packed.select(*table.columns, vector.alias(column)))
+    if compact:
+        arrays = Layout(vectorizer.layout.names).values()
+        stored = stored.select("*", packed_array(column)).withColumn(column, arrays)
+    return stored.select(*JOB_KEY, LABEL, column)
 
 
 def build_title_vectors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
