@@ -223,6 +223,11 @@ def test_the_feature_job_scans_profiles_once_and_makes_job_rows_once(spark, tiny
     assert sum(bool(re.search(r"posexplode\(arrays_zip\(.*title", plan)) for plan in plans) == 1
 
 
+def test_checking_footers_takes_one_python_worker_per_task(spark, awkward_data, plans):
+    read_table(spark, awkward_data, "profiles")
+    assert [plan.count(") ArrowEvalPython") for plan in plans] == [1]
+
+
 def test_each_load_looks_for_hot_keys_once(spark, tiny_data, plans):
     incremental.backfill_job_features(spark, tiny_data)
     assert sum("approx_top_k" in plan for plan in plans) == 2

@@ -73,10 +73,13 @@ def _doubtful(files: DataFrame, declared: StructType) -> list[str]:
             return False
         return not any(mismatches(stored, wanted))
 
-    @F.arrow_udf("boolean")
-    def are_sound(uris: pa.Array, tails: pa.Array) -> pa.Array:
+    def check_batch(uris: pa.Array, tails: pa.Array) -> pa.Array:
         return pa.array(map(is_sound, uris.to_pylist(), tails.to_pylist()), pa.bool_())
 
+    # Spark would copy a deterministic call into the filter. Each task would then start two Python
+    # workers, and the executor would keep both and let them take turns at all later work.
+    are_sound = F.arrow_udf(check_batch, "boolean").asNondeterministic()
+
     # At worst these are all file names, which Spark's listing holds in this process anyway.
     by_footer = are_sound("_metadata.file_path", F.lit(None).cast("binary")).alias("sound")
     doubtful = dict(files.select("path", by_footer).where("sound is not true").collect())
