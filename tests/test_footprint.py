@@ -15,6 +15,7 @@ from tests.test_regression import assert_is_the_minimiser, planted
 from yearmark.folders import SHARED_FOLDER_SETTING
 from yearmark.functions.matrices import as_compact, as_lists, from_compact
 from yearmark.model.stages import BalancedRegression
+from yearmark.operators.vectors import PIECE_ROWS, Vectorizer
 from yearmark.plans import portable, training, vectors
 from yearmark.plans.vectors_sql import FEATURE_VECTORS, TITLE_VECTORS
 from yearmark.sources.outputs import open_output
@@ -119,3 +120,11 @@ def test_the_model_job_stores_few_bytes_per_vector(
     assert training.train_model(spark, scattered_data, str(tmp_path)).count() == 208
     assert open_output(spark, str(tmp_path)).read("metrics").first().n_rows == N_JOBS
     assert staged_bytes_per_job() < 300
+
+
+def test_scoring_unpacks_a_batch_piece_by_piece(spark):
+    vectorizer = Vectorizer(None, [], ["id"])
+    with_height = vectorizer.layout.apply(lambda matrix: np.insert(matrix, 1, len(matrix), axis=1))
+    rows = vectorizer.pack(spark.range(9_000, numPartitions=1)).select("id", with_height).collect()
+    assert [(key, value) for key, (value, _) in rows] == [(n, n) for n in range(9_000)]
+    assert max(height for _, (_, height) in rows) == PIECE_ROWS

@@ -157,9 +157,11 @@ def pool(token_lists: pa.Array, dictionary: Broadcast, skip_unknown: bool = Fals
     n_known = np.bincount(texts, minlength=n_texts)
 
     # One dimension at a time, so that memory follows the tokens and not tokens times length.
-    totals = np.array([np.bincount(texts, row[slots], n_texts) for row in values])
-    means = totals / np.maximum(n_known if skip_unknown else n_tokens, 1)
-    return Pooled(n_tokens, n_known, means.T.astype(np.float32, order="C"))
+    divisors = np.maximum(n_known if skip_unknown else n_tokens, 1.0)
+    means = np.empty((len(values), n_texts), np.float32)
+    for mean, row in zip(means, values):
+        mean[:] = np.bincount(texts, row[slots], n_texts) / divisors
+    return Pooled(n_tokens, n_known, np.ascontiguousarray(means.T))
 
 
 def _pooled_column(token_lists: Column, dictionary: Broadcast, skip_unknown: bool) -> Column:

@@ -2,10 +2,10 @@
 
 A job's 207 values take 1.6 kB, the words and numbers that they come from about 100 bytes. So rows
 are cached and moved with their features *packed*: a struct of each text's tokens and each number.
-A task unpacks one Arrow batch at a time into a matrix, pooling each different text once.
+A task pools each different text of an Arrow batch once, and unpacks the batch piece by piece.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -47,6 +47,9 @@ PACKED = "packed_features"
 # No token holds a space, so the tokens of a text can travel as one string.
 TOKEN_SEPARATOR = " "
 
+# So many rows are unpacked at once, however large the session's Arrow batches are.
+PIECE_ROWS = 2_048
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -57,25 +60,34 @@ class Layout:
 
     def unpack(self, packed: pa.StructArray) -> np.ndarray:
         """Inside a task, a batch of packed features as a matrix with one vector in each row."""
-        return np.hstack([self._unpack_field(field) for field in packed.flatten()], dtype=float)
-
-    def _unpack_field(self, field: pa.Array) -> np.ndarray:
+        parts = [self._reader(field)(slice(None)) for field in packed.flatten()]
+        return np.hstack(parts, dtype=float)
+
+    def pieces(self, packed: pa.StructArray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Like ``unpack``, some rows at a time: where they lie in the batch, and their matrix."""
+        readers = [self._reader(field) for field in packed.flatten()]
+        for start in range(0, len(packed), PIECE_ROWS):
+            rows = slice(start, start + PIECE_ROWS)
+            yield rows, np.hstack([read(rows) for read in readers], dtype=float)
+
+    def _reader(self, field: pa.Array) -> Callable[[slice], np.ndarray]:
+        """A function that gives the values of one packed field for a range of rows."""
         if pa.types.is_floating(field.type):
-            return field.to_numpy()[:, None]
+            return lambda rows: field[rows].to_numpy()[:, None]
         if pa.types.is_list(field.type):
-            return as_matrix(field)
+            return lambda rows: as_matrix(field[rows])
         if pa.types.is_struct(field.type):
-            return from_compact(field)
+            return lambda rows: from_compact(field[rows])
         texts = field.dictionary_encode()
         pooled = pool(pc.split_pattern(texts.dictionary, TOKEN_SEPARATOR), self.dictionary)
-        return pooled.vector[texts.indices.to_numpy()]
+        return lambda rows: pooled.vector[texts.indices[rows].to_numpy()]
 
     def apply(self, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
         """An array of doubles per packed row: its row of what ``compute`` makes of the matrix."""
 
         @F.arrow_udf("array<double>")
         def from_features(packed: pa.Array) -> pa.Array:
-            return as_lists(compute(self.unpack(packed)))
+            return as_lists(np.vstack([compute(matrix) for _, matrix in self.pieces(packed)]))
 
         return from_features(PACKED)
 
