@@ -1,6 +1,8 @@
 """How much disk and memory the jobs on vectors take."""
 
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,9 @@ from tests.tables import assert_same_rows, job, profile, run_sql, write_tables
 from tests.test_regression import assert_is_the_minimiser, planted
 from yearmark.folders import SHARED_FOLDER_SETTING
 from yearmark.functions.matrices import as_compact, as_lists, from_compact
+from yearmark.model import likelihood
 from yearmark.model.stages import BalancedRegression
-from yearmark.operators.vectors import PIECE_ROWS, Vectorizer
+from yearmark.operators.vectors import PIECE_ROWS, Layout, Vectorizer
 from yearmark.plans import portable, training, vectors
 from yearmark.plans.vectors_sql import FEATURE_VECTORS, TITLE_VECTORS
 from yearmark.sources.outputs import open_output
@@ -128,3 +131,22 @@ def test_scoring_unpacks_a_batch_piece_by_piece(spark):
     rows = vectorizer.pack(spark.range(9_000, numPartitions=1)).select("id", with_height).collect()
     assert [(key, value) for key, (value, _) in rows] == [(n, n) for n in range(9_000)]
     assert max(height for _, (_, height) in rows) == PIECE_ROWS
+
+
+def test_a_pass_of_the_fit_never_holds_all_vectors_of_a_batch():
+    n_rows, dimension = 30_000, 200
+    dictionary = SimpleNamespace(value=({"clerk": 1}, np.ones((dimension, 2), np.float32)))
+    numbers = np.arange(n_rows, dtype=float)
+    packed = pa.StructArray.from_arrays([["clerk"] * n_rows, numbers], ["text", "number"])
+    batch = pa.record_batch([packed, numbers, as_lists(numbers[:, None])], ["x", "y", "weights"])
+
+    seen = 0
+    tracemalloc.start()
+    try:
+        for values, labels, weights in likelihood._blocks([batch], Layout([], dictionary)):
+            assert (values[:, -1] == labels).all() and (weights[:, 0] == labels).all()
+            seen += len(labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert seen == n_rows and peak < n_rows * dimension * 8 / 3

@@ -121,6 +121,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[list[
     """The feature vectors, labels and weights of a task's rows, a block at a time."""
     for batch in batches:
         packed, labels, weights = batch.columns
-        columns = layout.unpack(packed), labels.to_numpy(), as_matrix(weights)
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            yield [column[start : start + BLOCK_ROWS] for column in columns]
+        for rows, values in layout.pieces(packed):
+            columns = values, labels[rows].to_numpy(), as_matrix(weights[rows])
+            for start in range(0, len(values), BLOCK_ROWS):
+                yield [column[start : start + BLOCK_ROWS] for column in columns]
