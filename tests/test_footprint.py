@@ -1,6 +1,8 @@
 """How much disk and memory the jobs on vectors take."""
 
 import tracemalloc
+from contextlib import suppress
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,16 +14,18 @@ from pyspark.ml.linalg import Vectors
 
 from tests import awkward
 from tests.plans import largest_task_share, plan_of
-from tests.tables import assert_same_rows, job, profile, run_sql, write_tables
+from tests.tables import assert_same_rows, frame, job, profile, run_sql, write_tables
 from tests.test_regression import assert_is_the_minimiser, planted
 from yearmark.folders import SHARED_FOLDER_SETTING
 from yearmark.functions.matrices import as_compact, as_lists, from_compact
 from yearmark.model import likelihood
 from yearmark.model.stages import BalancedRegression
+from yearmark.operators.embeddings import TextEmbedder
 from yearmark.operators.vectors import PIECE_ROWS, Layout, Vectorizer
 from yearmark.plans import portable, training, vectors
+from yearmark.plans.features_sql import TRAINING_ROWS
 from yearmark.plans.vectors_sql import FEATURE_VECTORS, TITLE_VECTORS
-from yearmark.sources.outputs import open_output
+from yearmark.sources.outputs import Version, open_output
 
 N_PEOPLE, JOBS_EACH = 1_000, 4
 N_JOBS = N_PEOPLE * JOBS_EACH
@@ -50,6 +54,18 @@ def bytes_per_job(folder):
     return sum(file.stat().st_size for file in Path(folder).rglob("part-*")) / N_JOBS
 
 
+def bytes_still_in(files):
+    total = 0
+    for file in files:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
+def run_count(values):
+    return sum(1 for _ in groupby(values))
+
+
 @pytest.fixture
 def staged_bytes_per_job(spark):
     """A function that tells how much the shared folder has grown during the test."""
@@ -76,6 +92,78 @@ def test_title_vectors_stay_small_when_the_caller_writes_them(spark, scattered_d
     assert_same_rows(rows, run_sql(scattered_data, TITLE_VECTORS))
 
 
+def test_title_vectors_are_stored_whole_in_four_bytes_a_value(spark, awkward_data, tmp_path):
+    rows = vectors.build_title_vectors(spark, awkward_data, str(tmp_path))
+    stored = open_output(spark, str(tmp_path))
+    table = stored.read("vectors")
+    assert {len(row.model_input.bytes) for row in table.collect()} == {4 * 302}
+    assert_same_rows(table.drop("model_input"), run_sql(awkward_data, TRAINING_ROWS))
+    assert stored.read("set_aside").columns == [*table.columns[:-1], "reason"]
+    assert_same_rows(rows, run_sql(awkward_data, TITLE_VECTORS))
+
+
+def test_the_vectorising_job_frees_its_tables_and_shuffles_as_it_goes(
+    spark, scattered_data, tmp_path, as_if_large, monkeypatch
+):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    blocks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffles():
+        return {file for folder in blocks for file in Path(folder).rglob("shuffle_*.data")}
+
+    earlier_tables, earlier_shuffles = set(shared.iterdir()), shuffles()
+    staged_at, write = {}, Version.write
+
+    def count_and_write(out, name, rows):
+        staged_at[name] = len(set(shared.iterdir()) - earlier_tables)
+        return write(out, name, rows)
+
+    monkeypatch.setattr(Version, "write", count_and_write)
+    rows = vectors.build_title_vectors(spark, scattered_data, str(tmp_path))
+    assert staged_at["vectors"] == 1 and set(shared.iterdir()) == earlier_tables
+    assert_same_rows(rows, run_sql(scattered_data, TITLE_VECTORS))
+    assert bytes_still_in(shuffles() - earlier_shuffles) < 10 * N_JOBS
+
+
+def test_titles_with_one_vector_are_stored_together(spark, tmp_path):
+    # Made up for the test: 400 different titles, each of an unknown word and one of four roles.
+    roles = ["Head clerk", "nurse", "CLERKS  head", "Nurses"]
+    data = write_tables(
+        tmp_path,
+        profiles=[
+            profile(n, [job("2 years", f"team{n}x{k} {roles[k]}") for k in range(4)])
+            for n in range(100)
+        ],
+        school_stats=awkward.SCHOOL_STATS,
+        lemma_forms=[("clerks", "clerk"), ("nurses", "nurse")],
+        word_vectors_300=[("clerk", [1.0] * 300), ("nurse", [4.0] * 300), ("head", [8.0] * 300)],
+    )
+    rows = vectors.build_title_vectors(spark, data)
+    assert run_count(row.model_input[0] for row in rows.collect()) == 2
+    assert_same_rows(rows, run_sql(data, TITLE_VECTORS))
+
+
+def test_sorted_rows_of_a_single_file_are_not_dealt_out_again(spark, tmp_path):
+    columns = "xxhash64(id) as id", "0 as crawled_at", "0 as pos", "string(id % 3) as title"
+    spark.range(100_000, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/jobs")
+    forms = frame(spark, "lemma_forms", [("one", "1")])
+    words = frame(spark, "word_vectors", [(str(n), [float(n)]) for n in range(3)])
+    vectorizer = Vectorizer(TextEmbedder(forms, words), ["title"], [])
+    jobs = vectors.in_text_order(spark.read.parquet(f"{tmp_path}/jobs"), ["title"])
+    titles = vectorizer.pack(jobs, spread=False).toArrow()["title"].to_pylist()
+    assert len(titles) == 100_000 and run_count(titles) == 3
+
+
+def test_vector_keys_without_a_broadcast_ignore_case_spacing_and_order(spark):
+    forms = frame(spark, "lemma_forms", [("clerks", "clerk")])
+    words = frame(spark, "word_vectors", [("clerk", [1.0])])
+    key = TextEmbedder(forms, words, max_broadcast_bytes=0).vector_key("title")
+    texts = ["Head clerk", " CLERK  head", "clerk", "", None]
+    titles = spark.createDataFrame(zip(texts), ["title"])
+    head, reordered, plain, empty, null = (value for (value,) in titles.select(key).collect())
+    assert head == reordered and empty == null and len({head, plain, empty}) == 3
+
+
 def test_a_bundle_stages_little_and_scores_vectors_where_they_are_made(
     spark, scattered_data, tmp_path, staged_bytes_per_job, as_if_large
 ):

@@ -78,6 +78,17 @@ class TextEmbedder:
         pooled = _pooled_column(tokens(column), self.dictionary, skip_unknown)
         return rows.withColumn(output, pooled)
 
+    def vector_key(self, column: str) -> Column:
+        """A hash that is cheap to sort by, and equal for texts that must pool to the same vector.
+
+        It ignores case, spacing and word order; where tasks have the dictionary, also the form of
+        a word and which unknown word stands in a place. Different vectors may share a hash.
+        """
+        words = tokens(column)
+        if self.dictionary is not None:
+            words = _slots_column(words, self.dictionary)
+        return F.hash(F.sort_array(words))
+
     def _broadcast_dictionary(self) -> Broadcast:
         """Each known token's slot, and per dimension the slots' values; slot 0 holds zeros."""
         vectors = self.word_vectors.select("token", "embedding").toArrow()
@@ -148,9 +159,7 @@ def pool(token_lists: pa.Array, dictionary: Broadcast, skip_unknown: bool = Fals
     """Inside a task, the counts and the mean vector of each list of tokens."""
     slot_of, values = dictionary.value
     n_texts = len(token_lists)
-    words = token_lists.flatten().dictionary_encode()
-    word_slots = np.array([slot_of.get(word, 0) for word in words.dictionary.to_pylist()], int)
-    slots = word_slots[words.indices.to_numpy()]
+    slots = _slots(token_lists, slot_of)
     n_tokens = token_lists.value_lengths().to_numpy()
     texts = np.repeat(np.arange(n_texts), n_tokens)[slots > 0]
     slots = slots[slots > 0]
@@ -164,6 +173,23 @@ def pool(token_lists: pa.Array, dictionary: Broadcast, skip_unknown: bool = Fals
     return Pooled(n_tokens, n_known, np.ascontiguousarray(means.T))
 
 
+def _slots(token_lists: pa.Array, slot_of: dict[str, int]) -> np.ndarray:
+    """The slots of all tokens, list after list; 0 for a token without a vector."""
+    words = token_lists.flatten().dictionary_encode()
+    word_slots = np.array([slot_of.get(word, 0) for word in words.dictionary.to_pylist()], int)
+    return word_slots[words.indices.to_numpy()]
+
+
+def _slots_column(token_lists: Column, dictionary: Broadcast) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def find_slots(batch: pa.Array) -> pa.Array:
+        slot_of, _ = dictionary.value
+        offsets = np.append(0, np.cumsum(batch.value_lengths().to_numpy()))
+        return pa.ListArray.from_arrays(offsets, _slots(batch, slot_of))
+
+    return find_slots(token_lists)
+
+
 def _pooled_column(token_lists: Column, dictionary: Broadcast, skip_unknown: bool) -> Column:
     @F.arrow_udf(POOLED_SCHEMA)
     def pool_texts(batch: pa.Array) -> pa.Array:

@@ -172,10 +172,17 @@ class Vectorizer(Transformer, MLReadable, MLWritable):
         if self.output in rows.columns:
             raise InputError(f"the output column {self.output} exists already")
 
-    def pack(self, dataset: DataFrame) -> DataFrame:
-        """Add the packed features. Where tasks have no dictionary, texts are pooled beforehand."""
+    def vector_keys(self) -> dict[str, Column]:
+        """The embedder's ``vector_key`` of each text column, with a name to keep it under."""
+        return {f"_key_{c}": self.embedder.vector_key(c) for c in self.text_columns}
+
+    def pack(self, dataset: DataFrame, spread: bool = True) -> DataFrame:
+        """Add the packed features. Where tasks have no dictionary, texts are pooled beforehand.
+
+        With ``spread``, a table that would leave cores idle is dealt out, which undoes any sorting.
+        """
         self.require_columns(dataset)
-        rows, texts = use_all_cores(dataset), []
+        rows, texts = use_all_cores(dataset) if spread else dataset, []
         for number, column in enumerate(self.text_columns):
             if self.embedder.dictionary is None:
                 rows = self.embedder.embed(rows, column, f"_text_{number}")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.columns import JOB_KEY, LABEL, NUMERIC_FEATURES, SCHOOL_MEANS, TEXT_FEATURES
+from yearmark.folders import temporary_scratch
 from yearmark.operators.features import career_features, feature_table
 from yearmark.operators.vectors import Layout, Vectorizer, compact_vector, packed_array
 from yearmark.plans.features import set_aside_unusable
 from yearmark.plans.saved import Preparation
 from yearmark.plans.text import DEFAULT_VECTORS, LONG_VECTORS, load_embedder
-from yearmark.scaling.reuse import stage_if_large
+from yearmark.scaling.reuse import freeing_shuffles, staging
 from yearmark.sources.outputs import new_version
 from yearmark.sources.tables import Data, read_tables
 
@@ -81,26 +82,38 @@ def build_feature_vectors(
     ``layout.json`` names the positions, and ``preparation.json`` says how to prepare new rows.
     ``compact`` stores each vector as bytes instead of an array: the same values in less space, and
     quicker for a fit to read. The result holds arrays either way.
+    Tables and shuffles made on the way are removed as soon as the next table is written.
     """
-    table, vectorizer, preparation = prepare(
-        spark, data, vector_set, text_columns, numeric_columns, column
-    )
-    with new_version(spark, output) as out:
+    with new_version(spark, output) as out, temporary_scratch(spark):
+        with staging(spark, compression="zstd") as keep:
+            table, vectorizer, preparation = prepare(
+                spark, data, vector_set, text_columns, numeric_columns, column
+            )
+            keys = vectorizer.vector_keys()
+            keyed = keep(table.withColumns(keys))
         out.write_note("layout", {"column": column, "positions": vectorizer.layout.names})
         out.write_note("preparation", asdict(preparation))
-        usable = set_aside_unusable(out, stage_if_large(table))
-        packed = vectorizer.pack(in_text_order(usable, text_columns))
+        usable = set_aside_unusable(out, keyed.select(table.columns))
+        # Spark can sort by columns that were left out. The keys lead, so that different texts with
+        # the same vector lie together too.
+        packed = vectorizer.pack(in_text_order(usable, [*text_columns, *keys]), spread=not keys)
         values = vectorizer.layout.values()
         vector = compact_vector(values) if compact else values
-        stored = out.write("vectors", packed.select(*table.columns, vector.alias(column)))
+        with freeing_shuffles(spark):
+            stored = out.write("vectors", packed.select(*table.columns, vector.alias(column)))
     if compact:
         arrays = Layout(vectorizer.layout.names).values()
         stored = stored.select("*", packed_array(column)).withColumn(column, arrays)
     return stored.select(*JOB_KEY, LABEL, column)
 
 
-def build_title_vectors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Vectorise leaving out employer and schools: long title vectors, tenure, recommendations."""
+def build_title_vectors(
+    spark: SparkSession, data: Data, output: str | None = None, compact: bool = True
+) -> DataFrame:
+    """Vectorise leaving out employer and schools: long title vectors, tenure, recommendations.
+
+    These long vectors are stored ``compact`` by default. The result holds arrays either way.
+    """
     return build_feature_vectors(
         spark,
         data,
@@ -109,4 +122,5 @@ def build_title_vectors(spark: SparkSession, data: Data, output: str | None = No
         numeric_columns=["avg_past_months", "recommendations_count"],
         vector_set=LONG_VECTORS,
         column="model_input",
+        compact=compact,
     )

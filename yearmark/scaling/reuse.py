@@ -29,17 +29,30 @@ def stage_result(
     spark: SparkSession, compute: Callable[[], DataFrame], **options: object
 ) -> DataFrame:
     """``stage`` what ``compute`` returns, and remove the tables that it staged on the way."""
+    with staging(spark, **options) as keep:
+        return keep(compute())
+
+
+@contextmanager
+def staging(spark: SparkSession, **options: object) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function to ``stage`` one table that outlasts the block; all others staged in it do not."""
     path = f"{scratch_folder(spark)}/rows"
-    with temporary_scratch(spark):
-        rows = compute()
-        with _freeing_shuffles(spark):
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with freeing_shuffles(spark):
             rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with temporary_scratch(spark):
+        yield keep
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the setting on inside the block. If it is on already, it is someone else's to end."""
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark removes the shuffle files of each write as soon as that is done.
+
+    If the setting is on already, it is someone else's to end.
+    """
     if spark.conf.get(FREE_SHUFFLES_SETTING) == "true":
         yield
         return
